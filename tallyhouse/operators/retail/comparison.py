@@ -1,0 +1,102 @@
+"""Whether the star and the wide model give the same answers to the ten questions."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.retail import star_questions as on_star
+from tallyhouse.operators.retail import wide_questions as on_wide
+from tallyhouse.operators.retail.star import Star
+from tallyhouse.operators.retail.wide import Rollups
+from tallyhouse.session import local_frame, run_together
+
+
+class Questions(NamedTuple):
+    """The parameters of the ten questions, with the values of the standard question suite."""
+
+    invoice_id: int = 206648
+    customer_id: int = 14607
+    start: datetime = datetime(2011, 11, 8)
+    end: datetime = datetime(2012, 11, 8)
+    top: int = 100
+    postcode: str = "51524"
+
+
+class Comparison(NamedTuple):
+    left_rows: int
+    right_rows: int
+    agree: bool
+
+
+def compare_rows(left: DataFrame, right: DataFrame) -> Comparison:
+    """Whether two frames hold the same rows equally often, ignoring names and order."""
+    names = [f"column_{index}" for index in range(len(left.columns))]
+    tagged = left.toDF(*names).withColumn("is_left", F.lit(True))
+    tagged = tagged.union(right.withColumn("is_left", F.lit(False)))
+    copies = tagged.groupBy(names).agg(
+        F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")
+    )
+    differing = F.count_if(F.col("left") != F.col("right"))
+    totals = copies.agg(F.sum("left"), F.sum("right"), differing).fillna(0).first()
+    return Comparison(totals[0], totals[1], totals[2] == 0)
+
+
+def compare_questions(
+    star: Star, wide: DataFrame, rollups: Rollups, ask: Questions = Questions()
+) -> DataFrame:
+    """One row per ``question``: the sizes of both answers, and whether they ``agree``.
+
+    Questions 5 and 6 are posed differently to the two models, so for them the sums behind the
+    answers are compared: those of the top customers, and those of all customers with line counts.
+    """
+    customer, period = ask.customer_id, (ask.start, ask.end)
+    star_totals = on_star.customer_expenditure(star).select("id", "total_expenditure", "line_count")
+    wide_spend = on_wide.customer_spend_wide(wide).toDF("id", "total_expenditure")
+    answers = {
+        1: (
+            on_star.invoice_email(star, ask.invoice_id),
+            on_wide.invoice_email_wide(wide, ask.invoice_id),
+        ),
+        2: (on_star.latest_purchase(star, customer), on_wide.latest_purchase_wide(wide, customer)),
+        3: (
+            on_star.purchases_between(star, customer, *period),
+            on_wide.purchases_between_wide(wide, customer, *period),
+        ),
+        4: (
+            on_star.purchase_history(star, customer),
+            on_wide.purchase_history_wide(wide, customer),
+        ),
+        5: (
+            on_star.biggest_spenders(star_totals.drop("line_count"), ask.top),
+            on_star.biggest_spenders(wide_spend, ask.top),
+        ),
+        6: (star_totals, on_wide.customer_totals_wide(wide)),
+        7: (on_star.revenue_by_day(star), on_wide.revenue_by_day_wide(rollups.daily_revenue)),
+        8: (
+            on_star.units_by_product(star),
+            on_wide.units_by_product_wide(rollups.product_sale_counts),
+        ),
+        9: (
+            on_star.revenue_by_product(star),
+            on_wide.revenue_by_product_wide(rollups.product_revenue),
+        ),
+        10: (
+            on_star.invoices_by_postcode(star, ask.postcode),
+            on_wide.invoices_by_postcode_wide(wide, ask.postcode),
+        ),
+    }
+    spark = wide.sparkSession
+    actions = [partial(compare_rows, *pair) for pair in answers.values()]
+    results = dict(zip(answers, run_together(spark, actions)))
+    # The wide answer to question 5 is not cut to the top: like that to 6, it has every customer.
+    results[5] = results[5]._replace(right_rows=results[6].right_rows)
+    return local_frame(
+        spark,
+        [(question, *result) for question, result in results.items()],
+        "question int, star_rows bigint, wide_rows bigint, agree boolean",
+    )
