@@ -71,8 +71,9 @@ def split_numbers(text: Column) -> Column:
     Over this alphabet the double cast accepts just the ``NUMBER`` form, so one scan of the line
     takes the place of a pattern match per element.
     """
-    elements = F.split(F.rtrim(text, F.lit(";")), ";")
-    return F.when(matches(text, r"[-+.;0-9eE]++"), elements.try_cast("array<double>"))
+    trimmed = F.when(text.endswith(";"), F.rtrim(text, F.lit(";"))).otherwise(text)
+    elements = F.split(trimmed, ";")
+    return F.when(matches(text, "[0123456789.;eE+-]++"), elements.try_cast("array<double>"))
 
 
 def non_empty(text: Column) -> Column:

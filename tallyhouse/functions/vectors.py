@@ -1,7 +1,7 @@
 """Dense and sparse vectors as columns.
 
-A dense vector is an ``array<double>``. A sparse one is a struct of its ``size`` and its
-``entries``, a map from 0-based index to non-zero value in ascending index order.
+A dense vector is an ``array<double>`` without nulls. A sparse one is a struct of its ``size``, the
+ascending 0-based ``indices`` of its non-zeros, and their values as ``entries``.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Up to this many products are written out as one sum, which compiles and is several times faster
-# than an interpreted array function. Longer sums would outgrow what the JVM compiles.
-MAX_WRITTEN_OUT_TERMS = 64
+# than an interpreted array function. Longer sums make methods that the JVM no longer compiles.
+MAX_WRITTEN_OUT_TERMS = 12
 
 
 def _sum(values: Column) -> Column:
@@ -32,9 +32,12 @@ def is_sparse(values: Column) -> Column:
 
 def to_sparse(values: Column) -> Column:
     """The sparse form of a dense vector."""
-    marked = F.transform(values, lambda value, index: F.when(value != 0, F.struct(index, value)))
-    entries = F.map_from_entries(F.array_compact(marked))
-    return F.struct(F.size(values).alias("size"), entries.alias("entries"))
+    positions = F.sequence(F.lit(0), F.size(values))
+    return F.struct(
+        F.size(values).alias("size"),
+        F.filter(positions, lambda index: F.get(values, index) != 0).alias("indices"),
+        F.array_remove(values, 0.0).alias("entries"),
+    )
 
 
 def nnz(sparse: Column) -> Column:
@@ -44,7 +47,8 @@ def nnz(sparse: Column) -> Column:
 
 def sparse_get(sparse: Column, index: Column | int) -> Column:
     """The stored element at ``index``; null, not 0, where none is stored."""
-    return F.try_element_at(sparse["entries"], F.lit(index))
+    place = F.array_position(sparse["indices"], F.lit(index)).cast("int")
+    return F.get(sparse["entries"], place - 1)
 
 
 def dot_dense(left: Column, right: Column, width: int | None = None) -> Column:
@@ -58,9 +62,10 @@ def dot_dense(left: Column, right: Column, width: int | None = None) -> Column:
 
 
 def dot_constant(values: Column, weights: Sequence[float]) -> Column:
-    """The dot product of a dense vector with fixed weights. Zero weights cost nothing."""
+    """The dot product of a dense vector with fixed weights."""
     used = [(index, float(weight)) for index, weight in enumerate(weights) if weight != 0]
     if len(used) > MAX_WRITTEN_OUT_TERMS:
+        # One literal, which the optimizer folds into an array, instead of one literal per weight.
         text = ";".join(repr(float(weight)) for weight in weights)
         return dot_dense(values, F.split(F.lit(text), ";").cast("array<double>"))
     terms = sum((values[index] * weight for index, weight in used), F.lit(0.0))
@@ -69,15 +74,12 @@ def dot_constant(values: Column, weights: Sequence[float]) -> Column:
 
 def dot_sparse_dense(sparse: Column, dense: Column) -> Column:
     """The dot product of a sparse and a dense vector, visiting only the non-zeros."""
-    products = F.transform(
-        F.map_entries(sparse["entries"]), lambda entry: entry["value"] * dense[entry["key"]]
-    )
+    products = F.zip_with(sparse["indices"], sparse["entries"], lambda i, value: value * dense[i])
     return _if_sizes_agree(sparse["size"], F.size(dense), _sum(products))
 
 
 def dot_sparse_sparse(left: Column, right: Column) -> Column:
     """The dot product of two sparse vectors; 0 when they share no index."""
-    products = F.map_zip_with(
-        left["entries"], right["entries"], lambda _, a, b: F.coalesce(a * b, F.lit(0.0))
-    )
-    return _if_sizes_agree(left["size"], right["size"], _sum(F.map_values(products)))
+    shared = F.array_intersect(left["indices"], right["indices"])
+    products = F.transform(shared, lambda i: sparse_get(left, i) * sparse_get(right, i))
+    return _if_sizes_agree(left["size"], right["size"], _sum(products))

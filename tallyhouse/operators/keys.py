@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import broadcast_limit, estimated_bytes
+
 
 def top_per_key(
     frame: DataFrame,
@@ -35,16 +37,19 @@ def upsert(
     """``current`` after each incoming row has wholly replaced the row with its key, if any.
 
     Nulls in a key equal each other. Where ``incoming`` can hold a key twice, the highest
-    ``order_by`` wins. Only the incoming keys are joined, so a small batch leaves a large table
-    unshuffled.
+    ``order_by`` wins. Incoming keys within the broadcast limit leave ``current`` unshuffled; with
+    more, both sides meet in a single shuffle.
     """
     replaced = incoming.select([F.col(key).alias(f"_new_{key}") for key in keys])
-    if order_by is not None:
-        incoming = last_per_key(incoming, keys, order_by)
-        replaced = replaced.distinct()
-    same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
-    kept = current.join(replaced, same_key, "left_anti")
-    return kept.unionByName(incoming.select(current.columns))
+    if estimated_bytes(replaced) <= broadcast_limit(current.sparkSession):
+        same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
+        kept = current.join(F.broadcast(replaced), same_key, "left_anti")
+        newest = incoming if order_by is None else last_per_key(incoming, keys, order_by)
+        return kept.unionByName(newest.select(current.columns))
+    # Stored rows have no recency, and so sort after all incoming ones.
+    recency = F.struct(F.lit(True) if order_by is None else order_by).alias("_recency")
+    both = current.unionByName(incoming.select(*current.columns, recency), allowMissingColumns=True)
+    return last_per_key(both, keys, "_recency").drop("_recency")
 
 
 def with_merge_action(

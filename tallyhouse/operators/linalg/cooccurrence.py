@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tallyhouse.folders import materialize
 from tallyhouse.operators.keys import top_per_key
 from tallyhouse.operators.skew import PART, PARTS, heavy_keys, lookup_join, split_heavy
+from tallyhouse.session import shuffle_partitions
 
 # A larger basket is a giant if a mask bit is left for it, and is otherwise sent in pieces.
 LARGE_BASKET = 1000
@@ -116,17 +117,20 @@ def _route_baskets(members: DataFrame, large_basket: int, products_per_shard: in
     cores = members.sparkSession.sparkContext.defaultParallelism
     shards = max(cores, math.ceil(product_count / products_per_shard))
 
-    frequent = heavy_keys(members, ["item"], link_count // shards + 1)
-    shard = F.pmod(F.xxhash64("item", PART), F.lit(shards)).alias("shard")
+    frequent = heavy_keys(members, ["item"], link_count // (2 * shards) + 1)
+    shard = F.pmod(F.hash("item") + F.col(PART), F.lit(shards)).cast("int").alias("shard")
     owner = F.struct("item", "mask", (F.col(PARTS) > 1).alias("is_split"))
     owned = split_heavy(members, frequent, "basket").groupBy("basket", shard)
 
     listed = members.where("is_partner")
     partner = F.struct("item", F.col("unlisted").alias("mask"))
     pieces = split_heavy(listed, heavy_keys(listed, ["basket"], large_basket), "item")
-    return owned.agg(F.collect_list(owner).alias("owned")).join(
+    routed = owned.agg(F.collect_list(owner).alias("owned")).join(
         pieces.groupBy("basket", PART).agg(F.collect_list(partner).alias("partners")), "basket"
     )
+    # A shard's work is far greater than its bytes, so Spark must not merge the partitions.
+    tasks = min(shards, max(cores, shuffle_partitions(members.sparkSession)))
+    return routed.select("shard", "owned", "partners").repartitionById(tasks, "shard")
 
 
 def top_partners(
@@ -149,13 +153,9 @@ def top_partners(
     routed = _route_baskets(members, large_basket, products_per_shard)
 
     item_type = links.schema["item"].dataType.simpleString()
-    partial = (
-        routed.select("shard", "owned", "partners")
-        .groupBy("shard")
-        .applyInArrow(
-            lambda baskets: _multiply_shard(baskets, keep),
-            f"item {item_type}, other {item_type}, counted bigint, masked bigint",
-        )
+    partial = routed.groupBy("shard").applyInArrow(
+        lambda baskets: _multiply_shard(baskets, keep),
+        f"item {item_type}, other {item_type}, counted bigint, masked bigint",
     )
     shared = (F.sum("counted") + F.max("masked")).alias("shared")
     totals = partial.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(shared)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +21,19 @@ from tallyhouse.functions.vectors import (
     to_sparse,
 )
 from tallyhouse.operators.linalg.outer_products import (
+    as_matrix,
     outer_product_sums,
     symmetric_matrix,
     triangle_entries,
 )
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import fits_broadcast, lookup_join
 from tallyhouse.session import local_frame
 
 # About a megabyte of doubles.
 ELEMENTS_PER_PANEL = 2**17
+PRODUCTS_PER_BATCH = 2**18
+
+_PRODUCTS = "row_pos long, row_sparse boolean, vector_pos long, vector_sparse boolean, value double"
 
 
 def matrix_vector(matrix: DataFrame, vector: Sequence[float]) -> DataFrame:
@@ -50,47 +55,76 @@ def lookup_elements(rows: DataFrame, indices: Sequence[int]) -> DataFrame:
     return wanted.select("src_pos", "row_id", "element_index", value.alias("value"))
 
 
-def _meet_vectors(rows: DataFrame, vectors: DataFrame, vectors_per_panel: int) -> DataFrame:
-    """Give every row each ``vector`` of the right-hand factor, as a struct of its columns.
+def _times_panels(
+    rows: DataFrame, vectors: DataFrame, value: Column, vectors_per_panel: int
+) -> DataFrame:
+    """Block multiplication, in which ``value`` multiplies a row by the struct ``vector``.
 
-    This is block multiplication. The vectors are packed into panels of bounded size, and each row
-    looks up one panel after another. While the panels fit a broadcast, the rows do not move.
+    The vectors are packed into panels of bounded size, and each row looks up one after another.
     """
-    panel_count = max(1, math.ceil(vectors.count() / vectors_per_panel))
+    panel_count = max(1, math.ceil(vectors.count() / max(1, vectors_per_panel)))
     panel = F.pmod(F.xxhash64("src_pos"), F.lit(panel_count)).alias("panel")
     panels = vectors.groupBy(panel).agg(F.collect_list(F.struct(*vectors.columns)).alias("vectors"))
     every_panel = F.sequence(F.lit(0).cast("bigint"), F.lit(panel_count - 1))
     met = lookup_join(rows.withColumn("panel", F.explode(every_panel)), panels, "panel", "src_pos")
-    return met.select(*rows.columns, F.explode("vectors").alias("vector"))
-
-
-def _kind(sparse: Column) -> Column:
-    return F.when(sparse, "sparse").otherwise("dense")
-
-
-def _products(met: DataFrame, value: Column) -> DataFrame:
-    pairing = F.concat_ws("_", _kind(F.col("is_sparse")), _kind(F.col("vector.is_sparse")))
-    return met.select(
+    pairs = met.withColumn("vector", F.explode("vectors"))
+    return pairs.select(
         F.col("src_pos").alias("row_pos"),
+        F.col("is_sparse").alias("row_sparse"),
         F.col("vector.src_pos").alias("vector_pos"),
-        pairing.alias("pairing"),
+        F.col("vector.is_sparse").alias("vector_sparse"),
         value.alias("value"),
     )
 
 
+def _with_pairing(products: DataFrame) -> DataFrame:
+    flags = (F.col("row_sparse"), F.col("vector_sparse"))
+    pairing = F.concat_ws("_", *(F.when(flag, "sparse").otherwise("dense") for flag in flags))
+    return products.select("row_pos", "vector_pos", pairing.alias("pairing"), "value")
+
+
 def _with_kind(dense: DataFrame) -> DataFrame:
     return dense.select("src_pos", "values", is_sparse(F.col("values")).alias("is_sparse"))
 
 
+def _times_broadcast(rows: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
+    """Multiply whole Arrow batches of rows by vectors that are known to fit a broadcast."""
+    table = vectors.toArrow()
+    positions, kinds = table["src_pos"].to_numpy(), table["is_sparse"].to_numpy()
+    weights = as_matrix(table["values"].combine_chunks(), width)
+    shared = rows.sparkSession.sparkContext.broadcast((positions, kinds, weights))
+    rows_per_step = max(1, PRODUCTS_PER_BATCH // max(1, len(table)))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        positions, kinds, weights = shared.value
+        for batch in batches:
+            for start in range(0, len(batch), rows_per_step):
+                step = batch.slice(start, rows_per_step)
+                columns = {
+                    "row_pos": np.repeat(step["src_pos"], len(positions)),
+                    "row_sparse": np.repeat(step["is_sparse"], len(positions)),
+                    "vector_pos": np.tile(positions, len(step)),
+                    "vector_sparse": np.tile(kinds, len(step)),
+                    "value": (as_matrix(step["values"], width) @ weights.T).ravel(),
+                }
+                yield pa.record_batch(columns)
+
+    return rows.mapInArrow(multiply, _PRODUCTS)
+
+
 def matrix_times_vectors(
     matrix: DataFrame, vectors: DataFrame, width: int, panel_elements: int = ELEMENTS_PER_PANEL
 ) -> DataFrame:
     """The product of the matrix with many vectors: one ``value`` per row and vector.
 
-    ``pairing`` names the kind, sparse or dense, of the row and then of the vector.
+    ``pairing`` names the kind, sparse or dense, of the row and then of the vector. Vectors that
+    fit a broadcast leave the matrix unshuffled; any more are met panel by panel.
     """
-    met = _meet_vectors(_with_kind(matrix), _with_kind(vectors), max(1, panel_elements // width))
-    return _products(met, dot_dense(F.col("values"), F.col("vector.values"), width))
+    rows, columns = _with_kind(matrix), _with_kind(vectors)
+    if fits_broadcast(columns):
+        return _with_pairing(_times_broadcast(rows, columns, width))
+    value = dot_dense(F.col("values"), F.col("vector.values"), width)
+    return _with_pairing(_times_panels(rows, columns, value, panel_elements // width))
 
 
 def sparse_times_vectors(
@@ -98,12 +132,11 @@ def sparse_times_vectors(
 ) -> DataFrame:
     """``matrix_times_vectors`` for a matrix held as ``sparse_rows``, visiting only non-zeros."""
     both_forms = _with_kind(vectors).withColumn("sparse", to_sparse(F.col("values")))
-    met = _meet_vectors(rows, both_forms, max(1, panel_elements // width))
     row, vector = F.col("sparse"), F.col("vector")
     value = F.when(vector["is_sparse"], dot_sparse_sparse(row, vector["sparse"])).otherwise(
         dot_sparse_dense(row, vector["values"])
     )
-    return _products(met, value)
+    return _with_pairing(_times_panels(rows, both_forms, value, panel_elements // width))
 
 
 def gram(matrix: DataFrame, width: int) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.selection import select_ranks
+from tallyhouse.operators.selection import Selection, select_ranks
 
 # Positions are unique, so a block holds at most 2**20 rows and a region at most 2**20 blocks. With
 # byte offsets as positions, a block is a megabyte of input and a region a terabyte.
@@ -69,9 +69,9 @@ def take_percents(
 
     cuts = {percent: frame if percent == 100 else frame.where(F.lit(False)) for percent in percents}
     if partial:
-        positions = frame.select(F.lit(order_by).alias("series"), F.col(order_by).alias("value"))
+        positions = frame.select(F.lit(0).alias("series"), F.col(order_by).alias("value"))
         found = select_ranks(positions, lambda count: [last_rank(count, p) for p in partial])
-        count, position_at = found.get(order_by, (0, {}))
+        count, position_at = found.get(0, Selection(0, {}))
         for percent in partial:
             if (rank := last_rank(count, percent)) >= 0:
                 cuts[percent] = frame.where(F.col(order_by) <= position_at[rank])

@@ -31,6 +31,13 @@ class Rollups(NamedTuple):
     product_sale_counts: DataFrame
 
 
+class WideModel(NamedTuple):
+    customer_invoice: DataFrame
+    daily_revenue: DataFrame
+    product_revenue: DataFrame
+    product_sale_counts: DataFrame
+
+
 def with_line_total(wide: DataFrame) -> DataFrame:
     """Set ``invoice_total`` to the quantity times the product's listed price."""
     return wide.withColumn("invoice_total", F.col("product_quantity") * F.col("product_unit_price"))

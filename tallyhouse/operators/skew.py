@@ -18,7 +18,9 @@ ROWS_PER_PART = 100_000
 # and holds less than one row in this many.
 MAX_HEAVY_KEYS = 100_000
 
-_SPREAD_BYTES = range(64 * 1024, 256 * 1024 * 1024)
+_TINY_BYTES = 2**16
+_ONE_SPLIT_BYTES = 2**24
+_SURELY_PARALLEL_BYTES = 2**30
 
 
 def heavy_keys(
@@ -104,12 +106,18 @@ def lookup_join(
     return split.join(copy_to_parts(dimension, heavy), [key, PART], how).drop(PART)
 
 
-def spread_small_input(frame: DataFrame) -> DataFrame:
+def spread_small_input(scan: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work on each row.
 
-    A small Parquet file is often one row group, which only one task can read. Large inputs are
-    parallel as they are, and tiny ones are not worth a shuffle; both are returned unchanged.
+    A small Parquet file often has just one or two row groups, and only one task can read each.
+    Inputs that are parallel as they are, or too tiny to be worth a shuffle, are left alone.
     """
-    if estimated_bytes(frame) not in _SPREAD_BYTES:
-        return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(scan)
+    if not _TINY_BYTES <= size <= _SURELY_PARALLEL_BYTES:
+        return scan
+    if size > _ONE_SPLIT_BYTES:
+        busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
+        if 2 * busy_tasks > cores:
+            return scan
+    return scan.repartition(min(cores, size // _TINY_BYTES))

@@ -44,11 +44,12 @@ def apply_lines(batch: DataFrame, store: str) -> None:
     """
     spark = batch.sparkSession
     keyless = reduce(or_, (F.isnull(column) for column in KEYED_LINES.key))
+    table, quarantine = keyed_lines(spark, store), KeyedTable(spark, store, KEYLESS_LINES)
     run_together(
         spark,
         [
-            lambda: keyed_lines(spark, store).upsert(batch.where(~keyless)),
-            lambda: KeyedTable(spark, store, KEYLESS_LINES).upsert(batch.where(keyless)),
+            lambda: table.upsert(batch.where(~keyless), cluster=False),
+            lambda: quarantine.upsert(batch.where(keyless), cluster=False),
         ],
     )
 

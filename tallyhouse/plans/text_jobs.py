@@ -107,12 +107,16 @@ def store_book_lists(books: DataFrame, output: str) -> DataFrame:
     return publish(nest_books(books), output)
 
 
-def validate_inputs(inputs: Mapping[str, DataFrame], output: str, width: int) -> DataFrame:
+def validate_inputs(
+    inputs: Mapping[str, DataFrame], output: str, width: int | None = None
+) -> DataFrame:
     """Find the lines on which a strict run would fail, and store them with their table's name.
 
     ``inputs`` maps any of the five line tables' names to its lines, and ``width`` is that of the
     matrix. Returns each table's ``line_count``, ``malformed_count`` and ``first_malformed_pos``.
     """
+    if not inputs:
+        raise ValueError("There is no input to validate")
     parsers = {
         MEASUREMENT_LINES.name: records.parse_measurements,
         AUTHOR_LINES.name: records.parse_authors,

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize
-from tallyhouse.operators.retail.comparison import Questions, compare_questions
 from tallyhouse.operators.retail.star import Star, product_table
+from tallyhouse.operators.retail.suite import Questions, compare_questions
 from tallyhouse.operators.retail.wide import (
     Rollups,
+    WideModel,
     daily_revenue,
     denormalize,
     product_revenue,
@@ -29,6 +30,7 @@ from tallyhouse.schemas import (
     ROLLUP_TABLES,
     TEXT,
     TOTAL,
+    WIDE_TABLES,
     Table,
 )
 from tallyhouse.session import run_together
@@ -71,8 +73,9 @@ def load_wide_model(star: Star, store: str) -> None:
     write_rollups(rollups(load_wide_table(star, store)), store)
 
 
-def read_rollups(spark: SparkSession, store: str) -> Rollups:
-    return Rollups._make(KeyedTable(spark, store, table).read() for table in ROLLUP_TABLES)
+def read_wide_model(spark: SparkSession, store: str) -> WideModel:
+    """The four tables as the store holds them now."""
+    return WideModel._make(KeyedTable(spark, store, table).read() for table in WIDE_TABLES)
 
 
 def list_rollups(tables: Rollups) -> DataFrame:
@@ -117,6 +120,4 @@ def reprice_store(sales: DataFrame, store: str) -> DataFrame:
 
 def compare_with_star(star: Star, store: str, ask: Questions = Questions()) -> DataFrame:
     """Ask the ten questions of the star and of the stored wide model, and compare the answers."""
-    spark = star.invoice.sparkSession
-    wide = KeyedTable(spark, store, CUSTOMER_INVOICE).read()
-    return compare_questions(star, wide, read_rollups(spark, store), ask)
+    return compare_questions(star, read_wide_model(star.invoice.sparkSession, store), ask)

@@ -67,15 +67,14 @@ MATRIX_VECTOR_JOB_SQL = f"""
 
 def matrix_to_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's non-zero positions and values, and whether it is worth storing that way."""
-    sparse = F.col("sparse")
     return matrix.sparse_rows(_read_matrix(spark, data_dir)).select(
         "src_pos",
         "row_id",
         "sparse.size",
-        nnz(sparse).alias("nnz"),
+        nnz(F.col("sparse")).alias("nnz"),
         "is_sparse",
-        F.map_keys(sparse["entries"]).alias("indices"),
-        F.map_values(sparse["entries"]).alias("entries"),
+        "sparse.indices",
+        "sparse.entries",
     )
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.conform import money_as_double
 from tallyhouse.operators.retail import star_questions as questions
-from tallyhouse.operators.retail.comparison import Questions
-from tallyhouse.operators.retail.integrity import failing_rows, summarize_checks
+from tallyhouse.operators.retail.suite import Questions
+from tallyhouse.plans.relational import check_star
 from tallyhouse.queries.inputs import new_output, read_shop
-from tallyhouse.sources.versions import publish
 
 ASK = Questions()
 
@@ -135,8 +134,7 @@ INVOICES_BY_POSTCODE_SQL = f"""
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the key of every row that a join or rollup would lose; count them per check."""
-    star = read_shop(spark, data_dir)
-    return summarize_checks(star, publish(failing_rows(star), new_output(spark)))
+    return check_star(read_shop(spark, data_dir), new_output(spark))
 
 
 STAR_INTEGRITY_CHECK_SQL = """

@@ -138,5 +138,6 @@ PRODUCT_SALE_COUNTS = declare(
     product_description=TEXT,
 )
 ROLLUP_TABLES = (DAILY_REVENUE, PRODUCT_REVENUE, PRODUCT_SALE_COUNTS)
+WIDE_TABLES = (CUSTOMER_INVOICE, *ROLLUP_TABLES)
 
-RETAIL_TABLES = (*STAR_TABLES, CUSTOMER_INVOICE, *ROLLUP_TABLES)
+RETAIL_TABLES = (*STAR_TABLES, *WIDE_TABLES)

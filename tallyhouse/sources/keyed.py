@@ -27,8 +27,8 @@ class KeyedTable:
     incoming rows, so its cost does not depend on the size of the table, and it becomes visible
     wholly or not at all. Changes are folded into a new full version once they outweigh the last.
 
-    Every version is range-partitioned and sorted on the whole key. A filter on the leading key
-    column skips all other row groups, and a value with very many rows spans several files.
+    Versions are range-partitioned and sorted on the whole key. A filter on the leading key column
+    skips all other row groups, and a value with very many rows spans several files.
 
     The row written last wins, unless ``newest_by`` names a column of the table. Then the row with
     its highest value wins, and upserts may be repeated or arrive in any order.
@@ -71,19 +71,27 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold no key twice, the whole table."""
-        self._write(conform(rows, self.table.schema), _FULL)
+        self._write(conform(rows, self.table.schema).repartitionByRange(*self.table.key), _FULL)
 
     def upsert(
-        self, rows: DataFrame, order_by: str | None = None, label: str | None = None
+        self,
+        rows: DataFrame,
+        order_by: str | None = None,
+        label: str | None = None,
+        cluster: bool = True,
     ) -> None:
         """Insert ``rows``, replacing stored rows that have the same key.
 
         If a key can occur twice in ``rows``, name a column in ``order_by``: its highest value
-        wins. A ``label`` is committed together with the rows, for ``has_applied``.
+        wins. A ``label`` is committed together with the rows, for ``has_applied``. Frequent small
+        batches can save a shuffle with ``cluster=False``: their files are then sorted, but each
+        may span the whole key range until the table is compacted.
         """
         if order_by := order_by or self.newest_by:
             rows = last_per_key(rows, self.table.key, order_by)
         rows = conform(rows, self.table.schema)
+        if cluster:
+            rows = rows.repartitionByRange(*self.table.key)
         labels = [label] if label else []
         live = self._live_versions()
         if not live:
@@ -112,6 +120,5 @@ class KeyedTable:
         return sum(changes) >= full
 
     def _write(self, rows: DataFrame, *tags: str) -> None:
-        key = self.table.key
         with self._versions.new_version(*tags) as path:
-            rows.repartitionByRange(*key).sortWithinPartitions(*key).write.parquet(path)
+            rows.sortWithinPartitions(*self.table.key).write.parquet(path)

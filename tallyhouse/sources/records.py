@@ -22,7 +22,7 @@ from tallyhouse.functions.parsing import (
     split_numbers,
 )
 from tallyhouse.schemas import INT
-from tallyhouse.sources.quarantine import STRICT, Policy, accept
+from tallyhouse.sources.quarantine import STRICT, MalformedInputError, Policy, accept
 from tallyhouse.sources.text import Paths, read_lines
 
 
@@ -67,8 +67,8 @@ def parse_books(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_matrix(lines: DataFrame, width: int) -> DataFrame:
-    """Any text as ``row_id``, then ``values``: exactly ``width`` numbers separated by ``;``."""
+def parse_matrix(lines: DataFrame, width: int | None = None) -> DataFrame:
+    """Any text as ``row_id``, then ``values`` as in ``parse_vectors``."""
     parsed = _parse_fields(lines, row_id=_field(0), values=split_numbers(_field(1)))
     return _check_values(parsed, width)
 
@@ -102,5 +102,6 @@ def read_vector(spark: SparkSession, paths: Paths, width: int | None = None) ->
     vectors = parse_vectors(read_lines(spark, paths), width).where(~F.col("malformed"))
     first = vectors.orderBy("src_pos").select("values").first()
     if first is None:
-        raise ValueError(f"No line of {paths} is a vector" + (f" of width {width}" * bool(width)))
+        wanted = "a vector" if width is None else f"a vector of width {width}"
+        raise MalformedInputError(f"No line of {paths} is {wanted}")
     return first["values"]

@@ -12,7 +12,7 @@ from tallyhouse.operators.retail.wide import daily_totals, denormalize, widen
 from tallyhouse.schemas import CUSTOMER_INVOICE, DAY, LONG, PRICE, TEXT, TOTAL, declare
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.retail_export import parse_export
-from tallyhouse.streaming.sink import Stream, append, maintain
+from tallyhouse.streaming.sink import Stream, append, maintain, upsert_batch
 
 EXPORT_RECORDS = "export_records"
 MALFORMED = "malformed"
@@ -64,7 +64,7 @@ def maintain_wide_table(
     """
 
     def enrich(stored: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-        stored.upsert(denormalize(batch, customer, product))
+        upsert_batch(stored, denormalize(batch, customer, product), batch_id)
 
     return maintain(invoice, store, CUSTOMER_INVOICE, interval, enrich)
 
@@ -96,6 +96,6 @@ def maintain_daily_totals(
             F.sum("daily_revenue").alias("daily_revenue"),
             F.bool_or("arrived").alias("changed"),
         )
-        stored.upsert(totals.where("changed"), label=label)
+        stored.upsert(totals.where("changed"), label=label, cluster=False)
 
     return maintain(invoice, store, DAILY_TOTALS, interval, add_batch)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.schemas import Table
-from tallyhouse.session import cached
 from tallyhouse.sources.keyed import KeyedTable
 
 BatchWriter = Callable[[KeyedTable, DataFrame, int], None]
@@ -66,9 +65,7 @@ def append(
 
 def upsert_batch(stored: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     """Upsert a batch as it is. Delivered again after a stop, it writes the same rows again."""
-    # The write first samples the batch for its key ranges, which must not update the state twice.
-    with cached(batch):
-        stored.upsert(batch)
+    stored.upsert(batch, cluster=False)
 
 
 def maintain(
