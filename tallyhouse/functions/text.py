@@ -16,7 +16,9 @@ STOP_WORDS = ("the", "to")
 
 def lower_case_tokens(text: Column) -> Column:
     """The text's tokens in lower case. None of them is empty."""
-    return F.array_remove(F.split(F.lower(text), SEPARATORS), "")
+    # Without the collation, the result would depend on the locale of the executor's JVM.
+    lower_case = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return F.array_remove(F.split(lower_case, SEPARATORS), "")
 
 
 def without_commas(token: Column) -> Column:
