@@ -24,7 +24,13 @@ class Folder:
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         entries = self._system.listStatus(self._location) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
+        if not entries:
+            return []
+        # Rendered by the JVM as "{path,path}", a listing takes one call and not several per entry.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return [entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:]]
 
     def size(self) -> int:
         """The bytes in all files at or below the path."""

@@ -26,7 +26,7 @@ from tallyhouse.session import local_frame
 
 # With XᵀX scaled to a unit diagonal, dependent features leave an eigenvalue at the level of the
 # summation error, while features with a condition number of 10,000 keep all of them above 1e-9.
-SINGULAR_EIGENVALUE_RATIO = 1e-12
+SINGULAR_EIGENVALUE_RATIO = 1e-11
 
 
 class SingularSystemError(ValueError):

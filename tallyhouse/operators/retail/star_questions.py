@@ -33,9 +33,9 @@ def latest_date(lines: DataFrame) -> DataFrame:
 def customer_lines(star: Star, customer_id: int) -> DataFrame:
     """One customer's invoice lines; none if the customer is not listed."""
     # The id is the table's key, so at most one row is broadcast.
-    listed = star.customer.where(F.col("id") == customer_id).select(F.col("id").alias("customer_id"))
-    lines = star.invoice.where(F.col("customer_id") == customer_id)
-    return lines.join(F.broadcast(listed), "customer_id", "left_semi")
+    is_theirs = F.col("customer_id") == customer_id
+    listed = star.customer.withColumnRenamed("id", "customer_id").where(is_theirs)
+    return star.invoice.where(is_theirs).join(F.broadcast(listed), "customer_id", "left_semi")
 
 
 def invoice_email(star: Star, invoice_id: int) -> DataFrame:

@@ -23,6 +23,7 @@ from tallyhouse.operators.retail.wide import (
     repricing_by_day,
     rollups,
 )
+from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.schemas import (
     CUSTOMER_INVOICE,
     DAILY_REVENUE,
@@ -56,8 +57,15 @@ def load_csv(spark: SparkSession, inputs: Paths, store: str, table: Table) -> Da
 
 def load_wide_table(star: Star, store: str) -> DataFrame:
     """Denormalise the star into ``customer_invoice``, keyed and sorted by customer first."""
-    wide = denormalize(star.invoice, star.customer, star.product)
-    return write_keyed_table(wide, store, CUSTOMER_INVOICE)
+    product, customer, invoice = star
+    # Broadcast joins keep the lines in place, so they can be put in key order while still narrow.
+    sort_first = fits_broadcast(product) and fits_broadcast(customer)
+    if sort_first:
+        key = ("customer_id", "invoice_date", "product_code", "id")
+        invoice = invoice.repartitionByRange(*key)
+    stored = KeyedTable(invoice.sparkSession, store, CUSTOMER_INVOICE)
+    stored.upsert(denormalize(invoice, customer, product), cluster=not sort_first)
+    return stored.read()
 
 
 def write_rollups(tables: Rollups, store: str) -> Rollups:

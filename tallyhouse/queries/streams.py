@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tallyhouse.operators.retail.cleaning import KEPT
 from tallyhouse.queries.inputs import (
     FEATURES,
     MINIMUM_QUALITY,
+    SHOP_INVOICES,
     SQL_IS_SALE,
     SQL_SALES,
     SQL_SOLD_PRODUCTS,
@@ -28,15 +31,20 @@ from tallyhouse.schemas import (
     REGRESSION_SAMPLES,
     RETAIL_CSV_LINES,
     RETAIL_LINES,
+    Table,
 )
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming import aggregates, retail
 from tallyhouse.streaming.arrivals import replay
 
 
+def _replay(spark: SparkSession, data_dir: str, table: Table) -> AbstractContextManager[DataFrame]:
+    return replay(spark, table_path(data_dir, table), table.schema)
+
+
 def stream_retail_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, typed records that continuous ingestion of the CSV export has stored."""
-    with replay(read_table(spark, data_dir, RETAIL_CSV_LINES)) as lines:
+    with _replay(spark, data_dir, RETAIL_CSV_LINES) as lines:
         stream = retail.ingest_export_stream(lines, new_output(spark))
     kept = stream.finish().where(F.col("outcome") == KEPT)
     return money_as_double(kept.select(RETAIL_LINES.schema.names))
@@ -50,7 +58,7 @@ STREAM_RETAIL_CSV_INGEST_SQL = f"""
 
 def stream_product_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price, units and revenue, kept current as raw lines arrive."""
-    with replay(read_table(spark, data_dir, RETAIL_LINES)) as raw:
+    with _replay(spark, data_dir, RETAIL_LINES) as raw:
         stream = retail.maintain_product_sales(raw, new_output(spark))
     return money_as_double(stream.finish())
 
@@ -65,8 +73,8 @@ STREAM_PRODUCT_ROLLUPS_SQL = f"""
 
 def stream_wide_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table, built up by enriching and upserting invoice lines as they arrive."""
-    product, customer, invoice = read_shop(spark, data_dir)
-    with replay(invoice) as lines:
+    product, customer, _ = read_shop(spark, data_dir)
+    with _replay(spark, data_dir, SHOP_INVOICES) as lines:
         stream = retail.maintain_wide_table(lines, customer, product, new_output(spark))
     return money_as_double(stream.finish())
 
@@ -76,8 +84,8 @@ STREAM_WIDE_STORE_SQL = WIDE_STORE_LOAD_SQL
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue per day, kept current as invoice lines arrive, late ones included."""
-    product, customer, invoice = read_shop(spark, data_dir)
-    with replay(invoice) as lines:
+    product, customer, _ = read_shop(spark, data_dir)
+    with _replay(spark, data_dir, SHOP_INVOICES) as lines:
         stream = retail.maintain_daily_totals(lines, customer, product, new_output(spark))
     return money_as_double(stream.finish())
 
@@ -91,7 +99,7 @@ STREAM_DAILY_REVENUE_SQL = f"""
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts, kept current as documents arrive."""
-    with replay(read_table(spark, data_dir, DOCUMENTS)) as documents:
+    with _replay(spark, data_dir, DOCUMENTS) as documents:
         stream = aggregates.maintain_word_counts(documents, new_output(spark), column="text")
     return stream.finish()
 
@@ -101,7 +109,7 @@ STREAM_WORD_COUNT_SQL = WORD_COUNT_JOB_SQL
 
 def stream_monthly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean temperatures, kept current as readings arrive, late ones included."""
-    with replay(read_table(spark, data_dir, MEASUREMENT_LINES)) as lines:
+    with _replay(spark, data_dir, MEASUREMENT_LINES) as lines:
         stream = aggregates.maintain_monthly_temperatures(lines, new_output(spark), MINIMUM_QUALITY)
     return stream.finish()
 
@@ -111,7 +119,7 @@ STREAM_MONTHLY_TEMPERATURE_SQL = f"SELECT * FROM {SQL_MONTHLY_TEMPERATURES}"
 
 def stream_latency_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and latency per minute, data model and instance, kept current during a load test."""
-    with replay(read_table(spark, data_dir, QUERY_TIMINGS)) as timings:
+    with _replay(spark, data_dir, QUERY_TIMINGS) as timings:
         stream = aggregates.maintain_latency_windows(timings, new_output(spark))
     return stream.finish()
 
@@ -125,6 +133,6 @@ STREAM_LATENCY_WINDOWS_SQL = f"""
 
 def stream_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """A least-squares model, kept current as labelled samples arrive."""
-    with replay(read_table(spark, data_dir, REGRESSION_SAMPLES)) as samples:
+    with _replay(spark, data_dir, REGRESSION_SAMPLES) as samples:
         stream = aggregates.maintain_linear_model(samples, new_output(spark), FEATURES)
     return stream.finish()

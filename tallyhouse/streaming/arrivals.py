@@ -37,22 +37,28 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 @contextmanager
-def replay(table: DataFrame, batches: int = 3) -> Iterator[DataFrame]:
-    """Deliver a table at rest as a stream of several batches, to backfill or try a streaming job.
+def replay(
+    spark: SparkSession, path: str, schema: StructType, batches: int = 3
+) -> Iterator[DataFrame]:
+    """Deliver a Parquet table as a stream of several batches, to backfill or try a streaming job.
+
+    A folder with enough files is streamed where it lies; otherwise a copy is cut into files.
 
     A stream keeps the number of state partitions that it starts with, and Spark cannot merge idle
     ones. Streams that start within the block get no more of them than the table can fill.
     """
-    spark = table.sparkSession
+    reader = spark.read.schema(schema)
+    table = reader.parquet(path)
     configured = shuffle_partitions(spark)
     tasks = min(configured, estimated_bytes(table) // (batches * REPLAY_BYTES_PER_TASK) + 1)
-    folder = f"{scratch_path(spark, 'replay')}/arrivals"
-    rows_per_file = math.ceil(table.count() / (batches * tasks))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    if len(table.inputFiles()) < batches:
+        path = f"{scratch_path(spark, 'replay')}/arrivals"
+        rows_per_file = math.ceil(table.count() / (batches * tasks))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = reader.parquet(path)
 
     spark.conf.set("spark.sql.shuffle.partitions", tasks)
     try:
-        yield stream_parquet(spark, folder, table.schema, math.ceil(files / batches))
+        yield stream_parquet(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", configured)

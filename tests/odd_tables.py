@@ -179,7 +179,7 @@ def odd_rows() -> dict[schemas.Table, list[tuple]]:
 def write_tables(folder: Path, empty: bool = False) -> str:
     """Write all tables to a folder.
 
-    With ``empty`` they have no rows, except for the vectors, without which the matrix job must fail.
+    With ``empty`` they have no rows, except for the vectors, without which the matrix job fails.
     """
     for table, rows in odd_rows().items():
         write_table(folder, table, [] if empty and table != schemas.VECTOR_LINES else rows)

@@ -44,7 +44,8 @@ def test_text_commands(run, tmp_path):
     joined = run("join-books --authors ~/authors --books ~/books --output ~/4")
     assert joined == [("Ada", "Alpha", "1999")]
     assert run("nest-books --inputs ~/books --output ~/5") == [("1", "NULL", "1")]
-    assert run("multiply-matrix --matrix ~/matrix --vector ~/vector --output ~/6") == [("r", "11.0")]
+    product = run("multiply-matrix --matrix ~/matrix --vector ~/vector --output ~/6")
+    assert product == [("r", "11.0")]
     found = run("validate --measurements ~/readings --output ~/7")
     assert found == [("measurement_lines", "3", "1", "2")]
     with pytest.raises(MalformedInputError):

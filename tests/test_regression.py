@@ -149,7 +149,9 @@ def test_cross_validation_without_variance_or_without_a_fit(spark):
 
 
 @pytest.mark.parametrize(
-    ("noise", "wild_label"), [(0, 0), (1, 1e9), (50, 0)], ids=["exact", "absurd labels", "all noisy"]
+    ("noise", "wild_label"),
+    [(0, 0), (1, 1e9), (50, 0)],
+    ids=["exact", "absurd labels", "all noisy"],
 )
 def test_the_robust_fit_converges_on_hard_data(spark, noise, wild_label):
     chance = np.random.default_rng(2)

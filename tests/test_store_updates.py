@@ -30,7 +30,8 @@ def test_each_table_loads_from_csv_twice_without_doubling(spark, tables, tmp_pat
 
 def test_of_csv_rows_with_one_key_the_last_counts(spark, tmp_path, output):
     lines = ["invoice_date,daily_revenue", "2011-11-07,15", "2011-11-07,13"]
-    stored = wide_store.load_csv(spark, write_file(tmp_path / "d.csv", lines), output, DAILY_REVENUE)
+    path = write_file(tmp_path / "daily.csv", lines)
+    stored = wide_store.load_csv(spark, path, output, DAILY_REVENUE)
     assert rows(stored) == [(date(2011, 11, 7), 13)]
 
 

@@ -150,7 +150,8 @@ def test_a_running_model_is_null_until_it_has_a_unique_fit(spark, tmp_path, outp
 def test_a_failed_batch_is_reported_and_made_up_for_on_restart(
     spark, data_dir, output, monkeypatch
 ):
-    lines = read_table(spark, data_dir, schemas.BOOK_LINES)
+    lines, folder = read_table(spark, data_dir, schemas.BOOK_LINES), f"{output}_lines"
+    lines.repartition(3).write.parquet(folder)
     upsert = KeyedTable.upsert
 
     def fail_after_the_first(table, batch, **options):
@@ -158,7 +159,7 @@ def test_a_failed_batch_is_reported_and_made_up_for_on_restart(
             raise InterruptedError("stopped")
         upsert(table, batch, **options)
 
-    with replay(lines) as arrivals:
+    with replay(spark, folder, lines.schema) as arrivals:
         with monkeypatch.context() as patch:
             patch.setattr(KeyedTable, "upsert", fail_after_the_first)
             with pytest.raises(StreamingQueryException, match="stopped"):
