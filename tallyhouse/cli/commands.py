@@ -286,6 +286,7 @@ COMMANDS = {
     "build-series": retail_build.build_scale_series,
     "check-star": check_star,
     "load-database": load_database,
+    "load-build": wide_store.load_build,
     "load-store": load_store,
     "load-table": load_table,
     "ask": ask,

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import run_together
+
 
 class Folder:
     """A path on a Hadoop file system: local, HDFS or an object store."""
@@ -83,3 +86,9 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_path(spark, purpose)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_all(**frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several frames side by side, each named by its purpose."""
+    spark = next(iter(frames.values())).sparkSession
+    return run_together(spark, [partial(materialize, rows, name) for name, rows in frames.items()])

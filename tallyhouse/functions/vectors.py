@@ -27,14 +27,14 @@ def _if_sizes_agree(left: Column, right: Column, product: Column) -> Column:
 
 def is_sparse(values: Column) -> Column:
     """Whether at least half of a dense vector's elements are zero. ``-0.0`` is zero."""
-    return 2 * F.size(F.array_remove(values, 0.0)) <= F.size(values)
+    return 2 * F.array_size(F.array_remove(values, 0.0)) <= F.array_size(values)
 
 
 def to_sparse(values: Column) -> Column:
     """The sparse form of a dense vector."""
-    positions = F.sequence(F.lit(0), F.size(values))
+    positions = F.sequence(F.lit(0), F.array_size(values))
     return F.struct(
-        F.size(values).alias("size"),
+        F.array_size(values).alias("size"),
         F.filter(positions, lambda index: F.get(values, index) != 0).alias("indices"),
         F.array_remove(values, 0.0).alias("entries"),
     )
@@ -42,7 +42,7 @@ def to_sparse(values: Column) -> Column:
 
 def nnz(sparse: Column) -> Column:
     """The number of non-zero elements of a sparse vector."""
-    return F.size(sparse["entries"])
+    return F.array_size(sparse["entries"])
 
 
 def sparse_get(sparse: Column, index: Column | int) -> Column:
@@ -57,8 +57,8 @@ def dot_dense(left: Column, right: Column, width: int | None = None) -> Column:
         product = _sum(F.zip_with(left, right, lambda a, b: a * b))
     else:
         terms = sum((left[index] * right[index] for index in range(width)), F.lit(0.0))
-        product = _if_sizes_agree(F.size(left), F.lit(width), terms)
-    return _if_sizes_agree(F.size(left), F.size(right), product)
+        product = _if_sizes_agree(F.array_size(left), F.lit(width), terms)
+    return _if_sizes_agree(F.array_size(left), F.array_size(right), product)
 
 
 def dot_constant(values: Column, weights: Sequence[float]) -> Column:
@@ -69,13 +69,13 @@ def dot_constant(values: Column, weights: Sequence[float]) -> Column:
         text = ";".join(repr(float(weight)) for weight in weights)
         return dot_dense(values, F.split(F.lit(text), ";").cast("array<double>"))
     terms = sum((values[index] * weight for index, weight in used), F.lit(0.0))
-    return _if_sizes_agree(F.size(values), F.lit(len(weights)), terms)
+    return _if_sizes_agree(F.array_size(values), F.lit(len(weights)), terms)
 
 
 def dot_sparse_dense(sparse: Column, dense: Column) -> Column:
     """The dot product of a sparse and a dense vector, visiting only the non-zeros."""
     products = F.zip_with(sparse["indices"], sparse["entries"], lambda i, value: value * dense[i])
-    return _if_sizes_agree(sparse["size"], F.size(dense), _sum(products))
+    return _if_sizes_agree(sparse["size"], F.array_size(dense), _sum(products))
 
 
 def dot_sparse_sparse(left: Column, right: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import is_finite
 from tallyhouse.operators.linalg.lines import fit_lines
-from tallyhouse.operators.profile import estimated_quantiles
+from tallyhouse.operators.profile import estimate_quantiles
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -54,10 +54,9 @@ def fit_load_response(timings: DataFrame) -> DataFrame:
 
 def estimate_percentiles(timings: DataFrame) -> DataFrame:
     """Estimated median and tail latency per question, model and load level."""
-    groups = timed_requests(timings).groupBy("query_name", "system_name", "load_level")
-    return groups.agg(
-        F.count("*").alias("requests"), *estimated_quantiles("elapsed_ms", PERCENTILES)
-    )
+    keys = ["query_name", "system_name", "load_level"]
+    estimates = estimate_quantiles(timed_requests(timings), keys, "elapsed_ms", PERCENTILES)
+    return estimates.select(*keys, F.col("count").alias("requests"), *PERCENTILES)
 
 
 def minute_windows(timings: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize
 from tallyhouse.operators.skew import PART, ROWS_PER_PART, copy_to_parts, heavy_keys, split_heavy
-from tallyhouse.session import cached, local_frame
+from tallyhouse.session import cached, local_frame, partitions_at_most
 
 # Scaling commutes with the products, so it can wait until the lineage is cut. Scores grow by at
 # most the number of links per iteration, which over this many stays far within a double.
 ITERATIONS_PER_CUT = 5
+LINKS_PER_TASK = 100_000
 
 
 @contextmanager
@@ -27,6 +28,7 @@ def _multiplier(
     so that a product shuffles only vectors. The list of a hub is split over several tasks.
     """
     found = heavy_keys(links, [source], links_per_list)
+    # The list of heavy keys is bounded, and every product needs it.
     hubs = found.collect()
     heavy = local_frame(links.sparkSession, hubs, found.schema)
     keys = [source, PART] if hubs else [source]
@@ -61,6 +63,7 @@ def column_centrality(
     degrees = links.groupBy(column).agg(F.count("*").alias("links"))
     scores = degrees.select(column, F.lit(1.0).alias("score"))
     with (
+        partitions_at_most(links.sparkSession, links.count() // LINKS_PER_TASK + 1),
         _multiplier(links, column, row, links_per_list) as to_rows,
         _multiplier(links, row, column, links_per_list) as to_columns,
     ):

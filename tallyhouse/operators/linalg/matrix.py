@@ -36,9 +36,30 @@ PRODUCTS_PER_BATCH = 2**18
 _PRODUCTS = "row_pos long, row_sparse boolean, vector_pos long, vector_sparse boolean, value double"
 
 
-def matrix_vector(matrix: DataFrame, vector: Sequence[float]) -> DataFrame:
-    """y = A·x as one ``(row_id, value)`` per row, with no shuffle. Repeated ids stay apart."""
-    return matrix.select("row_id", dot_constant(F.col("values"), vector).alias("value"))
+def matrix_vector(matrix: DataFrame, vector: Sequence[float], *carried: Column) -> DataFrame:
+    """y = A·x as one ``(row_id, value)`` per row, with no shuffle. Repeated ids stay apart.
+
+    The vector is no larger than one row, and travels with the plan. ``carried`` columns are kept.
+    """
+    return matrix.select("row_id", dot_constant(F.col("values"), vector).alias("value"), *carried)
+
+
+def coordinates(matrix: DataFrame) -> DataFrame:
+    """The non-zero elements as ``(row, column, value)``, where ``row`` is the ``src_pos``."""
+    elements = F.posexplode("values").alias("column", "value")
+    return matrix.select(F.col("src_pos").alias("row"), elements).where(F.col("value") != 0)
+
+
+def times_long_vector(entries: DataFrame, vector: DataFrame, transposed: bool = False) -> DataFrame:
+    """A·x or Aᵀ·x for a matrix in ``coordinates`` and a vector that no task could hold.
+
+    Both x and the result are rows of ``(index, value)``, in which an absent index stands for 0.
+    """
+    kept, summed = ("column", "row") if transposed else ("row", "column")
+    weights = vector.select(F.col("index").alias(summed), F.col("value").alias("weight"))
+    terms = lookup_join(entries, weights, summed, spread_by=kept)
+    total = F.sum(F.col("value") * F.col("weight"))
+    return terms.groupBy(F.col(kept).alias("index")).agg(total.alias("value"))
 
 
 def sparse_rows(matrix: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ class SingularSystemError(ValueError):
 
 def with_valid_features(samples: DataFrame, width: int) -> DataFrame:
     """The samples with exactly ``width`` features, all non-null and finite."""
-    return samples.where((F.size("features") == width) & all_finite(F.col("features")))
+    return samples.where((F.array_size("features") == width) & all_finite(F.col("features")))
 
 
 def usable_samples(samples: DataFrame, width: int) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.linalg.lines import fit_lines
 from tallyhouse.operators.skew import PART, heavy_keys, split_heavy
+from tallyhouse.session import estimated_bytes
 
 MONTH = ("year", "month")
 BASE_YEAR = 2000
@@ -14,24 +15,35 @@ BASE_YEAR = 2000
 READINGS_PER_FILE = 100_000_000
 
 
+def has_quality(minimum_quality: float) -> Column:
+    return F.col("quality") >= minimum_quality
+
+
 def filter_quality(readings: DataFrame, minimum_quality: float) -> DataFrame:
     """The readings whose quality is at least the minimum."""
-    return readings.where(F.col("quality") >= minimum_quality)
+    return readings.where(has_quality(minimum_quality))
 
 
-def monthly_average(readings: DataFrame, minimum_quality: float) -> DataFrame:
-    """Per year and month, the number and mean of its good readings. Works on streams too."""
-    months = filter_quality(readings, minimum_quality).groupBy(*MONTH)
-    return months.agg(
+def average_by_month(readings: DataFrame, *further_keys: Column) -> DataFrame:
+    """Per year and month, the number of ``readings`` and their ``average_temperature``."""
+    return readings.groupBy(*MONTH, *further_keys).agg(
         F.count("*").alias("readings"), F.avg("temperature").alias("average_temperature")
     )
 
 
+def monthly_average(readings: DataFrame, minimum_quality: float) -> DataFrame:
+    """``average_by_month`` over the good readings. Works on streams too."""
+    return average_by_month(filter_quality(readings, minimum_quality))
+
+
 def arrange_by_month(readings: DataFrame, readings_per_file: int = READINGS_PER_FILE) -> DataFrame:
     """Bring each month's readings into one partition, and sort every partition by year and month.
 
     Only a month too large for one file, by ``readings_per_file``, is spread over several.
     """
+    if estimated_bytes(readings) <= readings_per_file:
+        # A reading takes more than a byte, so there is no need to look for such a month.
+        return readings.repartition(*MONTH).sortWithinPartitions(*MONTH)
     split = split_heavy(readings, heavy_keys(readings, MONTH, readings_per_file), "src_pos")
     return split.repartition(*MONTH, PART).sortWithinPartitions(*MONTH).select(readings.columns)
 

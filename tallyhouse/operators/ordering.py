@@ -20,7 +20,8 @@ _BLOCKS_PER_REGION_BITS = 20
 
 
 def block_of(position: Column | str) -> Column:
-    return F.shiftright(position, BLOCK_BITS)
+    # Never null, so that joins on it add no null filters that would keep scans from being shared.
+    return F.coalesce(F.shiftright(position, BLOCK_BITS), F.lit(-(2**63)))
 
 
 def sum_before(count: str, window: WindowSpec) -> Column:

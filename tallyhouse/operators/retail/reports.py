@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.contacts import email_address
 from tallyhouse.operators.linalg.centrality import column_centrality
 from tallyhouse.operators.linalg.cooccurrence import top_partners
 from tallyhouse.operators.linalg.lines import fit_lines
-from tallyhouse.operators.retail.star import Star, highest_priced_listing, line_revenue
+from tallyhouse.operators.retail.star import Star, line_revenue
 from tallyhouse.operators.retail.star_questions import biggest_spenders
 from tallyhouse.operators.skew import lookup_join
 
 
-def _by_code(sales: DataFrame) -> GroupedData:
-    return sales.groupBy(F.col("stock_code").alias("code"))
-
-
 def top_spenders(sales: DataFrame, k: int = 100) -> DataFrame:
     """The biggest spenders at listed prices, numbered from 1, straight from clean sales.
 
@@ -36,17 +32,9 @@ def top_spenders(sales: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def product_sales(sales: DataFrame) -> DataFrame:
-    """Each product with its units and its revenue at the listed price. Works on streams too."""
-    products = _by_code(sales).agg(
-        *highest_priced_listing(), F.sum("quantity").alias("total_quantity_sold")
-    )
-    return products.withColumn("total_revenue", F.col("total_quantity_sold") * F.col("unit_price"))
-
-
 def repricing_gap(sales: DataFrame) -> DataFrame:
     """Per product, by how much revenue at the highest price overstates what was really paid."""
-    revenue = _by_code(sales).agg(
+    revenue = sales.groupBy(F.col("stock_code").alias("code")).agg(
         F.max("price").alias("unit_price"),
         F.sum(F.col("quantity") * F.col("price")).alias("paid_revenue"),
         (F.sum("quantity") * F.max("price")).alias("listed_revenue"),

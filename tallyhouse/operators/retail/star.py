@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.contacts import DEFAULT_SEED, contact_details
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.schemas import CUSTOMER
+from tallyhouse.schemas import CUSTOMER, PRODUCT
 
 
 class Star(NamedTuple):
@@ -20,18 +20,24 @@ class Star(NamedTuple):
     invoice: DataFrame
 
 
-def highest_priced_listing() -> list[Column]:
-    """Aggregates for a code's highest price and the description on its first line at that price."""
+def product_sales(sales: DataFrame) -> DataFrame:
+    """One product per stock code, with its units and its revenue. Works on streams too.
+
+    It is listed at the highest price it ever sold for, under the description on its first line at
+    that price, and all its units count at that price.
+    """
     dearest_first = F.struct(-F.col("price"), "src_pos")
-    return [
+    products = sales.groupBy(F.col("stock_code").alias("code")).agg(
         F.min_by("description", dearest_first).alias("description"),
         F.max("price").alias("unit_price"),
-    ]
+        F.sum("quantity").alias("total_quantity_sold"),
+    )
+    return products.withColumn("total_revenue", F.col("total_quantity_sold") * F.col("unit_price"))
 
 
 def product_table(sales: DataFrame) -> DataFrame:
-    """One product per stock code, listed at the highest price it was ever sold for."""
-    return sales.groupBy(F.col("stock_code").alias("code")).agg(*highest_priced_listing())
+    """The ``code``, ``description`` and ``unit_price`` of ``product_sales``."""
+    return product_sales(sales).select(PRODUCT.schema.names)
 
 
 def synthesize_customers(customers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -56,6 +57,15 @@ def copy_to_parts(rows: DataFrame, heavy: DataFrame) -> DataFrame:
     return with_part_count(rows, heavy).withColumn(PART, parts).drop(PARTS)
 
 
+def merge_group(spark: SparkSession) -> Column:
+    """An extra grouping column for merging sketches in two levels.
+
+    Every task fills one sketch per key. Grouped by the key alone, a frequent key's sketches from
+    all tasks would meet in one; this deals them to several, whose results are then merged.
+    """
+    return (F.spark_partition_id() % math.isqrt(shuffle_partitions(spark))).alias("_merge_group")
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
         payload = F.octet_length(field.name)

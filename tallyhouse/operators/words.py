@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import STOP_WORDS, lower_case_tokens, without_commas
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.operators.skew import merge_group
 
 
 def drop_stop_words(words: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
@@ -46,11 +46,10 @@ def frequent_words(
     # A frequent-items sketch with m counters is off by at most 3.5 / m of all items.
     reported = math.ceil(1 / (share - error))
     counters = max(math.ceil(3.5 / error), reported)
-    mergers = math.isqrt(shuffle_partitions(texts.sparkSession))
 
     sketches = (
         words_of(texts, column)
-        .groupBy(F.spark_partition_id() % mergers)
+        .groupBy(merge_group(texts.sparkSession))
         .agg(
             F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"),
             F.count("*").alias("words"),

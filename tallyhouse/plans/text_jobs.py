@@ -13,14 +13,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import materialize
 from tallyhouse.functions.text import STOP_WORDS
 from tallyhouse.operators.books import join_books_authors, nest_books
 from tallyhouse.operators.linalg.matrix import matrix_vector
 from tallyhouse.operators.measurements import (
     MONTH,
     arrange_by_month,
+    average_by_month,
     filter_quality,
-    monthly_average,
+    has_quality,
 )
 from tallyhouse.operators.words import word_count
 from tallyhouse.schemas import (
@@ -31,8 +33,8 @@ from tallyhouse.schemas import (
     VECTOR_LINES,
 )
 from tallyhouse.sources import records
-from tallyhouse.sources.quarantine import Policy, malformed
-from tallyhouse.sources.text import Paths, read_text, read_tsv, write_tsv
+from tallyhouse.sources.quarantine import Policy, accept, malformed, origin_if_malformed
+from tallyhouse.sources.text import Paths, read_lines, read_text, read_tsv, write_tsv
 from tallyhouse.sources.versions import publish
 
 
@@ -54,8 +56,11 @@ def average_temperatures(
     strict: bool = False,
 ) -> DataFrame:
     """Average the good readings of each month. Months ascend within each output file."""
-    readings = records.read_measurements(spark, inputs, Policy.beside(output, quarantine, strict))
-    averages = monthly_average(readings, minimum_quality).drop("readings")
+    parsed = records.parse_measurements(read_lines(spark, inputs))
+    relevant = parsed.where(F.col("malformed") | has_quality(minimum_quality))
+    results = materialize(average_by_month(relevant, *origin_if_malformed(parsed)), "months")
+    months = accept(results, "measurements", Policy.beside(output, quarantine, strict))
+    averages = months.select(*MONTH, "average_temperature")
     write_tsv(averages, output, sort_by=MONTH)
     return read_tsv(spark, output, averages.schema)
 
@@ -91,8 +96,10 @@ def multiply_matrix(
     Without a declared ``width``, the first line that consists of numbers sets it.
     """
     weights = records.read_vector(spark, vector, width)
-    policy = Policy.beside(output, quarantine, strict)
-    product = matrix_vector(records.read_matrix(spark, matrix, len(weights), policy), weights)
+    parsed = records.parse_matrix(read_lines(spark, matrix), len(weights))
+    results = materialize(matrix_vector(parsed, weights, *origin_if_malformed(parsed)), "product")
+    rows = accept(results, "matrix", Policy.beside(output, quarantine, strict))
+    product = rows.select("row_id", "value")
     write_tsv(product, output)
     return read_tsv(spark, output, product.schema)
 

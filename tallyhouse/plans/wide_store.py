@@ -24,6 +24,7 @@ from tallyhouse.operators.retail.wide import (
     rollups,
 )
 from tallyhouse.operators.skew import fits_broadcast
+from tallyhouse.plans.retail_build import built_folders
 from tallyhouse.schemas import (
     CUSTOMER_INVOICE,
     DAILY_REVENUE,
@@ -55,6 +56,13 @@ def load_csv(spark: SparkSession, inputs: Paths, store: str, table: Table) -> Da
     return write_keyed_table(rows, store, table, order_by="src_pos")
 
 
+def load_build(spark: SparkSession, build: str, store: str, percent: int = 100) -> WideModel:
+    """Load the wide table and its rollups into a store, from the CSV files of a retail build."""
+    folders = built_folders(spark, build, percent)
+    loads = [partial(load_csv, spark, folders[table.name], store, table) for table in WIDE_TABLES]
+    return WideModel._make(run_together(spark, loads))
+
+
 def load_wide_table(star: Star, store: str) -> DataFrame:
     """Denormalise the star into ``customer_invoice``, keyed and sorted by customer first."""
     product, customer, invoice = star

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import materialize
 from tallyhouse.functions.vectors import nnz
 from tallyhouse.operators.linalg import matrix
 from tallyhouse.plans.text_jobs import multiply_matrix
@@ -125,6 +126,25 @@ def stored_sparse_products(spark: SparkSession, data_dir: str) -> DataFrame:
 STORED_SPARSE_PRODUCTS_SQL = MATRIX_TIMES_VECTORS_SQL
 
 
+def matrix_long_vector_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transposed matrix times its row sums, a vector that is as long as the matrix is tall.
+
+    This gives each column's dot product with the total of all columns.
+    """
+    entries = materialize(matrix.coordinates(_read_matrix(spark, data_dir)), "entries")
+    row_sums = entries.groupBy(F.col("row").alias("index")).agg(F.sum("value").alias("value"))
+    product = matrix.times_long_vector(entries, row_sums, transposed=True)
+    return product.withColumnRenamed("index", "column_index")
+
+
+MATRIX_LONG_VECTOR_PRODUCT_SQL = f"""
+    SELECT column_index, sum(cell * row_sum) AS value FROM (
+        SELECT unnest(range(len(a)))::INTEGER AS column_index, unnest(a) AS cell, row_sum
+        FROM (SELECT a, list_sum(a) AS row_sum FROM {SQL_MATRIX})
+    ) WHERE cell <> 0 GROUP BY column_index
+"""
+
+
 def matrix_gram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dot products between all columns of the matrix."""
     return matrix.gram(_read_matrix(spark, data_dir), MATRIX_WIDTH)

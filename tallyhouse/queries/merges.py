@@ -28,8 +28,8 @@ def retail_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, store = read_table(spark, data_dir, RETAIL_LINES), new_output(spark)
     first, last = raw.agg(F.min("src_pos"), F.max("src_pos")).fillna(0).first()
     span = (last - first) // BATCHES + 1
-    for start in range(first, last + 1, span):
-        apply_lines(raw.where(F.col("src_pos").between(start, min(start + span - 1, last))), store)
+    for start in range(first, first + BATCHES * span, span):
+        apply_lines(raw.where(F.col("src_pos").between(start, start + span - 1)), store)
     return money_as_double(keyed_lines(spark, store).read())
 
 

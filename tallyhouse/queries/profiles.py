@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.folders import materialize
+from tallyhouse.folders import materialize, materialize_all
 from tallyhouse.operators.profile import describe, estimate_quartiles
 from tallyhouse.operators.retail.cleaning import assign_invoice_ids, clean
 from tallyhouse.operators.retail.distinct import daily_sketches, distinct_counts, estimate_by_period
@@ -55,7 +55,7 @@ def _sql_profile(**selections: str) -> str:
 def retail_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric column of the clean export, with exact quartiles."""
     sales = clean(assign_invoice_ids(read_table(spark, data_dir, RETAIL_LINES)))
-    return describe(sales.select("quantity", "price", "customer_id", "id"))
+    return describe(materialize(sales.select("quantity", "price", "customer_id", "id"), "numbers"))
 
 
 RETAIL_DESCRIBE_SQL = _sql_profile(
@@ -72,7 +72,8 @@ def wide_model_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = widen(star_join(invoice, customer.select("id"), product))
     wide = materialize(lines.drop("invoice_id", "customer_id"), "measures")
     measures = wide.select("product_quantity", "product_unit_price", "invoice_total")
-    return describe(measures, daily_revenue(wide), product_totals(wide))
+    days, products = materialize_all(days=daily_revenue(wide), products=product_totals(wide))
+    return describe(measures, days, products)
 
 
 _SQL_PER_PRODUCT = f"FROM {SQL_WIDE} WHERE product_description IS NOT NULL GROUP BY product_code"

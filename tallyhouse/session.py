@@ -72,6 +72,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def partitions_at_most(spark: SparkSession, limit: int) -> Iterator[int]:
+    """Shuffle into no more than ``limit`` partitions within the block; give the number in force.
+
+    Spark merges the partitions of a small shuffle by itself, except for caches and stream state.
+    """
+    configured = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", min(configured, limit))
+    try:
+        yield min(configured, limit)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones leave no cores idle.
 

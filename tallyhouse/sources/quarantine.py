@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.versions import publish
@@ -46,6 +46,16 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where("malformed").select(origin_columns(parsed))
 
 
+def origin_if_malformed(parsed: DataFrame) -> list[Column]:
+    """``malformed``, and the origin columns blanked for all other rows.
+
+    A job that carries these through to its small result finds its bad lines there, and so parses
+    its input once rather than again for the quarantine.
+    """
+    flag = F.col("malformed")
+    return [flag, *(F.when(flag, F.col(name)).alias(name) for name in origin_columns(parsed))]
+
+
 def accept(parsed: DataFrame, name: str, policy: Policy) -> DataFrame:
     """Apply ``policy`` to the malformed lines of input ``name``, and return the other records.
 

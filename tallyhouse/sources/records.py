@@ -38,10 +38,12 @@ def _parse_fields(lines: DataFrame, **fields: Column) -> DataFrame:
 
 
 def _check_values(parsed: DataFrame, width: int | None) -> DataFrame:
+    """Flag rows whose ``values`` are not all finite or not of the width, and blank those values."""
     sound = all_finite(F.col("values"))
     if width is not None:
-        sound &= F.size("values") == width
-    return parsed.withColumn("malformed", ~sound)
+        sound &= F.array_size("values") == width
+    checked = parsed.withColumn("malformed", ~sound)
+    return checked.withColumn("values", F.when(~F.col("malformed"), F.col("values")))
 
 
 def parse_measurements(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyhouse.folders import scratch_path
-from tallyhouse.session import estimated_bytes, shuffle_partitions
+from tallyhouse.session import estimated_bytes, partitions_at_most
 
 # A replay gives each task at least this much input, so that a small table is not cut into crumbs.
 REPLAY_BYTES_PER_TASK = 512 * 1024
@@ -49,16 +49,11 @@ def replay(
     """
     reader = spark.read.schema(schema)
     table = reader.parquet(path)
-    configured = shuffle_partitions(spark)
-    tasks = min(configured, estimated_bytes(table) // (batches * REPLAY_BYTES_PER_TASK) + 1)
-    if len(table.inputFiles()) < batches:
-        path = f"{scratch_path(spark, 'replay')}/arrivals"
-        rows_per_file = math.ceil(table.count() / (batches * tasks))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        table = reader.parquet(path)
-
-    spark.conf.set("spark.sql.shuffle.partitions", tasks)
-    try:
+    enough = estimated_bytes(table) // (batches * REPLAY_BYTES_PER_TASK) + 1
+    with partitions_at_most(spark, enough) as tasks:
+        if len(table.inputFiles()) < batches:
+            path = f"{scratch_path(spark, 'replay')}/arrivals"
+            rows_per_file = math.ceil(table.count() / (batches * tasks))
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+            table = reader.parquet(path)
         yield stream_parquet(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", configured)

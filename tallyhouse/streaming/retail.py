@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.retail.cleaning import clean, with_outcome
-from tallyhouse.operators.retail.reports import product_sales
-from tallyhouse.operators.retail.star import star_join
+from tallyhouse.operators.retail.star import product_sales, star_join
 from tallyhouse.operators.retail.wide import daily_totals, denormalize, widen
 from tallyhouse.schemas import CUSTOMER_INVOICE, DAY, LONG, PRICE, TEXT, TOTAL, declare
 from tallyhouse.sources.keyed import KeyedTable

@@ -59,6 +59,7 @@ def test_from_a_csv_export_to_answers_from_both_models(spark, run, tmp_path):
     star = " ".join(f"--{name} {built}/{name}_100" for name in ("product", "customer", "invoice"))
 
     run("build-from-csv --inputs ~/export.csv --output ~/built")
+    run("load-build --build ~/built --store ~/store")
     run(f"load-store {star} --store ~/store")
 
     assert ("product_without_description", "3", "1") in run(f"check-star {star} --output ~/check")

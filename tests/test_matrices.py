@@ -98,6 +98,17 @@ def test_many_vectors_give_the_matrix_product(spark, either_join, monkeypatch):
     assert rows(matrix.sparse_times_vectors(sparse, weights, 16, panel_elements=32)) == expected
 
 
+def test_a_matrix_in_coordinates_multiplies_long_vectors_from_either_side(spark, either_join):
+    dense = mostly_zero(30, 8, 9)
+    entries = matrix.coordinates(matrix_frame(spark, dense))
+    for factor, transposed in [(dense, False), (dense.T, True)]:
+        weights = np.arange(factor.shape[1]) % 3 / 2
+        stored = [(index, weight) for index, weight in enumerate(weights) if weight]
+        vector = local_frame(spark, stored, "index long, value double")
+        product = dict(rows(matrix.times_long_vector(entries, vector, transposed)))
+        assert [product.get(index, 0) for index in range(len(factor))] == list(factor @ weights)
+
+
 @pytest.mark.parametrize("width", [3, 20])
 def test_outer_products_are_summed_per_key(spark, configure, width):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 4)

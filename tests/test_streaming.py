@@ -13,7 +13,7 @@ from tallyhouse.operators.latency import minute_windows
 from tallyhouse.operators.linalg.regression import linear_regression_by_key
 from tallyhouse.operators.measurements import monthly_average
 from tallyhouse.operators.retail.cleaning import clean
-from tallyhouse.operators.retail.reports import product_sales
+from tallyhouse.operators.retail.star import product_sales
 from tallyhouse.operators.retail.wide import daily_totals, denormalize
 from tallyhouse.operators.words import word_count
 from tallyhouse.queries.inputs import SHOP_INVOICES, read_shop

@@ -17,7 +17,8 @@ from tallyhouse.operators.measurements import arrange_by_month
 from tallyhouse.operators.words import word_count
 from tallyhouse.plans import text_jobs
 from tallyhouse.session import local_frame
-from tallyhouse.sources.quarantine import MalformedInputError
+from tallyhouse.sources.quarantine import MalformedInputError, Policy
+from tallyhouse.sources.records import read_matrix
 from tallyhouse.sources.versions import read_published
 from tests.support import (
     column,
@@ -111,6 +112,19 @@ def test_the_matrix_is_multiplied_by_the_first_vector(spark, tmp_path, output, v
     assert column(read_published(spark, f"{output}_quarantine/matrix"), "line") == MATRIX[-1:]
 
 
+def test_the_matrix_job_does_not_depend_on_ansi_mode(spark, configure, tmp_path, output):
+    configure("spark.sql.ansi.enabled", False)
+    matrix, vector = write_file(tmp_path / "m", MATRIX), write_file(tmp_path / "v", ["1;2;0;4"])
+    assert text_jobs.multiply_matrix(spark, matrix, vector, output).count() == 4
+
+
+def test_readers_are_strict_unless_told_otherwise(spark, tmp_path):
+    matrix = write_file(tmp_path / "m", MATRIX)
+    with pytest.raises(MalformedInputError, match="narrow"):
+        read_matrix(spark, matrix, 4)
+    assert rows(read_matrix(spark, matrix, 3, Policy())) == [(4, "narrow", [1, 2, 3])]
+
+
 def test_multiplying_needs_a_vector_of_the_declared_width(spark, tmp_path, output):
     matrix, vectors = write_file(tmp_path / "m", MATRIX), write_file(tmp_path / "v", ["1;2;3"])
     with pytest.raises(MalformedInputError, match="width 4"):
