@@ -115,7 +115,7 @@ def reprice_store(sales: DataFrame, store: str) -> DataFrame:
     """Carry higher prices from new sales into the wide table, and refresh its revenue rollups.
 
     Only the rows whose price rises are written. A price only ever rises to a given level and the
-    rollups are derived afresh from the table, so a run that stopped at any point can simply be
+    rollups are derived afresh from all rows, so a run that stopped at any point can simply be
     repeated. Returns, per day, the changed lines and the revenue before and after this run.
     """
     spark = sales.sparkSession
@@ -123,12 +123,11 @@ def reprice_store(sales: DataFrame, store: str) -> DataFrame:
     prices = materialize(product_table(sales).select("code", "unit_price"), "prices")
     repriced = raise_prices(wide.read(), prices)
     wide.upsert(repriced.where("repriced"))
-    current = wide.read()
     run_together(
         spark,
         [
-            lambda: KeyedTable(spark, store, DAILY_REVENUE).replace(daily_revenue(current)),
-            lambda: KeyedTable(spark, store, PRODUCT_REVENUE).replace(product_revenue(current)),
+            lambda: KeyedTable(spark, store, DAILY_REVENUE).replace(daily_revenue(repriced)),
+            lambda: KeyedTable(spark, store, PRODUCT_REVENUE).replace(product_revenue(repriced)),
         ],
     )
     return repricing_by_day(repriced)

@@ -1,4 +1,4 @@
-"""The tables of a data folder as the queries read them, and the same inputs in SQL."""
+"""The tables of a data folder as the queries read them."""
 
 from __future__ import annotations
 
@@ -53,46 +53,3 @@ def as_text_files(lines: DataFrame, keep_order: bool = False) -> str:
     path = new_output(lines.sparkSession)
     write_lines(lines, path, keep_order)
     return path
-
-
-def sql_integer(text: str, sql_type: str = "BIGINT") -> str:
-    return f"if(regexp_full_match({text}, '[+-]?[0-9]+'), try_cast({text} AS {sql_type}), NULL)"
-
-
-def sql_is_number(text: str) -> str:
-    form = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    return f"(regexp_full_match({text}, '{form}') AND isfinite(try_cast({text} AS DOUBLE)) IS TRUE)"
-
-
-def sql_words(text: str) -> str:
-    """The list of a text's words."""
-    tokens = rf"regexp_extract_all(lower({text}), '[^ \t\n\r\f]+')"
-    return f"[w FOR w IN [replace(t, ',', '') FOR t IN {tokens}] IF w NOT IN ('the', 'to')]"
-
-
-SQL_IS_SALE = """
-    invoice_no IS NOT NULL AND stock_code IS NOT NULL AND customer_id IS NOT NULL
-    AND country IS NOT NULL AND price > 0 AND quantity > 0
-"""
-
-SQL_SALES = f"""(
-    SELECT * FROM (SELECT *, row_number() OVER (ORDER BY src_pos) - 1 AS id FROM retail_lines)
-    WHERE {SQL_IS_SALE}
-)"""
-
-SQL_SOLD_PRODUCTS = f"""(
-    SELECT stock_code AS code, description, price AS unit_price FROM {SQL_SALES}
-    QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY price DESC, src_pos) = 1
-)"""
-
-SQL_WIDE = """(
-    SELECT i.id AS invoice_id, invoice_date, customer_id, product_code,
-           quantity AS product_quantity, email AS customer_email,
-           phone_number AS customer_phone_number, country AS customer_country,
-           postcode AS customer_postcode, house_number AS customer_house_number,
-           has_loyalty_card AS customer_has_loyalty_card, description AS product_description,
-           unit_price AS product_unit_price, quantity * unit_price::DECIMAL(25, 3) AS invoice_total
-    FROM shop_invoices i
-    JOIN shop_customers c ON c.id = customer_id
-    JOIN shop_products ON code = product_code
-)"""

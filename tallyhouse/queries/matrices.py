@@ -9,13 +9,8 @@ from tallyhouse.folders import materialize
 from tallyhouse.functions.vectors import nnz
 from tallyhouse.operators.linalg import matrix
 from tallyhouse.plans.text_jobs import multiply_matrix
-from tallyhouse.queries.inputs import (
-    MATRIX_WIDTH,
-    as_text_files,
-    new_output,
-    read_for_parsing,
-    sql_is_number,
-)
+from tallyhouse.queries.inputs import MATRIX_WIDTH, as_text_files, new_output, read_for_parsing
+from tallyhouse.queries.shared_sql import sql_is_number
 from tallyhouse.schemas import MATRIX_LINES, VECTOR_LINES
 from tallyhouse.sources.quarantine import well_formed
 from tallyhouse.sources.records import parse_matrix, parse_vectors

@@ -15,8 +15,9 @@ from tallyhouse.plans.merges import (
     reload_daily_revenue,
 )
 from tallyhouse.plans.wide_store import write_keyed_table
-from tallyhouse.queries.inputs import SQL_SOLD_PRODUCTS, new_output, read_sales, read_shop
+from tallyhouse.queries.inputs import new_output, read_sales, read_shop
 from tallyhouse.queries.retail_build import RETAIL_CUSTOMER_TABLE_SQL, sql_cuts
+from tallyhouse.queries.shared_sql import SQL_SOLD_PRODUCTS
 from tallyhouse.schemas import CUSTOMER, PRODUCT, RETAIL_LINES
 from tallyhouse.sources.tables import read_table
 

@@ -10,7 +10,8 @@ from tallyhouse.operators.retail.cleaning import assign_invoice_ids, clean
 from tallyhouse.operators.retail.distinct import daily_sketches, distinct_counts, estimate_by_period
 from tallyhouse.operators.retail.star import star_join
 from tallyhouse.operators.retail.wide import daily_revenue, product_totals, widen
-from tallyhouse.queries.inputs import SQL_SALES, SQL_WIDE, new_output, read_sales, read_shop
+from tallyhouse.queries.inputs import new_output, read_sales, read_shop
+from tallyhouse.queries.shared_sql import SQL_SALES, SQL_WIDE
 from tallyhouse.schemas import RETAIL_LINES
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.versions import publish

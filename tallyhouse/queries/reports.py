@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.conform import money_as_double
 from tallyhouse.operators.retail import reports
-from tallyhouse.queries.inputs import SQL_SALES, SQL_SOLD_PRODUCTS, read_sales, read_shop
+from tallyhouse.queries.inputs import read_sales, read_shop
+from tallyhouse.queries.shared_sql import SQL_SALES, SQL_SOLD_PRODUCTS
 
 
 def top_customers_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,15 +13,12 @@ from tallyhouse.queries.inputs import (
     FEATURES,
     MINIMUM_QUALITY,
     SHOP_INVOICES,
-    SQL_IS_SALE,
-    SQL_SALES,
-    SQL_SOLD_PRODUCTS,
-    SQL_WIDE,
     new_output,
     read_shop,
 )
 from tallyhouse.queries.latency import SQL_REQUESTS
 from tallyhouse.queries.retail_build import SQL_EXPORT_RECORDS
+from tallyhouse.queries.shared_sql import SQL_IS_SALE, SQL_SALES, SQL_SOLD_PRODUCTS, SQL_WIDE
 from tallyhouse.queries.text import SQL_MONTHLY_TEMPERATURES, WORD_COUNT_JOB_SQL
 from tallyhouse.queries.wide import WIDE_STORE_LOAD_SQL
 from tallyhouse.schemas import (

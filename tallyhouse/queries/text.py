@@ -15,11 +15,9 @@ from tallyhouse.queries.inputs import (
     new_output,
     read_for_parsing,
     read_readings,
-    sql_integer,
-    sql_is_number,
-    sql_words,
 )
 from tallyhouse.queries.matrices import SQL_MATRIX, SQL_VECTORS
+from tallyhouse.queries.shared_sql import sql_integer, sql_is_number, sql_words
 from tallyhouse.schemas import (
     AUTHOR_LINES,
     BOOK_LINES,

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.text import split_words
 from tallyhouse.operators.mapreduce import Combiner, Values, flat_map, map_reduce, reduce_groups
-from tallyhouse.queries.inputs import read_for_parsing, read_readings, sql_words
+from tallyhouse.queries.inputs import read_for_parsing, read_readings
+from tallyhouse.queries.shared_sql import sql_words
 from tallyhouse.queries.text import SQL_BOOKS, SQL_READINGS
 from tallyhouse.schemas import BOOK_LINES, DOCUMENTS, RETAIL_LINES
 from tallyhouse.sources.tables import read_table

@@ -30,7 +30,8 @@ from tallyhouse.plans.wide_store import (
     write_rollups,
 )
 from tallyhouse.queries import star
-from tallyhouse.queries.inputs import SQL_SOLD_PRODUCTS, SQL_WIDE, new_output, read_sales, read_shop
+from tallyhouse.queries.inputs import new_output, read_sales, read_shop
+from tallyhouse.queries.shared_sql import SQL_SOLD_PRODUCTS, SQL_WIDE
 from tallyhouse.queries.star import ASK, SQL_EXPENDITURE, SQL_IN_PERIOD
 from tallyhouse.schemas import DAILY_REVENUE, PRODUCT_REVENUE, PRODUCT_SALE_COUNTS, Table
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +18,9 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
 
+# Keeps one thread from taking the setting that another has lowered for the configured one.
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -78,12 +82,13 @@ def partitions_at_most(spark: SparkSession, limit: int) -> Iterator[int]:
 
     Spark merges the partitions of a small shuffle by itself, except for caches and stream state.
     """
-    configured = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", min(configured, limit))
-    try:
-        yield min(configured, limit)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", configured)
+    with _CHANGING_SETTINGS:
+        configured = shuffle_partitions(spark)
+        spark.conf.set("spark.sql.shuffle.partitions", min(configured, limit))
+        try:
+            yield min(configured, limit)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", configured)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -35,14 +35,9 @@ def ingest_export_stream(lines: DataFrame, store: str, interval: str | None = No
     Partition ``outcome=kept`` holds the sales. The others are the quarantine: one per cleaning
     rule, and ``outcome=malformed``, whose records keep their text in ``line``.
     """
-    is_malformed = F.col("malformed")
-    records = with_outcome(parse_export(lines)).withColumns(
-        {
-            "outcome": F.when(is_malformed, MALFORMED).otherwise(F.col("outcome")),
-            "line": F.when(is_malformed, F.col("line")),
-        }
-    )
-    return append(records.drop("malformed"), store, EXPORT_RECORDS, interval, ["outcome"])
+    outcome = F.when(F.col("malformed"), MALFORMED).otherwise(F.col("outcome"))
+    records = with_outcome(parse_export(lines)).withColumn("outcome", outcome).drop("malformed")
+    return append(records, store, EXPORT_RECORDS, interval, partition_by=["outcome"])
 
 
 def maintain_product_sales(raw: DataFrame, store: str, interval: str | None = None) -> Stream:
