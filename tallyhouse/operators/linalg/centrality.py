@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize
 from tallyhouse.operators.skew import PART, ROWS_PER_PART, copy_to_parts, heavy_keys, split_heavy
-from tallyhouse.session import cached, local_frame, partitions_at_most
+from tallyhouse.session import cached, changed_settings, local_frame, partitions_at_most
 
 # Scaling commutes with the products, so it can wait until the lineage is cut. Scores grow by at
 # most the number of links per iteration, which over this many stays far within a double.
 ITERATIONS_PER_CUT = 5
-LINKS_PER_TASK = 100_000
+LINKS_PER_TASK = 25_000
+
+# All iterations have the same plan, sized and balanced in advance. Planning and compiling each of
+# their stages afresh would only cost time.
+_REPEATED_PLAN = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
 
 
 @contextmanager
@@ -35,8 +39,6 @@ def _multiplier(
     rows = split_heavy(links, heavy, target) if hubs else links
 
     with cached(rows.groupBy(keys).agg(F.collect_list(target).alias("targets"))) as lists:
-        # The planner knows how a cache is partitioned only once it is filled.
-        lists.count()
 
         def multiply(scores: DataFrame) -> DataFrame:
             scores = copy_to_parts(scores, heavy) if hubs else scores
@@ -63,6 +65,7 @@ def column_centrality(
     degrees = links.groupBy(column).agg(F.count("*").alias("links"))
     scores = degrees.select(column, F.lit(1.0).alias("score"))
     with (
+        changed_settings(links.sparkSession, _REPEATED_PLAN),
         partitions_at_most(links.sparkSession, links.count() // LINKS_PER_TASK + 1),
         _multiplier(links, column, row, links_per_list) as to_rows,
         _multiplier(links, row, column, links_per_list) as to_columns,

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.selection import Selection, select_ranks
+from tallyhouse.session import local_frame
 
 # Positions are unique, so a block holds at most 2**20 rows and a region at most 2**20 blocks. With
 # byte offsets as positions, a block is a megabyte of input and a region a terabyte.
@@ -20,8 +22,7 @@ _BLOCKS_PER_REGION_BITS = 20
 
 
 def block_of(position: Column | str) -> Column:
-    # Never null, so that joins on it add no null filters that would keep scans from being shared.
-    return F.coalesce(F.shiftright(position, BLOCK_BITS), F.lit(-(2**63)))
+    return F.shiftright(position, BLOCK_BITS)
 
 
 def sum_before(count: str, window: WindowSpec) -> Column:
@@ -30,19 +31,20 @@ def sum_before(count: str, window: WindowSpec) -> Column:
     return running - F.col(count)
 
 
+def _region_offsets(blocks: DataFrame) -> DataFrame:
+    """For each ``region``, of which there is one per terabyte or file, the rows before it."""
+    sizes = dict(sorted(blocks.groupBy("region").count().collect()))
+    offsets = zip(sizes, accumulate(sizes.values(), initial=0))
+    return local_frame(blocks.sparkSession, offsets, "region bigint, before_region bigint")
+
+
 def _block_offsets(frame: DataFrame, order_by: str) -> DataFrame:
     """For each ``_block``, the number of rows in all earlier blocks as ``_offset``."""
-    blocks = frame.groupBy(block_of(order_by).alias("_block")).agg(F.count("*").alias("rows"))
+    blocks = frame.select(block_of(order_by).alias("_block"))
     blocks = blocks.withColumn("region", F.shiftright("_block", _BLOCKS_PER_REGION_BITS))
-    regions = blocks.groupBy("region").agg(F.sum("rows").alias("rows"))
-    # The only step that one task does alone, on one row per region.
-    before_region = sum_before("rows", Window.orderBy("region"))
-    within_region = sum_before("rows", Window.partitionBy("region").orderBy("_block"))
-    return (
-        blocks.withColumn("within_region", within_region)
-        .join(regions.select("region", before_region.alias("before_region")), "region")
-        .select("_block", (F.col("before_region") + F.col("within_region")).alias("_offset"))
-    )
+    within_region = sum_before("count", Window.partitionBy("region").orderBy("_block"))
+    sizes = blocks.groupBy("region", "_block").count().join(_region_offsets(blocks), "region")
+    return sizes.select("_block", (F.col("before_region") + within_region).alias("_offset"))
 
 
 def with_rank(frame: DataFrame, name: str, order_by: str = "src_pos") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.contacts import email_address
@@ -23,12 +23,13 @@ def top_spenders(sales: DataFrame, k: int = 100) -> DataFrame:
     priced = lookup_join(sales, prices, "stock_code", spread_by="src_pos")
     by_customer = priced.groupBy(F.col("customer_id").alias("id"))
     top = biggest_spenders(by_customer.agg(F.sum(line_revenue()).alias("total_expenditure")), k)
-    position = F.row_number().over(Window.orderBy(F.desc("total_expenditure"), "id"))
-    return top.select(
-        position.alias("position"),
-        F.col("id").alias("customer_id"),
-        email_address(F.col("id")).alias("email"),
-        "total_expenditure",
+    entry = F.struct(-F.col("total_expenditure"), "id", "total_expenditure")
+    ranking = top.agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
+    return ranking.select(F.posexplode("ranking").alias("index", "spender")).select(
+        (F.col("index") + 1).alias("position"),
+        F.col("spender.id").alias("customer_id"),
+        email_address(F.col("spender.id")).alias("email"),
+        "spender.total_expenditure",
     )
 
 

@@ -97,19 +97,21 @@ def lookup_join(
     key: str,
     spread_by: str,
     how: str = "inner",
-    rows_per_part: int = ROWS_PER_PART,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, among which some values of ``key`` may be very frequent, to a dimension.
 
     A dimension of checked, small size is broadcast and the facts stay where they are. Otherwise
     both sides are shuffled, with each heavy key's facts split over several tasks by ``spread_by``,
-    a column that differs between them.
+    a column that differs between them. Where the facts are costly to compute, pass in ``heavy``
+    the ``heavy_keys`` of a cheaper frame like them; it affects only the balance, never the rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how} join")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    heavy = heavy_keys(facts, [key], rows_per_part)
+    if heavy is None:
+        heavy = heavy_keys(facts, [key])
     enough = 4 * shuffle_partitions(facts.sparkSession)
     heavy = heavy.withColumn(PARTS, F.least(PARTS, F.lit(enough)))
     split = split_heavy(facts, heavy, spread_by).drop(PARTS)

@@ -76,19 +76,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply session settings to the jobs that start within the block."""
+    with _CHANGING_SETTINGS:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def partitions_at_most(spark: SparkSession, limit: int) -> Iterator[int]:
     """Shuffle into no more than ``limit`` partitions within the block; give the number in force.
 
     Spark merges the partitions of a small shuffle by itself, except for caches and stream state.
     """
-    with _CHANGING_SETTINGS:
-        configured = shuffle_partitions(spark)
-        spark.conf.set("spark.sql.shuffle.partitions", min(configured, limit))
-        try:
-            yield min(configured, limit)
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", configured)
+    partitions = min(shuffle_partitions(spark), limit)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        yield partitions
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -56,4 +56,4 @@ def replay(
             rows_per_file = math.ceil(table.count() / (batches * tasks))
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
             table = reader.parquet(path)
-        yield stream_parquet(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+        yield stream_parquet(spark, path, schema, max(1, len(table.inputFiles()) // batches))

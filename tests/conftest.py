@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.retail.star import Star
 from tallyhouse.plans.retail_build import RetailTables, build_retail_tables
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, changed_settings
 from tallyhouse.sources.retail_export import read_export
 from tests.small_export import SMALL_EXPORT
 from tests.support import write_file
@@ -43,15 +44,8 @@ def larger_data_dir() -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])

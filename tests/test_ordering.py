@@ -71,6 +71,12 @@ def test_quantiles_are_exact_for_any_distribution(spark, monkeypatch, subdivisio
         np.testing.assert_allclose(found[index], np.quantile(members, fractions), 1e-12, 1e-320)
 
 
+def test_infinities_are_ranked_like_other_values(spark):
+    members = [math.inf, 1.7e308, 0.5, -math.inf, -1.7e308]
+    values = local_frame(spark, [(0, value) for value in members], "series int, value double")
+    assert selection.select_ranks(values, range) == {0: (5, dict(enumerate(sorted(members))))}
+
+
 def test_describe_skips_missing_values_and_text(spark):
     frame = local_frame(
         spark,

@@ -25,7 +25,7 @@ def dimension(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join(facts, dimension, how, either_join):
-    joined = lookup_join(facts, dimension, "key", "id", how, rows_per_part=100)
+    joined = lookup_join(facts, dimension, "key", "id", how, heavy_keys(facts, ["key"], 100))
     assert rows(joined) == rows(facts.join(dimension, "key", how))
 
 
@@ -37,14 +37,14 @@ def test_a_large_dimension_is_not_broadcast_and_heavy_keys_are_spread(facts, dim
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
     assert largest_partition_share(facts.join(dimension, "key", "left")) > 1 / 3
-    spread = lookup_join(facts, dimension, "key", "id", "left", rows_per_part=100)
+    spread = lookup_join(facts, dimension, "key", "id", "left", heavy_keys(facts, ["key"], 100))
     assert largest_partition_share(spread) < 1 / 4
 
 
 def test_heavy_keys_beyond_the_list_are_still_joined(facts, dimension, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 1)
-    joined = lookup_join(facts, dimension, "key", "id", rows_per_part=2)
+    joined = lookup_join(facts, dimension, "key", "id", heavy=heavy_keys(facts, ["key"], 2))
     assert rows(joined) == rows(facts.join(dimension, "key"))
 
 
