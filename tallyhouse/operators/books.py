@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_integer
 from tallyhouse.operators.ordering import block_of, sum_before
-from tallyhouse.operators.skew import PARTS, heavy_keys, lookup_join, with_part_count
+from tallyhouse.operators.skew import PARTS, HeavyKeys, lookup_join
 from tallyhouse.schemas import INT
 
 LONGEST_WHOLE_LIST = 100_000
@@ -31,7 +31,7 @@ def nest_books(books: DataFrame, longest_whole_list: int = LONGEST_WHOLE_LIST) -
     block of the file, so that no row or task grows with the most prolific author.
     """
     dated = books.withColumn("year", parse_integer(F.col("year"), INT)).where(F.isnotnull("year"))
-    marked = with_part_count(dated, heavy_keys(dated, ["author_id"], longest_whole_list))
+    marked = HeavyKeys(dated, ["author_id"], longest_whole_list).count_parts(dated)
     segment = F.when(F.col(PARTS) > 1, block_of("src_pos")).alias("segment")
     entry = F.struct("src_pos", F.struct("title", "year").alias("book"))
     return marked.groupBy("author_id", segment).agg(

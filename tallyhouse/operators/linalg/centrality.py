@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize
-from tallyhouse.operators.skew import PART, ROWS_PER_PART, copy_to_parts, heavy_keys, split_heavy
-from tallyhouse.session import cached, changed_settings, local_frame, partitions_at_most
+from tallyhouse.operators.skew import PART, ROWS_PER_PART, HeavyKeys
+from tallyhouse.session import cached, changed_settings, partitions_at_most
 
 # Scaling commutes with the products, so it can wait until the lineage is cut. Scores grow by at
 # most the number of links per iteration, which over this many stays far within a double.
@@ -31,17 +31,14 @@ def _multiplier(
     The links are packed once into cached neighbour lists, partitioned as the product needs them,
     so that a product shuffles only vectors. The list of a hub is split over several tasks.
     """
-    found = heavy_keys(links, [source], links_per_list)
-    # The list of heavy keys is bounded, and every product needs it.
-    hubs = found.collect()
-    heavy = local_frame(links.sparkSession, hubs, found.schema)
+    hubs = HeavyKeys(links, [source], links_per_list)
     keys = [source, PART] if hubs else [source]
-    rows = split_heavy(links, heavy, target) if hubs else links
+    rows = hubs.split(links, target)
 
     with cached(rows.groupBy(keys).agg(F.collect_list(target).alias("targets"))) as lists:
 
         def multiply(scores: DataFrame) -> DataFrame:
-            scores = copy_to_parts(scores, heavy) if hubs else scores
+            scores = hubs.copy(scores) if hubs else scores
             met = lists.join(scores.hint("shuffle_hash"), keys)
             sent = met.select(F.explode("targets").alias(target), "score")
             return sent.groupBy(target).agg(F.sum("score").alias("score"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize
 from tallyhouse.operators.keys import top_per_key
-from tallyhouse.operators.skew import PART, PARTS, heavy_keys, lookup_join, split_heavy
+from tallyhouse.operators.skew import PART, PARTS, HeavyKeys, lookup_join
 from tallyhouse.session import shuffle_partitions
 
 # A larger basket is a giant if a mask bit is left for it, and is otherwise sent in pieces.
@@ -117,14 +117,14 @@ def _route_baskets(members: DataFrame, large_basket: int, products_per_shard: in
     cores = members.sparkSession.sparkContext.defaultParallelism
     shards = max(cores, math.ceil(product_count / products_per_shard))
 
-    frequent = heavy_keys(members, ["item"], link_count // (2 * shards) + 1)
+    frequent = HeavyKeys(members, ["item"], link_count // (2 * shards) + 1)
     shard = F.pmod(F.hash("item") + F.col(PART), F.lit(shards)).cast("int").alias("shard")
     owner = F.struct("item", "mask", (F.col(PARTS) > 1).alias("is_split"))
-    owned = split_heavy(members, frequent, "basket").groupBy("basket", shard)
+    owned = frequent.split(members, "basket").groupBy("basket", shard)
 
     listed = members.where("is_partner")
     partner = F.struct("item", F.col("unlisted").alias("mask"))
-    pieces = split_heavy(listed, heavy_keys(listed, ["basket"], large_basket), "item")
+    pieces = HeavyKeys(listed, ["basket"], large_basket).split(listed, "item")
     routed = owned.agg(F.collect_list(owner).alias("owned")).join(
         pieces.groupBy("basket", PART).agg(F.collect_list(partner).alias("partners")), "basket"
     )

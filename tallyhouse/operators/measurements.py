@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.linalg.lines import fit_lines
-from tallyhouse.operators.skew import PART, heavy_keys, split_heavy
+from tallyhouse.operators.skew import PART, HeavyKeys
 from tallyhouse.session import estimated_bytes
 
 MONTH = ("year", "month")
@@ -44,7 +44,7 @@ def arrange_by_month(readings: DataFrame, readings_per_file: int = READINGS_PER_
     if estimated_bytes(readings) <= readings_per_file:
         # A reading takes more than a byte, so there is no need to look for such a month.
         return readings.repartition(*MONTH).sortWithinPartitions(*MONTH)
-    split = split_heavy(readings, heavy_keys(readings, MONTH, readings_per_file), "src_pos")
+    split = HeavyKeys(readings, MONTH, readings_per_file).split(readings, "src_pos")
     return split.repartition(*MONTH, PART).sortWithinPartitions(*MONTH).select(readings.columns)
 
 

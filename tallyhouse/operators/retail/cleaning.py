@@ -55,3 +55,13 @@ def assign_invoice_ids(raw: DataFrame, order_by: str = "src_pos") -> DataFrame:
     Do this before cleaning: an id then stays the same whatever is dropped or cut around it.
     """
     return with_rank(raw, "id", order_by)
+
+
+def numbered_sales(raw: DataFrame) -> DataFrame:
+    """The clean rows with their invoice ids.
+
+    Rows are checked before they are numbered, so that columns which only the rules need are not
+    carried through the shuffle.
+    """
+    checked = with_outcome(raw).select(*raw.columns, (F.col("outcome") == KEPT).alias("_is_sale"))
+    return assign_invoice_ids(checked).where("_is_sale").drop("_is_sale")

@@ -72,9 +72,8 @@ def latest_purchase_per_customer(star: Star) -> DataFrame:
     recency = F.struct("invoice_date", F.bitwise_not("id"))
     latest = dated.groupBy("customer_id").agg(F.max_by(line, recency).alias("line"))
     products = star.product.select(F.col("code").alias("product_code"), "description")
-    described = lookup_join(
-        latest.select("customer_id", "line.*"), products, "product_code", "customer_id", "left"
-    )
+    lines = latest.select("customer_id", "line.*")
+    described = lookup_join(lines, products, "product_code", "invoice_id", "left", count_on=dated)
     customers = star.customer.select(F.col("id").alias("customer_id"), "email")
     return customers.join(described, "customer_id", "left").select(
         "customer_id", "email", "invoice_id", "invoice_date", "product_code", "description"

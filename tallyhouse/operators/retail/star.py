@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.contacts import DEFAULT_SEED, contact_details
-from tallyhouse.operators.skew import heavy_keys, lookup_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.schemas import CUSTOMER, PRODUCT
 
 
@@ -68,9 +68,7 @@ def star_join(
         lines = lookup_join(lines, products, "product_code", spread_by="id")
     if customer is not None:
         customers = customer.withColumnRenamed("id", "customer_id")
-        # Counted on the lines as they came, so that the product join is not run for the count.
-        heavy = heavy_keys(invoice, ["customer_id"])
-        lines = lookup_join(lines, customers, "customer_id", spread_by="id", heavy=heavy)
+        lines = lookup_join(lines, customers, "customer_id", spread_by="id", count_on=invoice)
     return lines
 
 

@@ -24,37 +24,53 @@ _ONE_SPLIT_BYTES = 2**24
 _SURELY_PARALLEL_BYTES = 2**30
 
 
-def heavy_keys(
-    rows: DataFrame, keys: Sequence[str], rows_per_part: int = ROWS_PER_PART
-) -> DataFrame:
-    """The keys with over ``rows_per_part`` rows, and in ``PARTS`` how many parts each needs."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    heavy = counts.where(F.col("_rows") > rows_per_part)
-    heaviest = heavy.orderBy(F.desc("_rows"), *keys).limit(MAX_HEAVY_KEYS)
-    return heaviest.select(*keys, F.ceil(F.col("_rows") / rows_per_part).alias(PARTS))
-
-
-def with_part_count(rows: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Add ``PARTS`` from a ``heavy_keys`` result; it is 1 for every other key."""
-    renamed = {key: f"_heavy_{key}" for key in heavy.columns if key != PARTS}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    joined = rows.join(F.broadcast(heavy.withColumnsRenamed(renamed)), same_key, "left")
-    return joined.drop(*renamed.values()).withColumn(PARTS, F.coalesce(PARTS, F.lit(1)))
+class HeavyKeys:
+    """The keys that have over ``rows_per_part`` rows, and into how many parts each is split.
 
-
-def split_heavy(rows: DataFrame, heavy: DataFrame, *spread_by: str) -> DataFrame:
-    """Add ``PARTS`` and ``PART``, dealing a heavy key's rows by a hash of ``spread_by``.
-
-    A hash, unlike a random number, sends a row to the same part when a lost task runs again.
+    They are counted once, on construction, so that all frames split or copied by the same object
+    agree on the parts. Which keys are listed affects only the balance of the work, never a result.
     """
-    part = F.pmod(F.xxhash64(*spread_by), F.col(PARTS))
-    return with_part_count(rows, heavy).withColumn(PART, part)
-
 
-def copy_to_parts(rows: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Repeat each row once for every ``PART`` of its key, to meet the rows of ``split_heavy``."""
-    parts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(PARTS) - 1))
-    return with_part_count(rows, heavy).withColumn(PART, parts).drop(PARTS)
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        rows_per_part: int = ROWS_PER_PART,
+        max_parts: int | None = None,
+    ) -> None:
+        size = F.col("_rows")
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        heaviest = counts.where(size > rows_per_part).orderBy(size.desc()).limit(MAX_HEAVY_KEYS)
+        listing = heaviest.select(
+            *(F.col(key).alias(f"_heavy_{key}") for key in keys),
+            F.least(F.ceil(size / rows_per_part), F.lit(max_parts)).alias(PARTS),
+        ).toArrow()
+        self._keys = keys
+        self._listing = rows.sparkSession.createDataFrame(listing) if len(listing) else None
+
+    def __bool__(self) -> bool:
+        return self._listing is not None
+
+    def count_parts(self, rows: DataFrame) -> DataFrame:
+        """Add ``PARTS``, the number of parts of each row's key: 1 unless it is heavy."""
+        one = F.lit(1).cast("bigint")
+        if not self:
+            return rows.withColumn(PARTS, one)
+        same_key = [F.col(key).eqNullSafe(F.col(f"_heavy_{key}")) for key in self._keys]
+        joined = rows.join(F.broadcast(self._listing), same_key, "left")
+        return joined.select(*rows.columns, F.coalesce(PARTS, one).alias(PARTS))
+
+    def split(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add ``PARTS`` and ``PART``, dealing a heavy key's rows by a hash of ``spread_by``.
+
+        A hash, unlike a random number, sends a row to the same part when a lost task runs again.
+        """
+        return self.count_parts(rows).withColumn(PART, F.pmod(F.xxhash64(spread_by), F.col(PARTS)))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row once for every ``PART`` of its key, to meet the rows of ``split``."""
+        parts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(PARTS) - 1))
+        return self.count_parts(rows).withColumn(PART, parts).drop(PARTS)
 
 
 def merge_group(spark: SparkSession) -> Column:
@@ -97,25 +113,25 @@ def lookup_join(
     key: str,
     spread_by: str,
     how: str = "inner",
-    heavy: DataFrame | None = None,
+    count_on: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, among which some values of ``key`` may be very frequent, to a dimension.
 
     A dimension of checked, small size is broadcast and the facts stay where they are. Otherwise
     both sides are shuffled, with each heavy key's facts split over several tasks by ``spread_by``,
-    a column that differs between them. Where the facts are costly to compute, pass in ``heavy``
-    the ``heavy_keys`` of a cheaper frame like them; it affects only the balance, never the rows.
+    a column that differs between them. Where the facts are costly to compute, name a cheaper frame
+    with much the same keys in ``count_on``, to find the heavy ones there.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how} join")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    if heavy is None:
-        heavy = heavy_keys(facts, [key])
-    enough = 4 * shuffle_partitions(facts.sparkSession)
-    heavy = heavy.withColumn(PARTS, F.least(PARTS, F.lit(enough)))
-    split = split_heavy(facts, heavy, spread_by).drop(PARTS)
-    return split.join(copy_to_parts(dimension, heavy), [key, PART], how).drop(PART)
+    enough_parts = 4 * shuffle_partitions(facts.sparkSession)
+    heavy = HeavyKeys(facts if count_on is None else count_on, [key], ROWS_PER_PART, enough_parts)
+    if not heavy:
+        return facts.join(dimension, key, how)
+    split = heavy.split(facts, spread_by).drop(PARTS)
+    return split.join(heavy.copy(dimension), [key, PART], how).drop(PART)
 
 
 def spread_small_input(scan: DataFrame) -> DataFrame:

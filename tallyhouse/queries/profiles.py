@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.folders import materialize, materialize_all
 from tallyhouse.operators.profile import describe, estimate_quartiles
-from tallyhouse.operators.retail.cleaning import assign_invoice_ids, clean
+from tallyhouse.operators.retail.cleaning import numbered_sales
 from tallyhouse.operators.retail.distinct import daily_sketches, distinct_counts, estimate_by_period
 from tallyhouse.operators.retail.star import star_join
 from tallyhouse.operators.retail.wide import daily_revenue, product_totals, widen
@@ -55,7 +55,7 @@ def _sql_profile(**selections: str) -> str:
 
 def retail_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric column of the clean export, with exact quartiles."""
-    sales = clean(assign_invoice_ids(read_table(spark, data_dir, RETAIL_LINES)))
+    sales = numbered_sales(read_table(spark, data_dir, RETAIL_LINES))
     return describe(materialize(sales.select("quantity", "price", "customer_id", "id"), "numbers"))
 
 

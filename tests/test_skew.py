@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
 from tallyhouse.operators.keys import last_per_key
-from tallyhouse.operators.skew import fits_broadcast, heavy_keys, lookup_join
+from tallyhouse.operators.skew import HeavyKeys, fits_broadcast, lookup_join
 from tests.support import largest_partition_share, plan_of, rows, shuffles_in
 
 
+@pytest.fixture(autouse=True)
+def small_parts(monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 100)
+
+
 @pytest.fixture(scope="module")
 def facts(spark):
     number = F.col("id")
@@ -25,7 +30,7 @@ def dimension(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join(facts, dimension, how, either_join):
-    joined = lookup_join(facts, dimension, "key", "id", how, heavy_keys(facts, ["key"], 100))
+    joined = lookup_join(facts, dimension, "key", "id", how)
     assert rows(joined) == rows(facts.join(dimension, "key", how))
 
 
@@ -37,20 +42,23 @@ def test_a_large_dimension_is_not_broadcast_and_heavy_keys_are_spread(facts, dim
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
     assert largest_partition_share(facts.join(dimension, "key", "left")) > 1 / 3
-    spread = lookup_join(facts, dimension, "key", "id", "left", heavy_keys(facts, ["key"], 100))
+    spread = lookup_join(facts, dimension, "key", "id", "left")
     assert largest_partition_share(spread) < 1 / 4
 
 
 def test_heavy_keys_beyond_the_list_are_still_joined(facts, dimension, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 1)
-    joined = lookup_join(facts, dimension, "key", "id", heavy=heavy_keys(facts, ["key"], 2))
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 2)
+    joined = lookup_join(facts, dimension, "key", "id")
     assert rows(joined) == rows(facts.join(dimension, "key"))
 
 
 def test_heavy_keys_include_null(facts):
     assert dict(rows(facts.groupBy("key").count().where("count > 1000"))) == {None: 3000, 7: 3008}
-    assert rows(heavy_keys(facts, ["key"], 1000)) == [(None, 3), (7, 4)]
+    keys = facts.select("key").distinct().where("key IS NULL OR key IN (7, 8)")
+    assert rows(HeavyKeys(facts, ["key"], 1000).count_parts(keys)) == [(None, 3), (7, 4), (8, 1)]
+    assert not HeavyKeys(facts, ["key"], 3008)
 
 
 def test_a_frame_is_measured_when_its_estimate_is_too_large(spark, configure):
