@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import importlib
 import json
+from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -27,8 +28,10 @@ from tallyhouse.plans import (
     text_jobs,
     wide_store,
 )
-from tallyhouse.sources.csv import read_csv
+from tallyhouse.session import local_frame
+from tallyhouse.sources.csv import read_csv, write_csv
 from tallyhouse.sources.jdbc import BATCH_SIZE, Database
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.quarantine import Policy
 from tallyhouse.sources.records import read_books, read_measurements
 from tallyhouse.sources.tables import read_parquet
@@ -38,6 +41,24 @@ from tallyhouse.streaming import aggregates, retail
 from tallyhouse.streaming.arrivals import stream_lines, stream_parquet
 
 _STANDARD = Questions()
+_STORED_TABLES = (
+    *schemas.RETAIL_TABLES,
+    merges.KEYED_LINES,
+    merges.KEYLESS_LINES,
+    aggregates.WORD_COUNTS,
+    aggregates.MONTHLY_TEMPERATURES,
+    aggregates.LATENCY_WINDOWS,
+    aggregates.LINEAR_MODEL,
+    retail.PRODUCT_SALES,
+    retail.DAILY_TOTALS,
+)
+
+
+def _table_named(name: str, choices: Sequence[schemas.Table]) -> schemas.Table:
+    by_name = {table.name: table for table in choices}
+    if name not in by_name:
+        raise ValueError(f"Unknown table {name}; choose from {', '.join(by_name)}")
+    return by_name[name]
 
 
 def _read_export(spark: SparkSession, export: str) -> DataFrame:
@@ -128,11 +149,23 @@ def load_store(
 
 
 def load_table(spark: SparkSession, table: str, inputs: Paths, store: str) -> None:
-    """Upsert CSV files into a store as one of the seven retail tables."""
-    declared = {known.name: known for known in schemas.RETAIL_TABLES}
-    if table not in declared:
-        raise ValueError(f"Unknown table {table}; choose from {', '.join(declared)}")
-    wide_store.load_csv(spark, inputs, store, declared[table])
+    """Upsert CSV files into one table of a store."""
+    wide_store.load_csv(spark, inputs, store, _table_named(table, schemas.RETAIL_TABLES))
+
+
+def read_table(spark: SparkSession, table: str, store: str, csv: str | None = None) -> DataFrame:
+    """Show what one table of a store holds now, and write it to a folder of CSV files if asked."""
+    rows = KeyedTable(spark, store, _table_named(table, _STORED_TABLES)).read()
+    if csv:
+        write_csv(rows, csv)
+    return rows
+
+
+def compact(spark: SparkSession, table: str, store: str) -> DataFrame:
+    """Fold a stored table's changes into one version, and list the folders that this frees."""
+    stored = KeyedTable(spark, store, _table_named(table, _STORED_TABLES))
+    stored.compact()
+    return local_frame(spark, zip(stored.superseded()), "superseded string")
 
 
 def ask(
@@ -289,6 +322,8 @@ COMMANDS = {
     "load-build": wide_store.load_build,
     "load-store": load_store,
     "load-table": load_table,
+    "read-table": read_table,
+    "compact": compact,
     "ask": ask,
     "upsert-lines": upsert_lines,
     "merge-products": merge_products,

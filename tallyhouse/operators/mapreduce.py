@@ -13,14 +13,16 @@ A key or value of one column is passed as it is, one of several columns as a tup
 
 A reducer sees all values of its key in one call, but they are never held in memory: Spark sorts
 them, spilling as needed, and they stream through the call. Equal values are counted in parallel
-beforehand and travel once. Where a key can have too many *different* values for one task, a
+beforehand and travel as one. Where a key can have too many *different* values for one task, a
 ``Combiner`` condenses them in parts first.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby, islice, repeat, starmap
 from operator import itemgetter
 from typing import Any, NamedTuple
@@ -29,16 +31,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, StructType
 
 from tallyhouse.operators.ordering import block_of
 from tallyhouse.session import as_struct_type, record_batch, shuffle_partitions
 
 ROWS_PER_BATCH = 10_000
+ROWS_PER_COUNT = 50_000
 
 _COPIES = "_copies"
 _START = "_start"
 _PART = "_part"
+_UNHASHABLE = (ArrayType, BinaryType, StructType)
 
 
 class Values:
@@ -123,19 +127,31 @@ def _map_rows(
     return frame.mapInArrow(run, schema)
 
 
+def _mapped_rows(mapper: Mapper, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    records = chain.from_iterable(zip(*map(_to_python, batch.columns)) for batch in batches)
+    return chain.from_iterable(starmap(mapper, records))
+
+
 def flat_map(records: DataFrame, mapper: Mapper, schema: StructType | str) -> DataFrame:
     """Call ``mapper`` with the columns of each record. An error in it fails the job."""
+    return _map_rows(records, partial(_mapped_rows, mapper), schema)
 
-    def rows_from(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        inputs = chain.from_iterable(zip(*map(_to_python, batch.columns)) for batch in batches)
-        return chain.from_iterable(starmap(mapper, inputs))
 
-    return _map_rows(records, rows_from, schema)
+def _count_equal_rows(records: DataFrame) -> DataFrame:
+    return records.groupBy(records.columns).agg(F.count("*").alias(_COPIES))
+
 
+def _map_and_count(records: DataFrame, mapper: Mapper, schema: StructType) -> DataFrame:
+    """Map records and count equal rows; where Python can hash them, without a shuffle."""
+    if any(isinstance(field.dataType, _UNHASHABLE) for field in schema):
+        return _count_equal_rows(flat_map(records, mapper, schema))
 
-def _count_equal_values(records: DataFrame) -> DataFrame:
-    counted = records.groupBy(records.columns).agg(F.count("*").alias(_COPIES))
-    return counted.withColumn(_START, F.lit(None).cast("string"))
+    def rows_from(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = map(tuple, _mapped_rows(mapper, batches))
+        while counts := Counter(islice(rows, ROWS_PER_COUNT)):
+            yield from ((*row, copies) for row, copies in counts.items())
+
+    return _map_rows(records, rows_from, StructType([*schema]).add(_COPIES, "long"))
 
 
 def _count_equal_neighbours(records: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
@@ -157,54 +173,56 @@ def _count_equal_neighbours(records: DataFrame, keys: Sequence[str], order_by: s
     return numbered.where(~F.col("_repeats")).select(*rows.columns, length.alias(_COPIES))
 
 
+def _value_columns(runs: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name for name in runs.columns if name not in (*keys, _COPIES, _START)]
+
+
 def _reduce(
-    records: DataFrame,
+    runs: DataFrame,
     keys: Sequence[str],
     reducer: Reducer,
     schema: StructType | str,
-    order_by: str | None,
-    num_partitions: int | None,
+    num_partitions: int | None = None,
 ) -> DataFrame:
-    values = [name for name in records.columns if name not in (*keys, order_by)]
-    if order_by is None:
-        runs, order = _count_equal_values(records), values
-    else:
-        runs, order = _count_equal_neighbours(records, keys, order_by), [_START]
+    """Reduce rows that stand for ``_COPIES`` records each, in ``_START`` order if they have one."""
+    values, is_ordered = _value_columns(runs, keys), _START in runs.columns
 
     def keyed_runs(batch: pa.RecordBatch) -> Iterator[tuple]:
         key = _bundle([_key_to_python(batch[name]) for name in keys], len(batch))
         value = _bundle([_to_python(batch[name]) for name in values], len(batch))
-        return zip(key, zip(value, _to_python(batch[_COPIES]), _to_python(batch[_START])))
+        start = _to_python(batch[_START]) if is_ordered else repeat(None)
+        return zip(key, zip(value, _to_python(batch[_COPIES]), start))
 
     def rows_from(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for key, group in groupby(chain.from_iterable(map(keyed_runs, batches)), itemgetter(0)):
             yield from reducer(key, Values(map(itemgetter(1), group)))
 
-    count = [] if num_partitions is None else [num_partitions]
-    grouped = runs.repartition(*count, *keys).sortWithinPartitions(*keys, *order)
-    return _map_rows(grouped, rows_from, schema)
+    partitioning = keys if num_partitions is None else [num_partitions, *keys]
+    order = [*keys, _START] if is_ordered else [*keys, *values]
+    return _map_rows(runs.repartition(*partitioning).sortWithinPartitions(order), rows_from, schema)
 
 
-def _combine(
-    records: DataFrame, keys: Sequence[str], combiner: Combiner, order_by: str | None
-) -> DataFrame:
-    """Run a combiner over the parts of every key, giving the key columns and partial values."""
-    schema = StructType([*records.select(*keys).schema, *as_struct_type(combiner.schema)])
-    if order_by is None:
-        parts = shuffle_partitions(records.sparkSession)
-        part = F.pmod(F.xxhash64(*records.columns), F.lit(parts))
+def _combine(runs: DataFrame, keys: Sequence[str], combiner: Combiner | None) -> DataFrame:
+    """Replace the values in each part of every key by the combiner's partial values."""
+    if combiner is None:
+        return runs
+    is_ordered = _START in runs.columns
+    schema = StructType([*runs.select(*keys).schema, *as_struct_type(combiner.schema)])
+    if is_ordered:
+        part = block_of(_START)
+        schema.add(_START, StructType().add("part", "long").add("index", "long"))
     else:
-        part = block_of(order_by)
-        schema.add(order_by, StructType().add("part", "long").add("index", "long"))
+        parts = shuffle_partitions(runs.sparkSession)
+        part = F.pmod(F.xxhash64(*keys, *_value_columns(runs, keys)), F.lit(parts))
 
     def condense(key_and_part: tuple, values: Values) -> Iterator[tuple]:
         *key, number = key_and_part
-        partials = combiner.function(key[0] if len(key) == 1 else tuple(key), values)
-        for index, partial in enumerate(partials):
-            yield (*key, *partial) if order_by is None else (*key, *partial, (number, index))
+        condensed = combiner.function(key[0] if len(key) == 1 else tuple(key), values)
+        for index, value in enumerate(condensed):
+            yield (*key, *value, (number, index)) if is_ordered else (*key, *value)
 
-    parted = records.withColumn(_PART, part)
-    return _reduce(parted, [*keys, _PART], condense, schema, order_by, None)
+    partials = _reduce(runs.withColumn(_PART, part), [*keys, _PART], condense, schema)
+    return partials.withColumn(_COPIES, F.lit(1))
 
 
 def reduce_groups(
@@ -224,9 +242,11 @@ def reduce_groups(
     """
     if not keys:
         raise ValueError("Name at least one key column")
-    if combiner is not None:
-        records = _combine(records, keys, combiner, order_by)
-    return _reduce(records, keys, reducer, schema, order_by, num_partitions)
+    if order_by is None:
+        runs = _count_equal_rows(records)
+    else:
+        runs = _count_equal_neighbours(records, keys, order_by)
+    return _reduce(_combine(runs, keys, combiner), keys, reducer, schema, num_partitions)
 
 
 def map_reduce(
@@ -239,12 +259,6 @@ def map_reduce(
     combiner: Combiner | None = None,
 ) -> DataFrame:
     """Map every record, then reduce by the first column of ``mapped_schema``."""
-    mapped = flat_map(records, mapper, mapped_schema)
-    return reduce_groups(
-        mapped,
-        mapped.columns[:1],
-        reducer,
-        output_schema,
-        num_partitions=num_partitions,
-        combiner=combiner,
-    )
+    runs = _map_and_count(records, mapper, as_struct_type(mapped_schema))
+    keys = runs.columns[:1]
+    return _reduce(_combine(runs, keys, combiner), keys, reducer, output_schema, num_partitions)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize
@@ -26,17 +26,15 @@ from tallyhouse.schemas import CUSTOMER, DAILY_REVENUE, PRODUCT, RETAIL_LINES
 from tallyhouse.session import run_together
 from tallyhouse.sources.keyed import KeyedTable
 
+# Export rows by customer, date, product and invoice. The latest in file order wins.
 KEYED_LINES = RETAIL_LINES._replace(
-    name="keyed_lines", key=("customer_id", "invoice_date", "stock_code", "invoice_no")
+    name="keyed_lines",
+    key=("customer_id", "invoice_date", "stock_code", "invoice_no"),
+    newest_by="src_pos",
 )
 KEYLESS_LINES = RETAIL_LINES._replace(name="keyless_lines")
 
 
-def keyed_lines(spark: SparkSession, store: str) -> KeyedTable:
-    """Export rows by customer, date, product and invoice. The latest in file order wins."""
-    return KeyedTable(spark, store, KEYED_LINES, newest_by="src_pos")
-
-
 def apply_lines(batch: DataFrame, store: str) -> None:
     """Upsert a batch of export rows into ``keyed_lines``; batches may come in any order.
 
@@ -44,7 +42,8 @@ def apply_lines(batch: DataFrame, store: str) -> None:
     """
     spark = batch.sparkSession
     keyless = reduce(or_, (F.isnull(column) for column in KEYED_LINES.key))
-    table, quarantine = keyed_lines(spark, store), KeyedTable(spark, store, KEYLESS_LINES)
+    table = KeyedTable(spark, store, KEYED_LINES)
+    quarantine = KeyedTable(spark, store, KEYLESS_LINES)
     run_together(
         spark,
         [

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.conform import money_as_double
 from tallyhouse.operators.ordering import take_percent
 from tallyhouse.plans.merges import (
+    KEYED_LINES,
     apply_lines,
-    keyed_lines,
     merge_customers,
     merge_products,
     reload_daily_revenue,
@@ -19,6 +19,7 @@ from tallyhouse.queries.inputs import new_output, read_sales, read_shop
 from tallyhouse.queries.retail_build import RETAIL_CUSTOMER_TABLE_SQL, sql_cuts
 from tallyhouse.queries.shared_sql import SQL_SOLD_PRODUCTS
 from tallyhouse.schemas import CUSTOMER, PRODUCT, RETAIL_LINES
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import read_table
 
 BATCHES = 3
@@ -31,7 +32,7 @@ def retail_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     span = (last - first) // BATCHES + 1
     for start in range(first, first + BATCHES * span, span):
         apply_lines(raw.where(F.col("src_pos").between(start, start + span - 1)), store)
-    return money_as_double(keyed_lines(spark, store).read())
+    return money_as_double(KeyedTable(spark, store, KEYED_LINES).read())
 
 
 RETAIL_KEYED_UPSERT_SQL = """

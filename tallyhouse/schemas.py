@@ -23,11 +23,16 @@ TOTAL = T.DecimalType(38, 3)
 
 
 class Table(NamedTuple):
-    """A table's name, its columns, and the columns that identify a row."""
+    """A table's name, its columns, and the columns that identify a row.
+
+    Of two rows with the same key, the one written last wins. If ``newest_by`` names a column, the
+    one with its higher value does instead, so that writes may be repeated or come in any order.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
+    newest_by: str | None = None
 
 
 def declare(name: str, key: tuple[str, ...], /, **columns: T.DataType) -> Table:

@@ -29,17 +29,11 @@ class KeyedTable:
 
     Versions are range-partitioned and sorted on the whole key. A filter on the leading key column
     skips all other row groups, and a value with very many rows spans several files.
-
-    The row written last wins, unless ``newest_by`` names a column of the table. Then the row with
-    its highest value wins, and upserts may be repeated or arrive in any order.
     """
 
-    def __init__(
-        self, spark: SparkSession, store: str, table: Table, newest_by: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, store: str, table: Table) -> None:
         self.spark = spark
         self.table = table
-        self.newest_by = newest_by
         self.path = f"{store.rstrip('/')}/{table.name}"
         self._versions = VersionedFolder(spark, self.path)
 
@@ -62,9 +56,9 @@ class KeyedTable:
         rows = self.spark.read.schema(schema).parquet(full)
         if not changes:
             return rows
-        if self.newest_by is not None:
+        if self.table.newest_by is not None:
             written = self.spark.read.schema(schema).parquet(full, *changes)
-            return last_per_key(written, self.table.key, self.newest_by)
+            return last_per_key(written, self.table.key, self.table.newest_by)
         sequenced = StructType([*schema, StructField(_SEQUENCE, LONG)])
         changed = self.spark.read.schema(sequenced).parquet(*changes)
         return upsert(rows, changed, self.table.key, _SEQUENCE if len(changes) > 1 else None)
@@ -87,7 +81,7 @@ class KeyedTable:
         batches can save a shuffle with ``cluster=False``: their files are then sorted, but each
         may span the whole key range until the table is compacted.
         """
-        if order_by := order_by or self.newest_by:
+        if order_by := order_by or self.table.newest_by:
             rows = last_per_key(rows, self.table.key, order_by)
         rows = conform(rows, self.table.schema)
         if cluster:

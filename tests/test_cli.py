@@ -13,7 +13,7 @@ from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.quarantine import MalformedInputError
 from tallyhouse.streaming import aggregates, retail
 from tests.small_export import SMALL_EXPORT
-from tests.support import rows, write_file
+from tests.support import rows, write_file, written_lines
 
 
 @pytest.fixture
@@ -90,7 +90,12 @@ def test_commands_on_a_typed_export(run, tmp_path):
     assert run(f"merge-products {into_store}") == [("inserted", "3")]
     assert run(f"merge-customers {into_store}") == [("inserted", "2")]
     run(f"upsert-lines {into_store}")
-    assert (tmp_path / "store" / "keyed_lines" / "_commits").exists()
+    run(f"upsert-lines {into_store}")
+    assert len(run("compact --table keyed_lines --store ~/store")) == 2
+    assert len(run("read-table --table keyed_lines --store ~/store --csv ~/lines")) == 7
+    assert len(written_lines(str(tmp_path / "lines"))[0]) == 8
+    with pytest.raises(ValueError, match="choose from product, "):
+        run("read-table --table nothing --store ~/store")
 
 
 def test_model_and_query_commands(run, data_dir):

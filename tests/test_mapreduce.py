@@ -15,7 +15,7 @@ from tallyhouse.functions.text import split_words
 from tallyhouse.operators.mapreduce import Combiner, flat_map, map_reduce, reduce_groups
 from tallyhouse.operators.words import word_count
 from tallyhouse.session import local_frame
-from tests.support import line_frame, rows, sort_rows
+from tests.support import line_frame, rows, shuffles_in, sort_rows
 
 
 @pytest.fixture(autouse=True)
@@ -57,6 +57,34 @@ def test_a_word_count_by_hand_equals_the_built_in_one(spark, partitions):
     assert rows(counted) == rows(word_count(lines))
 
 
+def test_mapped_values_may_be_lists(spark):
+    reduced = map_reduce(
+        spark.range(6),
+        lambda number: [(number % 2, [number // 4, 9])],
+        "key long, pair array<long>",
+        lambda key, pairs: [(key, list(pairs))],
+        "key long, pairs array<array<long>>",
+    )
+    assert rows(reduced) == [(key, [[0, 9], [0, 9], [1, 9]]) for key in range(2)]
+
+
+def test_a_job_with_a_combiner_gives_the_same_rows_for_one_more_shuffle(spark):
+    def job(combiner):
+        return map_reduce(
+            spark.range(500),
+            lambda number: [(number % 3 == 0, number % 40)],
+            "key boolean, value long",
+            lambda key, values: [(key, sum(values))],
+            "key boolean, total long",
+            combiner=combiner,
+        )
+
+    plain, combined = job(None), job(Combiner(lambda _, values: [(sum(values),)], "total long"))
+    assert (shuffles_in(plain), shuffles_in(combined)) == (1, 2)
+    assert rows(plain) == rows(combined)
+    assert sum(total for _, total in rows(plain)) == sum(number % 40 for number in range(500))
+
+
 def test_a_mapper_gets_and_gives_plain_python_values(spark):
     schema = "n bigint, x double, s string, m decimal(5,2), t timestamp_ntz, a array<int>"
     written = [(2**62 + 1, 0.5, "é", Decimal("1.25"), datetime(2024, 3, 1), [1, None]), (None,) * 6]

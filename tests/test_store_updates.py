@@ -39,7 +39,7 @@ def test_replaying_an_old_batch_does_not_bring_old_rows_back(spark, raw, output)
     corrections = raw.withColumns({"src_pos": F.col("src_pos") + 100, "country": F.lit(None)})
     for batch in (raw, corrections, raw):
         merges.apply_lines(batch, output)
-    assert column(merges.keyed_lines(spark, output).read(), "country") == [None] * 7
+    assert column(KeyedTable(spark, output, merges.KEYED_LINES).read(), "country") == [None] * 7
     quarantine = KeyedTable(spark, output, merges.KEYLESS_LINES).read()
     assert column(quarantine, "invoice_no") == ["503", "503"]
 
