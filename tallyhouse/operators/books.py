@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_integer
 from tallyhouse.operators.ordering import block_of, sum_before
-from tallyhouse.operators.skew import PARTS, HeavyKeys, lookup_join
+from tallyhouse.operators.skew import PARTS, HeavyKeys, derived_dimension, lookup_join
 from tallyhouse.schemas import INT
 
 LONGEST_WHOLE_LIST = 100_000
@@ -19,7 +19,7 @@ def join_books_authors(books: DataFrame, authors: DataFrame) -> DataFrame:
     Where an id is listed more than once, its last name in file order counts.
     """
     names = authors.groupBy("author_id").agg(F.max_by("name", "src_pos").alias("author"))
-    joined = lookup_join(books, names, "author_id", spread_by="src_pos", how="left")
+    joined = lookup_join(books, derived_dimension(names), "author_id", "src_pos", how="left")
     return joined.select("author", "title", "year")
 
 

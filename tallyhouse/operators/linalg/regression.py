@@ -146,6 +146,7 @@ def cross_validate(samples: DataFrame, width: int, folds: int = 5) -> DataFrame:
     """
     rows = usable_samples(samples, width)
     rows = rows.withColumn("fold", F.pmod("sample_id", F.lit(folds)).cast("int"))
+    # One small row per fold comes back, and one goes out again in the broadcast below.
     fold_sums = _sample_sums(rows, width, ["fold"]).collect()
 
     def train_without(fold: int) -> tuple[int, int, list[float] | None]:

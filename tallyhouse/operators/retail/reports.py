@@ -11,7 +11,7 @@ from tallyhouse.operators.linalg.cooccurrence import top_partners
 from tallyhouse.operators.linalg.lines import fit_lines
 from tallyhouse.operators.retail.star import Star, line_revenue
 from tallyhouse.operators.retail.star_questions import biggest_spenders
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import derived_dimension, lookup_join
 
 
 def top_spenders(sales: DataFrame, k: int = 100) -> DataFrame:
@@ -20,9 +20,10 @@ def top_spenders(sales: DataFrame, k: int = 100) -> DataFrame:
     The ranking needs only the star's prices, so neither invoice ids nor customers are derived.
     """
     prices = sales.groupBy("stock_code").agg(F.max("price").alias("unit_price"))
-    priced = lookup_join(sales, prices, "stock_code", spread_by="src_pos")
+    priced = lookup_join(sales, derived_dimension(prices), "stock_code", spread_by="src_pos")
     by_customer = priced.groupBy(F.col("customer_id").alias("id"))
     top = biggest_spenders(by_customer.agg(F.sum(line_revenue()).alias("total_expenditure")), k)
+    # At most k rows are left, so they can be numbered within one array.
     entry = F.struct(-F.col("total_expenditure"), "id", "total_expenditure")
     ranking = top.agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
     return ranking.select(F.posexplode("ranking").alias("index", "spender")).select(

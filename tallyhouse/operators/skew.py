@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from tallyhouse.folders import materialize
 from tallyhouse.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
 PARTS = "_parts"
@@ -107,6 +108,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return (measured or 0) <= limit
 
 
+def derived_dimension(frame: DataFrame) -> DataFrame:
+    """Prepare an aggregate of a large table for ``lookup_join``.
+
+    Unless its input is small, it is stored, so that measuring it and joining it aggregate once.
+    """
+    is_cheap = estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
+    return frame if is_cheap else materialize(frame, "dimension")
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,

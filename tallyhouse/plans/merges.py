@@ -22,6 +22,7 @@ from tallyhouse.operators.retail.star import (
     star_join,
 )
 from tallyhouse.operators.retail.wide import daily_revenue, widen
+from tallyhouse.operators.skew import derived_dimension
 from tallyhouse.schemas import CUSTOMER, DAILY_REVENUE, PRODUCT, RETAIL_LINES
 from tallyhouse.session import run_together
 from tallyhouse.sources.keyed import KeyedTable
@@ -87,6 +88,6 @@ def reload_daily_revenue(sales: DataFrame, store: str) -> DataFrame:
     previous = table.read(missing_ok=True).withColumnRenamed("daily_revenue", "previous_revenue")
     # The totals do not depend on invoice ids, so any unique value can stand in for them.
     lines = invoice_table(sales.withColumn("id", F.col("src_pos")))
-    prices = product_table(sales).select("code", "unit_price")
+    prices = derived_dimension(product_table(sales).select("code", "unit_price"))
     table.upsert(daily_revenue(widen(star_join(lines, product=prices))))
     return table.read().join(previous, "invoice_date", "left")

@@ -32,6 +32,7 @@ from tallyhouse.schemas import (
     MEASUREMENT_LINES,
     VECTOR_LINES,
 )
+from tallyhouse.session import run_together
 from tallyhouse.sources import records
 from tallyhouse.sources.quarantine import Policy, accept, malformed, origin_if_malformed
 from tallyhouse.sources.text import Paths, read_lines, read_text, read_tsv, write_tsv
@@ -75,9 +76,11 @@ def join_books(
 ) -> DataFrame:
     """Attach its author's name to every book. An unknown author is written as ``null``."""
     policy = Policy.beside(output, quarantine, strict)
-    joined = join_books_authors(
-        records.read_books(spark, books, policy), records.read_authors(spark, authors, policy)
-    )
+    reads = [
+        partial(records.read_books, spark, books, policy),
+        partial(records.read_authors, spark, authors, policy),
+    ]
+    joined = join_books_authors(*run_together(spark, reads))
     write_tsv(joined, output)
     return joined
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.folders import materialize
 from tallyhouse.functions.vectors import nnz
 from tallyhouse.operators.linalg import matrix
+from tallyhouse.operators.skew import derived_dimension
 from tallyhouse.plans.text_jobs import multiply_matrix
 from tallyhouse.queries.inputs import MATRIX_WIDTH, as_text_files, new_output, read_for_parsing
 from tallyhouse.queries.shared_sql import sql_is_number
@@ -128,7 +129,7 @@ def matrix_long_vector_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     entries = materialize(matrix.coordinates(_read_matrix(spark, data_dir)), "entries")
     row_sums = entries.groupBy(F.col("row").alias("index")).agg(F.sum("value").alias("value"))
-    product = matrix.times_long_vector(entries, row_sums, transposed=True)
+    product = matrix.times_long_vector(entries, derived_dimension(row_sums), transposed=True)
     return product.withColumnRenamed("index", "column_index")
 
 

@@ -78,7 +78,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings to the jobs that start within the block."""
+    """Apply session settings to the jobs that start within the block. Threads take turns."""
     with _CHANGING_SETTINGS:
         before = {name: spark.conf.get(name) for name in settings}
         try:
@@ -96,9 +96,10 @@ def partitions_at_most(spark: SparkSession, limit: int) -> Iterator[int]:
 
     Spark merges the partitions of a small shuffle by itself, except for caches and stream state.
     """
-    partitions = min(shuffle_partitions(spark), limit)
-    with changed_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        yield partitions
+    with _CHANGING_SETTINGS:
+        partitions = min(shuffle_partitions(spark), limit)
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            yield partitions
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
