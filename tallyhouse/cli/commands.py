@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.functions.contacts import DEFAULT_SEED
 from tallyhouse.operators.retail.cleaning import clean
-from tallyhouse.operators.retail.suite import Questions, ask_star, ask_wide, compare_questions
+from tallyhouse.operators.retail.suite import (
+    QUESTIONS,
+    Questions,
+    ask_star,
+    ask_wide,
+    compare_questions,
+)
 from tallyhouse.plans import (
     merges,
     regression,
@@ -189,8 +195,8 @@ def ask(
     model = wide_store.read_wide_model(spark, store) if store else None
     if star and model and question is None:
         return compare_questions(star, model, parameters)
-    if question is None or bool(star) == bool(model):
-        raise ValueError("Give a question and one model, or both models and no question")
+    if question not in QUESTIONS or bool(star) == bool(model):
+        raise ValueError("Give a question (1 to 10) and one model, or both models and no question")
     return ask_star(star, question, parameters) if star else ask_wide(model, question, parameters)
 
 

@@ -1 +1 @@
-"""Operators from DataFrames to DataFrames. They know nothing of paths or file formats."""
+"""Operators from DataFrames to DataFrames. They read no inputs and publish no outputs."""

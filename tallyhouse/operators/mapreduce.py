@@ -23,7 +23,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby, islice, repeat, starmap
+from itertools import chain, groupby, islice, repeat
 from operator import itemgetter
 from typing import Any, NamedTuple
 
@@ -129,7 +129,8 @@ def _map_rows(
 
 def _mapped_rows(mapper: Mapper, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     records = chain.from_iterable(zip(*map(_to_python, batch.columns)) for batch in batches)
-    return chain.from_iterable(starmap(mapper, records))
+    # Inside a generator, a StopIteration from the mapper is an error and not the end of the input.
+    return chain.from_iterable(mapper(*record) for record in records)
 
 
 def flat_map(records: DataFrame, mapper: Mapper, schema: StructType | str) -> DataFrame:

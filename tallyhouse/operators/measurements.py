@@ -11,8 +11,8 @@ from tallyhouse.session import estimated_bytes
 
 MONTH = ("year", "month")
 BASE_YEAR = 2000
-# About a gigabyte of Parquet.
-READINGS_PER_FILE = 100_000_000
+# About 150 megabytes of Parquet.
+READINGS_PER_FILE = 20_000_000
 
 
 def has_quality(minimum_quality: float) -> Column:

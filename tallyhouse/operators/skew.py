@@ -20,6 +20,8 @@ ROWS_PER_PART = 100_000
 # and holds less than one row in this many.
 MAX_HEAVY_KEYS = 100_000
 
+# Up to the first size an input is not worth spreading, and up to the second it is spread unseen.
+# Beyond the third it has enough row groups in any case.
 _TINY_BYTES = 2**16
 _ONE_SPLIT_BYTES = 2**24
 _SURELY_PARALLEL_BYTES = 2**30

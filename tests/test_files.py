@@ -15,9 +15,17 @@ from tallyhouse import folders
 from tallyhouse.operators.conform import conform
 from tallyhouse.schemas import INVOICE, PRODUCT
 from tallyhouse.session import local_frame
+from tallyhouse.sources import csv
 from tallyhouse.sources.csv import MISSING_MARKERS, read_csv, write_csv
 from tallyhouse.sources.text import read_lines, write_tsv
-from tests.support import column, rows, shuffles_in, write_file, written_lines
+from tests.support import (
+    column,
+    largest_partition_share,
+    rows,
+    shuffles_in,
+    write_file,
+    written_lines,
+)
 
 
 def test_positions_follow_file_order_across_files_and_splits(
@@ -64,6 +72,22 @@ def test_csv_returns_any_text_unchanged(spark, texts):
     assert sorted(rows(read_csv(spark, path, frame.schema)), key=lambda row: row[1]) == written
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('a "b", c', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_a_field_holds_a_line_break(
+    spark, configure, monkeypatch, output, note, is_split
+):
+    monkeypatch.setattr(csv, "LARGEST_UNSPLIT_FILE", 1000)
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    written = list(enumerate([None, "", "NA"] * 300 + [note]))
+    frame = local_frame(spark, written, "id int, note string").coalesce(1)
+    write_csv(frame, output)
+
+    read = read_csv(spark, output, frame.schema, keep_order=True)
+
+    assert (largest_partition_share(read) < 1) == is_split
+    assert [row[1:] for row in rows(read)] == written
+
+
 def test_csv_layout(spark, output):
     moment = datetime(2011, 11, 8, 1, 2, 3, 500000)
     schema = "a string, b string, c string, at timestamp_ntz, price decimal(14,3)"

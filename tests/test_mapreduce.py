@@ -94,8 +94,12 @@ def test_a_mapper_gets_and_gives_plain_python_values(spark):
 
 @pytest.mark.parametrize(
     ("mapper", "complaint"),
-    [(lambda number: [(1 // number,)], "ZeroDivisionError"), (lambda _: [(1, 2)], "ValueError")],
-    ids=["raises", "wrong width"],
+    [
+        (lambda number: [(1 // number,)], "ZeroDivisionError"),
+        (lambda _: [next(iter([]))], "StopIteration"),
+        (lambda _: [(1, 2)], "ValueError"),
+    ],
+    ids=["raises", "exhausts an iterator", "wrong width"],
 )
 def test_a_faulty_mapper_fails_the_job(spark, mapper, complaint):
     with pytest.raises(PythonException, match=complaint):
