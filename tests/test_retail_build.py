@@ -127,6 +127,14 @@ def test_a_strict_build_publishes_nothing_from_a_broken_export(spark, tmp_path,
     assert not Path(output).exists()
 
 
+def test_a_build_from_records_that_span_lines(spark, tables, tmp_path, output):
+    lines = [line.replace("MUG LARGE", '"MUG\nLARGE"') for line in SMALL_EXPORT]
+    export = write_file(tmp_path / "export.csv", lines)
+    written = retail_build.build_from_csv(spark, export, output, multi_line=True)
+    assert rows(written.product)[0] == ("A1", "MUG\nLARGE", 2)
+    assert rows(written.invoice) == rows(tables.invoice)
+
+
 def test_a_rerun_replaces_the_output(spark, raw, output):
     retail_build.run_build(raw, output)
     retail_build.run_build(raw.where("stock_code = 'C3'"), output)

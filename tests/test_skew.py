@@ -73,5 +73,18 @@ def test_a_lookup_cannot_keep_unmatched_dimension_rows(facts, dimension):
         lookup_join(facts, dimension, "key", "id", "full")
 
 
+def test_only_a_small_input_that_few_tasks_can_read_is_spread(spark, monkeypatch, tmp_path):
+    def stored(count, files):
+        path = str(tmp_path / f"{count}_{files}")
+        spark.range(count, numPartitions=files).write.parquet(path)
+        return spark.read.parquet(path)
+
+    monkeypatch.setattr(skew, "_ONE_SPLIT_BYTES", 0)
+    cores = spark.sparkContext.defaultParallelism
+    assert shuffles_in(skew.spread_small_input(stored(10, 1))) == 0
+    assert shuffles_in(skew.spread_small_input(stored(100_000, 1))) == (cores > 1)
+    assert shuffles_in(skew.spread_small_input(stored(100_000, cores))) == 0
+
+
 def test_copies_of_a_key_are_thinned_before_the_shuffle(facts):
     assert "row_number(), 1, Partial" in plan_of(last_per_key(facts, ["key"], "id"))
