@@ -25,8 +25,9 @@ from tallyhouse.operators.linalg.outer_products import (
 from tallyhouse.session import local_frame
 
 # With XᵀX scaled to a unit diagonal, dependent features leave an eigenvalue at the level of the
-# summation error, while features with a condition number of 10,000 keep all of them above 1e-9.
-SINGULAR_EIGENVALUE_RATIO = 1e-11
+# summation error, which reaches 3e-12 of the largest when a task adds a million copies of a few
+# rows. Features with a condition number of 10,000 keep all eigenvalues above 1e-9 of the largest.
+SINGULAR_EIGENVALUE_RATIO = 1e-10
 
 
 class SingularSystemError(ValueError):

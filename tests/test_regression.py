@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.linalg import regression
 from tallyhouse.operators.linalg.robust import ConvergenceError, robust_regression
@@ -131,6 +132,23 @@ def test_many_features_on_very_different_scales(spark):
     np.testing.assert_allclose(fitted, model, rtol=1e-8)
 
 
+def test_dependence_is_told_from_poor_conditioning_even_among_many_copies(spark):
+    chance = np.random.default_rng(4)
+    left, _, right = np.linalg.svd(chance.normal(size=(12, 10)), full_matrices=False)
+    poorly_conditioned = left @ np.diag(np.logspace(0, -4, 10)) @ right
+    written = [(0, list(x), x.sum(), 1) for x in poorly_conditioned]
+    for key in range(1, 9):
+        written += [(key, list(x), 1.0, 30_000) for x in chance.normal(3, 2, (9, 10))]
+    schema = "key int, features array<double>, label double, copies int"
+    copy = F.explode(F.sequence(F.lit(1), "copies"))
+    samples = local_frame(spark, written, schema).repartition(8, "key").withColumn("copy", copy)
+
+    models = rows(regression.linear_regression_by_key(samples, 10, ["key"]))
+
+    assert_close(models[:10], [(0, index, 1.0, 12, False) for index in range(10)], 1e-6)
+    assert [singular for *_, singular in models[10:]] == [True] * 80
+
+
 @pytest.mark.parametrize("robust", [False, True])
 def test_dependent_features_fail_and_leave_the_stored_model(spark, tmp_path, output, robust):
     for name, samples in [("line", LINE), ("collinear", COLLINEAR)]:
