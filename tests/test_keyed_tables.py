@@ -74,6 +74,15 @@ def test_a_frame_that_was_read_is_not_changed_by_later_writes(spark, table):
     assert (rows(before), rows(table.read())) == ([(1, "a")], [(2, "b")])
 
 
+def test_a_store_may_have_any_name_and_hold_other_files(spark, tmp_path):
+    store = tmp_path / "shop, 100% é"
+    table = KeyedTable(spark, f"{store}/", NOTES)
+    table.upsert(notes(spark, (1, "a")))
+    (store / "notes" / "read, me").touch()
+    table.upsert(notes(spark, (2, "b")))
+    assert rows(table.read()) == [(1, "a"), (2, "b")]
+
+
 def test_reading_a_table_that_was_never_loaded(table):
     assert rows(table.read(missing_ok=True)) == []
     with pytest.raises(FileNotFoundError):
