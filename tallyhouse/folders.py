@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import run_together
 
+# The scratch folders made within the innermost ``temporary_scratch`` block, if there is one.
+_TEMPORARY: ContextVar[list[Folder] | None] = ContextVar("temporary_folders", default=None)
+
 
 class Folder:
     """A path on a Hadoop file system: local, HDFS or an object store."""
@@ -43,15 +49,56 @@ class Folder:
         """Create an empty file in the folder. It is an error if the file exists."""
         self._system.create(self._location.suffix(f"/{name}"), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file in the folder. It is an error if the file exists."""
+        stream = self._system.create(self._location.suffix(f"/{name}"), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """The text of a small file in the folder; empty if there is no such file."""
+        file = self._location.suffix(f"/{name}")
+        if not self._system.exists(file):
+            return ""
+        stream = self._system.open(file)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Folder:
-        """Make a new, uniquely named folder that lasts until the application ends."""
+        """Make a new, uniquely named folder.
+
+        It lasts until the enclosing ``temporary_scratch`` block ends, or else the application.
+        """
         folder = cls(spark, f"{shared_root(spark)}/tallyhouse-{purpose}-{uuid.uuid4().hex}")
         folder._system.mkdirs(folder._location)
-        folder._system.deleteOnExit(folder._location)
+        if (temporary := _TEMPORARY.get()) is None:
+            folder._system.deleteOnExit(folder._location)
+        else:
+            temporary.append(folder)
         return folder
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove, when the block or decorated job ends, the scratch folders that it made.
+
+    Whatever it hands on must therefore read from its published output.
+    """
+    made: list[Folder] = []
+    outer = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for folder in made:
+            folder._system.delete(folder._location, True)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize
 from tallyhouse.operators.skew import PART, ROWS_PER_PART, HeavyKeys
-from tallyhouse.session import cached, changed_settings, partitions_at_most
+from tallyhouse.session import cached, in_session, private_session, shuffle_partitions
 
 # Scaling commutes with the products, so it can wait until the lineage is cut. Scores grow by at
 # most the number of links per iteration, which over this many stays far within a double.
@@ -18,7 +18,7 @@ ITERATIONS_PER_CUT = 5
 LINKS_PER_TASK = 25_000
 
 # All iterations have the same plan, sized and balanced in advance. Planning and compiling each of
-# their stages afresh would only cost time.
+# their stages afresh would only cost time. The iterations get a session of their own for this.
 _REPEATED_PLAN = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
 
 
@@ -58,12 +58,14 @@ def column_centrality(
     All scores start at 1; each iteration takes them to Aᵀ(A·scores), divided by their total.
     The result has each ``column`` with its number of ``links`` and its final ``score``.
     """
+    spark = entries.sparkSession
     links = materialize(entries.select(row, column).dropna().distinct(), "links")
     degrees = links.groupBy(column).agg(F.count("*").alias("links"))
-    scores = degrees.select(column, F.lit(1.0).alias("score"))
+    tasks = min(shuffle_partitions(spark), links.count() // LINKS_PER_TASK + 1)
+    settings = _REPEATED_PLAN | {"spark.sql.shuffle.partitions": tasks}
+    links = in_session(links, private_session(spark, settings))
+    scores = links.select(column).distinct().withColumn("score", F.lit(1.0))
     with (
-        changed_settings(links.sparkSession, _REPEATED_PLAN),
-        partitions_at_most(links.sparkSession, links.count() // LINKS_PER_TASK + 1),
         _multiplier(links, column, row, links_per_list) as to_rows,
         _multiplier(links, row, column, links_per_list) as to_columns,
     ):

@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -76,6 +77,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of a session with other settings, which the original's jobs do not see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same frame, to be run with the settings of another session."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, frame._jdf.logicalPlan()), spark)
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings to the jobs that start within the block. Threads take turns."""
@@ -108,5 +123,6 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     Results come back in the order of ``actions``. A failure is raised once all have ended.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in running]

@@ -4,7 +4,15 @@ import time
 
 import pytest
 
-from tallyhouse.session import partitions_at_most, run_together, shuffle_partitions
+from tallyhouse.folders import Folder, materialize, materialize_all, temporary_scratch
+from tallyhouse.session import (
+    in_session,
+    partitions_at_most,
+    private_session,
+    run_together,
+    shuffle_partitions,
+)
+from tests.support import plan_of
 
 
 def test_actions_run_together_keep_their_order_and_the_callers_job_properties(spark):
@@ -41,3 +49,19 @@ def test_partitions_are_never_raised_and_are_restored_after_an_error(spark):
         assert shuffle_partitions(spark) == 2
         raise InterruptedError
     assert shuffle_partitions(spark) == 8
+
+
+def test_a_private_sessions_settings_reach_only_its_own_frames(spark):
+    private = private_session(spark, {"spark.sql.shuffle.partitions": 3})
+    dealt = spark.range(10).repartition("id")
+    assert ", 3)" in plan_of(in_session(dealt, private)) and ", 8)" in plan_of(dealt)
+
+
+def test_a_block_frees_the_scratch_space_of_its_threads_and_no_other(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with pytest.raises(InterruptedError), temporary_scratch():
+        [passing] = materialize_all(passing=lasting)
+        files = passing.inputFiles()
+        raise InterruptedError
+    assert not any(Folder(spark, file).exists() for file in files)
+    assert lasting.count() == 3
