@@ -64,11 +64,11 @@ def star_join(
     """Invoice lines with the columns of the given dimensions; unlisted keys drop the line."""
     lines = invoice
     if product is not None:
-        products = product.withColumnRenamed("code", "product_code")
-        lines = lookup_join(lines, products, "product_code", spread_by="id")
+        lines = lookup_join(lines, product, "product_code", spread_by="id", dimension_key="code")
     if customer is not None:
-        customers = customer.withColumnRenamed("id", "customer_id")
-        lines = lookup_join(lines, customers, "customer_id", spread_by="id", count_on=invoice)
+        lines = lookup_join(
+            lines, customer, "customer_id", spread_by="id", count_on=invoice, dimension_key="id"
+        )
     return lines
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tallyhouse.folders import materialize
-from tallyhouse.session import broadcast_limit, estimated_bytes, shuffle_partitions
+from tallyhouse.session import broadcast_limit, estimated_bytes, run_together, shuffle_partitions
 
 PARTS = "_parts"
 PART = "_part"
@@ -26,6 +28,8 @@ _TINY_BYTES = 2**16
 _ONE_SPLIT_BYTES = 2**24
 _SURELY_PARALLEL_BYTES = 2**30
 
+_MEASURED: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 class HeavyKeys:
     """The keys that have over ``rows_per_part`` rows, and into how many parts each is split.
@@ -95,19 +99,30 @@ def _field_bytes(field: StructField) -> Column:
     return F.coalesce(payload, F.lit(0)).cast("bigint") + 8
 
 
+def row_bytes(frame: DataFrame) -> Column:
+    """The decoded size of each row of a frame."""
+    return sum(map(_field_bytes, frame.schema))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame is within the session's broadcast limit.
+    """Whether a frame's decoded rows are within the session's broadcast limit.
 
-    The planner's estimate ignores filters and aggregation, so a frame that it thinks too large is
-    measured before it is given up on.
+    The planner's estimate proves nothing: it ignores filters, and a few megabytes of Parquet can
+    decode to gigabytes. So the frame is measured, once however often it is asked about.
     """
     limit = broadcast_limit(frame.sparkSession)
     if limit < 0:
         return False
-    if estimated_bytes(frame) <= limit:
-        return True
-    measured = frame.agg(F.sum(sum(map(_field_bytes, frame.schema)))).first()[0]
-    return (measured or 0) <= limit
+    if frame not in _MEASURED:
+        _MEASURED[frame] = frame.agg(F.sum(row_bytes(frame))).collect()[0][0] or 0
+    return _MEASURED[frame] <= limit
+
+
+def all_fit_broadcast(*frames: DataFrame) -> bool:
+    """Whether each of several frames ``fits_broadcast``. They are measured side by side."""
+    unknown = [partial(fits_broadcast, frame) for frame in frames if frame not in _MEASURED]
+    run_together(frames[0].sparkSession, unknown)
+    return all(map(fits_broadcast, frames))
 
 
 def derived_dimension(frame: DataFrame) -> DataFrame:
@@ -126,24 +141,29 @@ def lookup_join(
     spread_by: str,
     how: str = "inner",
     count_on: DataFrame | None = None,
+    dimension_key: str | None = None,
 ) -> DataFrame:
     """Join facts, among which some values of ``key`` may be very frequent, to a dimension.
 
     A dimension of checked, small size is broadcast and the facts stay where they are. Otherwise
     both sides are shuffled, with each heavy key's facts split over several tasks by ``spread_by``,
     a column that differs between them. Where the facts are costly to compute, name a cheaper frame
-    with much the same keys in ``count_on``, to find the heavy ones there.
+    with much the same keys in ``count_on``, to find the heavy ones there. ``dimension_key`` names
+    the key in the dimension, if it has another name there.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how} join")
-    if fits_broadcast(dimension):
+    is_small = fits_broadcast(dimension)
+    dimension = dimension.withColumnRenamed(dimension_key or key, key)
+    if is_small:
         return facts.join(F.broadcast(dimension), key, how)
     enough_parts = 4 * shuffle_partitions(facts.sparkSession)
     heavy = HeavyKeys(facts if count_on is None else count_on, [key], ROWS_PER_PART, enough_parts)
+    # The hints keep Spark from broadcasting, on its own estimate, what was just found too large.
     if not heavy:
-        return facts.join(dimension, key, how)
+        return facts.join(dimension.hint("merge"), key, how)
     split = heavy.split(facts, spread_by).drop(PARTS)
-    return split.join(heavy.copy(dimension), [key, PART], how).drop(PART)
+    return split.join(heavy.copy(dimension).hint("merge"), [key, PART], how).drop(PART)
 
 
 def spread_small_input(scan: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import skew
 from tallyhouse.operators.keys import last_per_key
 from tallyhouse.operators.skew import HeavyKeys, fits_broadcast, lookup_join
+from tallyhouse.session import broadcast_limit, estimated_bytes
 from tests.support import largest_partition_share, plan_of, rows, shuffles_in
 
 
@@ -88,3 +89,22 @@ def test_only_a_small_input_that_few_tasks_can_read_is_spread(spark, monkeypatch
 
 def test_copies_of_a_key_are_thinned_before_the_shuffle(facts):
     assert "row_number(), 1, Partial" in plan_of(last_per_key(facts, ["key"], "id"))
+
+
+def test_a_dimension_that_is_small_only_on_disk_is_not_broadcast(spark, facts, output, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 100_000)
+    text = F.lit("one long description, shared by all. " * 2000).alias("text")
+    spark.range(300, numPartitions=1).select(F.col("id").alias("key"), text).write.parquet(output)
+    dimension = spark.read.parquet(output)
+    assert estimated_bytes(dimension) < broadcast_limit(spark) / 100
+
+    lengths = lookup_join(facts, dimension, "key", "id").select(F.sum(F.octet_length("text")))
+    lengths.collect()
+    assert "isFinalPlan=true" in plan_of(lengths) and "Broadcast" not in plan_of(lengths)
+
+
+def test_a_dimension_is_measured_once_for_all_its_joins(spark, facts, monkeypatch):
+    dimension = spark.range(5)
+    lookup_join(facts, dimension, "key", "id", dimension_key="id")
+    monkeypatch.delattr(skew, "row_bytes")
+    assert lookup_join(facts, dimension, "key", "id", dimension_key="id").count() > 0
