@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_integer
 from tallyhouse.operators.ordering import block_of, sum_before
-from tallyhouse.operators.skew import PARTS, HeavyKeys, derived_dimension, lookup_join
+from tallyhouse.operators.skew import derived_dimension, lookup_join
 from tallyhouse.schemas import INT
 
-LONGEST_WHOLE_LIST = 100_000
+
+def author_names(authors: DataFrame, *further_keys: Column) -> DataFrame:
+    """Each ``author_id`` with its last name in file order, as ``author``."""
+    last_name = F.max_by("name", "src_pos").alias("author")
+    return authors.groupBy("author_id", *further_keys).agg(last_name)
+
+
+def with_author(books: DataFrame, names: DataFrame, *further_columns: Column) -> DataFrame:
+    """Each book's ``author`` from ``author_names``, its ``title`` and its ``year``."""
+    joined = lookup_join(books, names, "author_id", "src_pos", how="left")
+    return joined.select("author", "title", "year", *further_columns)
 
 
 def join_books_authors(books: DataFrame, authors: DataFrame) -> DataFrame:
@@ -18,43 +28,29 @@ def join_books_authors(books: DataFrame, authors: DataFrame) -> DataFrame:
 
     Where an id is listed more than once, its last name in file order counts.
     """
-    names = authors.groupBy("author_id").agg(F.max_by("name", "src_pos").alias("author"))
-    joined = lookup_join(books, derived_dimension(names), "author_id", "src_pos", how="left")
-    return joined.select("author", "title", "year")
+    return with_author(books, derived_dimension(author_names(authors)))
 
 
-def nest_books(books: DataFrame, longest_whole_list: int = LONGEST_WHOLE_LIST) -> DataFrame:
-    """Collect each author's books that have an integer year into a list in file order.
+def nest_books(books: DataFrame, in_segments: bool = False) -> DataFrame:
+    """One row per ``author_id``, listing in file order their ``books`` that have an integer year.
 
-    A list is normally one row, whose ``segment`` is null. One that is longer than
-    ``longest_whole_list`` is kept as several rows in ascending ``segment`` order, each for one
-    block of the file, so that no row or task grows with the most prolific author.
+    A row holds 2 GB at most. For authors beyond that, ask for the lists ``in_segments``: every list
+    is then one row per block of the file, in ascending ``segment`` order.
     """
     dated = books.withColumn("year", parse_integer(F.col("year"), INT)).where(F.isnotnull("year"))
-    marked = HeavyKeys(dated, ["author_id"], longest_whole_list).count_parts(dated)
-    segment = F.when(F.col(PARTS) > 1, block_of("src_pos")).alias("segment")
+    segment = [block_of("src_pos").alias("segment")] if in_segments else []
     entry = F.struct("src_pos", F.struct("title", "year").alias("book"))
-    return marked.groupBy("author_id", segment).agg(
-        F.count("*").alias("book_count"),
-        F.sort_array(F.collect_list(entry))["book"].alias("books"),
-    )
-
-
-def whole_lists(nested: DataFrame) -> DataFrame:
-    """One row per author with all their ``books``. Only lists kept in segments are shuffled."""
-    in_order = F.sort_array(F.collect_list(F.struct("segment", "books")))["books"]
-    segmented = nested.where(F.isnotnull("segment")).groupBy("author_id")
-    whole = nested.where(F.isnull("segment")).select("author_id", "books")
-    return whole.unionByName(segmented.agg(F.flatten(in_order).alias("books")))
+    in_order = F.sort_array(F.collect_list(entry))["book"]
+    return dated.groupBy("author_id", *segment).agg(in_order.alias("books"))
 
 
 def unnest_books(nested: DataFrame) -> DataFrame:
     """One row per book of ``nest_books``, with its 0-based ``position`` in its author's list."""
-    segmented = nested.where(F.isnotnull("segment"))
-    start = sum_before("book_count", Window.partitionBy("author_id").orderBy("segment"))
-    starts = segmented.select("author_id", "segment", start.alias("start"))
-    whole = nested.where(F.isnull("segment")).withColumn("start", F.lit(0))
-    lists = whole.unionByName(segmented.join(starts, ["author_id", "segment"]))
+    lists = nested.withColumn("start", F.lit(0))
+    if "segment" in nested.columns:
+        sizes = nested.select("author_id", "segment", F.size("books").alias("size"))
+        start = sum_before("size", Window.partitionBy("author_id").orderBy("segment"))
+        lists = nested.join(sizes.withColumn("start", start), ["author_id", "segment"])
     books = lists.select("author_id", "start", F.posexplode("books").alias("index", "book"))
     position = (F.col("start") + F.col("index")).cast(INT)
     return books.select("author_id", position.alias("position"), "book.title", "book.year")

@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.linalg.lines import fit_lines
 from tallyhouse.operators.skew import PART, HeavyKeys
-from tallyhouse.session import estimated_bytes
 
 MONTH = ("year", "month")
 BASE_YEAR = 2000
-# About 150 megabytes of Parquet.
-READINGS_PER_FILE = 20_000_000
 
 
 def has_quality(minimum_quality: float) -> Column:
@@ -36,13 +33,12 @@ def monthly_average(readings: DataFrame, minimum_quality: float) -> DataFrame:
     return average_by_month(filter_quality(readings, minimum_quality))
 
 
-def arrange_by_month(readings: DataFrame, readings_per_file: int = READINGS_PER_FILE) -> DataFrame:
+def arrange_by_month(readings: DataFrame, readings_per_file: int | None = None) -> DataFrame:
     """Bring each month's readings into one partition, and sort every partition by year and month.
 
-    Only a month too large for one file, by ``readings_per_file``, is spread over several.
+    A caller who would rather have a large month in several files can ask for ``readings_per_file``.
     """
-    if estimated_bytes(readings) <= readings_per_file:
-        # A reading takes more than a byte, so there is no need to look for such a month.
+    if readings_per_file is None:
         return readings.repartition(*MONTH).sortWithinPartitions(*MONTH)
     split = HeavyKeys(readings, MONTH, readings_per_file).split(readings, "src_pos")
     return split.repartition(*MONTH, PART).sortWithinPartitions(*MONTH).select(readings.columns)

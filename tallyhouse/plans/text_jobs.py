@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize
 from tallyhouse.functions.text import STOP_WORDS
-from tallyhouse.operators.books import join_books_authors, nest_books
+from tallyhouse.operators.books import author_names, nest_books, with_author
 from tallyhouse.operators.linalg.matrix import matrix_vector
 from tallyhouse.operators.measurements import (
     MONTH,
@@ -34,8 +34,14 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.session import run_together
 from tallyhouse.sources import records
-from tallyhouse.sources.quarantine import Policy, accept, malformed, origin_if_malformed
-from tallyhouse.sources.text import Paths, read_lines, read_text, read_tsv, write_tsv
+from tallyhouse.sources.quarantine import (
+    Policy,
+    accept,
+    malformed,
+    origin_if_malformed,
+    well_formed,
+)
+from tallyhouse.sources.text import Paths, read_lines, read_text, write_tsv
 from tallyhouse.sources.versions import publish
 
 
@@ -43,9 +49,9 @@ def count_words(
     spark: SparkSession, inputs: Paths, output: str, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """Count the words of text files. Words ascend within each output file."""
-    counts = word_count(read_text(spark, inputs), stop_words=stop_words)
+    counts = materialize(word_count(read_text(spark, inputs), stop_words=stop_words), "counts")
     write_tsv(counts, output, sort_by=["word"])
-    return read_tsv(spark, output, counts.schema)
+    return counts
 
 
 def average_temperatures(
@@ -63,7 +69,7 @@ def average_temperatures(
     months = accept(results, "measurements", Policy.beside(output, quarantine, strict))
     averages = months.select(*MONTH, "average_temperature")
     write_tsv(averages, output, sort_by=MONTH)
-    return read_tsv(spark, output, averages.schema)
+    return averages
 
 
 def join_books(
@@ -76,11 +82,13 @@ def join_books(
 ) -> DataFrame:
     """Attach its author's name to every book. An unknown author is written as ``null``."""
     policy = Policy.beside(output, quarantine, strict)
-    reads = [
-        partial(records.read_books, spark, books, policy),
-        partial(records.read_authors, spark, authors, policy),
-    ]
-    joined = join_books_authors(*run_together(spark, reads))
+    listed = records.parse_authors(read_lines(spark, authors))
+    names = materialize(author_names(listed, *origin_if_malformed(listed)), "authors")
+    parsed = records.parse_books(read_lines(spark, books))
+    known = well_formed(names).select("author_id", "author")
+    results = materialize(with_author(parsed, known, *origin_if_malformed(parsed)), "books")
+    checks = [partial(accept, results, "books", policy), partial(accept, names, "authors", policy)]
+    joined = run_together(spark, checks)[0].select("author", "title", "year")
     write_tsv(joined, output)
     return joined
 
@@ -104,17 +112,23 @@ def multiply_matrix(
     rows = accept(results, "matrix", Policy.beside(output, quarantine, strict))
     product = rows.select("row_id", "value")
     write_tsv(product, output)
-    return read_tsv(spark, output, product.schema)
+    return product
+
 
+def store_readings(
+    readings: DataFrame, output: str, minimum_quality: float, readings_per_file: int | None = None
+) -> DataFrame:
+    """Store the good readings as Parquet, each month in one file and each file in month order.
 
-def store_readings(readings: DataFrame, output: str, minimum_quality: float) -> DataFrame:
-    """Store the good readings as Parquet, each month in one file and each file in month order."""
-    return publish(arrange_by_month(filter_quality(readings, minimum_quality)), output)
+    With ``readings_per_file``, a month that has more is spread over several files.
+    """
+    good = filter_quality(readings, minimum_quality)
+    return publish(arrange_by_month(good, readings_per_file), output)
 
 
-def store_book_lists(books: DataFrame, output: str) -> DataFrame:
-    """Store each author's books as a nested Parquet table."""
-    return publish(nest_books(books), output)
+def store_book_lists(books: DataFrame, output: str, in_segments: bool = False) -> DataFrame:
+    """Store each author's books as a nested Parquet table, laid out as ``nest_books`` says."""
+    return publish(nest_books(books, in_segments), output)
 
 
 def validate_inputs(

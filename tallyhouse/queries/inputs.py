@@ -8,7 +8,17 @@ from tallyhouse.folders import scratch_path
 from tallyhouse.operators.retail.cleaning import clean
 from tallyhouse.operators.retail.star import Star
 from tallyhouse.operators.skew import spread_small_input
-from tallyhouse.schemas import CUSTOMER, INVOICE, MEASUREMENT_LINES, PRODUCT, RETAIL_LINES, Table
+from tallyhouse.schemas import (
+    CUSTOMER,
+    CUSTOMER_CHANGES,
+    CUSTOMER_INVOICE,
+    INVOICE,
+    MEASUREMENT_LINES,
+    PRODUCT,
+    RETAIL_LINES,
+    ROLLUP_LISTING,
+    Table,
+)
 from tallyhouse.sources.quarantine import well_formed
 from tallyhouse.sources.records import parse_measurements
 from tallyhouse.sources.tables import read_table
@@ -17,6 +27,9 @@ from tallyhouse.sources.text import write_lines
 SHOP_PRODUCTS = PRODUCT._replace(name="shop_products")
 SHOP_CUSTOMERS = CUSTOMER._replace(name="shop_customers")
 SHOP_INVOICES = INVOICE._replace(name="shop_invoices")
+SHOP_CUSTOMER_CHANGES = CUSTOMER_CHANGES._replace(name="shop_customer_changes")
+STORE_WIDE_ROWS = CUSTOMER_INVOICE._replace(name="store_wide_rows")
+STORE_ROLLUPS = ROLLUP_LISTING._replace(name="store_rollups")
 
 MINIMUM_QUALITY = 0.25
 MATRIX_WIDTH = 64
@@ -48,8 +61,8 @@ def new_output(spark: SparkSession) -> str:
     return f"{scratch_path(spark, 'query')}/output"
 
 
-def as_text_files(lines: DataFrame, keep_order: bool = False) -> str:
+def as_text_files(lines: DataFrame, keep_order: bool = False, header: str | None = None) -> str:
     """Lay a table of lines out as the text files that a file-to-file job reads."""
     path = new_output(lines.sparkSession)
-    write_lines(lines, path, keep_order)
+    write_lines(lines, path, keep_order, header)
     return path

@@ -131,7 +131,7 @@ def _stored_book_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's books as one list in file order, from the stored nested table."""
-    return books.whole_lists(_stored_book_lists(spark, data_dir))
+    return _stored_book_lists(spark, data_dir)
 
 
 _SQL_DATED_BOOKS = f"""(

@@ -107,6 +107,17 @@ INVOICE = declare(
 )
 STAR_TABLES = (PRODUCT, CUSTOMER, INVOICE)
 
+# Changes to customers' details. A null detail was not changed.
+CUSTOMER_DETAILS = {field.name: field.dataType for field in CUSTOMER.schema if field.name != "id"}
+CUSTOMER_CHANGES = declare(
+    "customer_changes",
+    ("change_id",),
+    change_id=LONG,
+    changed_at=MOMENT,
+    customer_id=LONG,
+    **CUSTOMER_DETAILS,
+)
+
 # The wide model: one denormalised table and three rollups of it.
 
 CUSTOMER_INVOICE = declare(
@@ -144,5 +155,7 @@ PRODUCT_SALE_COUNTS = declare(
 )
 ROLLUP_TABLES = (DAILY_REVENUE, PRODUCT_REVENUE, PRODUCT_SALE_COUNTS)
 WIDE_TABLES = (CUSTOMER_INVOICE, *ROLLUP_TABLES)
+# All three rollups in one listing. ``row_key`` is the day or the product code.
+ROLLUP_LISTING = declare("rollups", (), table_name=TEXT, row_key=TEXT, amount=PRICE)
 
 RETAIL_TABLES = (*STAR_TABLES, *WIDE_TABLES)

@@ -12,10 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import split_words
-from tallyhouse.operators.books import nest_books, unnest_books, whole_lists
+from tallyhouse.operators.books import nest_books, unnest_books
 from tallyhouse.operators.measurements import arrange_by_month
 from tallyhouse.operators.words import word_count
 from tallyhouse.plans import text_jobs
+from tallyhouse.queries.inputs import as_text_files
 from tallyhouse.session import local_frame
 from tallyhouse.sources.quarantine import MalformedInputError, Policy
 from tallyhouse.sources.records import read_matrix
@@ -26,6 +27,7 @@ from tests.support import (
     line_frame,
     rows,
     rows_in_order,
+    shuffles_in,
     write_file,
     written_lines,
 )
@@ -169,14 +171,21 @@ def test_stored_readings_have_each_month_in_one_sorted_file(readings, output):
     assert set(Counter(month for file in files for month in set(file)).values()) == {1}
 
 
-def test_a_month_too_large_for_one_file_is_spread(readings):
+def test_a_month_of_any_size_goes_to_one_file_without_being_counted(spark):
+    endless = spark.range(10**15).select(
+        F.col("id").alias("src_pos"), F.lit(1990).alias("year"), (F.col("id") % 2).alias("month")
+    )
+    assert shuffles_in(arrange_by_month(endless)) == 1
+
+
+def test_a_large_month_is_spread_on_request(readings):
     arranged = arrange_by_month(readings, readings_per_file=100)
     assert largest_partition_share(arranged) < 1 / 3
     assert rows(arranged) == rows(readings)
 
 
-@pytest.mark.parametrize("longest_whole_list", [20, 1000])
-def test_nesting_keeps_file_order_whether_or_not_lists_are_segmented(spark, longest_whole_list):
+@pytest.mark.parametrize("in_segments", [False, True])
+def test_nesting_keeps_file_order_whether_or_not_lists_are_segmented(spark, in_segments):
     chance = random.Random(5)
     books = [
         (place * 100_000, chance.choice([7, 7, place % 20]), chance.choice(["1", "02", "n/a"]), "T")
@@ -189,12 +198,37 @@ def test_nesting_keeps_file_order_whether_or_not_lists_are_segmented(spark, long
     chance.shuffle(books)
     schema = "src_pos long, author_id long, year string, title string"
 
-    nested = nest_books(local_frame(spark, books, schema), longest_whole_list)
+    nested = nest_books(local_frame(spark, books, schema), in_segments)
 
-    assert max(column(nested, "book_count")) <= longest_whole_list
-    assert dict(rows(whole_lists(nested))) == lists
+    if in_segments:
+        assert max(map(len, column(nested, "books"))) <= 11
+    else:
+        assert dict(rows(nested)) == lists
     assert rows(unnest_books(nested)) == sorted(
         (author, position, book["title"], book["year"])
         for author, listed in lists.items()
         for position, book in enumerate(listed)
     )
+
+
+def test_a_prolific_authors_list_is_stored_as_one_row_like_any_other(spark, output):
+    books = spark.range(150_000).select(
+        (F.col("id") * 50).alias("src_pos"),
+        F.lit(7).alias("author_id"),
+        F.lit("1999").alias("year"),
+        F.lit("T").alias("title"),
+    )
+    stored = text_jobs.store_book_lists(books, output)
+    assert rows(stored.select("author_id", F.size("books"))) == [(7, 150_000)]
+
+
+@pytest.mark.parametrize("lines", [["\ufeffcat", "dog"], ["dog", "\ufeffcat"], ["\ufeffcat"]])
+def test_a_word_keeps_its_leading_no_break_mark_wherever_it_stands(spark, output, lines):
+    files = as_text_files(line_frame(spark, lines).coalesce(1))
+    assert dict(rows(text_jobs.count_words(spark, files, output))) == Counter(lines)
+
+
+def test_a_row_id_keeps_its_leading_no_break_mark(spark, tmp_path, output):
+    matrix = as_text_files(line_frame(spark, ["\ufeffr\t1;2"]))
+    vector = write_file(tmp_path / "v", ["3;4"])
+    assert rows(text_jobs.multiply_matrix(spark, matrix, vector, output)) == [("\ufeffr", 11.0)]
