@@ -7,12 +7,12 @@ Both are plain Python functions that yield zero or more output rows as tuples::
             yield word, doc_id
 
     def reducer(word, doc_ids):     # one key and all its values
-        yield word, sum(1 for _ in doc_ids)
+        yield word, len(doc_ids)
 
 A key or value of one column is passed as it is, one of several columns as a tuple.
 
-A reducer sees all values of its key in one call, but they are never held in memory: Spark sorts
-them, spilling as needed, and they stream through the call. Equal values are counted in parallel
+A reducer sees all values of its key in one call, as a collection of bounded memory (``Values``).
+Arrays arrive as lists, and maps and structs as dicts. Equal values are counted in parallel
 beforehand and travel as one. Where a key can have too many *different* values for one task, a
 ``Combiner`` condenses them in parts first.
 """
@@ -20,7 +20,7 @@ beforehand and travel as one. Where a key can have too many *different* values f
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby, islice, repeat
@@ -31,47 +31,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, IntegralType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructField, StructType
 
 from tallyhouse.operators.ordering import block_of
+from tallyhouse.operators.values import Values
 from tallyhouse.session import as_struct_type, record_batch, shuffle_partitions
 
 ROWS_PER_BATCH = 10_000
 ROWS_PER_COUNT = 50_000
+ROWS_PER_MAP_SIDE_PART = 1_000_000
 
 _COPIES = "_copies"
 _START = "_start"
 _PART = "_part"
-_UNHASHABLE = (ArrayType, BinaryType, StructType)
-
-
-class Values:
-    """The values of one key. They can be read once, and only during the reducer's call."""
-
-    def __init__(self, runs: Iterator[tuple[Any, int, Any]]) -> None:
-        self._runs = runs
-
-    def __iter__(self) -> Iterator[Any]:
-        return chain.from_iterable(repeat(value, copies) for value, copies, _ in self._runs)
-
-    def runs(self) -> Iterator[tuple[Any, int, Any]]:
-        """The same values as ``(value, copies, start)``, one per stretch of equal neighbours.
-
-        ``start`` is the order column at the first row of the stretch. Without an order column it
-        is None, the values ascend, and so each distinct value is one run.
-        """
-        current = None
-        for run in self._runs:
-            if current is None:
-                current = run
-            elif run[0] == current[0]:
-                current = (current[0], current[1] + run[1], current[2])
-            else:
-                yield current
-                current = run
-        if current is not None:
-            yield current
-
 
 Mapper = Callable[..., Iterable[Sequence]]
 Reducer = Callable[[Any, Values], Iterable[Sequence]]
@@ -83,17 +55,34 @@ class Combiner(NamedTuple):
     It is called like a reducer, for many parts at once, and the reducer then gets the partial
     values. All copies of a value fall into one part. With an order column, a part is instead a
     stretch of consecutive rows, and the partial values reach the reducer in order.
+
+    In ``map_reduce`` it can run on the ``map_side``, which saves a shuffle. A part is then what
+    some whole records were mapped to, in that order; equal values of different records may be apart.
     """
 
     function: Reducer
     schema: StructType | str
+    map_side: bool = False
+
+
+def _any_mutable(fields: Iterable[StructField]) -> bool:
+    return any(isinstance(field.dataType, (ArrayType, MapType, StructType)) for field in fields)
+
+
+def _is_comparable(kind: DataType) -> bool:
+    """Whether Spark can sort and group a type, which it cannot if a map is part of it."""
+    if isinstance(kind, StructType):
+        return all(_is_comparable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_comparable(kind.elementType)
+    return not isinstance(kind, MapType)
 
 
 def _to_python(column: pa.Array) -> list:
     simple = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
     if pa.types.is_string(column.type) or (simple and not column.null_count):
         return column.to_numpy(zero_copy_only=False).tolist()
-    return column.to_pylist()
+    return column.to_pylist(maps_as_pydicts="strict")
 
 
 def _key_to_python(column: pa.Array) -> list:
@@ -127,10 +116,13 @@ def _map_rows(
     return frame.mapInArrow(run, schema)
 
 
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return chain.from_iterable(zip(*map(_to_python, batch.columns)) for batch in batches)
+
+
 def _mapped_rows(mapper: Mapper, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-    records = chain.from_iterable(zip(*map(_to_python, batch.columns)) for batch in batches)
     # Inside a generator, a StopIteration from the mapper is an error and not the end of the input.
-    return chain.from_iterable(mapper(*record) for record in records)
+    return chain.from_iterable(mapper(*record) for record in _records(batches))
 
 
 def flat_map(records: DataFrame, mapper: Mapper, schema: StructType | str) -> DataFrame:
@@ -139,12 +131,14 @@ def flat_map(records: DataFrame, mapper: Mapper, schema: StructType | str) -> Da
 
 
 def _count_equal_rows(records: DataFrame) -> DataFrame:
+    if not _is_comparable(records.schema):
+        return records.withColumn(_COPIES, F.lit(1))
     return records.groupBy(records.columns).agg(F.count("*").alias(_COPIES))
 
 
 def _map_and_count(records: DataFrame, mapper: Mapper, schema: StructType) -> DataFrame:
     """Map records and count equal rows; where Python can hash them, without a shuffle."""
-    if any(isinstance(field.dataType, _UNHASHABLE) for field in schema):
+    if _any_mutable(schema):
         return _count_equal_rows(flat_map(records, mapper, schema))
 
     def rows_from(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -155,10 +149,41 @@ def _map_and_count(records: DataFrame, mapper: Mapper, schema: StructType) -> Da
     return _map_rows(records, rows_from, StructType([*schema]).add(_COPIES, "long"))
 
 
+def _map_and_combine(
+    records: DataFrame, mapper: Mapper, schema: StructType, combiner: Combiner
+) -> DataFrame:
+    """Map records and condense each key's values in the same task, a bounded part at a time."""
+    key_field, *value_fields = schema
+    if _any_mutable([key_field]):
+        raise ValueError("A combiner on the map side needs a key that is not nested")
+    is_mutable = _any_mutable(value_fields)
+    value_of = itemgetter(1) if len(value_fields) == 1 else lambda row: tuple(row[1:])
+
+    def condense(part: dict[Any, list]) -> Iterator[tuple]:
+        for key, values in part.items():
+            runs = zip(values, repeat(1), repeat(None))
+            for value in combiner.function(key, Values(runs, is_mutable)):
+                yield key, *value, 1
+
+    def rows_from(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        part, size = defaultdict(list), 0
+        for record in _records(batches):
+            for row in mapper(*record):
+                part[row[0]].append(value_of(row))
+                size += 1
+            if size >= ROWS_PER_MAP_SIDE_PART:
+                yield from condense(part)
+                part, size = defaultdict(list), 0
+        yield from condense(part)
+
+    partials = StructType([key_field, *as_struct_type(combiner.schema)]).add(_COPIES, "long")
+    return _map_rows(records, rows_from, partials)
+
+
 def _count_equal_neighbours(records: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Keep the first row of each stretch of equal values, block by block of an integer order."""
     rows = records.withColumnRenamed(order_by, _START)
-    if not isinstance(rows.schema[_START].dataType, IntegralType):
+    if not (isinstance(rows.schema[_START].dataType, IntegralType) and _is_comparable(rows.schema)):
         return rows.withColumn(_COPIES, F.lit(1))
     block = Window.partitionBy(*keys, "_block").orderBy(_START)
     value = F.struct(*rows.drop(_START).columns)
@@ -187,6 +212,8 @@ def _reduce(
 ) -> DataFrame:
     """Reduce rows that stand for ``_COPIES`` records each, in ``_START`` order if they have one."""
     values, is_ordered = _value_columns(runs, keys), _START in runs.columns
+    value_schema = runs.select(values).schema
+    is_mutable = _any_mutable(value_schema)
 
     def keyed_runs(batch: pa.RecordBatch) -> Iterator[tuple]:
         key = _bundle([_key_to_python(batch[name]) for name in keys], len(batch))
@@ -196,10 +223,11 @@ def _reduce(
 
     def rows_from(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for key, group in groupby(chain.from_iterable(map(keyed_runs, batches)), itemgetter(0)):
-            yield from reducer(key, Values(map(itemgetter(1), group)))
+            yield from reducer(key, Values(map(itemgetter(1), group), is_mutable))
 
     partitioning = keys if num_partitions is None else [num_partitions, *keys]
-    order = [*keys, _START] if is_ordered else [*keys, *values]
+    sortable = values if _is_comparable(value_schema) else []
+    order = [*keys, _START] if is_ordered else [*keys, *sortable]
     return _map_rows(runs.repartition(*partitioning).sortWithinPartitions(order), rows_from, schema)
 
 
@@ -207,6 +235,8 @@ def _combine(runs: DataFrame, keys: Sequence[str], combiner: Combiner | None) ->
     """Replace the values in each part of every key by the combiner's partial values."""
     if combiner is None:
         return runs
+    if combiner.map_side:
+        raise ValueError("Only map_reduce has a map side")
     is_ordered = _START in runs.columns
     schema = StructType([*runs.select(*keys).schema, *as_struct_type(combiner.schema)])
     if is_ordered:
@@ -214,7 +244,9 @@ def _combine(runs: DataFrame, keys: Sequence[str], combiner: Combiner | None) ->
         schema.add(_START, StructType().add("part", "long").add("index", "long"))
     else:
         parts = shuffle_partitions(runs.sparkSession)
-        part = F.pmod(F.xxhash64(*keys, *_value_columns(runs, keys)), F.lit(parts))
+        row = F.struct(*keys, *_value_columns(runs, keys))
+        hashable = row if _is_comparable(runs.schema) else row.cast("string")
+        part = F.pmod(F.xxhash64(hashable), F.lit(parts))
 
     def condense(key_and_part: tuple, values: Values) -> Iterator[tuple]:
         *key, number = key_and_part
@@ -237,9 +269,9 @@ def reduce_groups(
 ) -> DataFrame:
     """Call ``reducer`` once per key with all its values. It need not be associative.
 
-    The values are the columns other than ``keys`` and ``order_by``, and must be of types that
-    Spark can sort. They arrive in ascending ``order_by`` if that is given, else in their own
-    ascending order. Null is a key like any other. ``num_partitions`` does not affect the rows.
+    The values are the columns other than ``keys`` and ``order_by``, of any type. They arrive in
+    ascending ``order_by`` if that is given, else in their own ascending order, or in any if they
+    hold a map. Null is a key like any other. ``num_partitions`` does not affect the rows.
     """
     if not keys:
         raise ValueError("Name at least one key column")
@@ -260,6 +292,10 @@ def map_reduce(
     combiner: Combiner | None = None,
 ) -> DataFrame:
     """Map every record, then reduce by the first column of ``mapped_schema``."""
-    runs = _map_and_count(records, mapper, as_struct_type(mapped_schema))
-    keys = runs.columns[:1]
-    return _reduce(_combine(runs, keys, combiner), keys, reducer, output_schema, num_partitions)
+    schema = as_struct_type(mapped_schema)
+    keys = schema.names[:1]
+    if combiner is not None and combiner.map_side:
+        runs = _map_and_combine(records, mapper, schema, combiner)
+    else:
+        runs = _combine(_map_and_count(records, mapper, schema), keys, combiner)
+    return _reduce(runs, keys, reducer, output_schema, num_partitions)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.text import split_words
-from tallyhouse.operators.mapreduce import Combiner, Values, flat_map, map_reduce, reduce_groups
+from tallyhouse.operators.mapreduce import Combiner, flat_map, map_reduce, reduce_groups
+from tallyhouse.operators.values import Values
 from tallyhouse.queries.inputs import read_for_parsing, read_readings
 from tallyhouse.queries.shared_sql import sql_words
 from tallyhouse.queries.text import SQL_BOOKS, SQL_READINGS
@@ -18,11 +21,17 @@ from tallyhouse.sources.tables import read_table
 _BOOK_LINE = re.compile(r"([+-]?)0*([0-9]{1,19})\t[^\t]*\t([^\t]+)")
 
 
+def _book(line: str) -> Iterator[tuple[int, list[str]]]:
+    """A book's author id and the words of its title; nothing for a line that is not a book."""
+    book = _BOOK_LINE.match(line)
+    if book and -(2**63) <= (author_id := int(book[1] + book[2])) < 2**63:
+        yield author_id, split_words(book[3])
+
+
 def title_words(src_pos: int, line: str) -> Iterator[tuple]:
     """The numbered words of a book's title; nothing for a line that is not a book."""
-    book = _BOOK_LINE.match(line)
-    if book and -(2**63) <= int(book[1] + book[2]) < 2**63:
-        for position, word in enumerate(split_words(book[3])):
+    for _, words in _book(line):
+        for position, word in enumerate(words):
             yield src_pos, position, word
 
 
@@ -103,28 +112,41 @@ def postings(doc_id: int, text: str | None) -> list[tuple]:
     return [(word, doc_id) for word in split_words(text or "")]
 
 
-def word_frequencies(word: str, doc_ids: Values) -> Iterator[tuple]:
-    """How often a word occurs, in how many documents, and the first of them."""
-    runs = doc_ids.runs()
-    first_doc_id, occurrences, _ = next(runs)
-    documents = 1
-    for _, copies, _ in runs:
-        occurrences += copies
-        documents += 1
+def count_postings(word: str, doc_ids: Values) -> Iterator[tuple]:
+    """How often a word occurs in some documents, in how many of them, and the first."""
+    documents, copies, _ = zip(*doc_ids.runs())
+    yield sum(copies), len(documents), min(documents)
+
+
+def word_frequencies(word: str, parts: Values) -> Iterator[tuple]:
+    """A word's figures from those of its parts, no two of which share a document."""
+    occurrences, documents, first_doc_id = 0, 0, math.inf
+    for more_occurrences, more_documents, first in parts:
+        occurrences += more_occurrences
+        documents += more_documents
+        first_doc_id = min(first_doc_id, first)
     yield word, occurrences, documents, first_doc_id
 
 
-def user_map_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A map and a reduce function as one job: word and document frequencies."""
+def document_frequencies(documents: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Word and document frequencies. A word that is everywhere is counted where it is read."""
+    figures = "occurrences bigint, document_count bigint, first_doc_id bigint"
     return map_reduce(
-        read_for_parsing(spark, data_dir, DOCUMENTS),
+        documents,
         postings,
         "word string, doc_id bigint",
         word_frequencies,
-        "word string, occurrences bigint, document_count bigint, first_doc_id bigint",
+        f"word string, {figures}",
+        num_partitions,
+        Combiner(count_postings, figures, map_side=True),
     )
 
 
+def user_map_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A map, a combine and a reduce function as one job: word and document frequencies."""
+    return document_frequencies(read_for_parsing(spark, data_dir, DOCUMENTS))
+
+
 USER_MAP_REDUCE_SQL = f"""
     SELECT word, count(*) AS occurrences, count(DISTINCT doc_id) AS document_count,
            min(doc_id) AS first_doc_id
@@ -132,6 +154,53 @@ USER_MAP_REDUCE_SQL = f"""
 """
 
 
+def title_word_counts(src_pos: int, line: str) -> Iterator[tuple]:
+    """A book's author, with how often each word occurs in its title."""
+    for author_id, words in _book(line):
+        yield author_id, Counter(words)
+
+
+def title_overlaps(author_id: int, titles: Values) -> Iterator[tuple]:
+    """How far an author's titles share words, from two readings of them."""
+    totals: Counter[str] = Counter()
+    for title in titles:
+        totals.update(title)
+    highest = isolated = 0
+    for title in titles:
+        overlap = sum(count * (totals[word] - count) for word, count in title.items())
+        highest, isolated = max(highest, overlap), isolated + (overlap == 0)
+    yield author_id, len(titles), len(totals), highest, isolated
+
+
+def user_reduce_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reduce function that counts and rereads maps: how far each author's titles share words."""
+    return map_reduce(
+        read_for_parsing(spark, data_dir, BOOK_LINES),
+        title_word_counts,
+        "author_id bigint, words map<string, bigint>",
+        title_overlaps,
+        "author_id long, books long, distinct_words long, max_overlap long, isolated_books long",
+    )
+
+
+USER_REDUCE_COLLECTION_SQL = f"""
+    WITH counted AS (
+        SELECT src_pos, author_id, word, count(*) AS n,
+               sum(count(*)) OVER (PARTITION BY author_id, word) AS total
+        FROM (SELECT *, unnest({sql_words("title")}) AS word FROM {SQL_BOOKS})
+        GROUP BY src_pos, author_id, word
+    )
+    SELECT author_id, count(*) AS books,
+           (SELECT count(DISTINCT word) FROM counted c WHERE c.author_id = b.author_id)
+               AS distinct_words,
+           coalesce(max(overlap), 0)::BIGINT AS max_overlap,
+           count(*) FILTER (coalesce(overlap, 0) = 0) AS isolated_books
+    FROM {SQL_BOOKS} b
+    LEFT JOIN (SELECT src_pos, sum(n * (total - n)) AS overlap FROM counted GROUP BY src_pos)
+    USING (src_pos) GROUP BY author_id
+"""
+
+
 def count_invoices(country: str, invoice_numbers: Values) -> Iterator[tuple]:
     """The invoices, lines and longest invoice within a part of a country's lines."""
     invoices = lines = longest = 0

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import copy
 import math
 import random
 import statistics
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import split_words
 from tallyhouse.operators.mapreduce import Combiner, flat_map, map_reduce, reduce_groups
+from tallyhouse.operators.values import RUNS_IN_MEMORY, Values
 from tallyhouse.operators.words import word_count
+from tallyhouse.queries.user_functions import document_frequencies
 from tallyhouse.session import local_frame
 from tests.support import line_frame, rows, shuffles_in, sort_rows
 
@@ -177,3 +180,75 @@ def test_partial_values_keep_the_order_of_their_rows(spark, visits):
         combiner=Combiner(lambda _, values: zip(values), "value string"),
     )
     assert dict(rows(reduced)) == values_by_key(visits)
+
+
+def sum_then_count(key, values):
+    yield key, str((sum(values), sum(1 for _ in values), len(values), 4 in values))
+
+
+def add_into_the_first(key, values):
+    total, *others = values
+    for other in others:
+        total[0] += other[0]
+    yield key, str((total, list(values)))
+
+
+def empty_each_map(key, values):
+    taken = sorted(value.popitem() for value in values)
+    yield key, str((taken, sum(map(len, values))))
+
+
+@pytest.mark.parametrize("order_by", [None, "at"])
+@pytest.mark.parametrize(
+    ("reducer", "kind", "values"),
+    [
+        (sum_then_count, "int", [2, 4, 4, 9]),
+        (add_into_the_first, "array<double>", [[1.0], [1.0], [1.0]]),
+        (empty_each_map, "map<string, int>", [{"a": 1}, {"a": 1}, {"b": 2}]),
+    ],
+)
+def test_values_can_be_counted_reread_and_changed(spark, reducer, kind, values, order_by):
+    class Afresh:
+        def __len__(self):
+            return len(values)
+
+        def __iter__(self):
+            return map(copy.deepcopy, values)
+
+    written = [(1, at, value) for at, value in enumerate(values)]
+    records = local_frame(spark, written, f"key int, at long, value {kind}")
+    records = records if order_by else records.drop("at")
+    reduced = reduce_groups(records, ["key"], reducer, "key int, seen string", order_by)
+    assert rows(reduced) == list(reducer(1, Afresh()))
+
+
+def test_spilled_values_can_be_read_by_two_loops_at_once():
+    count = 3 * RUNS_IN_MEMORY + 5
+    values = Values(((number, 2, None) for number in range(count)), is_mutable=False)
+    assert len(values) == 2 * count
+    ahead = islice(values, 2 * RUNS_IN_MEMORY, None)
+    assert {later - earlier for earlier, later in zip(values, ahead)} == {RUNS_IN_MEMORY}
+
+
+@pytest.mark.parametrize("map_side", [False, True])
+def test_maps_can_be_mapped_to_and_combined(spark, map_side):
+    reduced = map_reduce(
+        spark.range(100),
+        lambda number: [("all", {"n": number % 10})],
+        "key string, value map<string, long>",
+        lambda key, sums: [(sum(sums), len(sums) > 1)],
+        "total long, was_spread boolean",
+        combiner=Combiner(lambda _, maps: [(sum(m["n"] for m in maps),)], "sum long", map_side),
+    )
+    assert rows(reduced) == [(450, True)]
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 50])
+def test_a_word_of_every_document_is_counted_alike_in_any_partitions(spark, partitions):
+    written = [(50 - number, f"hot w{number % 2} Hot") for number in range(40)] + [(99, None)]
+    documents = local_frame(spark, written, "doc_id long, text string")
+    assert rows(document_frequencies(documents, partitions)) == [
+        ("hot", 80, 40, 11),
+        ("w0", 20, 20, 12),
+        ("w1", 20, 20, 11),
+    ]
