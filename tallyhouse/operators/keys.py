@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import broadcast_limit, estimated_bytes
-
 
 def top_per_key(
     frame: DataFrame,
@@ -32,23 +30,22 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order_by: str) -> DataFr
 
 
 def upsert(
-    current: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: str | None = None
+    current: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    order_by: str | None = None,
+    in_key_order: bool = False,
 ) -> DataFrame:
     """``current`` after each incoming row has wholly replaced the row with its key, if any.
 
-    Nulls in a key equal each other. Where ``incoming`` can hold a key twice, the highest
-    ``order_by`` wins. Incoming keys within the broadcast limit leave ``current`` unshuffled; with
-    more, both sides meet in a single shuffle.
+    Nulls in a key equal each other. Of incoming rows with one key, that with the highest
+    ``order_by`` wins, or any one. Both sides meet in a single shuffle, which ``in_key_order`` deals
+    by ranges of the key.
     """
-    replaced = incoming.select([F.col(key).alias(f"_new_{key}") for key in keys])
-    if estimated_bytes(replaced) <= broadcast_limit(current.sparkSession):
-        same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
-        kept = current.join(F.broadcast(replaced), same_key, "left_anti")
-        newest = incoming if order_by is None else last_per_key(incoming, keys, order_by)
-        return kept.unionByName(newest.select(current.columns))
     # Stored rows have no recency, and so sort after all incoming ones.
     recency = F.struct(F.lit(True) if order_by is None else order_by).alias("_recency")
     both = current.unionByName(incoming.select(*current.columns, recency), allowMissingColumns=True)
+    both = both.repartitionByRange(*keys) if in_key_order else both
     return last_per_key(both, keys, "_recency").drop("_recency")
 
 

@@ -57,8 +57,7 @@ def sum_arrays(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return totals.groupBy(*keys).agg(in_order["value"].alias("sums"))
 
 
-def compiled_sums(vectors: DataFrame, width: int, keys: Sequence[str] = ()) -> DataFrame:
-    """``outer_product_sums`` as one plain aggregation, which a stream can keep as its state."""
+def _compiled_sums(vectors: DataFrame, width: int, keys: Sequence[str] = ()) -> DataFrame:
     names = [f"_x{index}" for index in range(width)]
     spread = vectors.select(*keys, *(F.col("values")[i].alias(x) for i, x in enumerate(names)))
     products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(names, 2))
@@ -101,5 +100,5 @@ def outer_product_sums(vectors: DataFrame, width: int, keys: Sequence[str] = ())
     rows a key has. Without keys there is always exactly one row.
     """
     if width <= MAX_COMPILED_WIDTH:
-        return compiled_sums(vectors, width, keys)
+        return _compiled_sums(vectors, width, keys)
     return _batched_sums(vectors, width, list(keys))

@@ -1,7 +1,8 @@
-"""Ordinary least squares through the normal equations.
+"""Ordinary least squares.
 
 Samples have ``features``, an array of ``width`` doubles, and a ``label``. One pass reduces them to
-XᵀX and Xᵀy, whose size depends only on the width, and the coefficients are solved from those. No
+a triangular factor, whose size depends only on the width, and the coefficients are solved from it.
+Models for many keys are solved from the sums XᵀX and Xᵀy instead, which Spark can aggregate. No
 intercept is added, and nothing is regularised: include a constant feature to get an intercept.
 """
 
@@ -11,11 +12,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import all_finite, is_finite
 from tallyhouse.functions.vectors import dot_constant, dot_dense
+from tallyhouse.operators.linalg.factors import Factor, factors_by_part, merge_factors
 from tallyhouse.operators.linalg.outer_products import (
     as_matrix,
     outer_product_sums,
@@ -71,11 +73,6 @@ def solve_stack(uppers: np.ndarray, width: int) -> list[list[float] | None]:
     return [solved.get(index) for index in range(len(sums))]
 
 
-def solve(sums: Row, width: int) -> list[float] | None:
-    """The coefficients for one row of sums; None without samples or without a unique fit."""
-    return solve_stack(np.array([sums.upper]), width)[0] if sums.vectors else None
-
-
 def normal_equations(samples: DataFrame, width: int, keys: Sequence[str] = ()) -> DataFrame:
     """The sums as rows: term ``xx`` for all of XᵀX, and term ``xy`` with j = 0 for Xᵀy."""
     entries = triangle_entries(_sample_sums(samples, width, keys), width + 1, keys)
@@ -92,19 +89,30 @@ def normal_equations(samples: DataFrame, width: int, keys: Sequence[str] = ()) -
     return entries.where(i < width).select(*keys, F.inline(cells), "value")
 
 
+def sample_factor(samples: DataFrame, width: int) -> Factor:
+    """All usable samples, reduced to one triangular factor."""
+    parts = factors_by_part(augmented(samples, width), width, F.lit(0))
+    return merge_factors(parts.values(), width)
+
+
+def unique_fit(factor: Factor) -> list[float]:
+    """A factor's coefficients; empty without samples, and an error without a unique fit."""
+    coefficients = factor.solve()
+    if coefficients is None and factor.samples:
+        raise SingularSystemError(f"{factor.samples} samples have linearly dependent features")
+    return coefficients or []
+
+
 def linear_regression(samples: DataFrame, width: int) -> list[float]:
     """The least-squares coefficients over all usable samples; empty if there are none."""
-    sums = _sample_sums(samples, width).first()
-    coefficients = solve(sums, width)
-    if coefficients is None and sums.vectors:
-        raise SingularSystemError(f"The features of {sums.vectors} samples are linearly dependent")
-    return coefficients or []
+    return unique_fit(sample_factor(samples, width))
 
 
 def linear_regression_by_key(samples: DataFrame, width: int, keys: Sequence[str]) -> DataFrame:
     """One model per key, as ``width`` rows. A ``singular`` group has null coefficients.
 
-    The groups' small systems are solved on the executors, a whole Arrow batch at a time.
+    The groups' small systems are solved on the executors, a whole Arrow batch at a time. Sums
+    square the condition number, so a group whose own is beyond 10,000 may count as singular.
     """
 
     @F.arrow_udf("array<double>")
@@ -143,24 +151,21 @@ def cross_validate(samples: DataFrame, width: int, folds: int = 5) -> DataFrame:
     """The ``rmse`` and ``r2`` on each fold of a model fitted to the other folds.
 
     A sample's fold follows from its ``sample_id``, so repeats of a sample never straddle training
-    and test. Sums add up, so one pass trains all models; a second one measures their errors.
+    and test. Factors merge, so one pass trains all models; a second one measures their errors.
     """
     rows = usable_samples(samples, width)
     rows = rows.withColumn("fold", F.pmod("sample_id", F.lit(folds)).cast("int"))
-    # One small row per fold comes back, and one goes out again in the broadcast below.
-    fold_sums = _sample_sums(rows, width, ["fold"]).collect()
+    # One small factor per fold comes back, and one model goes out again in the broadcast below.
+    # Samples without an id are in no fold, and train every model.
+    factors = factors_by_part(augmented(rows, width), width, F.coalesce("fold", F.lit(-1)))
 
     def train_without(fold: int) -> tuple[int, int, list[float] | None]:
-        others = [sums for sums in fold_sums if sums.fold != fold]
-        total = Row(
-            vectors=sum(sums.vectors for sums in others),
-            upper=np.sum([sums.upper for sums in others], axis=0),
-        )
-        return fold, total.vectors, solve(total, width)
+        others = merge_factors((factors[other] for other in factors if other != fold), width)
+        return fold, others.samples, others.solve()
 
     models = local_frame(
         samples.sparkSession,
-        [train_without(sums.fold) for sums in fold_sums],
+        map(train_without, factors),
         "fold int, train_samples bigint, model array<double>",
     )
     error = F.col("label") - dot_dense(F.col("features"), F.col("model"), width)

@@ -4,6 +4,9 @@ An error r costs r²/2 up to a threshold and grows linearly beyond it. The loss
 piecewise quadratic, so Newton steps reach its minimum in a few passes, but far from the minimum
 they can overshoot. Reweighted least squares always descends, but slowly. Each pass therefore tries
 several blends of the two steps at once and keeps the one with the lowest loss.
+
+The steps are taken in a basis in which the features are orthonormal, so they stay exact however
+nearly dependent the features are.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.linalg.outer_products import as_matrix, sum_arrays
-from tallyhouse.operators.linalg.regression import linear_regression, usable_samples
+from tallyhouse.operators.linalg.regression import sample_factor, unique_fit, usable_samples
 from tallyhouse.session import cached
 
 # The weight that samples beyond the threshold get in the curvature: from almost a Newton step to
@@ -52,13 +55,15 @@ def _batch_sums(x: np.ndarray, errors: np.ndarray, threshold: float) -> np.ndarr
     return np.concatenate([loss, pull @ x, inliers.T @ inliers, weighted.T @ outliers], axis=None)
 
 
-def _measure(rows: DataFrame, candidates: Sequence[np.ndarray], threshold: float) -> list[_Point]:
+def _measure(
+    rows: DataFrame, basis: np.ndarray, candidates: Sequence[np.ndarray], threshold: float
+) -> list[_Point]:
     """Evaluate all candidate coefficients in one pass over the samples."""
     width = len(candidates[0])
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = as_matrix(batch["features"], width), batch["label"].to_numpy()
+            x, y = as_matrix(batch["features"], width) @ basis, batch["label"].to_numpy()
             sums = [_batch_sums(x, y - x @ candidate, threshold) for candidate in candidates]
             yield pa.record_batch({"sums": [np.concatenate(sums)]})
 
@@ -86,15 +91,16 @@ def robust_regression(
 ) -> list[float]:
     """The coefficients with the least summed Huber loss; empty if no sample is usable."""
     with cached(usable_samples(samples, width).select("features", "label")) as rows:
-        candidates = [np.array(linear_regression(rows, width))]
-        if not candidates[0].size:
+        factor = sample_factor(rows, width)
+        if not unique_fit(factor):
             return []
+        basis, candidates = np.linalg.inv(factor.triangle[:-1, :-1]), [factor.triangle[:-1, -1]]
         for _ in range(max_passes):
-            points = _measure(rows, candidates, threshold)
+            points = _measure(rows, basis, candidates, threshold)
             # Near the minimum the losses differ only by summation error; prefer the bolder step.
             lowest = min(point.loss for point in points)
             best = next(point for point in points if point.loss <= lowest * (1 + 1e-13))
             if _has_settled(best, threshold, tolerance):
-                return best.coefficients.tolist()
+                return (basis @ best.coefficients).tolist()
             candidates = [best.coefficients + best.step(blend) for blend in _BLENDS]
     raise ConvergenceError(f"The robust fit did not converge within {max_passes} passes")

@@ -2,33 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.folders import Folder
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.keys import last_per_key, upsert
-from tallyhouse.schemas import LONG, Table
-from tallyhouse.session import local_frame
-from tallyhouse.sources.versions import Version, VersionedFolder
+from tallyhouse.operators.skew import row_bytes
+from tallyhouse.schemas import Table
+from tallyhouse.session import broadcast_limit, local_frame
+from tallyhouse.sources.versions import VersionedFolder
+
+# Once a table's files come from so many versions, those of the smaller half are merged.
+MAX_RUNS = 16
+
+_CARRIED = "_carried"
+
 
-UPSERTS_BETWEEN_SIZE_CHECKS = 16
+def _run_of(file: str) -> str:
+    return file.partition("/")[0]
 
-_FULL = "full"
-_CHANGES = "changes"
-_SEQUENCE = "_sequence"
+
+def _span(name: str) -> Column:
+    """A column's least and greatest value as text, which no time zone shifts; null beside nulls."""
+    bounds = F.array(F.min(name), F.max(name)).cast("array<string>")
+    return F.when(F.bool_and(F.isnotnull(name)), bounds)
 
 
 class KeyedTable:
     """A keyed table under ``<store>/<table name>``, created by its first write.
 
-    The table is its last full version plus the changes written since. An upsert writes only the
-    incoming rows, so its cost does not depend on the size of the table, and it becomes visible
-    wholly or not at all. Changes are folded into a new full version once they outweigh the last.
+    Rows are merged as they are written, so reading is always a plain scan. An upsert rewrites only
+    the files that hold one of its keys; its version lists the files that it carries over from
+    earlier ones, and becomes visible wholly or not at all.
 
-    Versions are range-partitioned and sorted on the whole key. A filter on the leading key column
-    skips all other row groups, and a value with very many rows spans several files.
+    Each version's files are range-partitioned and sorted on the whole key. A filter on the leading
+    key column skips all other row groups, and a value with very many rows spans several files.
     """
 
     def __init__(self, spark: SparkSession, store: str, table: Table) -> None:
@@ -40,32 +51,19 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._versions.committed())
 
-    def has_applied(self, label: str) -> bool:
-        """Whether an upsert with this label has been committed."""
-        return any(label in version.tags[1:] for version in self._versions.committed())
+    def labels(self) -> list[str]:
+        """The labels of all committed writes."""
+        return [label for version in self._versions.committed() for label in version.tags]
 
     def read(self, missing_ok: bool = False) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame."""
-        schema = self.table.schema
-        live = self._live_versions()
-        if not live:
-            if missing_ok:
-                return local_frame(self.spark, [], schema)
+        if not missing_ok and not self.exists():
             raise FileNotFoundError(f"No table has been loaded at {self.path}")
-        full, *changes = (version.path for version in live)
-        rows = self.spark.read.schema(schema).parquet(full)
-        if not changes:
-            return rows
-        if self.table.newest_by is not None:
-            written = self.spark.read.schema(schema).parquet(full, *changes)
-            return last_per_key(written, self.table.key, self.table.newest_by)
-        sequenced = StructType([*schema, StructField(_SEQUENCE, LONG)])
-        changed = self.spark.read.schema(sequenced).parquet(*changes)
-        return upsert(rows, changed, self.table.key, _SEQUENCE if len(changes) > 1 else None)
-
-    def replace(self, rows: DataFrame) -> None:
+        return self._scan(self._files())
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows``, which hold no key twice, the whole table."""
-        self._write(conform(rows, self.table.schema).repartitionByRange(*self.table.key), _FULL)
+        self._write(conform(rows, self.table.schema).repartitionByRange(*self.table.key), [], label)
 
     def upsert(
         self,
@@ -76,43 +74,81 @@ class KeyedTable:
     ) -> None:
         """Insert ``rows``, replacing stored rows that have the same key.
 
-        If a key can occur twice in ``rows``, name a column in ``order_by``: its highest value
-        wins. A ``label`` is committed together with the rows, for ``has_applied``. Frequent small
-        batches can save a shuffle with ``cluster=False``: their files are then sorted, but each
-        may span the whole key range until the table is compacted.
+        Of several rows with one key, one is kept: that with the highest ``order_by``, or any.
+        A ``label`` is committed together with the rows. Rows that are already partitioned by their
+        key can save a shuffle with ``cluster=False``. ``rows`` is computed more than once, so cache
+        or materialize a costly frame.
         """
-        if order_by := order_by or self.table.newest_by:
-            rows = last_per_key(rows, self.table.key, order_by)
+        key, newest_by = self.table.key, self.table.newest_by
+        files = self._files()
+        rewritten = self._holding(rows, files) | self._in_small_runs(files)
+        if order_by := order_by or newest_by:
+            rows = last_per_key(rows, key, order_by)
         rows = conform(rows, self.table.schema)
-        if cluster:
-            rows = rows.repartitionByRange(*self.table.key)
-        labels = [label] if label else []
-        live = self._live_versions()
-        if not live:
-            self._write(rows, _FULL, *labels)
-            return
-        self._write(rows.withColumn(_SEQUENCE, F.lit(len(live)).cast(LONG)), _CHANGES, *labels)
-        if len(live) % UPSERTS_BETWEEN_SIZE_CHECKS == 0 and self._changes_outweigh_table():
-            self.compact()
+        if rewritten and newest_by is None:
+            rows = upsert(self._scan(rewritten), rows, key, in_key_order=True)
+        else:
+            rows = rows.unionByName(self._scan(rewritten)) if rewritten else rows
+            rows = rows.repartitionByRange(*key) if cluster or rewritten else rows
+            rows = last_per_key(rows, key, newest_by or key[0])
+        self._write(rows, files - rewritten, label)
 
     def compact(self) -> None:
-        """Fold all changes into one full version, so that reading is a plain scan again."""
+        """Rewrite all files as one sorted run, so that no two of them overlap."""
         self.replace(self.read())
 
     def superseded(self) -> list[str]:
         """Version folders that new readers no longer need. Retiring them is left to the owner."""
-        live = self._live_versions()
-        return [version.path for version in self._versions.committed() if version not in live]
+        needed = {f"{self.path}/{_run_of(file)}" for file in self._files()}
+        return [old.path for old in self._versions.committed()[:-1] if old.path not in needed]
 
-    def _live_versions(self) -> list[Version]:
+    def _files(self) -> set[str]:
+        """The table's files, each as ``<version>/<name>``."""
         versions = self._versions.committed()
-        fulls = [index for index, version in enumerate(versions) if version.tags[0] == _FULL]
-        return versions[fulls[-1] :] if fulls else []
-
-    def _changes_outweigh_table(self) -> bool:
-        full, *changes = (Folder(self.spark, live.path).size() for live in self._live_versions())
-        return sum(changes) >= full
-
-    def _write(self, rows: DataFrame, *tags: str) -> None:
-        with self._versions.new_version(*tags) as path:
+        if not versions:
+            return set()
+        latest = Folder(self.spark, versions[-1].path)
+        run = latest.path.rpartition("/")[2]
+        own = {f"{run}/{name}" for name in latest.names() if name.endswith(".parquet")}
+        return own | set(latest.read_text(_CARRIED).split())
+
+    def _scan(self, files: Collection[str]) -> DataFrame:
+        if not files:
+            return local_frame(self.spark, [], self.table.schema)
+        paths = (f"{self.path}/{file}" for file in sorted(files))
+        return self.spark.read.schema(self.table.schema).parquet(*paths)
+
+    def _holding(self, rows: DataFrame, files: Collection[str]) -> set[str]:
+        """The files with a key of ``rows``. Only key columns are read, within the rows' ranges."""
+        if not files:
+            return set()
+        key = self.table.key
+        wanted = conform(rows, self.table.schema).select(*key)
+        size, *spans = wanted.agg(F.sum(row_bytes(wanted)), *map(_span, key)).first()
+        if size is None:
+            return set()
+        stored = self._scan(files)
+        for field, span in zip(wanted.schema, spans):
+            if span:
+                low, high = (F.lit(bound).cast(field.dataType) for bound in span)
+                stored = stored.where(F.col(field.name).between(low, high))
+        new = wanted.toDF(*(f"_new_{name}" for name in key))
+        is_small = size <= broadcast_limit(self.spark)
+        new = F.broadcast(new) if is_small else new.distinct().hint("merge")
+        same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in key]
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+        found = stored.select(*key, file).join(new, same_key, "left_semi")
+        return {file for (file,) in found.select("_file").distinct().collect()}
+
+    def _in_small_runs(self, files: Collection[str]) -> set[str]:
+        runs = set(map(_run_of, files))
+        if len(runs) < MAX_RUNS:
+            return set()
+        by_size = sorted(runs, key=lambda run: Folder(self.spark, f"{self.path}/{run}").size())
+        return {file for file in files if _run_of(file) in by_size[: len(runs) // 2]}
+
+    def _write(self, rows: DataFrame, carried: Collection[str], label: str | None) -> None:
+        with self._versions.new_version(*filter(None, [label])) as path:
             rows.sortWithinPartitions(*self.table.key).write.parquet(path)
+            if carried:
+                Folder(self.spark, path).write_text(_CARRIED, "\n".join(sorted(carried)))

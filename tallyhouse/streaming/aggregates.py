@@ -7,19 +7,21 @@ and each batch writes only the keys that it changed.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyhouse.operators.latency import minute_windows
-from tallyhouse.operators.linalg.outer_products import compiled_sums
-from tallyhouse.operators.linalg.regression import augmented, model_frame, solve
+from tallyhouse.operators.linalg.factors import Factor, merge_factors
+from tallyhouse.operators.linalg.regression import sample_factor
 from tallyhouse.operators.measurements import MONTH, monthly_average
 from tallyhouse.operators.words import word_count
 from tallyhouse.schemas import DOUBLE, INT, LONG, MOMENT, TEXT, declare
+from tallyhouse.session import local_frame
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.quarantine import malformed, well_formed
 from tallyhouse.sources.records import parse_measurements
-from tallyhouse.streaming.sink import Stream, append, maintain
+from tallyhouse.streaming.sink import Stream, append, maintain, once_per_batch
 
 WORD_COUNTS = declare("word_counts", ("word",), word=TEXT, occurrences=LONG)
 MONTHLY_TEMPERATURES = declare(
@@ -37,7 +39,12 @@ LATENCY_WINDOWS = declare(
     max_ms=DOUBLE,
 )
 LINEAR_MODEL = declare(
-    "linear_model", ("feature_index",), feature_index=INT, coefficient=DOUBLE, samples=LONG
+    "linear_model",
+    ("feature_index",),
+    feature_index=INT,
+    coefficient=DOUBLE,
+    samples=LONG,
+    factor_row=ArrayType(DOUBLE),
 )
 
 
@@ -66,22 +73,24 @@ def maintain_latency_windows(timings: DataFrame, store: str, interval: str | Non
 def maintain_linear_model(
     samples: DataFrame, store: str, width: int, interval: str | None = None
 ) -> Stream:
-    """Keep ``linear_model`` current from running sums, without reading earlier samples again.
+    """Keep ``linear_model`` current, without reading earlier samples again.
 
-    The coefficients are null for as long as the samples so far have no unique fit.
+    Each batch's triangular factor is merged into the one that is stored with the model. The
+    coefficients are null for as long as the samples so far have no unique fit.
     """
 
-    def write_model(stored: KeyedTable, coefficients: list[float] | None, fitted: int) -> None:
-        model = model_frame(stored.spark, coefficients or [None] * width)
-        stored.replace(model.withColumn("samples", F.lit(fitted)))
+    def write_model(stored: KeyedTable, factor: Factor, label: str | None = None) -> None:
+        fitted = enumerate(zip(factor.solve() or [None] * width, factor.triangle))
+        model = [(index, coefficient, factor.samples, row) for index, (coefficient, row) in fitted]
+        stored.replace(local_frame(stored.spark, model, LINEAR_MODEL.schema), label)
 
-    def refit(stored: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-        # The state is a single row of sums.
-        for sums in batch.collect():
-            write_model(stored, solve(sums, width), sums.vectors)
+    def refit(stored: KeyedTable, batch: DataFrame, label: str) -> None:
+        model = stored.read().collect()
+        earlier = Factor(model[0].samples, np.array([feature.factor_row for feature in model]))
+        write_model(stored, merge_factors([earlier, sample_factor(batch, width)], width), label)
 
     current = KeyedTable(samples.sparkSession, store, LINEAR_MODEL)
     if not current.exists():
-        write_model(current, None, 0)
-    running_sums = compiled_sums(augmented(samples, width), width + 1)
-    return maintain(running_sums, store, LINEAR_MODEL, interval, refit)
+        write_model(current, merge_factors([], width))
+    stream = maintain(samples, store, LINEAR_MODEL, interval, once_per_batch(refit))
+    return stream._replace(read=lambda: current.read().drop("factor_row"))

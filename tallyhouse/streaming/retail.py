@@ -9,9 +9,10 @@ from tallyhouse.operators.retail.cleaning import clean, with_outcome
 from tallyhouse.operators.retail.star import product_sales, star_join
 from tallyhouse.operators.retail.wide import daily_totals, denormalize, widen
 from tallyhouse.schemas import CUSTOMER_INVOICE, DAY, LONG, PRICE, TEXT, TOTAL, declare
+from tallyhouse.session import cached
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.retail_export import parse_export
-from tallyhouse.streaming.sink import Stream, append, maintain, upsert_batch
+from tallyhouse.streaming.sink import Stream, append, maintain, once_per_batch, upsert_batch
 
 EXPORT_RECORDS = "export_records"
 MALFORMED = "malformed"
@@ -73,14 +74,11 @@ def maintain_daily_totals(
     """Keep ``daily_totals`` current; a late line corrects its own day.
 
     Each batch is joined and summed like a batch job, and added to the stored totals of the days
-    that it touches. Its number is committed with them, so a batch delivered again is skipped.
+    that it touches, exactly once.
     """
     customers, prices = customer.select("id"), product.select("code", "unit_price")
 
-    def add_batch(stored: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-        label = f"batch_{batch_id}"
-        if stored.has_applied(label):
-            return
+    def add_batch(stored: KeyedTable, batch: DataFrame, label: str) -> None:
         arrived = daily_totals(widen(star_join(batch, customers, prices)))
         both = arrived.withColumn("arrived", F.lit(True)).unionByName(
             stored.read(missing_ok=True), allowMissingColumns=True
@@ -90,6 +88,7 @@ def maintain_daily_totals(
             F.sum("daily_revenue").alias("daily_revenue"),
             F.bool_or("arrived").alias("changed"),
         )
-        stored.upsert(totals.where("changed"), label=label, cluster=False)
+        with cached(totals.where("changed")) as changed:
+            stored.upsert(changed, label=label)
 
-    return maintain(invoice, store, DAILY_TOTALS, interval, add_batch)
+    return maintain(invoice, store, DAILY_TOTALS, interval, once_per_batch(add_batch))

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.schemas import Table
+from tallyhouse.session import cached, in_session, private_session
 from tallyhouse.sources.keyed import KeyedTable
 
 BatchWriter = Callable[[KeyedTable, DataFrame, int], None]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class Stream(NamedTuple):
     """The started queries of one job, and a way to read what the job has stored so far."""
@@ -65,7 +69,26 @@ def append(
 
 def upsert_batch(stored: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     """Upsert a batch as it is. Delivered again after a stop, it writes the same rows again."""
-    stored.upsert(batch, cluster=False)
+    with cached(batch):
+        stored.upsert(batch)
+
+
+def once_per_batch(add: Callable[[KeyedTable, DataFrame, str], None]) -> BatchWriter:
+    """Make a writer of a function that adds a batch to what is stored, and commits a given label.
+
+    The label names the query and the batch, so a batch delivered again is skipped. A query with a
+    new checkpoint cannot know what another has added already, so it refuses that one's table.
+    """
+
+    def write(stored: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+        query_id = stored.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query, labels = f"stream_{query_id.replace('-', '')}", stored.labels()
+        if not all(label.startswith(query) for label in labels):
+            raise RuntimeError(f"Another query has filled {stored.path}; restore its checkpoint")
+        if (label := f"{query}_batch_{batch_id}") not in labels:
+            add(stored, batch, label)
+
+    return write
 
 
 def maintain(
@@ -75,8 +98,15 @@ def maintain(
     interval: str | None = None,
     write_batch: BatchWriter = upsert_batch,
 ) -> Stream:
-    """Start a query that hands each batch's new or changed rows to ``write_batch``."""
-    stored = KeyedTable(rows.sparkSession, store, table)
+    """Start a query that hands each batch's new or changed rows to ``write_batch``.
+
+    Its state never forgets a key, so it is kept off the heap, in RocksDB, unless the session names
+    a state store of its own.
+    """
+    spark = rows.sparkSession
+    stored = KeyedTable(spark, store, table)
+    settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKS_DB)}
+    rows = in_session(rows, private_session(spark, settings))
     writer = rows.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_batch(stored, batch, batch_id)
     )

@@ -14,7 +14,7 @@ from tallyhouse.session import local_frame
 from tallyhouse.sources import keyed
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.versions import publish, read_published
-from tests.support import rows, rows_in_order, shuffles_in
+from tests.support import plan_of, rows, rows_in_order, shuffles_in
 
 NOTES = declare("notes", ("id",), id=LONG, note=TEXT)
 
@@ -64,7 +64,7 @@ def test_a_stopped_upsert_leaves_the_previous_table(spark, table):
     assert rows(table.read()) == [(1, "a")]
     table.upsert(notes(spark, (2, "b")), label="next")
     assert rows(table.read()) == [(1, "a"), (2, "b")]
-    assert table.has_applied("next") and not table.has_applied("doomed")
+    assert table.labels() == ["next"]
 
 
 def test_a_frame_that_was_read_is_not_changed_by_later_writes(spark, table):
@@ -89,20 +89,42 @@ def test_reading_a_table_that_was_never_loaded(table):
         table.read()
 
 
-def test_a_small_upsert_does_not_make_readers_shuffle_the_table(spark, table):
+@pytest.mark.parametrize("cluster", [True, False])
+def test_a_key_is_stored_once_however_often_a_batch_holds_it(spark, table, cluster):
+    for batch in ([(1, "a"), (2, "b")], [(3, "c")], [(2, "d"), (4, "e")]):
+        table.upsert(notes(spark, *batch * 3), cluster=cluster)
+    assert rows(table.read()) == [(1, "a"), (2, "d"), (3, "c"), (4, "e")]
+
+
+@pytest.mark.parametrize("newest_by", [None, "note"])
+@pytest.mark.parametrize("changed", [1, 1000])
+def test_reading_after_any_upsert_is_a_plain_scan(spark, output, either_join, newest_by, changed):
+    table = KeyedTable(spark, output, NOTES._replace(newest_by=newest_by))
     table.upsert(spark.range(1000).withColumn("note", F.lit("a")))
-    table.upsert(notes(spark, (1, "b")))
-    assert shuffles_in(table.read()) == 0
-
-
-def test_changes_are_folded_in_once_they_outweigh_the_table(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed, "UPSERTS_BETWEEN_SIZE_CHECKS", 2)
-    for number in range(3):
-        table.upsert(notes(spark, (0, f"v{number}"), (number + 1, "x")), label=f"batch_{number}")
-    assert len(table.superseded()) == 3
-    assert len(table.read().inputFiles()) == 1
-    assert rows(table.read()) == [(0, "v2"), (1, "x"), (2, "x"), (3, "x")]
-    assert table.has_applied("batch_1")
+    table.upsert(spark.range(changed).withColumn("note", F.lit("b")))
+    found = table.read().where("note = 'b'")
+    assert shuffles_in(found) == 0 and "EqualTo(note,b)" in plan_of(found)
+    assert (found.count(), table.read().count()) == (changed, 1000)
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, configure, table):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table.upsert(spark.range(0, 2000, 2).withColumn("note", F.lit("a")))
+    before = set(table.read().inputFiles())
+    table.upsert(notes(spark, (0, "changed"), (1001, "inserted"), (1999, "inserted")))
+    assert len(before - set(table.read().inputFiles())) == 1 < len(before)
+    assert table.read().count() == 1002 and table.superseded() == []
+    table.compact()
+    assert table.read().count() == 1002 and len(table.superseded()) == 2
+
+
+def test_the_files_of_many_small_batches_are_merged(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_RUNS", 4)
+    for number in range(7):
+        table.upsert(notes(spark, (number, "x")), label=f"batch_{number}")
+    assert len(table.read().inputFiles()) <= 4
+    assert rows(table.read()) == [(number, "x") for number in range(7)]
+    assert "batch_1" in table.labels()
 
 
 def test_files_hold_sorted_disjoint_ranges_and_share_a_frequent_leading_key(

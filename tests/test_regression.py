@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal, localcontext
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from tallyhouse.queries import regression as queries
 from tallyhouse.queries.streams import stream_linear_regression
 from tallyhouse.schemas import REGRESSION_SAMPLES
 from tallyhouse.session import local_frame
-from tests.odd_tables import write_tables
+from tests.odd_tables import write_table, write_tables
 from tests.support import assert_close, column, rows, rows_in_order, sort_rows
 
 LINE = [[1, 0], [1, 1], [1, 2], [1, 3]], [1, 3, 4, 8]
@@ -183,3 +184,71 @@ def test_the_robust_fit_converges_on_hard_data(spark, noise, wild_label):
 def test_a_robust_fit_that_does_not_converge_fails(spark):
     with pytest.raises(ConvergenceError):
         robust_regression(sample_frame(spark, LINE[0], [1, 90, 4, 8]), 2, max_passes=1)
+
+
+def far_from_zero(x):
+    x[:, 1] += 100_000
+
+
+def one_huge_row(x):
+    x[-1, 1:] = 1e9
+
+
+def two_equal_features(x):
+    x[:, 1] = x[:, 2] = x[:, 1] + 100_000
+
+
+def write_samples(folder, count, distort):
+    chance = np.random.default_rng(5)
+    x = np.column_stack([np.ones(count), chance.normal(size=(count, 9))])
+    y = x @ np.arange(10) + chance.normal(size=count) / 4
+    distort(x)
+    samples = [(n, 1, list(features), label) for n, (features, label) in enumerate(zip(x, y))]
+    write_table(folder, REGRESSION_SAMPLES, samples)
+    return x, y
+
+
+def exact_least_squares(x, y):
+    """The normal equations, solved by elimination in 80 digits."""
+    with localcontext(prec=80):
+        both = np.vectorize(Decimal)(np.column_stack([x, y]))
+        sums = both[:, :-1].T @ both
+        for pivot in range(len(sums)):
+            row = sums[pivot] / sums[pivot, pivot]
+            sums = sums - np.outer(sums[:, pivot], row)
+            sums[pivot] = row
+    return sums[:, -1].astype(float)
+
+
+@pytest.mark.parametrize("distort", [far_from_zero, one_huge_row])
+def test_independent_features_are_fitted_however_poorly_conditioned(spark, tmp_path, distort):
+    (x, y), folder = write_samples(tmp_path, 5000, distort), str(tmp_path)
+    model = exact_least_squares(x, y)
+    for query in (queries.linear_regression_job, stream_linear_regression):
+        np.testing.assert_allclose([row[1] for row in rows(query(spark, folder))], model, 1e-7)
+    predicted = [row[2] for row in rows(queries.regression_predictions(spark, folder))]
+    np.testing.assert_allclose(predicted, x @ model, atol=1e-4)
+
+    tested = np.arange(len(y)) % 5 == 0
+    errors = y[tested] - x[tested] @ exact_least_squares(x[~tested], y[~tested])
+    first_fold = rows(queries.regression_cross_validation(spark, folder))[0]
+    assert first_fold[3] == pytest.approx(np.mean(errors**2) ** 0.5)
+
+    # The Huber minimum is the least-squares fit under the weights that it implies.
+    robust = [coefficient for _, coefficient in rows(queries.regression_robust_fit(spark, folder))]
+    roots = np.sqrt(2 / np.maximum(np.abs(y - x @ robust), 2))
+    np.testing.assert_allclose(robust, exact_least_squares(x * roots[:, None], y * roots), 1e-5)
+
+
+@pytest.mark.parametrize(("count", "distort"), [(5000, two_equal_features), (9, far_from_zero)])
+def test_equal_features_and_too_few_samples_are_still_refused(spark, tmp_path, count, distort):
+    write_samples(tmp_path, count, distort)
+    with pytest.raises(regression.SingularSystemError):
+        queries.linear_regression_job(spark, str(tmp_path))
+    assert set(column(queries.regression_cross_validation(spark, str(tmp_path)), "rmse")) == {None}
+
+
+def test_a_million_copies_of_nine_samples_are_dependent(spark):
+    nine = sample_frame(spark, np.random.default_rng(6).normal(3, 2, (9, 10)), [1.0] * 9)
+    copies = nine.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(120_000))))
+    assert regression.sample_factor(copies, 10).solve() is None

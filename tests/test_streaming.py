@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -169,3 +170,32 @@ def test_a_failed_batch_is_reported_and_made_up_for_on_restart(
     assert rows(restarted.finish()) == rows(word_count(lines))
     assert [progress.batchId for progress in restarted.queries[0].recentProgress] == [1, 2]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_file_delivered_twice_in_one_batch_doubles_no_wide_row(spark, star, tmp_path, output):
+    arrivals = str(tmp_path / "arrivals")
+    for _ in range(2):
+        star.invoice.write.mode("append").parquet(arrivals)
+    lines = stream_parquet(spark, arrivals, schemas.INVOICE.schema)
+    stored = retail.maintain_wide_table(lines, star.customer, star.product, output).finish()
+    assert rows(stored) == rows(denormalize(star.invoice, star.customer, star.product))
+
+
+def test_a_new_checkpoint_refuses_totals_that_another_query_added_up(spark, star, tmp_path):
+    def run(store):
+        lines = stream_parquet(spark, str(tmp_path / "arrivals"), schemas.INVOICE.schema)
+        retail.maintain_daily_totals(lines, star.customer, star.product, str(store)).finish()
+
+    star.invoice.write.parquet(str(tmp_path / "arrivals"))
+    run(tmp_path / "first")
+    shutil.copytree(tmp_path / "first" / "daily_totals", tmp_path / "second" / "daily_totals")
+    with pytest.raises(StreamingQueryException, match="Another query"):
+        run(tmp_path / "second")
+
+
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, tmp_path, output):
+    write_file(tmp_path / "arrivals" / "1", ["one two"])
+    stream = aggregates.maintain_word_counts(stream_lines(spark, f"{tmp_path}/arrivals"), output)
+    stream.finish()
+    assert "rocksdb" in stream.queries[0].recentProgress[0].json
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
