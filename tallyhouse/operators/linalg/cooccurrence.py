@@ -1,23 +1,26 @@
 """Each item's most frequent partners: the top entries of every row of AᵀA, exactly.
 
-A is the sparse 0/1 matrix of baskets by items. AᵀA is never formed, and no basket is expanded into
-rows of pairs. Instead the items are dealt to shards. A shard receives the baskets that hold its
-items, accumulates just those items' rows of the product in numpy, and returns the top of each.
-
-Two kinds of skew are handled without losing exactness:
-
-* An item that is in very many baskets is split over several shards. These return its partial rows
-  whole, and Spark adds them up.
-* A giant basket would cost the square of its size. So the giants that an item is in become a bit
-  mask, and the giants that two items share are the bits their masks share. Among items with the
-  same mask, only the first few can be anyone's top partner on the strength of giants alone, since
-  ties go to the lower item. Only those leaders stay in the giants as partners; any other item gets
-  its shared giants added from the masks wherever it turns up as a partner.
+A is the sparse 0/1 matrix of baskets by items. Items get integer codes and fall into g groups, which
+cut AᵀA into g(g + 1)/2 tiles. A tile receives each basket's items of its two groups, counts its own
+cells in numpy, and returns only the top of each row.
+
+An entry of A travels once for every group that its basket has an item in: at most g times, the
+square root of twice the number of tiles, and at most as often as its basket has items. So with many
+tiles a small basket moves about as many codes as it has pairs, packed into arrays; an exact count
+has to bring every pair together somewhere.
+
+A giant basket would cost the square of its size. So within a tile, the giants that an item is in
+become a bit mask of any length, and the giants that two items share are the bits their masks share.
+Among items with the same mask, only the first few can be anyone's top partner on the strength of
+giants alone, since ties go to the lower item. Only those leaders are paired with a giant's members.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,26 +28,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.folders import materialize
+from tallyhouse.folders import materialize, materialize_all
 from tallyhouse.operators.keys import top_per_key
-from tallyhouse.operators.skew import PART, PARTS, HeavyKeys, lookup_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.session import shuffle_partitions
 
-# A larger basket is a giant if a mask bit is left for it, and is otherwise sent in pieces.
+# A larger basket is a giant.
 LARGE_BASKET = 1000
-MASK_BITS = 63
-# The multiplications that one shard does, which bounds its memory to a few hundred megabytes.
-PRODUCTS_PER_SHARD = 4_000_000
+# The multiplications that one tile does, which bounds its memory to a few hundred megabytes.
+PRODUCTS_PER_TILE = 4_000_000
 
+_ENTRIES_AT_ONCE = 2_000_000
+_MASK_BYTES_AT_ONCE = 2**25
+_CELLS = pa.schema(dict.fromkeys(["item", "other", "shared"], pa.int64()))
 
-def _number_items(members: pa.StructArray) -> tuple[np.ndarray, pa.StructArray]:
-    """Each member's item as a number that ascends with the item, and one member per number."""
-    encoded = members.field("item").dictionary_encode()
-    ranks = pc.rank(encoded.dictionary).to_numpy().astype(np.int64) - 1
-    numbers = ranks[encoded.indices.to_numpy()]
-    examples = np.empty(len(ranks), np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    return numbers, members.take(examples)
+
+def _group_of(codes: np.ndarray, groups: int) -> np.ndarray:
+    return (codes.astype(np.uint64) * 0x9E3779B97F4A7C15 >> 33).astype(np.int64) % groups
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -52,85 +52,152 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())
 
 
-def _multiply_shard(baskets: pa.Table, keep: int) -> pa.Table:
-    """Count the partners of a shard's own items, keeping the best ``keep`` of each whole item."""
-    owned, partners = baskets["owned"].combine_chunks(), baskets["partners"].combine_chunks()
-    item_numbers, items = _number_items(owned.flatten())
-    other_numbers, others = _number_items(partners.flatten())
-
-    sizes = pc.list_value_length(partners).to_numpy().astype(np.int64)
-    basket = pc.list_parent_indices(owned).to_numpy()
-    met = other_numbers[_ranges((sizes.cumsum() - sizes)[basket], sizes[basket])]
-    cells = np.repeat(item_numbers, sizes[basket]) * len(others) + met
-    cells, counted = np.unique(cells, return_counts=True)
-    item, other = np.divmod(cells, len(others))
-    shared_bits = items.field("mask").to_numpy()[item] & others.field("mask").to_numpy()[other]
-    masked = np.bitwise_count(shared_bits).astype(np.int64)
-
-    # Cells ascend by item and then partner, so a stable sort leaves ties in partner order.
-    total = counted + masked
-    best_first = np.argsort(item * (total.max() + 1) - total, kind="stable")
-    place = _ranges(np.zeros(len(items), np.int64), np.bincount(item, minlength=len(items)))
-    is_split = items.field("is_split").to_numpy(zero_copy_only=False)[item]
-    kept = best_first[(place < keep) | is_split]
-    return pa.table(
-        {
-            "item": items.field("item").take(item[kept]),
-            "other": others.field("item").take(other[kept]),
-            "counted": counted[kept],
-            "masked": masked[kept],
-        }
-    )
-
-
-def _mask_giants(links: DataFrame, keep: int, large_basket: int) -> DataFrame:
-    """Add each item's ``mask``, the ``unlisted`` giants that omit it, and ``is_partner``."""
-    large = links.groupBy("basket").count().where(F.col("count") > large_basket)
-    giants = [row.basket for row in large.orderBy(F.desc("count"), "basket").take(MASK_BITS)]
-    no_bits = F.lit(0).cast("bigint")
-    if not giants:
-        return links.withColumns({"mask": no_bits, "unlisted": no_bits, "is_partner": F.lit(True)})
-
-    in_giant = F.col("basket").isin(giants)
-    bits = [F.when(F.col("basket") == giant, no_bits + (1 << n)) for n, giant in enumerate(giants)]
-    masks = links.where(in_giant).groupBy("item").agg(F.bit_or(F.coalesce(*bits)).alias("mask"))
-    leaders = top_per_key(masks, ["mask"], ["item"], keep, "lead").drop("mask")
-    marks = materialize(masks.join(leaders, "item", "left"), "masks")
-    mask, leads = F.coalesce("mask", no_bits), F.isnotnull("lead")
-    marked = lookup_join(links, marks, "item", spread_by="basket", how="left").select(
-        "basket",
-        "item",
-        mask.alias("mask"),
-        F.when(leads, no_bits).otherwise(mask).alias("unlisted"),
-        (leads | ~in_giant).alias("is_partner"),
+def _matches(keys: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key's equals begin in a sorted array, and how many there are."""
+    starts = np.searchsorted(ascending, keys)
+    return starts, np.searchsorted(ascending, keys, "right") - starts
+
+
+def _places(ascending: np.ndarray) -> np.ndarray:
+    """Each element's place among its equals in a sorted array."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
+class _Entries(NamedTuple):
+    """Entries of A, in ascending order of their baskets."""
+
+    baskets: np.ndarray
+    items: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> _Entries:
+        return _Entries(self.baskets[chosen], self.items[chosen])
+
+    def cells(self, others: _Entries, shared: int) -> pa.Table:
+        """A cell for each of these entries and each of the others in the same basket."""
+        starts, counts = _matches(self.baskets, others.baskets)
+        columns = np.repeat(self.items, counts), others.items[_ranges(starts, counts)]
+        return pa.table([*columns, np.full(counts.sum(), shared)], schema=_CELLS)
+
+
+def _deal(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """Pack baskets, and pieces of giants, into one row per tile. Giants get negative numbers."""
+    for batch in batches:
+        all_rows = pc.list_parent_indices(batch["items"]).to_numpy()
+        all_items, giants = batch["items"].flatten().to_numpy(), batch["giant"].to_numpy()
+        sizes = np.bincount(all_rows, minlength=len(batch))
+        volume = np.cumsum(sizes * np.where(giants < 0, groups, np.minimum(sizes, groups)))
+        cuts = np.flatnonzero(np.diff(volume[all_rows] // _ENTRIES_AT_ONCE)) + 1
+        for rows, items in zip(np.split(all_rows, cuts), np.split(all_items, cuts)):
+            own, pieces = _group_of(items, groups), np.unique(rows[giants[rows] < 0])
+            # A piece does not know which groups the rest of its giant has, and so meets all.
+            everywhere = _ranges(pieces * groups, np.full(len(pieces), groups))
+            met = np.unique(np.concatenate([rows * groups + own, everywhere]))
+            starts, counts = _matches(rows, met // groups)
+            sent, other = np.repeat(np.arange(len(rows)), counts), met[_ranges(starts, counts)] % groups
+            tiles = np.minimum(own[sent], other) * groups + np.maximum(own[sent], other)
+            order = np.argsort(tiles, kind="stable")
+            tiles, firsts = np.unique(tiles[order], return_index=True)
+            packed = partial(pa.ListArray.from_arrays, np.append(firsts, len(order)))
+            baskets, sent = np.where(giants[rows] < 0, giants[rows], rows), sent[order]
+            yield pa.record_batch(
+                {"tile": tiles, "baskets": packed(baskets[sent]), "items": packed(items[sent])}
+            )
+
+
+def _summed(*cells: pa.Table) -> pa.Table:
+    groups = pa.concat_tables(cells).group_by(["item", "other"], use_threads=False)
+    sums = groups.aggregate([("shared", "sum")])
+    return pa.table([sums["item"], sums["other"], sums["shared_sum"]], schema=_CELLS)
+
+
+class _Masks:
+    """Which of the ``giants`` each item of some entries is in, as bits."""
+
+    def __init__(self, entries: _Entries, giants: np.ndarray) -> None:
+        self._items, rows = np.unique(entries.items, return_inverse=True)
+        # The last row stays empty, for the items that are in no giant.
+        self._bits = np.zeros((len(self._items) + 1, len(giants) // 8 + 1), np.uint8)
+        byte, bit = np.divmod(np.searchsorted(giants, entries.baskets), 8)
+        np.bitwise_or.at(self._bits, (rows, byte), (1 << bit).astype(np.uint8))
+
+    def of(self, items: pa.ChunkedArray) -> np.ndarray:
+        return self._bits[pc.index_in(items, pa.array(self._items)).fill_null(-1).to_numpy()]
+
+    def leaders(self, keep: int) -> np.ndarray:
+        """The lowest ``keep`` items of each mask."""
+        kinds = np.unique(self._bits[:-1], axis=0, return_inverse=True)[1]
+        order = np.argsort(kinds, kind="stable")
+        return self._items[order[_places(kinds[order]) < keep]]
+
+
+def _tops(cells: pa.Table, own: _Entries, others: _Entries, k: int) -> Iterator[pa.RecordBatch]:
+    """Add the giants, whose entries are ``own`` and ``others``, and keep each item's best cells."""
+    giants = np.intersect1d(own.baskets, others.baskets)
+    own, others = (side.where(np.isin(side.baskets, giants)) for side in (own, others))
+    own_masks, other_masks = _Masks(own, giants), _Masks(others, giants)
+    # An item may be a leader of its own mask, so one more is kept.
+    leaders = others.where(np.isin(others.items, other_masks.leaders(k + 1)))
+    most_cells = len(cells) + _matches(own.baskets, leaders.baskets)[1].sum()
+    turns = most_cells * (len(giants) // 8 + 8) // _MASK_BYTES_AT_ONCE + 1
+    for turn in range(turns):
+        some = cells.filter(cells["item"].to_numpy() % turns == turn)
+        if len(giants):
+            some = _summed(some, own.where(own.items % turns == turn).cells(leaders, 0))
+        some = some.filter(pc.not_equal(some["item"], some["other"]))
+        item, other, shared = (column.to_numpy() for column in some.columns)
+        in_common = own_masks.of(some["item"]) & other_masks.of(some["other"])
+        shared = shared + np.bitwise_count(in_common).sum(axis=1, dtype=np.int64)
+        order = np.lexsort((other, -shared, item))
+        best = order[_places(item[order]) < k]
+        yield pa.record_batch([item[best], other[best], shared[best]], schema=_CELLS)
+
+
+def _multiply_tile(
+    tile: int, batches: Iterator[pa.RecordBatch], groups: int, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Count a tile's cells as its baskets stream by, so a frequent item takes no more memory."""
+
+    def sides(baskets: np.ndarray, items: np.ndarray) -> list[_Entries]:
+        entries = _Entries(baskets, items).where(np.argsort(baskets, kind="stable"))
+        return [entries.where(_group_of(entries.items, groups) == n) for n in divmod(tile, groups)]
+
+    counted, fresh, in_giants = [], 0, []
+    for batch in batches:
+        baskets, items = (batch[name].flatten().to_numpy() for name in ("baskets", "items"))
+        in_giants.append(np.array([baskets, items])[:, baskets < 0])
+        numbers = baskets + (pc.list_parent_indices(batch["items"]).to_numpy() << 32)
+        left, right = sides(numbers[baskets >= 0], items[baskets >= 0])
+        counted.append(left.cells(right, 1))
+        if (fresh := fresh + len(counted[-1])) > _ENTRIES_AT_ONCE:
+            counted, fresh = [_summed(*counted)], 0
+    cells, (left, right) = _summed(*counted), sides(*np.hstack(in_giants))
+    yield from _tops(cells, left, right, k)
+    if tile // groups != tile % groups:
+        mirrored = pa.table([cells["other"], cells["item"], cells["shared"]], schema=_CELLS)
+        yield from _tops(mirrored, right, left, k)
+
+
+def deal_to_tiles(
+    links: DataFrame, large_basket: int, products_per_tile: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """For distinct rows of ``basket`` and ``item``: what is shuffled, the items' codes, and g."""
+    size, number = F.col("count"), F.monotonically_increasing_id()
+    codes, sizes = materialize_all(
+        codes=links.select("item").distinct().orderBy("item").withColumn("code", number),
+        sizes=links.groupBy("basket").count().withColumn("giant", -1 - number),
     )
-    return materialize(marked, "members")
+    products = sizes.agg(F.sum(size.cast("double") * F.least(size, F.lit(large_basket)))).first()[0]
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    groups = math.ceil(math.sqrt(max(cores, (products or 0) / products_per_tile)))
 
-
-def _route_baskets(members: DataFrame, large_basket: int, products_per_shard: int) -> DataFrame:
-    """One row per shard and piece of a basket: the shard's ``owned`` items and all ``partners``."""
-    sizes = members.groupBy("basket").agg(
-        F.count("*").alias("items"), F.count_if("is_partner").alias("partners")
-    )
-    products = F.col("items").cast("double") * F.col("partners")
-    link_count, product_count = sizes.agg(F.sum("items"), F.sum(products)).fillna(0).first()
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, math.ceil(product_count / products_per_shard))
-
-    frequent = HeavyKeys(members, ["item"], link_count // (2 * shards) + 1)
-    shard = F.pmod(F.hash("item") + F.col(PART), F.lit(shards)).cast("int").alias("shard")
-    owner = F.struct("item", "mask", (F.col(PARTS) > 1).alias("is_split"))
-    owned = frequent.split(members, "basket").groupBy("basket", shard)
-
-    listed = members.where("is_partner")
-    partner = F.struct("item", F.col("unlisted").alias("mask"))
-    pieces = HeavyKeys(listed, ["basket"], large_basket).split(listed, "item")
-    routed = owned.agg(F.collect_list(owner).alias("owned")).join(
-        pieces.groupBy("basket", PART).agg(F.collect_list(partner).alias("partners")), "basket"
-    )
-    # A shard's work is far greater than its bytes, so Spark must not merge the partitions.
-    tasks = min(shards, max(cores, shuffle_partitions(members.sparkSession)))
-    return routed.select("shard", "owned", "partners").repartitionById(tasks, "shard")
+    coded = lookup_join(links, codes, "item", spread_by="basket")
+    giants = sizes.where(size > large_basket)
+    marked = lookup_join(coded, giants, "basket", spread_by="code", how="left", count_on=links)
+    piece = F.pmod(F.xxhash64("code"), F.ceil(size / large_basket))
+    pieces = marked.groupBy("basket", F.coalesce("giant", F.lit(0)).alias("giant"), piece)
+    listed = pieces.agg(F.collect_list("code").alias("items")).select("giant", "items")
+    schema = "tile bigint, baskets array<bigint>, items array<bigint>"
+    return listed.mapInArrow(partial(_deal, groups=groups), schema), codes, groups
 
 
 def top_partners(
@@ -139,25 +206,28 @@ def top_partners(
     item: str,
     k: int,
     large_basket: int = LARGE_BASKET,
-    products_per_shard: int = PRODUCTS_PER_SHARD,
+    products_per_tile: int = PRODUCTS_PER_TILE,
 ) -> DataFrame:
     """For each ``item``, the ``k`` ``other`` items with the most ``shared`` baskets.
 
     ``position`` numbers them from 1, ties going to the lower item. Repeated entries add nothing.
     """
+    spark = entries.sparkSession
     pairs = entries.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
     links = materialize(pairs.dropna().distinct(), "links")
-    # An item is its own partner until the very end, so one more place is kept for it.
-    keep = k + 1
-    members = _mask_giants(links, keep, large_basket)
-    routed = _route_baskets(members, large_basket, products_per_shard)
-
-    item_type = links.schema["item"].dataType.simpleString()
-    partial = routed.groupBy("shard").applyInArrow(
-        lambda baskets: _multiply_shard(baskets, keep),
-        f"item {item_type}, other {item_type}, counted bigint, masked bigint",
-    )
-    shared = (F.sum("counted") + F.max("masked")).alias("shared")
-    totals = partial.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(shared)
-    best = top_per_key(totals, ["item"], [F.desc("shared"), "other"], k)
-    return best.select("item", "position", "other", "shared")
+    dealt, codes, groups = deal_to_tiles(links, large_basket, products_per_tile)
+
+    def multiply(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        return _multiply_tile(key[0].as_py(), batches, groups, k)
+
+    # A tile's work is far greater than its bytes, so Spark must not merge the partitions.
+    tasks = min(groups**2, max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+    tiles = dealt.repartition(tasks, "tile").groupBy("tile")
+    tops = tiles.applyInArrow(multiply, "item bigint, other bigint, shared bigint")
+    best = top_per_key(tops, ["item"], [F.desc("shared"), "other"], k)
+    coded = best.withColumnsRenamed({"item": "code", "other": "other_code"})
+    named = coded.join(codes.hint("merge"), "code")
+    named = named.join(codes.toDF("other", "other_code").hint("merge"), "other_code")
+    return named.select("item", "position", "other", "shared")

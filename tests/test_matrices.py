@@ -144,28 +144,51 @@ def test_centrality_equals_dense_power_iteration_with_or_without_hubs(spark, lin
     assert_close(rows(found), list(zip(range(12), linked.sum(axis=0), scores)), 1e-12)
 
 
+def counted_partners(baskets, k):
+    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    ranked = {}
+    for (item, other), count in sorted(shared.items(), key=lambda cell: (-cell[1], cell[0])):
+        ranked.setdefault(item, []).append((other, count))
+    return sorted(
+        (item, place, *partner)
+        for item, partners in ranked.items()
+        for place, partner in enumerate(partners[:k], 1)
+    )
+
+
 @pytest.mark.parametrize(
-    ("large_basket", "mask_bits", "products_per_shard"),
-    [(1000, 63, 10**6), (12, 63, 10**6), (12, 2, 100), (1, 63, 300)],
-    ids=["plain", "giants", "more giants than bits", "every bit in use"],
+    ("large_basket", "products_per_tile"),
+    [(1000, 10**6), (12, 10**6), (12, 100), (1, 30)],
+    ids=["plain", "giants", "many tiles", "over 200 giants"],
 )
-def test_top_partners_are_exact_under_any_skew(
-    spark, monkeypatch, large_basket, mask_bits, products_per_shard
-):
-    monkeypatch.setattr(cooccurrence, "MASK_BITS", mask_bits)
+def test_top_partners_are_exact_under_any_skew(spark, monkeypatch, large_basket, products_per_tile):
+    monkeypatch.setattr(cooccurrence, "_ENTRIES_AT_ONCE", products_per_tile)
+    monkeypatch.setattr(cooccurrence, "_MASK_BYTES_AT_ONCE", 20 * products_per_tile)
     chance = random.Random(8)
     items = ["", "é", "😀", "\uffee", "Z", *(f"item {number}" for number in range(75))]
-    sizes = [70, 50, 40, 20, *(chance.randint(1, 4) for _ in range(80))]
+    sizes = [70, 50, 40, 20, *(chance.randint(1, 4) for _ in range(220))]
     baskets = [{*chance.sample(items, size), *["hot"] * (size % 2)} for size in sizes]
-    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
-    expected = []
-    for item in sorted({item for item, _ in shared}):
-        ranked = sorted((-count, b) for (a, b), count in shared.items() if a == item)
-        expected += [(item, place, b, -count) for place, (count, b) in enumerate(ranked[:3], 1)]
-
     listed = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     entries = local_frame(spark, [*listed, *listed[::5], (0, None)], "cart int, article string")
     found = cooccurrence.top_partners(
-        entries, "cart", "article", 3, large_basket, products_per_shard
+        entries, "cart", "article", 3, large_basket, products_per_tile
     )
-    assert rows(found) == expected
+    assert rows(found) == counted_partners(baskets, 3)
+
+
+def test_two_hundred_giants_do_not_cost_the_squares_of_their_sizes(spark):
+    """Pair by pair, these baskets would take five billion products."""
+    number = F.col("id")
+    entries = spark.range(200 * 5000).select(number % 200, F.floor(number / 200))
+    found = cooccurrence.top_partners(entries.toDF("basket", "item"), "basket", "item", 1)
+    assert rows(found) == [(item, 1, int(item == 0), 200) for item in range(5000)]
+
+
+def test_entries_travel_as_codes_and_grow_with_the_root_of_the_tiles(spark):
+    chance = random.Random(9)
+    listed = [(basket, f"i{n}") for basket in range(20) for n in chance.sample(range(999), 400)]
+    links, products = local_frame(spark, listed, "basket int, item string"), 20 * 400**2
+    for tiles in (100, 1600):
+        dealt, _, _ = cooccurrence.deal_to_tiles(links, 1000, products // tiles)
+        assert dict(dealt.dtypes)["items"] == "array<bigint>"
+        assert dealt.agg(F.sum(F.size("items"))).first()[0] <= len(listed) * tiles**0.5
