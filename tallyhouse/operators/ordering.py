@@ -74,7 +74,7 @@ def take_percents(
     if partial:
         positions = frame.select(F.lit(0).alias("series"), F.col(order_by).alias("value"))
         found = select_ranks(positions, lambda count: [last_rank(count, p) for p in partial])
-        count, position_at = found.get(0, Selection(0, {}))
+        count, position_at, *_ = found.get(0, Selection(0, {}))
         for percent in partial:
             if (rank := last_rank(count, percent)) >= 0:
                 cuts[percent] = frame.where(F.col(order_by) <= position_at[rank])

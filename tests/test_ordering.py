@@ -64,17 +64,20 @@ def test_quantiles_are_exact_for_any_distribution(spark, monkeypatch, subdivisio
     ]
     values = [(index, value) for index, members in enumerate(series) for value in members]
     fractions = [0, 0.25, 0.5, 0.75, 0.999, 1]
-    found = selection.exact_quantiles(
+    found = selection.select_quantiles(
         local_frame(spark, values, "series int, value double"), fractions
     )
     for index, members in enumerate(series):
-        np.testing.assert_allclose(found[index], np.quantile(members, fractions), 1e-12, 1e-320)
+        quantiles = [found[index].quantile(fraction) for fraction in fractions]
+        np.testing.assert_allclose(quantiles, np.quantile(members, fractions), 1e-12, 1e-320)
+        summary = members.min(), members.max(), members.mean(), members.var()
+        np.testing.assert_allclose(found[index][2:], summary, 1e-9, 1e-9)
 
 
 def test_infinities_are_ranked_like_other_values(spark):
     members = [math.inf, 1.7e308, 0.5, -math.inf, -1.7e308]
     values = local_frame(spark, [(0, value) for value in members], "series int, value double")
-    assert selection.select_ranks(values, range) == {0: (5, dict(enumerate(sorted(members))))}
+    assert selection.select_ranks(values, range)[0][:2] == (5, dict(enumerate(sorted(members))))
 
 
 def test_describe_skips_missing_values_and_text(spark):
