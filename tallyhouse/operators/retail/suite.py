@@ -83,21 +83,15 @@ def compare_rows(left: DataFrame, right: DataFrame) -> Comparison:
     return Comparison(totals[0], totals[1], totals[2] == 0)
 
 
-def _compared_rows(
-    star: Star, model: WideModel, question: int, ask: Questions
-) -> tuple[DataFrame, DataFrame]:
-    """Both answers to a question, or for questions 5 and 6 the sums behind the answers."""
+def _compare_question(star: Star, model: WideModel, question: int, ask: Questions) -> Comparison:
+    from_star, from_wide = ask_star(star, question, ask), ask_wide(model, question, ask)
     if question not in (5, 6):
-        return ask_star(star, question, ask), ask_wide(model, question, ask)
-    columns = ("id", "total_expenditure", "line_count")
-    star_sums = on_star.customer_expenditure(star).select(*columns)
-    wide_sums = on_wide.customer_totals_wide(model.customer_invoice).toDF(*columns)
-    if question == 6:
-        return star_sums, wide_sums
-    return (
-        on_star.biggest_spenders(star_sums.drop("line_count"), ask.top),
-        on_star.biggest_spenders(wide_sums.drop("line_count"), ask.top),
-    )
+        return compare_rows(from_star, from_wide)
+    columns = ("id", "total_expenditure", "line_count")[: len(from_wide.columns)]
+    sums = [on_star.customer_expenditure(star).select(*columns), from_wide.toDF(*columns)]
+    if question == 5:
+        sums = [on_star.biggest_spenders(side, ask.top) for side in sums]
+    return Comparison(from_star.count(), from_wide.count(), compare_rows(*sums).agree)
 
 
 def compare_questions(star: Star, model: WideModel, ask: Questions = Questions()) -> DataFrame:
@@ -107,14 +101,8 @@ def compare_questions(star: Star, model: WideModel, ask: Questions = Questions()
     sums do, and if all customers' sums and line counts do.
     """
     spark = star.invoice.sparkSession
-
-    def compare(question: int) -> Comparison:
-        return compare_rows(*_compared_rows(star, model, question, ask))
-
-    comparisons = run_together(spark, [partial(compare, question) for question in QUESTIONS])
-    results = dict(zip(QUESTIONS, comparisons))
-    # The wide answer to question 5 is not cut to the top: like that to 6, it has every customer.
-    results[5] = results[5]._replace(right_rows=results[6].right_rows)
+    comparisons = [partial(_compare_question, star, model, number, ask) for number in QUESTIONS]
+    results = dict(zip(QUESTIONS, run_together(spark, comparisons)))
     return local_frame(
         spark,
         [(question, *result) for question, result in results.items()],

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import materialize
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.retail.star import star_join
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.schemas import (
-    CUSTOMER,
+    CUSTOMER_DETAILS,
     CUSTOMER_INVOICE,
     DAILY_REVENUE,
+    LINE_TOTAL,
     PRODUCT_REVENUE,
     PRODUCT_SALE_COUNTS,
+    Table,
 )
 
 _WIDE_NAMES = {
     "id": "invoice_id",
     **{name: f"product_{name}" for name in ("quantity", "description", "unit_price")},
-    **{name: f"customer_{name}" for name in CUSTOMER.schema.names if name != "id"},
+    **{name: f"customer_{name}" for name in CUSTOMER_DETAILS},
 }
 
 
@@ -87,30 +92,98 @@ def product_sale_counts(wide: DataFrame) -> DataFrame:
 
 
 def rollups(wide: DataFrame) -> Rollups:
-    """All three rollups. They need none of the customer columns."""
-    return Rollups(daily_revenue(wide), product_revenue(wide), product_sale_counts(wide))
+    """All three rollups, computed now by one aggregation. They need no customer column."""
+    day, product = ["invoice_date"], ["product_code", "product_description"]
+    dated = wide.withColumn("invoice_date", F.col("invoice_date").cast("date"))
+    totals = dated.groupingSets([day, product], *day, *product).agg(
+        F.sum("invoice_total").alias("product_total_revenue"),
+        F.sum("product_quantity").alias("product_total_quantity_sold"),
+    )
+    totals = materialize(totals, "rollups")
+    days = totals.dropna(subset=day).withColumnRenamed("product_total_revenue", "daily_revenue")
+    products = totals.where(F.isnotnull("product_description"))
+    return Rollups(
+        conform(days, DAILY_REVENUE.schema),
+        conform(products, PRODUCT_REVENUE.schema),
+        conform(products, PRODUCT_SALE_COUNTS.schema),
+    )
 
 
 def raise_prices(wide: DataFrame, product: DataFrame) -> DataFrame:
-    """Reprice each wide row whose product has a higher ``unit_price`` in ``product``.
+    """The wide rows whose product has a higher ``unit_price`` in ``product``, at that price.
 
-    All rows are returned, with ``repriced`` and with their former total as ``old_total``.
+    They keep their former total as ``old_total``, and have the other columns of ``product``.
     """
-    offers = product.select(F.col("code").alias("product_code"), F.col("unit_price").alias("offer"))
-    joined = lookup_join(wide, offers, "product_code", spread_by="invoice_id", how="left")
-    price = F.col("product_unit_price")
-    changes = {
-        "repriced": F.coalesce(F.col("offer") > price, F.lit(False)),
-        "old_total": F.col("invoice_total"),
-        "product_unit_price": F.greatest(price, "offer"),
-    }
-    return with_line_total(joined.withColumns(changes)).drop("offer")
-
-
-def repricing_by_day(repriced: DataFrame) -> DataFrame:
-    """Per day, how many rows ``raise_prices`` changed, and the revenue before and after."""
-    return _by_day(repriced).agg(
-        F.count_if("repriced").alias("changed_lines"),
-        F.sum("old_total").alias("old_revenue"),
-        F.sum("invoice_total").alias("new_revenue"),
+    joined = lookup_join(wide, product, "product_code", "invoice_id", dimension_key="code")
+    dearer = joined.where(F.col("unit_price") > F.col("product_unit_price"))
+    changes = {"old_total": F.col("invoice_total"), "product_unit_price": F.col("unit_price")}
+    return with_line_total(dearer.withColumns(changes)).drop("unit_price")
+
+
+def restate_products(wide: DataFrame, product: DataFrame) -> DataFrame:
+    """The wide rows whose product is now listed dearer, with its new price and description."""
+    restated = raise_prices(wide, product).withColumn("product_description", F.col("description"))
+    return conform(restated, CUSTOMER_INVOICE.schema)
+
+
+def repricing_by_day(repriced: DataFrame, days: DataFrame) -> DataFrame:
+    """For each day of a refreshed rollup, the rows that were repriced and the revenue both ways."""
+    rise = F.sum(F.col("invoice_total") - F.col("old_total")).alias("rise")
+    rises = _by_day(repriced).agg(F.count("*").alias("lines"), rise)
+    return days.join(rises, "invoice_date", "left").select(
+        "invoice_date",
+        F.coalesce("lines", F.lit(0)).alias("changed_lines"),
+        (F.col("daily_revenue") - F.coalesce("rise", F.lit(0))).alias("old_revenue"),
+        F.col("daily_revenue").alias("new_revenue"),
+    )
+
+
+def latest_details(changes: DataFrame) -> DataFrame:
+    """Per ``customer_id``, each detail from the latest change that sets it; null without one."""
+    when = F.struct("changed_at", "change_id")
+    latest = (F.max_by(name, F.when(F.isnotnull(name), when)) for name in CUSTOMER_DETAILS)
+    return changes.groupBy("customer_id").agg(*latest).toDF("customer_id", *CUSTOMER_DETAILS)
+
+
+def with_changed_details(wide: DataFrame, details: DataFrame) -> DataFrame:
+    """The wide rows that ``latest_details`` changes, as they are afterwards."""
+    joined = lookup_join(wide, details, "customer_id", spread_by="invoice_id")
+    new = {f"customer_{name}": F.coalesce(name, f"customer_{name}") for name in CUSTOMER_DETAILS}
+    differs = reduce(or_, (~value.eqNullSafe(F.col(name)) for name, value in new.items()))
+    return joined.where(differs).withColumns(new).select(wide.columns)
+
+
+def reconcile_rollups(wide: DataFrame, listing: DataFrame) -> DataFrame:
+    """Where listed rollups (``table_name``, ``row_key``, ``amount``) differ from the wide table.
+
+    A key's ``status`` is the first that applies: ``missing`` from the listing, an ``orphan``
+    without wide rows, a ``duplicate``, or an amount that ``differs``. One aggregation finds all.
+    """
+
+    def share(table: Table, key: Column, amount: str) -> Column:
+        expected = F.col(amount).cast(LINE_TOTAL).alias("expected")
+        return F.struct(F.lit(table.name).alias("table_name"), key.alias("row_key"), expected)
+
+    product = F.when(F.isnotnull("product_description"), F.col("product_code"))
+    shares = F.array(
+        share(DAILY_REVENUE, F.col("invoice_date").cast("date").cast("string"), "invoice_total"),
+        share(PRODUCT_REVENUE, product, "invoice_total"),
+        share(PRODUCT_SALE_COUNTS, product, "product_quantity"),
+    )
+    listed = listing.select("table_name", "row_key", "amount", F.lit(1).alias("listed"))
+    both = wide.select(F.inline(shares)).dropna(subset="row_key").unionByName(listed, True)
+    keys = both.groupBy("table_name", "row_key").agg(
+        F.count("listed").alias("stored_rows"),
+        F.sum("amount").alias("stored_amount"),
+        F.sum("expected").alias("expected_amount"),
+    )
+    rows, stored, expected = map(F.col, keys.columns[2:])
+    status = (
+        F.when(rows == 0, "missing")
+        .when(F.isnull(expected), "orphan")
+        .when(rows > 1, "duplicate")
+        .when(~stored.eqNullSafe(expected), "differs")
     )
+    drift = (F.coalesce(stored, F.lit(0)) - F.coalesce(expected, F.lit(0))).alias("drift")
+    report = keys.select(*keys.columns[:2], status.alias("status"), rows, stored, expected, drift)
+    return report.dropna(subset="status")

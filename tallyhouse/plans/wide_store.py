@@ -1,4 +1,4 @@
-"""The wide model as four keyed tables in one store: loading it, repricing it and checking it.
+"""The wide model as four keyed tables in one store: loading, updating and checking it.
 
 Every load is an upsert by key, so repeating one, or restarting it after a stop, doubles no row.
 """
@@ -10,31 +10,23 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.folders import materialize
+from tallyhouse.folders import materialize, temporary_scratch
 from tallyhouse.operators.retail.star import Star, product_table
 from tallyhouse.operators.retail.suite import Questions, compare_questions
 from tallyhouse.operators.retail.wide import (
     Rollups,
     WideModel,
-    daily_revenue,
     denormalize,
-    product_revenue,
+    latest_details,
     raise_prices,
+    reconcile_rollups,
     repricing_by_day,
     rollups,
+    with_changed_details,
 )
-from tallyhouse.operators.skew import fits_broadcast
+from tallyhouse.operators.skew import all_fit_broadcast
 from tallyhouse.plans.retail_build import built_folders
-from tallyhouse.schemas import (
-    CUSTOMER_INVOICE,
-    DAILY_REVENUE,
-    PRODUCT_REVENUE,
-    ROLLUP_TABLES,
-    TEXT,
-    TOTAL,
-    WIDE_TABLES,
-    Table,
-)
+from tallyhouse.schemas import CUSTOMER_INVOICE, ROLLUP_TABLES, TEXT, TOTAL, WIDE_TABLES, Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv import read_csv
 from tallyhouse.sources.keyed import KeyedTable
@@ -67,7 +59,7 @@ def load_wide_table(star: Star, store: str) -> DataFrame:
     """Denormalise the star into ``customer_invoice``, keyed and sorted by customer first."""
     product, customer, invoice = star
     # Broadcast joins keep the lines in place, so they can be put in key order while still narrow.
-    sort_first = fits_broadcast(product) and fits_broadcast(customer)
+    sort_first = all_fit_broadcast(product, customer)
     if sort_first:
         key = ("customer_id", "invoice_date", "product_code", "id")
         invoice = invoice.repartitionByRange(*key)
@@ -84,9 +76,19 @@ def write_rollups(tables: Rollups, store: str) -> Rollups:
     return Rollups._make(run_together(tables.daily_revenue.sparkSession, loads))
 
 
+@temporary_scratch()
+def refresh_rollups(spark: SparkSession, store: str) -> Rollups:
+    """Replace the three rollups by those of the stored wide table, and return them as stored."""
+    fresh = rollups(KeyedTable(spark, store, CUSTOMER_INVOICE).read())
+    stored = [KeyedTable(spark, store, table) for table in ROLLUP_TABLES]
+    run_together(spark, [partial(table.replace, rows) for table, rows in zip(stored, fresh)])
+    return Rollups._make(table.read() for table in stored)
+
+
 def load_wide_model(star: Star, store: str) -> None:
     """Load the wide table from the star, and then the rollups from the stored wide table."""
-    write_rollups(rollups(load_wide_table(star, store)), store)
+    load_wide_table(star, store)
+    refresh_rollups(star.invoice.sparkSession, store)
 
 
 def read_wide_model(spark: SparkSession, store: str) -> WideModel:
@@ -112,25 +114,37 @@ def list_rollups(tables: Rollups) -> DataFrame:
 
 
 def reprice_store(sales: DataFrame, store: str) -> DataFrame:
-    """Carry higher prices from new sales into the wide table, and refresh its revenue rollups.
+    """Carry higher prices from new sales into the wide table, and refresh its rollups.
 
-    Only the rows whose price rises are written. A price only ever rises to a given level and the
+    Only files in which a price rises are written. A price only ever rises to a given level and the
     rollups are derived afresh from all rows, so a run that stopped at any point can simply be
     repeated. Returns, per day, the changed lines and the revenue before and after this run.
     """
     spark = sales.sparkSession
     wide = KeyedTable(spark, store, CUSTOMER_INVOICE)
     prices = materialize(product_table(sales).select("code", "unit_price"), "prices")
-    repriced = raise_prices(wide.read(), prices)
-    wide.upsert(repriced.where("repriced"))
-    run_together(
-        spark,
-        [
-            lambda: KeyedTable(spark, store, DAILY_REVENUE).replace(daily_revenue(repriced)),
-            lambda: KeyedTable(spark, store, PRODUCT_REVENUE).replace(product_revenue(repriced)),
-        ],
-    )
-    return repricing_by_day(repriced)
+    repriced = materialize(raise_prices(wide.read(), prices), "repriced")
+    wide.upsert(repriced)
+    return repricing_by_day(repriced, refresh_rollups(spark, store).daily_revenue)
+
+
+@temporary_scratch()
+def refresh_customers(changes: DataFrame, store: str) -> DataFrame:
+    """Carry changed details into all of their customers' wide rows; return the stored table.
+
+    Each detail takes the value of the latest change that sets it. This is one upsert of the rows
+    that differ, so a stop leaves the table as it was, and a repeat changes nothing.
+    """
+    wide = KeyedTable(changes.sparkSession, store, CUSTOMER_INVOICE)
+    details = materialize(latest_details(changes), "details")
+    wide.upsert(materialize(with_changed_details(wide.read(), details), "changed"))
+    return wide.read()
+
+
+def reconcile_store(spark: SparkSession, store: str) -> DataFrame:
+    """List the days and products whose stored rollups differ from the stored wide table."""
+    wide, *stored = read_wide_model(spark, store)
+    return reconcile_rollups(wide, list_rollups(Rollups._make(stored)))
 
 
 def compare_with_star(star: Star, store: str, ask: Questions = Questions()) -> DataFrame:

@@ -17,6 +17,7 @@ from tallyhouse.operators.retail.wide import (
     daily_revenue,
     product_revenue,
     product_sale_counts,
+    reconcile_rollups,
     rollups,
     widen,
 )
@@ -25,15 +26,30 @@ from tallyhouse.plans.wide_store import (
     list_rollups,
     load_wide_model,
     load_wide_table,
+    refresh_customers,
     reprice_store,
     write_keyed_table,
     write_rollups,
 )
 from tallyhouse.queries import star
-from tallyhouse.queries.inputs import new_output, read_sales, read_shop
+from tallyhouse.queries.inputs import (
+    SHOP_CUSTOMER_CHANGES,
+    STORE_ROLLUPS,
+    STORE_WIDE_ROWS,
+    new_output,
+    read_sales,
+    read_shop,
+)
 from tallyhouse.queries.shared_sql import SQL_SOLD_PRODUCTS, SQL_WIDE
 from tallyhouse.queries.star import ASK, SQL_EXPENDITURE, SQL_IN_PERIOD
-from tallyhouse.schemas import DAILY_REVENUE, PRODUCT_REVENUE, PRODUCT_SALE_COUNTS, Table
+from tallyhouse.schemas import (
+    CUSTOMER_DETAILS,
+    DAILY_REVENUE,
+    PRODUCT_REVENUE,
+    PRODUCT_SALE_COUNTS,
+    Table,
+)
+from tallyhouse.sources.tables import read_table
 
 # On its own, question 10 asks the wide model about another postcode than the star.
 POSTCODE = "21187"
@@ -207,7 +223,7 @@ ROLLUP_STORE_LOAD_SQL = f"""
 def wide_store_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise the stored wide table's prices to those of the export; report the effect per day."""
     store = new_output(spark)
-    load_wide_table(read_shop(spark, data_dir), store)
+    load_wide_model(read_shop(spark, data_dir), store)
     return money_as_double(reprice_store(read_sales(spark, data_dir), store))
 
 
@@ -221,6 +237,54 @@ WIDE_STORE_REPRICE_SQL = f"""
 """
 
 
+def wide_store_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored wide table after the customers' changed details have been carried into it."""
+    store = new_output(spark)
+    load_wide_table(read_shop(spark, data_dir), store)
+    changes = read_table(spark, data_dir, SHOP_CUSTOMER_CHANGES)
+    return money_as_double(refresh_customers(changes, store))
+
+
+_SQL_CHANGED = ", ".join(f"coalesce({n}, customer_{n}) AS customer_{n}" for n in CUSTOMER_DETAILS)
+_SQL_LATEST = ", ".join(f"arg_max({n}, (changed_at, change_id)) AS {n}" for n in CUSTOMER_DETAILS)
+
+WIDE_STORE_CUSTOMER_REFRESH_SQL = f"""
+    SELECT wide.* REPLACE ({_SQL_CHANGED}) FROM ({WIDE_STORE_LOAD_SQL}) wide
+    LEFT JOIN (SELECT customer_id, {_SQL_LATEST} FROM shop_customer_changes GROUP BY customer_id)
+    USING (customer_id)
+"""
+
+
+def rollup_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days and products at which a dumped store's rollups have drifted from its wide table."""
+    wide, listing = (read_table(spark, data_dir, t) for t in (STORE_WIDE_ROWS, STORE_ROLLUPS))
+    return money_as_double(reconcile_rollups(wide, listing))
+
+
+ROLLUP_RECONCILE_SQL = """
+    WITH described AS (FROM store_wide_rows WHERE product_description IS NOT NULL),
+    expected(table_name, row_key, due) AS (
+        SELECT 'daily_revenue', invoice_date::DATE::VARCHAR, sum(invoice_total)
+        FROM store_wide_rows WHERE invoice_date IS NOT NULL GROUP BY 2
+        UNION ALL
+        SELECT 'product_revenue', product_code, sum(invoice_total) FROM described GROUP BY 2
+        UNION ALL
+        SELECT 'product_sale_counts', product_code, sum(product_quantity)::BIGINT
+        FROM described GROUP BY 2
+    ), listed AS (
+        SELECT table_name, row_key, count(*) AS n, sum(amount) AS held
+        FROM store_rollups GROUP BY ALL
+    )
+    SELECT table_name, row_key,
+           CASE WHEN n IS NULL THEN 'missing' WHEN due IS NULL THEN 'orphan'
+                WHEN n > 1 THEN 'duplicate' WHEN held IS DISTINCT FROM due THEN 'differs'
+           END AS status,
+           coalesce(n, 0) AS stored_rows, held::DOUBLE AS stored_amount,
+           due::DOUBLE AS expected_amount, (coalesce(held, 0) - coalesce(due, 0))::DOUBLE AS drift
+    FROM expected FULL JOIN listed USING (table_name, row_key) WHERE status IS NOT NULL
+"""
+
+
 def question_suite_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask all ten questions of both models, and report where the answers differ."""
     shop, store = read_shop(spark, data_dir), new_output(spark)

@@ -13,7 +13,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse import schemas
-from tallyhouse.queries.inputs import SHOP_CUSTOMERS, SHOP_INVOICES, SHOP_PRODUCTS
+from tallyhouse.queries.inputs import (
+    SHOP_CUSTOMER_CHANGES,
+    SHOP_CUSTOMERS,
+    SHOP_INVOICES,
+    SHOP_PRODUCTS,
+    STORE_ROLLUPS,
+    STORE_WIDE_ROWS,
+)
 from tallyhouse.session import record_batch
 from tallyhouse.sources.retail_export import HEADER
 
@@ -136,6 +143,18 @@ def odd_rows() -> dict[schemas.Table, list[tuple]]:
     def purchase() -> tuple:
         return pick(MOMENTS), pick([*CUSTOMERS, 99]), pick(CODES), pick([1, 2, 0, -3, 2**31 - 1])
 
+    def change() -> tuple:
+        details = [pick([None, None, *COUNTRIES]) for _ in range(5)]
+        return pick(MOMENTS[1:3]), pick([14607, 14607, 1, 99]), *details, pick([None, True, False])
+
+    def wide_row() -> tuple:
+        customer = "", "", "UK", "", "", False
+        return *purchase(), *customer, pick([None, "", "x"]), pick(PRICES), pick(PRICES)
+
+    def rollup_row() -> tuple:
+        table = pick([table.name for table in schemas.ROLLUP_TABLES])
+        return table, pick([*CODES[:4], "2011-11-08", "2011-11-8"]), pick([None, *PRICES])
+
     titles = [*TEXTS, ""]
     return {
         schemas.RETAIL_LINES: positioned([sale() for _ in range(150)] * 2),
@@ -173,6 +192,9 @@ def odd_rows() -> dict[schemas.Table, list[tuple]]:
         schemas.DOCUMENTS: positioned([None, "", "a\r\nb\tc\nA", *TEXTS, *TEXTS]),
         schemas.REGRESSION_SAMPLES: [sample() for _ in range(250)] * 2,
         schemas.QUERY_TIMINGS: positioned([timing() for _ in range(150)]),
+        SHOP_CUSTOMER_CHANGES: positioned([change() for _ in range(8)] * 2),
+        STORE_WIDE_ROWS: positioned([wide_row() for _ in range(14)]),
+        STORE_ROLLUPS: [rollup_row() for _ in range(25)],
     }
 
 
