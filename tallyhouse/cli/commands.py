@@ -14,6 +14,7 @@ from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.contacts import DEFAULT_SEED
@@ -29,6 +30,7 @@ from tallyhouse.plans import (
     merges,
     regression,
     relational,
+    retail_append,
     retail_build,
     retail_ingest,
     text_jobs,
@@ -72,17 +74,25 @@ def _read_export(spark: SparkSession, export: str) -> DataFrame:
 
 
 def store_readings(
-    spark: SparkSession, inputs: Paths, output: str, minimum_quality: float, strict: bool = False
+    spark: SparkSession,
+    inputs: Paths,
+    output: str,
+    minimum_quality: float,
+    strict: bool = False,
+    readings_per_file: int | None = None,
 ) -> DataFrame:
     """Store the good temperature readings as Parquet, grouped and sorted by month."""
     readings = read_measurements(spark, inputs, Policy.beside(output, None, strict))
-    return text_jobs.store_readings(readings, output, minimum_quality)
+    return text_jobs.store_readings(readings, output, minimum_quality, readings_per_file)
 
 
-def nest_books(spark: SparkSession, inputs: Paths, output: str, strict: bool = False) -> DataFrame:
+def nest_books(
+    spark: SparkSession, inputs: Paths, output: str, strict: bool = False, in_segments: bool = False
+) -> DataFrame:
     """Store each author's books as one ordered list."""
     books = read_books(spark, inputs, Policy.beside(output, None, strict))
-    return text_jobs.store_book_lists(books, output).drop("books")
+    stored = text_jobs.store_book_lists(books, output, in_segments)
+    return stored.withColumn("books", F.size("books"))
 
 
 def validate(
@@ -109,7 +119,7 @@ def validate(
 
 def ingest_export(spark: SparkSession, inputs: Paths, output: str) -> DataFrame:
     """Parse CSV export files into a typed table, setting malformed records aside."""
-    records = retail_ingest.ingest_export(read_lines(spark, inputs), output)
+    records = retail_ingest.ingest_export_files(spark, inputs, output)
     return records.groupBy("malformed").count()
 
 
@@ -229,6 +239,11 @@ def reprice(spark: SparkSession, export: str, store: str) -> DataFrame:
     return wide_store.reprice_store(clean(_read_export(spark, export)), store)
 
 
+def refresh_customers(spark: SparkSession, changes: str, store: str) -> None:
+    """Carry changed customer details, given as Parquet, into the stored wide table."""
+    wide_store.refresh_customers(read_parquet(spark, changes, schemas.CUSTOMER_CHANGES), store)
+
+
 def predict(spark: SparkSession, samples: str, model: str, output: str) -> DataFrame:
     """Apply a stored linear model to samples, and store the predictions."""
     return publish(regression.apply_model(spark, samples, model), output)
@@ -319,10 +334,12 @@ COMMANDS = {
     "fit": regression.fit_model,
     "predict": predict,
     "ingest-export": ingest_export,
+    "load-exports": retail_ingest.load_exports,
     "sort-out-rejects": sort_out_rejects,
     "build": retail_build.build_from_parquet,
     "build-from-csv": retail_build.build_from_csv,
     "build-series": retail_build.build_scale_series,
+    "append-export": retail_append.append_csv_export,
     "check-star": check_star,
     "load-database": load_database,
     "load-build": wide_store.load_build,
@@ -336,6 +353,8 @@ COMMANDS = {
     "merge-customers": merge_customers,
     "reload-daily-revenue": reload_daily_revenue,
     "reprice": reprice,
+    "refresh-customers": refresh_customers,
+    "reconcile": wide_store.reconcile_store,
     "stream-words": stream_words,
     "stream-temperatures": stream_temperatures,
     "stream-latency": stream_latency,

@@ -11,7 +11,7 @@ from tallyhouse.operators.retail.distinct import daily_sketches, distinct_counts
 from tallyhouse.operators.retail.star import star_join
 from tallyhouse.operators.retail.wide import daily_revenue, product_totals, widen
 from tallyhouse.queries.inputs import new_output, read_sales, read_shop
-from tallyhouse.queries.shared_sql import SQL_SALES, SQL_WIDE
+from tallyhouse.queries.shared_sql import SQL_SALES, SQL_WIDE, sql_profile
 from tallyhouse.schemas import RETAIL_LINES
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.versions import publish
@@ -40,26 +40,13 @@ def approx_retail_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_quartiles(read_sales(spark, data_dir), ["country"], ["quantity", "price"])
 
 
-def _sql_profile(**selections: str) -> str:
-    """A profile row for each named statement, which selects one numeric column."""
-    return " UNION ALL ".join(
-        f"""
-        SELECT '{name}' AS column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std,
-               min(x) AS min, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
-               quantile_cont(x, 0.75) AS p75, max(x) AS max
-        FROM (SELECT v::DOUBLE AS x FROM ({selection}) selected(v))
-        """
-        for name, selection in selections.items()
-    )
-
-
 def retail_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric column of the clean export, with exact quartiles."""
     sales = numbered_sales(read_table(spark, data_dir, RETAIL_LINES))
     return describe(materialize(sales.select("quantity", "price", "customer_id", "id"), "numbers"))
 
 
-RETAIL_DESCRIBE_SQL = _sql_profile(
+RETAIL_DESCRIBE_SQL = sql_profile(
     quantity=f"SELECT quantity FROM {SQL_SALES}",
     price=f"SELECT price FROM {SQL_SALES}",
     customer_id=f"SELECT customer_id FROM {SQL_SALES}",
@@ -79,7 +66,7 @@ def wide_model_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _SQL_PER_PRODUCT = f"FROM {SQL_WIDE} WHERE product_description IS NOT NULL GROUP BY product_code"
 
-WIDE_MODEL_DESCRIBE_SQL = _sql_profile(
+WIDE_MODEL_DESCRIBE_SQL = sql_profile(
     product_quantity=f"SELECT product_quantity FROM {SQL_WIDE}",
     product_unit_price=f"SELECT product_unit_price FROM {SQL_WIDE}",
     invoice_total=f"SELECT invoice_total FROM {SQL_WIDE}",

@@ -18,6 +18,19 @@ def sql_words(text: str) -> str:
     return f"[w FOR w IN [replace(t, ',', '') FOR t IN {tokens}] IF w NOT IN ('the', 'to')]"
 
 
+def sql_profile(**selections: str) -> str:
+    """A profile row for each named statement, which selects one numeric column."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std,
+               min(x) AS min, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
+               quantile_cont(x, 0.75) AS p75, max(x) AS max
+        FROM (SELECT v::DOUBLE AS x FROM ({selection}) selected(v))
+        """
+        for name, selection in selections.items()
+    )
+
+
 SQL_IS_SALE = """
     invoice_no IS NOT NULL AND stock_code IS NOT NULL AND customer_id IS NOT NULL
     AND country IS NOT NULL AND price > 0 AND quantity > 0

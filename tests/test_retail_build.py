@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import date
 from pathlib import Path
 
@@ -9,11 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import folders
 from tallyhouse.operators.retail.cleaning import KEPT, clean, with_outcome
 from tallyhouse.operators.retail.distinct import distinct_counts
 from tallyhouse.operators.retail.star import synthesize_customers
 from tallyhouse.plans import retail_build
-from tallyhouse.plans.retail_ingest import ingest_export, sort_out_rejects
+from tallyhouse.plans.retail_ingest import ingest_export, load_exports, sort_out_rejects
 from tallyhouse.schemas import RETAIL_TABLES
 from tallyhouse.sources.quarantine import MalformedInputError
 from tallyhouse.sources.versions import read_published
@@ -116,7 +118,9 @@ def test_a_build_from_several_files_writes_named_tables_and_reports(
         headers = {lines[0] for lines in written_lines(f"{folder}/{table.name}_100")}
         assert headers == {",".join(table.schema.names)}
     assert written_lines(f"{folder}/distinct_counts_100")[0][1] == "4,2,3,5"
-    assert written_lines(f"{folder}/summary_100")[0][2].startswith("quantity,5,2.4,")
+    summary = written_lines(f"{folder}/summary_100")[0]
+    assert summary[2].startswith("clean_export,quantity,5,2.4,")
+    assert summary[6].startswith("customer,id,2,1.5,")
     assert column(read_published(spark, f"{output}_quarantine/export"), "line") == [BROKEN_RECORD]
 
 
@@ -161,3 +165,40 @@ def test_a_stopped_series_resumes_without_doubled_rows(spark, export_path, outpu
     assert sorted(column(builds[40].invoice, "id")) == [0, 1]
     assert rows(builds[40].product)[0] == ("A1", "MUG", 1.5)
     assert sorted(column(builds[100].invoice, "id")) == [0, 1, 3, 5, 7]
+
+
+def test_each_files_columns_are_bound_by_its_own_header(spark, raw, tmp_path, output):
+    header, *records = csv.reader(SMALL_EXPORT)
+    layouts = [[0, 1, 7, 3, 4, 5, 6, 2], [8, 7, 6, 5, 4, 3, 2, 1, 0]]
+    for number, layout in enumerate(layouts):
+        own = [header, *records[4 * number : 4 * number + 4], header, ["broken"]]
+        with open(tmp_path / f"{number}.csv", "w", newline="") as file:
+            padded = ([*record, "Till"] for record in own)
+            csv.writer(file).writerows([row[n] for n in layout if n < len(row)] for row in padded)
+
+    loaded = load_exports(spark, str(tmp_path / "*.csv"), output)
+
+    assert rows(loaded) == [(place, *row[1:]) for place, row in enumerate(rows(raw))]
+    assert read_published(spark, f"{output}_quarantine/export").count() == 2
+
+
+@pytest.mark.parametrize(
+    ("lines", "complaint"),
+    [
+        ([SMALL_EXPORT[0].replace("Price", "price"), SMALL_EXPORT[1]], "lacks Price$"),
+        (SMALL_EXPORT[1:], "lacks Invoice, StockCode"),
+        ([*SMALL_EXPORT, f"Till,{SMALL_EXPORT[0]}"], "Unexpected header"),
+    ],
+    ids=["column missing", "no header", "another header midway"],
+)
+def test_a_header_that_cannot_be_bound_is_refused(spark, tmp_path, output, lines, complaint):
+    with pytest.raises(Exception, match=complaint):
+        load_exports(spark, write_file(tmp_path / "export.csv", lines), output)
+
+
+def test_a_build_frees_its_scratch_space(spark, raw, tmp_path, output):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(folders, "shared_root", lambda _: str(tmp_path / "scratch"))
+        written = retail_build.run_build(raw, output, report=True)
+    assert list((tmp_path / "scratch").iterdir()) == []
+    assert written.customer_invoice.count() == 5

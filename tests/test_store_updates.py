@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import take_percent
 from tallyhouse.operators.retail.cleaning import clean
-from tallyhouse.plans import merges, wide_store
-from tallyhouse.schemas import CUSTOMER, DAILY_REVENUE, PRODUCT, WIDE_TABLES
+from tallyhouse.operators.retail.wide_questions import invoices_by_postcode_wide
+from tallyhouse.plans import merges, retail_append, wide_store
+from tallyhouse.plans.retail_build import build_retail_tables
+from tallyhouse.schemas import CUSTOMER, CUSTOMER_CHANGES, DAILY_REVENUE, PRODUCT, WIDE_TABLES
 from tallyhouse.session import local_frame
 from tallyhouse.sources.csv import write_csv
 from tallyhouse.sources.keyed import KeyedTable
-from tests.support import column, rows, write_file
+from tests.support import column, plan_of, rows, shuffles_in, write_file
 
 
 @pytest.mark.parametrize("table", WIDE_TABLES, ids=lambda table: table.name)
@@ -97,3 +99,53 @@ def test_repricing_that_stopped_before_the_rollups_is_finished_by_a_rerun(
     assert rows(priced) == [(0, 5, 10), (1, 10, 10), (3, 5, 15), (5, 5, 20), (7, 10, 20)]
     assert [revenue for _, revenue in rows(model.daily_revenue)] == [20, 35, 20]
     assert [revenue for _, revenue, _ in rows(model.product_revenue)] == [25, 30]
+
+
+def test_after_two_overlapping_loads_a_question_is_a_filtered_scan(star, output, either_join):
+    twice = star._replace(invoice=star.invoice.union(star.invoice))
+    for _ in range(2):
+        wide = wide_store.load_wide_table(twice, output)
+        assert wide.count() == 5
+    answer = invoices_by_postcode_wide(wide, "1")
+    assert shuffles_in(answer) == 0 and "EqualTo(customer_postcode,1)" in plan_of(answer)
+
+
+def test_each_detail_takes_its_latest_change_and_a_repeat_changes_nothing(spark, star, output):
+    before = wide_store.load_wide_table(star, output)
+    # Made-up changes; the second arrives later but was made earlier.
+    written = [
+        (1, datetime(2013, 2, 1), 1, "", None, None, None, None, None),
+        (2, datetime(2013, 1, 1), 1, "old@shop.example", None, "Peru", None, None, None),
+        (3, datetime(2013, 1, 1), 9, "nobody@shop.example", None, None, None, None, None),
+    ]
+    changes = local_frame(spark, written, CUSTOMER_CHANGES.schema)
+    changed = ["customer_email", "customer_country"]
+    for _ in range(2):
+        after = wide_store.refresh_customers(changes, output)
+        assert rows(after.select(changed)) == [*[("", "Peru")] * 4, ("2@gmail.com", "Spain")]
+        assert rows(after.drop(*changed)) == rows(before.drop(*changed))
+
+
+def test_reconciling_finds_nothing_until_a_rollup_drifts(spark, star, output):
+    wide_store.load_wide_model(star, output)
+    assert rows(wide_store.reconcile_store(spark, output)) == []
+    drifted = local_frame(spark, [(date(2011, 11, 7), Decimal("14.001"))], DAILY_REVENUE.schema)
+    KeyedTable(spark, output, DAILY_REVENUE).upsert(drifted)
+    assert rows(wide_store.reconcile_store(spark, output)) == [
+        ("daily_revenue", "2011-11-07", "differs", 1, Decimal("14.001"), 14, Decimal("0.001"))
+    ]
+
+
+def test_an_append_that_stops_and_is_repeated_equals_a_rebuild(raw, output, monkeypatch):
+    first = raw.where("src_pos < 4")
+    second = raw.where("src_pos >= 4").withColumn("description", F.lit(None).cast("string"))
+    retail_append.append_export(first, output)
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr(retail_append, "restate_products")
+        retail_append.append_export(second, output)
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        retail_append.append_export(raw, output)
+
+    rebuilt = [rows(frame) for frame in build_retail_tables(first.union(second))]
+    for export in (second, second, first):
+        assert [rows(frame) for frame in retail_append.append_export(export, output)] == rebuilt
