@@ -12,10 +12,10 @@ import numpy as np
 
 HIDDEN_UNITS = 32
 
-_STEPS = 2000
+_STEPS = 3000
 _BATCH = 128
-_RATE = 3e-3
-_DECAY = 1e-3
+_RATE = 1e-2
+_DECAY = 3e-4
 _CALIBRATE_EVERY = 5
 _TEMPERATURES = np.geomspace(1 / 8, 8, 121)
 
