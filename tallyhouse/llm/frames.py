@@ -14,7 +14,11 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 def store(frame: DataFrame, purpose: str) -> DataFrame:
-    """Cut a frame's lineage in the shared folder, and free the shuffle files that led to it."""
+    """Cut a frame's lineage in the shared folder, and free the shuffle files that led to it.
+
+    Spark offers the latter only as a session setting, which is on for the time of the write. It
+    changes no plan and no result.
+    """
     with changed_settings(frame.sparkSession, _RELEASE_SHUFFLES):
         return materialize(frame, purpose)
 

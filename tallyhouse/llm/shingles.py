@@ -116,8 +116,10 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shared_shingles(texts: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, and as ``shared`` the sorted 64-bit hashes that others have too."""
     buckets = partitions_for(texts, F.octet_length("text") + 1, TEXT_BYTES_PER_BUCKET)
+    # Where a posting goes depends on its chunk, so a task that runs again must form the same ones.
     return (
-        texts.mapInArrow(partial(_post, width=width, buckets=buckets), _PACKED)
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(partial(_post, width=width, buckets=buckets), _PACKED)
         .repartitionById(buckets, "bucket")
         .mapInArrow(partial(_drop_private, buckets=buckets), _PACKED)
         .repartitionById(buckets, "bucket")

@@ -46,7 +46,7 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """A task's context vectors, cut into stripes so that many tasks share the adding up."""
     draws = arrays.scramble(np.arange(1, len(_SIGNS) * SLOTS + 1)) % DIMENSIONS
     index_places = draws.astype(np.uint8).reshape(len(_SIGNS), SLOTS)
-    sums = np.zeros(SLOTS * DIMENSIONS, np.int32)
+    sums = np.zeros(SLOTS * DIMENSIONS, np.int64)
     for chunk in arrays.chunks(batches):
         slots, counts = _slots(chunk["text"])
         owners = arrays.owners_of(counts)
@@ -55,14 +55,15 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             earlier, later = slots[:-distance][together], slots[distance:][together]
             for rows, neighbours in ((earlier * DIMENSIONS, later), (later * DIMENSIONS, earlier)):
                 for places, sign in zip(index_places, _SIGNS):
-                    np.add.at(sums, rows + places[neighbours], np.int32(sign))
-    if sums.any():
+                    np.add.at(sums, rows + places[neighbours], sign)
+    if largest := np.abs(sums).max():
+        sums = sums.astype(np.min_scalar_type(-largest - 1))
         stripes = arrays.to_blobs(sums, np.arange(_STRIPES + 1) * (len(sums) // _STRIPES))
         yield pa.record_batch({"stripe": np.arange(_STRIPES, dtype=np.int32), "sums": stripes})
 
 
 def _stripe(blob: pa.BinaryScalar) -> np.ndarray:
-    """One task's sums fit 32 bits; those of many tasks are kept in 64."""
+    """Sums travel in the narrowest integers that hold them."""
     width = len(blob.as_buffer()) * _STRIPES // (SLOTS * DIMENSIONS)
     return np.frombuffer(blob.as_buffer(), f"i{width}")
 
