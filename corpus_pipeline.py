@@ -1,21 +1,27 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage is a function of a session, the documents that the stage before it kept, and the folder of
-input tables. All but the last return the columns that they were given. No documents give no rows.
+Each stage is a function of a session, the documents that the stage before it kept, and the folder
+of input tables. All but the last return the columns that they were given. No rows give no rows.
+
+As a script: ``corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import scratch_path, temporary_scratch
 from tallyhouse.llm import production
-from tallyhouse.llm.frames import one_row_per_id, store
+from tallyhouse.llm.frames import one_row_per_id
 from tallyhouse.llm.jaccard_join import near_duplicates
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import score_quality, train_quality_model
 from tallyhouse.llm.secret_scan import redact_secrets
+from tallyhouse.session import build_session
 
 
 def _beside(docs: DataFrame, *columns: str) -> DataFrame:
@@ -59,7 +65,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null source is a source. Rows without an id go, and rows that share one count as one.
     """
     rows = one_row_per_id(docs, "doc_id", first_by="text")
-    mixed = mix_sources(rows, production.SOURCE_WEIGHTS, production.BUDGET_SHARE, production.MAX_EPOCHS)
+    mixed = mix_sources(
+        rows, production.SOURCE_WEIGHTS, production.BUDGET_SHARE, production.MAX_EPOCHS
+    )
     return _beside(rows, "doc_id").join(mixed.schedule, "doc_id").select("row.*")
 
 
@@ -78,9 +86,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each reading what the one before wrote as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each reading what the one before wrote as Parquet.
+
+    They write to ``<output>/<stage>``, which must not exist yet; by default to the shared scratch
+    space. A stage's own intermediate results are freed as soon as it has written.
+    """
+    output = output or scratch_path(spark, "pipeline")
     docs = production.read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        with temporary_scratch():
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder, which gets one table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
