@@ -31,7 +31,7 @@ def _bundles(items: np.ndarray, lengths: np.ndarray) -> dict[int, tuple[int, ...
     for item, length in zip(items.tolist(), lengths[items].tolist()):
         by_length.setdefault(length, []).append(item)
     sized = [(length, item) for length, equal in by_length.items() for item in equal[:2]]
-    pairs = {one + other: (first, second) for (one, first), (other, second) in combinations(sized, 2)}
+    pairs = {one[0] + other[0]: (one[1], other[1]) for one, other in combinations(sized, 2)}
     return pairs | {length: (item,) for length, item in sized} | {0: ()}
 
 
@@ -48,7 +48,7 @@ class _Search:
         self.fills = np.bincount(bins, lengths).astype(np.int64)
 
     def improve(self, target: int) -> bool:
-        """Make the best exchange between a bin and any item of another underfull bin, if it gains."""
+        """Make the best exchange of a bin with any item of another underfull bin, if it gains."""
         fill, their_fills = self.fills[target], self.fills[self.bins]
         others = np.flatnonzero((their_fills < self._capacity) & (self.bins != target))
         if not 0 < fill < self._capacity or not len(others):

@@ -66,7 +66,7 @@ class CoverTree:
         """How far from the first point the farthest one lies."""
         return float(self._radii[0][0])
 
-    def children(self, level: int, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def children(self, level: int, centres: np.ndarray) -> tuple[np.ndarray, ...]:
         """The centres and covering radii of the children of some nodes, and which are leaves."""
         last = len(self._bounds) - 1
         above, below = self._bounds[min(level, last)], self._bounds[min(level + 1, last)]

@@ -1,7 +1,7 @@
 """A linear-chain conditional random field over the tags outside, begin and inside.
 
-After Lafferty, McCallum and Pereira, "Conditional Random Fields: Probabilistic Models for Segmenting
-and Labeling Sequence Data". Chains begin and end as if next to a token that is outside.
+After Lafferty, McCallum and Pereira, "Conditional Random Fields: Probabilistic Models for
+Segmenting and Labeling Sequence Data". Chains begin and end as if next to a token that is outside.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Exact near duplicates among embeddings, by dual traversal of cover trees.
 
 The distinct vectors of a label are sorted so that near ones lie together, and cut into bounded
-blocks. Each block becomes a cover tree. Spark drops the pairs of trees whose roots are too far apart,
-and tasks descend the other pairs. The result is exact for any data. The cost depends on its intrinsic
-dimension: where vectors point evenly in all directions, covering radii rule out little.
+blocks. Each block becomes a cover tree. Spark drops the pairs of trees whose roots are too far
+apart, and tasks descend the other pairs. The result is exact for any data. The cost depends on its
+intrinsic dimension: where vectors point evenly in all directions, covering radii rule out little.
 """
 
 from __future__ import annotations
@@ -153,24 +153,28 @@ def near_duplicate_vectors(
     within: str | None = "label",
     tree_points: int = TREE_POINTS,
 ) -> DataFrame:
-    """Link all rows with equal ``within`` whose ``embedding`` have a cosine of ``threshold`` or more.
+    """Link all rows of equal ``within`` whose ``embedding`` reach a cosine of ``threshold``.
 
     Returns per vector ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
     (the smallest id that links lead to, its own included) and ``kept`` (it is that smallest).
     Cosines are in double precision. Copies are searched once for all. ``tree_points`` bounds a
     task's memory and does not affect the result. Without ``within``, all rows are compared.
 
-    A vector links with nothing if it or its label is null, if it is empty or zero, or if a component
-    is null or not finite; nor with one of another length. Rows without an id are left out, and of
-    rows that share one the greatest counts. Other columns are ignored; no rows give no rows.
+    A vector links with nothing if it or its label is null, if it is empty or zero, or if a
+    component is null or not finite; nor with one of another length. Rows without an id are left
+    out, and of rows that share one the greatest counts. Other columns are ignored; no rows give no
+    rows.
     """
     if not -1 <= threshold <= 1 or tree_points < 1:
         raise ValueError("The threshold must be a cosine, and trees not empty")
     vectors = store(_identified_vectors(embeddings, within), "vectors")
     usable = vectors.where(F.col("digest").isNotNull())
-    copies = usable.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
+    copies = usable.groupBy("digest").agg(
+        F.min("vec_id").alias("node"), F.count("*").alias("weight")
+    )
     classes = store(copies.withColumn("self_linked", F.lit(True)), "classes")
-    distinct = usable.join(classes.select(F.col("node").alias("vec_id"), "weight"), "vec_id").select(
+    standing = classes.select(F.col("node").alias("vec_id"), "weight")
+    distinct = usable.join(standing, "vec_id").select(
         F.xxhash64("label", F.size("vector")).alias("space"),
         F.arrow_udf(_cells, "bigint")("vector").alias("cell"),
         "vec_id",

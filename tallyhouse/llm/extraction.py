@@ -4,8 +4,8 @@ A host's pages become one stream of tokens: each block's words between marks for
 markup. The stream's suffix array shows which long runs of tokens occur on several different pages.
 Blocks that such runs cover are the site's template, and go; the runs unique to a page stay.
 
-Markup settles what repeats cannot: furniture that is named as such goes even from a host's only page,
-and text that is declared to be the article needs stronger evidence before it goes.
+Markup settles what repeats cannot: furniture that is named as such goes even from a host's only
+page, and text that is declared to be the article needs stronger evidence before it goes.
 """
 
 from __future__ import annotations
@@ -88,7 +88,8 @@ class _Shard:
         self._slots = np.array([block.slot for block in self.blocks], np.int64)
         # Copies of a page count as one page, or a mirrored article would look like template.
         editions: dict[tuple[str, ...], int] = {}
-        contents = (tuple(block.text for block in compress(page, _own_text(page))) for page in pages)
+        own_blocks = (compress(page, _own_text(page)) for page in pages)
+        contents = (tuple(block.text for block in blocks) for blocks in own_blocks)
         self._editions = np.array([editions.setdefault(each, len(editions)) for each in contents])
         self._pages = arrays.owners_of(np.diff(self.bounds))
 
@@ -112,12 +113,12 @@ class _Shard:
         support, editions = self._support(run), self._editions.max() + 1
         slots = np.unique(self._slots, return_inverse=True)[1]
         repeated = support > 1
-        slot_share = (np.bincount(slots, self.sizes * repeated) / np.bincount(slots, self.sizes))[slots]
+        slot_shares = np.bincount(slots, self.sizes * repeated) / np.bincount(slots, self.sizes)
         slot_pages = np.bincount(np.unique(slots << 32 | self._editions[self._pages]) >> 32)[slots]
         declared = np.array([block.zone > UNMARKED for block in self.blocks], bool)
         pages, share = np.where(declared[:, None], _DECLARED, _UNDECLARED).T
         everywhere = (support >= pages) & (support > share * editions)
-        return everywhere | (repeated & (slot_pages >= pages) & (slot_share > share))
+        return everywhere | (repeated & (slot_pages >= pages) & (slot_shares[slots] > share))
 
 
 def _extract(rows: list[dict], run: int) -> Iterator[dict]:
@@ -155,13 +156,15 @@ def _extract_shards(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.
         yield pa.RecordBatch.from_pylist(list(_extract(held, run)), _RESULT)
 
 
-def extract_main_text(pages: DataFrame, min_run: int = 8, shard_pages: int = SHARD_PAGES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, min_run: int = 8, shard_pages: int = SHARD_PAGES
+) -> DataFrame:
     """The article of each row of ``page_id``, ``url`` and ``html``, without what surrounds it.
 
-    Returns ``page_id``, ``url``, ``text`` (the kept blocks joined by one space), ``n_chars``, and the
-    words dropped as ``n_repeated_words`` (template) and ``n_marked_words`` (by markup alone). Runs of
-    ``min_run`` tokens count as repeats. A large host is dealt into shards of about ``shard_pages``
-    pages; its template recurs within each.
+    Returns ``page_id``, ``url``, ``text`` (the kept blocks joined by one space), ``n_chars``, and
+    the words dropped as ``n_repeated_words`` (template) and ``n_marked_words`` (by markup alone).
+    Runs of ``min_run`` tokens count as repeats. A large host is dealt into shards of about
+    ``shard_pages`` pages; its template recurs within each.
 
     Every row gives one row, even with a null or repeated id. Null html gives an empty text, and
     broken html is read as far as it goes. Pages without a url count as one host. Other columns are

@@ -43,7 +43,9 @@ def _arrival(term: Column, weight: Column, sample: int) -> Column:
     return -F.log(x * y) * v * steps
 
 
-def weighted_fingerprints(terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES) -> DataFrame:
+def weighted_fingerprints(
+    terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES
+) -> DataFrame:
     """``keys`` and ``fingerprint`` for rows of ``keys``, ``term`` and ``weight``, one per term.
 
     A fingerprint has eight hexadecimal digits per sample. They hash the winning arrival, which its
@@ -67,11 +69,11 @@ def weighted_fingerprints(terms: DataFrame, keys: Sequence[str], samples: int =
 
 
 def word_weights(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys``, ``term`` (a word's hash) and ``weight`` (its count); one row of nulls for no words."""
+    """``keys``, ``term`` (a word's hash) and ``weight`` (its count); nulls for no words."""
     words = F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
     hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
     terms, ends, number = F.col("_terms"), F.col("_ends"), F.col("_number")
-    run_ends = F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at))
+    run_ends = F.transform(terms, lambda term, n: F.when(~term.eqNullSafe(F.get(terms, n + 1)), n))
     runs = (
         documents.select(*keys, hashes.alias("_terms"))
         .withColumn("_ends", F.array_compact(run_ends))

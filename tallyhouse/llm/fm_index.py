@@ -1,8 +1,8 @@
 """An FM-index over the words of one shard, and matching statistics against it.
 
 After Ferragina and Manzini, "Opportunistic Data Structures with Applications", and Ohlebusch, Gog
-and Kügel, "Computing Matching Statistics and Maximal Exact Matches on Compressed Full-Text Indexes".
-Every operation takes arrays, so that thousands of searches advance together.
+and Kügel, "Computing Matching Statistics and Maximal Exact Matches on Compressed Full-Text
+Indexes". Every operation takes arrays, so that thousands of searches advance together.
 """
 
 from __future__ import annotations
@@ -103,8 +103,8 @@ class FMIndex:
         matched = np.zeros(len(lengths), np.int64)
         edges = np.array([matched, matched + self._size])
         while (busy := places >= firsts).any():
-            firsts, places, limits, matched = firsts[busy], places[busy], limits[busy], matched[busy]
-            edges, wanted = edges[:, busy], symbols[places]
+            firsts, places, limits = firsts[busy], places[busy], limits[busy]
+            matched, edges, wanted = matched[busy], edges[:, busy], symbols[places]
 
             narrowed = self._symbols_below[wanted] + self._transform.rank(wanted, edges)
             extends = (wanted > 0) & self._owners.has_smaller(limits, narrowed)

@@ -29,10 +29,11 @@ _ENDS = {
 }
 # Words in a class, id or role that mark furniture, and those that mark the main text.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "related replies share sharing sidebar social sponsor sponsored subscribe toolbar "
+    "widget".split()
 )
 _MAIN_NAMES = frozenset("article articlebody content entry main post story".split())
 

@@ -147,7 +147,8 @@ def _neighbouring_groups(groups: DataFrame, threshold: Fraction) -> DataFrame:
     matrix = groups.select("group_id", F.explode("content.tokens").alias("token"))
     frequent = store(matrix.groupBy("token").count().where(F.col("count") > 1), "tokens")
     spread = F.collect_list(F.struct("token", "count")).alias("spread")
-    open_groups = groups.join(matrix.join(frequent, "token").groupBy("group_id").agg(spread), "group_id")
+    spreads = matrix.join(frequent, "token").groupBy("group_id").agg(spread)
+    open_groups = groups.join(spreads, "group_id")
     schema = "group_id bigint, smallest bigint, largest bigint, token array<bigint>"
     listed = open_groups.mapInArrow(partial(_probes, threshold=threshold), schema)
     probes = store(listed.withColumn("token", F.explode("token")), "probes")
@@ -230,19 +231,20 @@ def near_duplicates(
     least = Fraction(threshold).limit_denominator(10**6)
     size, count = F.col("n_shingles"), (F.octet_length("shared") / _TOKEN_BYTES).cast("bigint")
     can_link = (size > 0) & _reaches(count, size, least)
-    digest = F.unhex(F.sha2(F.concat(size.cast("string").cast("binary"), F.lit(b":"), "shared"), 256))
+    sized_set = F.concat(size.cast("string").cast("binary"), F.lit(b":"), "shared")
     sets = shared_shingles(identified_texts(documents), shingle_words).withColumns(
         {
-            "digest": F.when(can_link, digest),
+            "digest": F.when(can_link, F.unhex(F.sha2(sized_set, 256))),
             "self_linked": _reaches(count, 2 * size - count, least),
             "shared": F.when(can_link, F.col("shared")),
         }
     )
     sets = store(sets, "shingles")
     alike = sets.where(F.col("digest").isNotNull()).groupBy("digest", "self_linked")
-    classes = store(alike.agg(F.min("doc_id").alias("node"), F.count("*").alias("weight")), "classes")
+    counted = alike.agg(F.min("doc_id").alias("node"), F.count("*").alias("weight"))
+    classes = store(counted, "classes")
     standing = classes.select(F.col("node").alias("doc_id"), "weight")
-    representatives = sets.select("doc_id", "n_shingles", "shared").dropna().join(standing, "doc_id")
-    groups = store(_partition(representatives, group_members), "groups")
+    linkable = sets.select("doc_id", "n_shingles", "shared").dropna()
+    groups = store(_partition(linkable.join(standing, "doc_id"), group_members), "groups")
     links = store(_links(groups, least), "links")
     return label_members(sets.select("doc_id", "n_shingles", "digest"), classes, links, "doc_id")

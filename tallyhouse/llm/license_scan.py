@@ -1,9 +1,10 @@
 """Find license notices, even edited ones, by voting on diagonals.
 
-Every run of three words in a document is joined, by its hash, to the places where templates have it.
-A hit at word d of the document and word t of a template votes for the diagonal d - t. A verbatim notice
-puts all its votes on one diagonal; inserted or missing words shift them to neighbouring ones, which
-are merged into a band. A band with enough votes is verified by aligning its hits in order.
+Every run of three words in a document is joined, by its hash, to the places where templates have
+it. A hit at word d of the document and word t of a template votes for the diagonal d - t. A
+verbatim notice puts all its votes on one diagonal; inserted or missing words shift them to
+neighbouring ones, which are merged into a band. A band with enough votes is verified by aligning
+its hits in order.
 """
 
 from __future__ import annotations
@@ -95,7 +96,7 @@ def _bands(hits: DataFrame) -> DataFrame:
 
 
 def align(hits: list[tuple[int, int]]) -> tuple[int, int, int]:
-    """The span of the longest chain of hits that ascends in both texts, and the words it matches."""
+    """The span of the longest chain of hits that ascends in both texts, and its matched words."""
     hits = sorted(hits, key=lambda hit: (hit[0], -hit[1]))
     places, tails, previous = [], [], []
     for number, (_, place) in enumerate(hits):
@@ -130,20 +131,18 @@ def scan_licenses(
     """Find every place in each whole ``text`` where a template stands.
 
     Returns per document ``doc_id``, ``n_words`` and its ``matches`` in order: ``start`` and ``end``
-    (words from 0, end exclusive), ``label``, ``base`` and ``score`` (matched words over the longer of
-    template and span). Words are runs of digits, letters and non-ASCII characters, with A to Z in
-    lower case. Base templates and short ones must stand verbatim; of others, ``min_coverage`` of the
-    words must. Matches may overlap.
+    (words from 0, end exclusive), ``label``, ``base`` and ``score`` (matched words over the longer
+    of template and span). Words are runs of digits, letters and non-ASCII characters, with A to Z
+    in lower case. Base templates and short ones must stand verbatim; of others, ``min_coverage`` of
+    the words must. Matches may overlap.
 
-    A null text has no words. Rows without an id are left out, and of rows that share one the greatest
-    text counts. Other columns are ignored; no rows give no rows.
+    A null text has no words. Rows without an id are left out, and of rows that share one the
+    greatest text counts. Other columns are ignored; no rows give no rows.
     """
     grams = _template_grams(documents.sparkSession, templates, min_coverage)
     hits = store(_hits(identified_texts(documents), grams), "hits")
     found = _verified(_bands(hits))
     sizes = hits.where(F.col("word") == 0).select("doc_id", "n_words")
-    return (
-        sizes.unionByName(found, allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_list("match")).alias("matches"))
-    )
+    by_document = sizes.unionByName(found, allowMissingColumns=True).groupBy("doc_id")
+    in_order = F.sort_array(F.collect_list("match"))
+    return by_document.agg(F.max("n_words").alias("n_words"), in_order.alias("matches"))

@@ -51,7 +51,9 @@ NOTICES = (
         "mpl-2",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    Template("unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "unlicense", "This is free and unencumbered software released into the public domain."
+    ),
     Template(
         "gnu",
         "is free software: you can redistribute it and/or modify it under the terms of the GNU "

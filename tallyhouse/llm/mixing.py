@@ -1,10 +1,10 @@
 """Mix sources to target weights by weighted fair queueing, in Spark's own functions.
 
-Each source is a queue of its documents, shuffled anew for every pass over it. A document finishes at
-a virtual time: the words that its source has sent by then, divided by the source's weight. The mix is
-all queues sorted by that time and cut off at the budget. A source that runs out drops out of the
-race, which hands its share to the others by weight. After Demers, Keshav and Shenker, "Analysis and
-Simulation of a Fair Queueing Algorithm".
+Each source is a queue of its documents, shuffled anew for every pass over it. A document finishes
+at a virtual time: the words that its source has sent by then, divided by the source's weight. The
+mix is all queues sorted by that time and cut off at the budget. A source that runs out drops out of
+the race, which hands its share to the others by weight. After Demers, Keshav and Shenker, "Analysis
+and Simulation of a Fair Queueing Algorithm".
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ Weights = Mapping[str | None, float] | Sequence[float]
 class Mix(NamedTuple):
     """``schedule`` has the mix in training order, and ``documents`` what it takes of each.
 
-    ``schedule``: ``doc_id``, ``epoch`` (the pass over its source, from 0), ``size``, ``finish`` (its
-    virtual time) and ``position`` (the words before it in the mix).
+    ``schedule``: ``doc_id``, ``epoch`` (the pass over its source, from 0), ``size``, ``finish``
+    (its virtual time) and ``position`` (the words before it in the mix).
 
     ``documents``: ``doc_id``, ``size``, ``source_size``, ``target`` (its source's), ``taken``
     (words, repeats counted), ``copies`` and ``source``.
@@ -62,7 +62,8 @@ def _closing_time(sources: DataFrame, budget: float, all_weight: float, epochs:
     """
     supplied = sources.withColumn("supply", epochs * F.col("source_size"))
     timed = supplied.withColumn("runs_out", F.col("supply") / F.col("weight"))
-    summed = with_running_totals(timed, ["runs_out", "queue"], {"given": "supply", "gone": "weight"})
+    totals = {"given": "supply", "gone": "weight"}
+    summed = with_running_totals(timed, ["runs_out", "queue"], totals)
     left = budget - (F.col("given") - F.col("supply"))
     sharing = F.greatest(all_weight - F.col("gone"), F.lit(0.0)) + F.col("weight")
     return summed.agg(F.max(left / sharing)).first()[0] or 0.0
@@ -75,12 +76,13 @@ def mix_sources(
     max_epochs: int = 1,
     seed: int = 0,
 ) -> Mix:
-    """Fill ``budget_share`` times the corpus's words from its sources, in proportion to ``weights``.
+    """Fill ``budget_share`` times the corpus's words from its sources, by their ``weights``.
 
     ``weights`` maps names to weights, 0 for any other; or is a list that the sources take in turn,
-    by code point with null last. No document is taken over ``max_epochs`` times. Documents are taken
-    whole, so each source ends within about one document of its target, and the mix never exceeds
-    the budget. The result depends on ids and ``seed`` alone; ties fall by the shuffled order.
+    by code point with null last. No document is taken over ``max_epochs`` times. Documents are
+    taken whole, so each source ends within about one document of its target, and the mix never
+    exceeds the budget. The result depends on ids and ``seed`` alone; ties fall by the shuffled
+    order.
 
     A null text has size 0, and a null source is a source. Rows without an id are left out, and of
     rows that share one the longest counts. Other columns are ignored; no rows give no rows.

@@ -1,7 +1,7 @@
 """Running totals and successors over a whole table, without a task that sees all of it.
 
-The rows are sorted into ranges, which are stored so that a lost task cannot draw them anew. A window
-works within each range, and one broadcast row per range carries what lies outside it.
+The rows are sorted into ranges, which are stored so that a lost task cannot draw them anew. A
+window works within each range, and one broadcast row per range carries what lies outside it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ _RANGE = "_range"
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return store(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()), "ranges")
+    ranged = rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())
+    return store(ranged, "ranges")
 
 
 def with_running_totals(

@@ -1,7 +1,8 @@
 """Pack documents into as few training sequences as possible, cutting only those that are too long.
 
-Pieces are dealt evenly to shards of some thousand documents. Each shard is packed by best fit and then
-improved by a swap-based local search (``bins``). Sharding costs about half a sequence per shard.
+Pieces are dealt evenly to shards of some thousand documents. Each shard is packed by best fit and
+then improved by a swap-based local search (``bins``). Sharding costs about half a sequence per
+shard.
 """
 
 from __future__ import annotations
@@ -57,7 +58,8 @@ def _pack_shard(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa
 def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """Give rows of ``doc_id``, ``piece`` and ``length`` a ``sequence_id`` and an ``offset`` in it.
 
-    A sequence's pieces lie end to end from 0, and in one partition. Other columns are carried along.
+    A sequence's pieces lie end to end from 0, and in one partition. Other columns are carried
+    along.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.schema]).add("sequence_id", LongType()).add("offset", LongType())
@@ -79,11 +81,9 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    return packed.groupBy("sequence_id").agg(pieces).select(
-        "sequence_id",
-        F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.offset").alias("offsets"),
+    """Each ``sequence_id`` with its token ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate(pieces["ids"], F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    return packed.groupBy("sequence_id").agg(
+        ids.alias("ids"), pieces["doc_id"].alias("doc_ids"), pieces["offset"].alias("offsets")
     )

@@ -39,9 +39,10 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn word vectors from all documents, and ``labels.quality`` (0 or 1) from a sample of them.
 
-    The network sees at most ``max_examples`` labelled documents, drawn by a hash of ``doc_id``. Labels
-    that are null, or name no document, are passed over; of conflicting ones, 0 counts. Without both
-    kinds of label the model gives every text one score: 0.5 if there are no labels at all.
+    The network sees at most ``max_examples`` labelled documents, drawn by a hash of ``doc_id``.
+    Labels that are null, or name no document, are passed over; of conflicting ones, 0 counts.
+    Without both kinds of label the model gives every text one score: 0.5 if there are no labels at
+    all.
     """
     vectors = learn_word_vectors(documents)
 

@@ -183,10 +183,12 @@ WITH worded AS (
     FROM documents),
 places AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place,
-        unnest([md5(array_to_string(words[i:i + 49], ' ')) FOR i IN range(1, len(words) - 48)]) AS run
+        unnest([md5(array_to_string(words[i:i + 49], ' ')) FOR i IN range(1, len(words) - 48)])
+            AS run
     FROM worded),
 judged AS (
-    SELECT *, run IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeats FROM places),
+    SELECT *, run IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeats
+    FROM places),
 marked AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone
     FROM judged)

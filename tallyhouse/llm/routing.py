@@ -1,9 +1,9 @@
 """Deal the stretches of a corpus to shards so that any two equal windows of words meet in one.
 
-A window's *anchor* is the smallest hash among its shorter grams, so equal windows have equal anchors.
-Neighbouring windows with one anchor make a *passage*. A passage whose anchor no other document has
-cannot repeat, and stays behind. The others go to the *home* of their anchor, which is named after
-where the anchor first occurs; so a copy travels in one piece to its original.
+A window's *anchor* is the smallest hash among its shorter grams, so equal windows have equal
+anchors. Neighbouring windows with one anchor make a *passage*. A passage whose anchor no other
+document has cannot repeat, and stays behind. The others go to the *home* of their anchor, which is
+named after where the anchor first occurs; so a copy travels in one piece to its original.
 
 Two things keep shards bounded. An anchor that many documents hold has several replicas of its home.
 An anchor that many *different* passages hold is crowded: those passages are routed again with whole
@@ -40,7 +40,9 @@ _PIECES = (
 )
 
 
-def _passages(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
+def _passages(
+    batches: Iterator[pa.RecordBatch], window: int, gram: int
+) -> Iterator[pa.RecordBatch]:
     """Each passage's place, anchor and content hash, and whether its region has it no earlier."""
     grams_per_window = window - gram + 1
     for chunk in arrays.chunks(batches):
@@ -83,7 +85,8 @@ def _routes(passages: DataFrame, holders_per_home: int) -> DataFrame:
     shared = store(anchors.where(F.col("first_doc") < F.col("last_doc")), "anchors")
 
     crowded = F.col("varies") & (F.col("holders") > holders_per_home)
-    adds_to_index = F.col("is_new") & ((doc_id == F.col("first_doc")) | (content != F.col("original")))
+    is_copy = (doc_id > F.col("first_doc")) & (content == F.col("original"))
+    adds_to_index = F.col("is_new") & ~is_copy
     # Powers of two, so that neighbouring passages mostly agree and stay together.
     replicas = F.pow(2, F.ceil(F.log2(F.ceil(F.col("holders") / holders_per_home)))).cast("bigint")
     route = F.struct(
@@ -112,7 +115,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
                 for name in ("offset", "windows", "home", "replicas")
             )
             regions, before = all_regions[chosen], arrays.bounds_of(windows)
-            runs = arrays.run_bounds(arrays.changes(regions, homes, replicas, offsets - before[:-1]))
+            left_out = offsets - before[:-1]
+            runs = arrays.run_bounds(arrays.changes(regions, homes, replicas, left_out))
             lengths = np.diff(before[runs])
             most = _WINDOWS_PER_REGION if role == "crowded" else _WINDOWS_PER_PIECE
             cuts = -(-lengths // most)
@@ -139,7 +143,7 @@ def _route(regions: DataFrame, window: int, gram: int, holders_per_home: int) ->
 
 
 def route_windows(texts: DataFrame, window: int, holders_per_home: int) -> DataFrame:
-    """Pieces ``doc_id, start, n_words, text`` of the texts, with ``home``, ``replicas`` and ``role``.
+    """Pieces ``doc_id, start, n_words, text``, each with ``home``, ``replicas`` and ``role``.
 
     Every window that an earlier document has too lies in a piece whose role is ``streamed``. Some
     earlier document has it in an ``indexed`` piece of the same home and number of replicas.
@@ -147,5 +151,6 @@ def route_windows(texts: DataFrame, window: int, holders_per_home: int) -> DataF
     whole = texts.withColumn("start", F.lit(0).cast("bigint"))
     coarse = _route(whole, window, max(1, window // 3), holders_per_home)
     is_crowded = F.col("role") == "crowded"
-    fine = _route(coarse.where(is_crowded).select(*_REGION, "text"), window, window, holders_per_home)
+    crowded = coarse.where(is_crowded).select(*_REGION, "text")
+    fine = _route(crowded, window, window, holders_per_home)
     return coarse.where(~is_crowded).unionByName(fine)

@@ -12,7 +12,9 @@ from tallyhouse.llm.secret_features import HARMLESS_CUES, KEY_PREFIXES, SECRET_C
 _HEX = "0123456789abcdef"
 _BASE62 = string.ascii_letters + string.digits
 _BASE64 = _BASE62 + "+/"
-_SYLLABLES = "a an ba con de é en er for gi in ing ka la ment mo ñ on pre re sch st te tion ü".split()
+_SYLLABLES = (
+    "a an ba con de é en er for gi in ing ka la ment mo ñ on pre re sch st te tion ü"
+).split()
 _COMMON = "the a is was of to and for with your my this in use set new not".split()
 # Ways to give a name a value.
 _ASSIGNMENTS = ('{}="{}"', '{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{} = '{}';", "--{} {}")
@@ -40,12 +42,12 @@ class _Writer(random.Random):
         kinds = (_COMMON, _COMMON, SECRET_CUES, *([self.word()] for _ in range(6)))
         words = [self.choice(self.choice(kinds)) for _ in range(self.randint(2, 9))]
         case = self.choice([str, str, str.capitalize, str.capitalize, str.title, str.upper])
-        return case(self.choice([" "] * 6 + [", ", "!! ", "### ", ".*** "]).join(words)) + self.choice(
-            ["", ".", ".", ":", "?"]
-        )
+        gap = self.choice([" "] * 6 + [", ", "!! ", "### ", ".*** "])
+        return case(gap.join(words)) + self.choice(["", ".", ".", ":", "?"])
 
     def name(self, cues: list[str]) -> str:
-        name = self.choice(["", "", "api_", "db_", "client-", f"{self.word()}_"]) + self.choice(cues)
+        prefix = self.choice(["", "", "api_", "db_", "client-", f"{self.word()}_"])
+        name = prefix + self.choice(cues)
         return self.choice([str, str, str.upper, str.title])(name)
 
     def issued_key(self) -> str:
@@ -59,7 +61,8 @@ class _Writer(random.Random):
     def password(self) -> str:
         memorable = self.choice([str, str.title])(self.word()) + self.noise(string.digits, 1, 4)
         alphabet = self.choice([_BASE62, _BASE64, _BASE62 + "!#$%&*", _HEX, _BASE62.lower()])
-        return self.choice([memorable + self.choice(["", "!"]), *[self.noise(alphabet, 10, 44)] * 2])
+        memorable += self.choice(["", "!"])
+        return self.choice([memorable, *[self.noise(alphabet, 10, 44)] * 2])
 
     def harmless_value(self) -> str:
         words, number = [self.word() for _ in range(3)], self.noise(string.digits, 1, 4)
@@ -80,7 +83,7 @@ class _Writer(random.Random):
         )
 
     def harmless(self) -> str:
-        placeholder = self.choice(["None", "null", "true", "xxxx", "********", "$VALUE", "getenv()"])
+        placeholder = self.choice("None null true xxxx ******** $VALUE getenv()".split())
         return self.choice(
             [
                 self.harmless_value(),
@@ -88,7 +91,8 @@ class _Writer(random.Random):
                 self.choice(_ASSIGNMENTS).format(self.word(), self.harmless_value()),
                 self.choice(_ASSIGNMENTS).format(self.name(SECRET_CUES), placeholder),
                 self.choice(_ASSIGNMENTS + _SENTENCES).format(
-                    self.name(HARMLESS_CUES), self.choice([self.noise(_HEX, 7, 64), self.harmless_value()])
+                    self.name(HARMLESS_CUES),
+                    self.choice([self.noise(_HEX, 7, 64), self.harmless_value()]),
                 ),
             ]
         )
@@ -104,7 +108,10 @@ class _Writer(random.Random):
                 (self.choice(_ASSIGNMENTS).format(self.word(), "{}"), self.issued_key()),
                 (named, self.issued_key()),
                 *[(named, self.password())] * 4,
-                (f"Authorization: {self.choice(['Bearer', 'Basic'])} {{}}", self.noise(_BASE62, 16, 60)),
+                (
+                    f"Authorization: {self.choice(['Bearer', 'Basic'])} {{}}",
+                    self.noise(_BASE62, 16, 60),
+                ),
                 (f"{self.word()}://{self.word()}:{{}}@{self.word()}.example.com", self.password()),
                 (
                     f"-----BEGIN {armour}\n{{}}\n-----END {armour}",

@@ -11,15 +11,22 @@ from tallyhouse.llm.words import Words, byte_flags
 
 # The beginnings of well-known kinds of keys and tokens.
 KEY_PREFIXES = (
-    "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ sk_test_ xoxb- xoxp- eyJ"
+    "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ sk_test_ "
+    "xoxb- xoxp- eyJ"
 ).split()
 # The endings of names that announce a secret, and names that announce a harmless value.
-SECRET_CUES = "password passwd pwd passphrase pass secret token key credentials bearer basic".split()
+SECRET_CUES = (
+    "password passwd pwd passphrase pass secret token key credentials bearer basic"
+).split()
 HARMLESS_CUES = "id commit sha256 md5 checksum version build order isbn etag".split()
 
 _TOKEN_BYTES = byte_flags(r"""[^\x00-\x20"'`=:,;()\[\]{}<>@|\\]""")
-_KINDS = byte_flags("[a-z]", "[A-Z]", "[0-9]", "[g-zG-Z]", r"[.]", "[-_+/]", r"[\x80-\xFF]", "[!#-&*?^~]")
+_KINDS = byte_flags(
+    "[a-z]", "[A-Z]", "[0-9]", "[g-zG-Z]", r"[.]", "[-_+/]", r"[\x80-\xFF]", "[!#-&*?^~]"
+)
 _GAPS = byte_flags(r"[ \t]", r"[\r\n]", "=", ":", "[\"'`]", "@", r"[,;()\[\]{}<>|\\]")
+_CASES_AND_DIGITS = 0b0111
+_EQUALS_OR_COLON = 0b1100
 _LENGTHS = np.array([3, 6, 8, 12, 16, 20, 24, 32, 37, 41, 64])
 _CUES = (
     "(?i)(" + "|".join(SECRET_CUES) + ")$",
@@ -53,8 +60,9 @@ def _shapes(distinct: pa.Array) -> np.ndarray:
     tokens = tokenize(distinct)
     kinds = np.frombuffer(tokens.data.translate(_KINDS), np.uint8)
     lengths = tokens.ends - tokens.starts
-    turns = arrays.bounds_of(arrays.changes(kinds & 7))
-    mix = np.searchsorted([0.15, 0.3, 0.45], (turns[tokens.ends] - turns[tokens.starts + 1]) / lengths)
+    turns = arrays.bounds_of(arrays.changes(kinds & _CASES_AND_DIGITS))
+    turn_rates = (turns[tokens.ends] - turns[tokens.starts + 1]) / lengths
+    mix = np.searchsorted([0.15, 0.3, 0.45], turn_rates)
     roles = np.zeros(len(tokens), np.int64)
     for role, pattern in enumerate(_CUES, 1):
         roles[pc.match_substring_regex(distinct, pattern).to_numpy(zero_copy_only=False)] = role
@@ -68,7 +76,7 @@ def describe(texts: pa.Array, tokens: Words) -> np.ndarray:
         return np.zeros((len(_VALUES), 0), np.int32)
     coded = tokens.strings().dictionary_encode()
     kinds, sizes, mix, roles = _shapes(coded.dictionary).take(coded.indices.to_numpy(), axis=1)
-    form = (kinds & 7) * 3 + (sizes > 1) + (sizes > 4)
+    form = (kinds & _CASES_AND_DIGITS) * 3 + (sizes > 1) + (sizes > 4)
     owners, places = arrays.owners_of(tokens.counts), arrays.ranges(0, tokens.counts)
 
     def earlier(values: np.ndarray, steps: int = 1) -> np.ndarray:
@@ -80,13 +88,14 @@ def describe(texts: pa.Array, tokens: Words) -> np.ndarray:
     gap_after = np.bitwise_or.reduceat(marks, edges)[::2].astype(np.int32)
     gap_before, cue = earlier(gap_after), earlier(roles)
 
-    assignments = np.bincount(owners, (gap_after & 12) > 0, len(texts)) / np.maximum(tokens.counts, 1)
+    assigns = (gap_after & _EQUALS_OR_COLON) > 0
+    assignments = np.bincount(owners, assigns, len(texts)) / np.maximum(tokens.counts, 1)
     holds_key = pc.match_substring(texts, "PRIVATE KEY-----").to_numpy(zero_copy_only=False)
     files = (np.searchsorted([0.01, 0.05, 0.2], assignments) * 2 + holds_key).astype(np.int32)
     features = [
         kinds,
         kinds * _SIZES + sizes,
-        (mix * _SIZES + sizes) * 8 + (kinds & 7),
+        (mix * _SIZES + sizes) * 8 + (kinds & _CASES_AND_DIGITS),
         roles,
         gap_before,
         gap_after,

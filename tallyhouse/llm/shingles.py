@@ -86,7 +86,8 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> _Postings:
 def _post(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Send postings to their shingle's bucket, but only one for each shingle of a chunk of texts.
 
-    The others are known to be shared, and go by document. This spreads a shingle that is everywhere.
+    The others are known to be shared, and go by document. This spreads a shingle that is
+    everywhere.
     """
     for chunk in arrays.chunks(batches, size=2 * arrays.CHUNK_BYTES):
         ids = chunk["doc_id"].to_numpy()
@@ -95,7 +96,8 @@ def _post(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterat
         postings = _Postings(shingles, np.repeat(ids, sizes), np.full(len(shingles), _UNKNOWN))
         repeated, surplus = postings.repeats()
         postings.kinds[repeated] = _SHARED
-        yield postings.pack(np.where(surplus, postings.documents.view(np.uint64), shingles), buckets)
+        keys = np.where(surplus, postings.documents.view(np.uint64), shingles)
+        yield postings.pack(keys, buckets)
 
 
 def _drop_private(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -114,7 +116,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shared_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, and as ``shared`` the sorted 64-bit hashes that others have too."""
+    """``doc_id``, ``n_shingles``, and as ``shared`` the sorted hashes that others have too."""
     buckets = partitions_for(texts, F.octet_length("text") + 1, TEXT_BYTES_PER_BUCKET)
     # Where a posting goes depends on its chunk, so a task that runs again must form the same ones.
     return (

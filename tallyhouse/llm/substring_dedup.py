@@ -2,7 +2,8 @@
 
 ``routing`` brings text that may repeat together with its possible sources. Each shard indexes its
 sources and streams the later documents past the index. Their matching statistics give, for every
-word, the longest run from there that an earlier document has; runs of a window or more are reported.
+word, the longest run from there that an earlier document has; runs of a window or more are
+reported.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ class _Shard:
         words = Words(table["text"].combine_chunks())
         coded = words.strings().dictionary_encode()
         self._vocabulary = coded.dictionary
-        self._index = FMIndex(coded.indices.to_numpy() + 1, words.counts, table["doc_id"].to_numpy())
+        symbols = coded.indices.to_numpy() + 1
+        self._index = FMIndex(symbols, words.counts, table["doc_id"].to_numpy())
 
     def repeats(self, pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
         """The maximal intervals of the pieces that an earlier document has, of a window or more."""
@@ -50,7 +52,8 @@ class _Shard:
         firsts = firsts[arrays.changes(firsts + longest[firsts])]
         rows = np.searchsorted(words.bounds, firsts, "right") - 1
         starts = pieces["start"].to_numpy()[rows] + firsts - words.bounds[rows]
-        return pa.record_batch({"doc_id": ids[rows], "start": starts, "end": starts + longest[firsts]})
+        ends = starts + longest[firsts]
+        return pa.record_batch({"doc_id": ids[rows], "start": starts, "end": ends})
 
 
 def _search(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -128,5 +131,6 @@ def remove_repeated_passages(
         raise ValueError("Windows, shards and homes must not be empty")
     texts = identified_texts(documents)
     found = _repeated_intervals(route_windows(texts, window, holders_per_home), window, shard_words)
-    listed = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("intervals"))
+    intervals = F.collect_list(F.struct("start", "end")).alias("intervals")
+    listed = found.groupBy("doc_id").agg(intervals)
     return texts.join(listed, "doc_id", "left").mapInArrow(_cut_out, _RESULT)

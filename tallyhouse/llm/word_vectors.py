@@ -1,11 +1,11 @@
 """Word vectors by random indexing, and documents as pools of them.
 
 Every word has a fixed, sparse, random *index vector*. Its *context vector* is the sum of the index
-vectors of its neighbours all over the corpus, so words that keep the same company point the same way.
-After Sahlgren, "An Introduction to Random Indexing".
+vectors of its neighbours all over the corpus, so words that keep the same company point the same
+way. After Sahlgren, "An Introduction to Random Indexing".
 
-Words are hashed into a fixed number of slots, which bounds the table at 8 MB for any corpus. A run of
-punctuation counts as a word, and case is kept: both say much about a text's quality.
+Words are hashed into a fixed number of slots, which bounds the table at 8 MB for any corpus. A run
+of punctuation counts as a word, and case is kept: both say much about a text's quality.
 """
 
 from __future__ import annotations
@@ -102,8 +102,8 @@ def learn_word_vectors(documents: DataFrame) -> np.ndarray:
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """For each text, its word vectors' mean and spread, and three figures that pooling would lose.
 
-    Those are the number of words, the share of distinct ones, and the share that echo one of the two
-    words before. A text without words has zeros.
+    Those are the number of words, the share of distinct ones, and the share that echo one of the
+    two words before. A text without words has zeros.
     """
     pooled = [np.zeros((0, FEATURES), np.float32)]
     for chunk in arrays.chunks([pa.record_batch({"text": texts})]):
@@ -119,6 +119,7 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
             used = vectors[slots[start:end]]
             means[row], squares[row] = shares[start:end] @ used, shares[start:end] @ (used * used)
         spreads = np.sqrt(np.maximum(squares - means * means, 0))
-        rates = [np.diff(bounds), np.bincount(echoes, minlength=len(counts))] / np.maximum(counts, 1)
+        tallies = np.array([np.diff(bounds), np.bincount(echoes, minlength=len(counts))])
+        rates = tallies / np.maximum(counts, 1)
         pooled.append(np.column_stack([means, spreads, np.log1p(counts), *rates]).astype("f4"))
     return np.concatenate(pooled)

@@ -81,12 +81,12 @@ class Words:
     def excerpts(self, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
         """The stretches of text that hold ``counts`` words from the words ``firsts`` on."""
         spans = zip(self.starts[firsts].tolist(), self.ends[firsts + counts - 1].tolist())
-        return pa.array([self.data[start:end] for start, end in spans], pa.binary()).view(pa.string())
+        return pa.array([self.data[start:end] for start, end in spans], pa.string())
 
     def joined(self, keep: np.ndarray) -> pa.Array:
         """Each text as its marked words, joined by one space."""
         kept = np.flatnonzero(keep)
-        lists = pa.LargeListArray.from_arrays(np.searchsorted(kept, self.bounds), self.strings(kept))
+        lists = pa.LargeListArray.from_arrays(kept.searchsorted(self.bounds), self.strings(kept))
         return pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 

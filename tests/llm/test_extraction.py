@@ -16,6 +16,7 @@ from tests.llm.corpora import prose, with_clashes
 from tests.support import rows
 
 NOTICE = "We would like to tell you that this site remembers your visits"
+FRAGMENTS = "< > </ <p> </p> <li> <a <svg> </svg> <tr> \" ' = <!-- & x".split()
 SINGLE_PAGES = {
     "<p>a &amp; b&#33; &lt;p&gt;\n\t c<b>d</b><br>e<p>😀": "a & b! <p> cd e 😀",
     '<title>t</title><script>x="</p>"</script><!-- <p>c --><STYLE>p{}</STYLE>text': "text",
@@ -23,7 +24,7 @@ SINGLE_PAGES = {
     "<div>out</div><article><header><h1>Title</h1></header><p>in</article>": "Title in",
     '<article>a<div class="ad-slot">buy</div>b<div id="comments"><article>c</article>': "a b",
     '<body class="sidebar"><div class="has-sidebar"><p title="a > b">x < y</p>': "x < y",
-    '<ul><li><a href="/">Home</a><li><a href="/a">About</a></ul><p>See <a>this</a> too': "See this too",
+    '<ul><li><a href="/">Home</a><li><a>About</a></ul><p>See <a>this</a> too': "See this too",
     '<p>a<span hidden>b</span><button>c</button>d<p style="display: none">e<p>f': "ad f",
     "<p>cut off <a href='": "cut off",
     "</div></p>stray<script>never ends": "stray",
@@ -52,20 +53,19 @@ def articles():
 @given(st.lists(st.text("ab", max_size=14), min_size=1, max_size=5), st.integers(1, 5))
 def test_shared_runs_equal_a_plain_search(pages, run):
     ended = [text + chr(200 + number) for number, text in enumerate(pages)]
-    expected = [
-        max(
-            [1] + [sum(text[s : s + run] in page for page in ended) for s in range(len(text) - run + 1) if s <= at < s + run]
-        )
-        for text in ended
-        for at in range(len(text))
-    ]
+
+    def holders(text, at):
+        starts = range(max(at - run + 1, 0), min(at, len(text) - run) + 1)
+        return max((sum(text[s : s + run] in page for page in ended) for s in starts), default=1)
+
+    expected = [holders(text, at) for text in ended for at in range(len(text))]
     tokens = np.array([*map(ord, "".join(ended))])
     owners = np.repeat(np.arange(len(ended)), [*map(len, ended)])
     assert pages_sharing(tokens, owners, run).tolist() == expected
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <a <svg> </svg> <tr> \" ' = <!-- & x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_can_be_read(fragments):
     assert all(block.text.strip() for block in read_blocks(["".join(fragments)])[0])
 

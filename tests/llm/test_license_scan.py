@@ -21,7 +21,7 @@ def spans(spark, texts, templates):
 def test_base_phrases_are_found_wherever_their_words_stand_together(spark):
     phrases = {"mit": "under the mit license", "apache-2": "apache license version 2"}
     phrases = {label: text.split() for label, text in (phrases | {"cc-by-nc": "cc by nc"}).items()}
-    parts = [words[cut:][:most] for words in phrases.values() for cut in (0, 1) for most in (2, 3, 4)]
+    parts = [words[cut:][:n] for words in phrases.values() for cut in (0, 1) for n in (2, 3, 4)]
     chance = random.Random(1)
     worded = [sum(chance.choices([*parts, ["é"]], k=length), []) for length in [*range(60), 3000]]
     texts = [chance.choice([" ", "-", "_\n"]).join(words).replace("c", "C") for words in worded]

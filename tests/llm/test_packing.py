@@ -51,7 +51,7 @@ def written():
 
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_sequences_give_every_document_back_token_for_token(spark, monkeypatch, written, vocabulary):
+def test_sequences_give_back_every_token_of_every_row(spark, monkeypatch, written, vocabulary):
     monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 60)
     path = str(Path(tokenizer_file()).with_name(vocabulary))
     tokenizer, expected = Tokenizer.from_file(path), []

@@ -17,15 +17,14 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.production import tokenizer_file
 from tests.support import duckdb_over, rows
 
+STATED = [name for name in vars(queries) if hasattr(queries, f"{name.upper()}_SQL")]
+
 
 def table(folder, name, *columns):
     return dict(rows(pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))))
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["near_duplicate_documents", "near_duplicate_embeddings", "license_report", "repeated_passages"],
-)
+@pytest.mark.parametrize("name", STATED)
 def test_a_query_returns_what_its_sql_states(spark, larger_data_dir, name):
     with duckdb_over(larger_data_dir) as connection:
         expected = connection.sql(getattr(queries, f"{name.upper()}_SQL")).to_arrow_table()
@@ -69,7 +68,8 @@ def test_only_documents_with_a_token_have_secrets(spark, larger_data_dir):
         assert all(f"assign:{start}:{end},hex:{start}:{end}" in spans for start, end in places)
         assert bool(spans) == bool(re.search("(?i)[0-9a-f]{24}", texts[doc_id]))
         base = [span for span in spans.split(",") if span and not span.startswith("tagged")]
-        assert (sum(counts), digest) == (len(base), hashlib.sha256(",".join(base).encode()).hexdigest())
+        assert sum(counts) == len(base)
+        assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
 
 
 def test_each_source_comes_within_a_document_of_its_target(spark, larger_data_dir):

@@ -87,5 +87,6 @@ def test_only_a_table_with_repeated_ids_is_shuffled_for_them(spark):
     assert shuffles_in(identified_texts(documents(spark, [(1, "a"), (2, "a")]))) == 0
     repeated = documents(spark, [(1, "a"), (1, "b"), (1, None), (None, "c"), (2, None)])
     assert rows(identified_texts(repeated)) == [(1, "b"), (2, "")]
-    mapped = one_row_per_id(repeated.withColumn("map", F.create_map("key", "text")), "doc_id", "text")
+    with_map = repeated.withColumn("map", F.create_map("key", "text"))
+    mapped = one_row_per_id(with_map, "doc_id", first_by="text")
     assert rows(mapped.select("doc_id", "map.extra")) == [(1, "b"), (2, None)]

@@ -79,7 +79,8 @@ def texts():
 
 
 @pytest.mark.parametrize(
-    ("window", "shard_words", "holders"), [(50, 200_000, 64), (50, 20_000, 2), (7, 9000, 4), (1, 9000, 8)]
+    ("window", "shard_words", "holders"),
+    [(50, 200_000, 64), (50, 20_000, 2), (7, 9000, 4), (1, 9000, 8)],
 )
 def test_removed_words_equal_brute_force(spark, texts, window, shard_words, holders):
     found = remove_repeated_passages(documents(spark, texts.items()), window, shard_words, holders)
