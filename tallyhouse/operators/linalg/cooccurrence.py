@@ -1,8 +1,8 @@
 """Each item's most frequent partners: the top entries of every row of AᵀA, exactly.
 
-A is the sparse 0/1 matrix of baskets by items. Items get integer codes and fall into g groups, which
-cut AᵀA into g(g + 1)/2 tiles. A tile receives each basket's items of its two groups, counts its own
-cells in numpy, and returns only the top of each row.
+A is the sparse 0/1 matrix of baskets by items. Items get integer codes and fall into g groups,
+which cut AᵀA into g(g + 1)/2 tiles. A tile receives each basket's items of its two groups, counts
+its own cells in numpy, and returns only the top of each row.
 
 An entry of A travels once for every group that its basket has an item in: at most g times, the
 square root of twice the number of tiles, and at most as often as its basket has items. So with many
@@ -93,7 +93,8 @@ def _deal(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordB
             everywhere = _ranges(pieces * groups, np.full(len(pieces), groups))
             met = np.unique(np.concatenate([rows * groups + own, everywhere]))
             starts, counts = _matches(rows, met // groups)
-            sent, other = np.repeat(np.arange(len(rows)), counts), met[_ranges(starts, counts)] % groups
+            sent = np.repeat(np.arange(len(rows)), counts)
+            other = met[_ranges(starts, counts)] % groups
             tiles = np.minimum(own[sent], other) * groups + np.maximum(own[sent], other)
             order = np.argsort(tiles, kind="stable")
             tiles, firsts = np.unique(tiles[order], return_index=True)

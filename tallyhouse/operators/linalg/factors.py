@@ -79,7 +79,7 @@ def _reduce(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
 
 
 def factors_by_part(vectors: DataFrame, width: int, part: Column) -> dict[int, Factor]:
-    """The factor of ``values``, ``width`` features and a label, for each of a few numbered parts."""
+    """The factor of ``values``, ``width`` features and a label, for each of a few parts."""
     reduce = partial(_reduce, width=width)
     rows = vectors.select(part.alias("part"), F.lit(1).cast("bigint").alias("samples"), "values")
     by_task = rows.mapInArrow(reduce, _ROWS).withColumn("group", merge_group(vectors.sparkSession))

@@ -57,7 +57,8 @@ class Combiner(NamedTuple):
     stretch of consecutive rows, and the partial values reach the reducer in order.
 
     In ``map_reduce`` it can run on the ``map_side``, which saves a shuffle. A part is then what
-    some whole records were mapped to, in that order; equal values of different records may be apart.
+    some whole records were mapped to, in that order; equal values of different records may be
+    apart.
     """
 
     function: Reducer
