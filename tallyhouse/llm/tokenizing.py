@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import string
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,63 +22,97 @@ from tallyhouse.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 200
-_MARKER = "~"
-_PROBE = f" It's  a\ttest,\r\n\n1 2 {_MARKER} ́e ΟΔΟΣ of\x0bthe\x0cwords. "
+_REMEMBERED_UNITS = 1_000_000
+# Letters that stay letters in any case and normal form, and then ASCII punctuation.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
+_STEMS_PER_CALL = 500
+_PROBE = " It's  A\tTest,\r\n\n12 \u0301e ΟΔΟΣ. Of\x0bthe\x0cUnbelievablewords?! (so) "
+
+
+def _as_list(values: pa.Array) -> list:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _joined(blobs: pa.Array, bounds: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, blobs), b"")
 
 
 class _Encoder:
-    """A tokenizer that, if it reads each word on its own, is asked about each word only once."""
+    """A tokenizer that, if it allows, is asked about each different word only once.
+
+    It allows that if it marks the ends of words, ignores case and white space, and parts words from
+    their punctuation; a probe tells. Any other tokenizer is given whole texts.
+    """
 
     def __init__(self, definition: str) -> None:
+        # Spark's tasks fill the cores already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        self._marker, whole, *apart = self._each([_MARKER, _PROBE, *_PROBE.split()])
-        self._reads_words = len(self._marker) == 1 and whole == list(chain(*apart))
-
-    def _each(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, ID_TYPE).tobytes() for ids in self._each(texts)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words in one call, with a marker between them; one by one if a word holds it."""
-        ids = np.array(self._each([f" {_MARKER} ".join(words)])[0], ID_TYPE)
-        marks = (np.flatnonzero(ids == self._marker[0]) * ids.itemsize).tolist()
-        if len(marks) == len(words) - 1:
-            data, starts = ids.tobytes(), [0, *(mark + ids.itemsize for mark in marks)]
-            encoded = [data[start:end] for start, end in zip(starts, [*marks, None])]
-        else:
-            encoded = self._packed(words)
-        self._known.update(zip(words, encoded))
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix or ())]] = 1
+        probe = pa.array([_PROBE])
+        self._allows_words = bool(suffix) and self._by_word(probe).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as one binary value."""
-        if not self._reads_words:
-            return pa.array(self._packed(texts.to_pylist()), pa.binary())
-        if len(self._known) > _REMEMBERED_WORDS:
+        return self._by_word(texts) if self._allows_words else self._whole(texts)
+
+    def _each(self, texts: list[str]) -> Iterator[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return (np.array(encoding.ids, ID_TYPE) for encoding in encodings)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([ids.tobytes() for ids in self._each(texts.to_pylist())], pa.binary())
+
+    def _learn_stems(self, stems: list[str]) -> None:
+        """Encode runs of letters in one call, and part them again if each has one word end."""
+        [ids] = self._each([" ".join(stems)])
+        bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        if len(bounds) - 1 == len(stems):
+            self._known.update(zip(stems, _as_list(arrays.to_blobs(ids, bounds))))
+
+    def _recall(self, units: pa.Array) -> pa.Array:
+        if len(self._known) > _REMEMBERED_UNITS:
             self._known.clear()
+        coded = units.dictionary_encode()
+        distinct = _as_list(coded.dictionary)
+        new = [unit for unit in distinct if unit not in self._known]
+        stems = list(filter(str.isalpha, new))
+        for first in range(0, len(stems), _STEMS_PER_CALL):
+            self._learn_stems(stems[first : first + _STEMS_PER_CALL])
+        others = [unit for unit in new if unit not in self._known]
+        self._known.update(zip(others, (ids.tobytes() for ids in self._each(others))))
+        return pa.array([self._known[unit] for unit in distinct], pa.binary()).take(coded.indices)
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        """A plain word is two units, its stem and its punctuation; any other word is one."""
         words = Words(texts)
         coded = words.strings().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.bounds, ids), b"")
+        distinct = coded.dictionary
+        stems = pc.ascii_rtrim(distinct, string.punctuation)
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        spelt = pc.if_else(is_plain, pc.ascii_lower(distinct), distinct)
+        heads = pc.binary_length(pc.if_else(is_plain, stems, distinct)).to_numpy()
+        lengths = np.column_stack([heads, pc.binary_length(distinct).to_numpy() - heads]).ravel()
+        letters = np.frombuffer(spelt.buffers()[2] or b"", np.uint8)
+        ids = self._recall(arrays.to_blobs(letters, arrays.bounds_of(lengths)).view(pa.string()))
+        by_word = _joined(ids, np.arange(0, len(ids) + 1, 2))
+        return _joined(by_word.take(coded.indices), words.bounds)
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, ending = None, np.array(end_id, ID_TYPE).tobytes()
-    for chunk in arrays.chunks(batches):
-        encoder = encoder or _Encoder(definition)
+    # A worker keeps a broadcast value from task to task, and with it what the encoder has learnt.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = _Encoder(shared.value["definition"])
+    encoder, ending = shared.value["encoder"], np.array(end_id, ID_TYPE).tobytes()
+    for chunk in arrays.chunks(batches, size=2 * arrays.CHUNK_BYTES):
         ended = pc.binary_join_element_wise(encoder.encode(chunk["text"]), ending, b"")
         totals = pc.binary_length(ended).to_numpy().astype(np.int64) // ID_TYPE.itemsize
         counts = -(-totals // capacity)
@@ -100,14 +136,15 @@ def cut_into_pieces(
 
     Returns per piece ``doc_id``, ``piece`` (from 0), ``start`` (its document's ids before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit numbers). ``tokenizer_file`` is a local
-    JSON file of the ``tokenizers`` library; it travels with the tasks.
+    JSON file of the ``tokenizers`` library; it is broadcast, and is a few megabytes.
 
     Every row is a document, even with a null or repeated id. A null text is ``end_id`` alone.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
     return documents.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(
-        partial(_cut, definition=definition, capacity=capacity, end_id=end_id),
+        partial(_cut, shared=shared, capacity=capacity, end_id=end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
