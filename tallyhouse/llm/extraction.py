@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.frames import whole_text
-from tallyhouse.llm.html_blocks import FURNITURE, UNMARKED, Block, read_blocks
+from tallyhouse.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, read_blocks
 from tallyhouse.llm.suffixes import suffix_array
 from tallyhouse.llm.words import Words, over_runs
 from tallyhouse.operators.skew import PART, HeavyKeys
@@ -127,9 +127,9 @@ def _extract(rows: list[dict], run: int) -> Iterator[dict]:
     for row, (start, end) in zip(rows, pairwise(shard.bounds)):
         blocks, sizes = shard.blocks[start:end], shard.sizes[start:end]
         own, template = shard.is_own[start:end], is_template[start:end]
-        declared = any(block.zone > UNMARKED for block in blocks)
+        is_article = any(block.zone == ARTICLE for block in blocks)
         # An article that mostly recurs was published again, and is not template.
-        if sizes[own & ~template].sum() <= (sizes[own & template].sum() if declared else 0):
+        if sizes[own & ~template].sum() <= (sizes[own & template].sum() if is_article else 0):
             template = template & ~own
         text = " ".join(block.text for block in compress(blocks, own & ~template))
         yield row | {

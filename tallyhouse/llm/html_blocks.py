@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # Zones, by how firmly the markup calls their text the page's own.
@@ -45,6 +46,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes such as "has-sidebar" or "tag-cookies" describe a page, not the element that bears them.
 _ABOUT_THE_PAGE = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
@@ -64,6 +66,11 @@ class _Element(NamedTuple):
     zone: int
 
 
+def _decoded(text: str) -> str:
+    """Text with its character references decoded, even numbers too long for Python to read."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
     if tag in ("html", "body"):
         return UNMARKED
@@ -82,87 +89,116 @@ def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
     return FURNITURE if outer == UNMARKED and "header" in {tag, *names} else outer
 
 
+class _Open(NamedTuple):
+    """An open element, the block element that its text belongs to, and the blocks before it."""
+
+    element: _Element
+    home: _Element
+    first_block: int
+
+
 class _Reader:
     """Follows the open elements as leniently as a browser, and ends a block at every block tag."""
 
     def __init__(self, known: dict[tuple, _Element]) -> None:
-        self.blocks: list[Block] = []
+        root = _Element("", 0, UNMARKED)
         self._known = known
-        self._open = [_Element("", 0, UNMARKED)]
+        self._open = [_Open(root, root, 0)]
         self._open_tags: Counter[str] = Counter()
-        self._home = self._open[0]
+        self._blocks: list[Block] = []
         self._parts: list[str] = []
         self._linked = 0
+        self._headline: int | None = None
+        self._around_headline: list[range] = []
 
-    def text(self, text: str) -> None:
-        if self._open[-1].zone == FURNITURE != self._home.zone:
+    def read(self, html: str) -> list[Block]:
+        done = 0
+        for match in _MARKUP.finditer(html):
+            if match.start() > done:
+                self._text(html[done : match.start()])
+            done = match.end()
+            _, closes, tag, markup = match.groups()
+            if closes:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), markup)
+        self._text(html[done:])
+        self._end_block()
+        return self._without_margins()
+
+    def _without_margins(self) -> list[Block]:
+        """If an element holds the headline and most of the text, what is outside is furniture."""
+        sizes = (len(block.text) * (block.zone != FURNITURE) for block in self._blocks)
+        before = [*accumulate(sizes, initial=0)]
+        for held in self._around_headline:
+            if len(held) > 1 and 2 * (before[held.stop] - before[held.start]) > before[-1]:
+                return [
+                    block if at in held or block.zone == ARTICLE else block._replace(zone=FURNITURE)
+                    for at, block in enumerate(self._blocks)
+                ]
+        return self._blocks
+
+    def _text(self, text: str) -> None:
+        element, home, _ = self._open[-1]
+        if element.zone == FURNITURE != home.zone:
             return
-        self._parts.append(text := unescape(text))
+        self._parts.append(text := _decoded(text))
         if self._open_tags["a"]:
             self._linked += len(text.strip())
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            is_menu = self._home.zone != ARTICLE and self._linked > 0.7 * len(text)
-            zone = FURNITURE if is_menu and self._home.tag != "h1" else self._home.zone
-            self.blocks.append(Block(text, self._home.slot, zone))
+            tag, slot, zone = self._open[-1].home
+            if tag == "h1" and zone != FURNITURE and self._headline is None:
+                self._headline = len(self._blocks)
+            elif zone != ARTICLE and self._linked > 0.7 * len(text):
+                zone = FURNITURE
+            self._blocks.append(Block(text, slot, zone))
         self._parts, self._linked = [], 0
 
-    def _close(self, tag: str) -> None:
-        while self._open_tags[tag]:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+    def _end_tag(self, tag: str) -> None:
+        if tag not in _INLINE and not self._in_control():
+            self._end_block()
+        closed = None
+        while self._open_tags[tag] and closed != tag:
+            closed, first = self._open[-1].element.tag, self._open[-1].first_block
             if closed not in _INLINE:
-                self.end_block()
-                self._home = next(each for each in reversed(self._open) if each.tag not in _INLINE)
-            if closed == tag:
-                return
-
-    def end_tag(self, tag: str) -> None:
-        if tag not in _INLINE:
-            self.end_block()
-        self._close(tag)
+                self._end_block()
+                if self._headline is not None and first <= self._headline:
+                    self._around_headline.append(range(first, len(self._blocks)))
+            self._open.pop()
+            self._open_tags[closed] -= 1
 
-    def start_tag(self, tag: str, markup: str) -> None:
+    def _start_tag(self, tag: str, markup: str) -> None:
         if tag == "br":
             self._parts.append(" ")
-        elif tag not in _INLINE and not (self._open_tags["svg"] or self._open_tags["select"]):
-            self.end_block()
-            while self._home.tag == "p" or self._home.tag in _ENDS.get(tag, ()):
-                self._close(self._home.tag)
-            if tag not in _VOID:
-                self._home = self._enter(tag, markup)
-        elif tag in _INLINE and tag not in _VOID and not (tag == "svg" and markup.endswith("/")):
+        elif tag not in _INLINE and not self._in_control():
+            self._end_block()
+            while (home := self._open[-1].home.tag) == "p" or home in _ENDS.get(tag, ()):
+                self._end_tag(home)
+            self._enter(tag, markup)
+        elif tag in _INLINE and not (tag == "svg" and markup.endswith("/")):
             self._enter(tag, "" if tag == "a" else markup)
 
-    def _enter(self, tag: str, markup: str) -> _Element:
-        key = (tag, markup, self._home.slot, self._open[-1].zone)
-        if key not in self._known:
+    def _in_control(self) -> bool:
+        """Within a drawing or a list of choices, whose inner tags end no block."""
+        return bool(self._open_tags["svg"] or self._open_tags["select"])
+
+    def _enter(self, tag: str, markup: str) -> None:
+        if tag in _VOID:
+            return
+        outer, home, _ = self._open[-1]
+        if (key := (tag, markup, home.slot, outer.zone)) not in self._known:
             pairs = _ATTRIBUTE.findall(markup.lower())
             attributes = {name: "".join(values) for name, *values in pairs}
-            slot = hash((self._home.slot, tag, re.sub(r"\d+", "", attributes.get("class", ""))))
-            self._known[key] = _Element(tag, slot, _zone(tag, attributes, self._open[-1].zone))
-        self._open.append(self._known[key])
+            slot = hash((home.slot, tag, re.sub(r"\d+", "", attributes.get("class", ""))))
+            self._known[key] = _Element(tag, slot, _zone(tag, attributes, outer.zone))
+        element = self._known[key]
+        self._open.append(_Open(element, home if tag in _INLINE else element, len(self._blocks)))
         self._open_tags[tag] += 1
-        return self._open[-1]
 
 
 def read_blocks(pages: list[str]) -> list[list[Block]]:
     """Each page's blocks in order, with references decoded and white space as single spaces."""
     known: dict[tuple, _Element] = {}
-    blocks = []
-    for html in pages:
-        reader, done = _Reader(known), 0
-        for match in _MARKUP.finditer(html):
-            if match.start() > done:
-                reader.text(html[done : match.start()])
-            done = match.end()
-            _, closes, tag, markup = match.groups()
-            if closes:
-                reader.end_tag(tag.lower())
-            elif tag:
-                reader.start_tag(tag.lower(), markup)
-        reader.text(html[done:])
-        reader.end_block()
-        blocks.append(reader.blocks)
-    return blocks
+    return [_Reader(known).read(html) for html in pages]

@@ -26,6 +26,9 @@ SINGLE_PAGES = {
     '<body class="sidebar"><div class="has-sidebar"><p title="a > b">x < y</p>': "x < y",
     '<ul><li><a href="/">Home</a><li><a>About</a></ul><p>See <a>this</a> too': "See this too",
     '<p>a<span hidden>b</span><button>c</button>d<p style="display: none">e<p>f': "ad f",
+    "<div>Sale!</div><div><h1>Title</h1><p>The whole story</div><div>Nice": "Title The whole story",
+    "<div><h1>Title</h1><p>By me</div><div>The whole story</div>": "Title By me The whole story",
+    f"a<svg><path></path></svg>&#{'0' * 5000}98;&#{'9' * 5000};": "ab\ufffd",
     "<p>cut off <a href='": "cut off",
     "</div></p>stray<script>never ends": "stray",
     "<nav>only a menu</nav>": "",
