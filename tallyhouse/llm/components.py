@@ -7,6 +7,7 @@ of links and connected component.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -83,9 +84,11 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _as_stars(held)
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, at_most: int) -> DataFrame:
+    """Contract ``at_most`` edges. The more a task holds, the fewer rounds are left."""
     proper = edges.where(F.col("node") != F.col("parent")).select("node", "parent").distinct()
-    return store(proper.mapInArrow(_contract, "node bigint, parent bigint"), "edges")
+    tasks = max(1, math.ceil(at_most / EDGES_IN_MEMORY))
+    return store(proper.coalesce(tasks).mapInArrow(_contract, proper.schema), "edges")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -112,9 +115,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every round halves the depth of the trees and then contracts what meets in a task. Each round
     is stored, so a lost executor costs one round at most.
     """
-    edges = _contracted(edges)
+    edges = _contracted(edges, edges.count())
     while not _are_stars(edges):
-        edges = _contracted(_moved_up(edges))
+        edges = _contracted(_moved_up(edges), edges.count())
     return edges.toDF("node", "component_id")
 
 
