@@ -1,8 +1,8 @@
 """From links between near duplicates to classes of them, without listing the links.
 
-A similarity join compares two blocks of rows at a time. ``summarize_links`` reduces all links between
-the two to one row per linked node, and ``label_members`` turns those rows into each member's number
-of links and connected component.
+A similarity join compares two blocks of rows at a time. ``summarize_links`` reduces all links
+between the two to one row per linked node, and ``label_members`` turns those rows into each
+member's number of links and connected component.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def links_batch(summaries: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _as_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    ends = np.concatenate([batch[name].to_numpy() for name in ("node", "parent") for batch in batches])
+    ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
     ids, places = np.unique(ends, return_inverse=True)
     parents = ids[_unite(np.arange(len(ids)), *np.split(places, 2))]
     return pa.record_batch({"node": ids[ids != parents], "parent": parents[ids != parents]})
@@ -85,7 +85,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contracted(edges: DataFrame, at_most: int) -> DataFrame:
-    """Contract ``at_most`` edges. The more a task holds, the fewer rounds are left."""
+    """Contract ``at_most`` edges. The more a task holds, the fewer passes are left."""
     proper = edges.where(F.col("node") != F.col("parent")).select("node", "parent").distinct()
     tasks = max(1, math.ceil(at_most / EDGES_IN_MEMORY))
     return store(proper.coalesce(tasks).mapInArrow(_contract, proper.schema), "edges")
@@ -99,7 +99,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _moved_up(edges: DataFrame) -> DataFrame:
-    """Hang each node under its smallest parent's parent, and pass its other edges to that parent."""
+    """Hang each node under its smallest parent's parent, and pass its other edges upwards."""
     smallest = store(edges.groupBy("node").agg(F.min("parent").alias("smallest")), "parents")
     both = edges.join(smallest, "node").join(smallest.toDF("parent", "above"), "parent", "left")
     holds_node = F.col("parent") == F.col("smallest")
@@ -112,8 +112,8 @@ def _moved_up(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``node, parent``: ``node, component_id`` of all but each component's smallest node.
 
-    Every round halves the depth of the trees and then contracts what meets in a task. Each round
-    is stored, so a lost executor costs one round at most.
+    Every pass halves the depth of the trees and then contracts what meets in a task. Each pass
+    is stored, so a lost executor costs one at most.
     """
     edges = _contracted(edges, edges.count())
     while not _are_stars(edges):
@@ -130,7 +130,8 @@ def label_members(members: DataFrame, classes: DataFrame, links: DataFrame, key:
     """
     outside = links.groupBy("node").agg(F.sum("n_links").alias("outside"))
     inside = F.when(F.col("self_linked"), F.col("weight") - 1).otherwise(0)
-    labelled = classes.join(outside, "node", "left").join(connected_components(links), "node", "left")
+    roots = connected_components(links)
+    labelled = classes.join(outside, "node", "left").join(roots, "node", "left")
     labels = labelled.select(
         "digest",
         F.coalesce("component_id", "node").alias("component_id"),

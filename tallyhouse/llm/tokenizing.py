@@ -114,6 +114,7 @@ def _cut(
     encoder, ending = shared.value["encoder"], np.array(end_id, ID_TYPE).tobytes()
     for chunk in arrays.chunks(batches, size=2 * arrays.CHUNK_BYTES):
         ended = pc.binary_join_element_wise(encoder.encode(chunk["text"]), ending, b"")
+        ids = arrays.from_blobs(ended, ID_TYPE)
         totals = pc.binary_length(ended).to_numpy().astype(np.int64) // ID_TYPE.itemsize
         counts = -(-totals // capacity)
         rows, numbers = arrays.owners_of(counts), arrays.ranges(0, counts)
@@ -124,7 +125,7 @@ def _cut(
                 "piece": numbers.astype(np.int32),
                 "start": numbers * capacity,
                 "length": lengths,
-                "ids": arrays.to_blobs(arrays.from_blobs(ended, ID_TYPE), arrays.bounds_of(lengths)),
+                "ids": arrays.to_blobs(ids, arrays.bounds_of(lengths)),
             }
         )
 
