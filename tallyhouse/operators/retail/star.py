@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.contacts import DEFAULT_SEED, contact_details
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import lookup_join, measure_together
 from tallyhouse.schemas import CUSTOMER, PRODUCT
 
 
@@ -63,6 +63,8 @@ def star_join(
 ) -> DataFrame:
     """Invoice lines with the columns of the given dimensions; unlisted keys drop the line."""
     lines = invoice
+    if product is not None and customer is not None:
+        measure_together(product, customer)
     if product is not None:
         lines = lookup_join(lines, product, "product_code", spread_by="id", dimension_key="code")
     if customer is not None:

@@ -89,19 +89,18 @@ def merge_group(spark: SparkSession) -> Column:
     return (F.spark_partition_id() % math.isqrt(shuffle_partitions(spark))).alias("_merge_group")
 
 
-def _field_bytes(field: StructField) -> Column:
+def _field_bytes(field: StructField) -> str:
+    name = f"`{field.name.replace('`', '``')}`"
     if isinstance(field.dataType, (StringType, BinaryType)):
-        payload = F.octet_length(field.name)
-    elif isinstance(field.dataType, AtomicType):
-        payload = F.lit(0)
-    else:
-        payload = F.octet_length(F.to_json(field.name))
-    return F.coalesce(payload, F.lit(0)).cast("bigint") + 8
+        return f"8L + coalesce(octet_length({name}), 0)"
+    if isinstance(field.dataType, AtomicType):
+        return "8L"
+    return f"8L + coalesce(octet_length(to_json({name})), 0)"
 
 
 def row_bytes(frame: DataFrame) -> Column:
     """The decoded size of each row of a frame."""
-    return sum(map(_field_bytes, frame.schema))
+    return F.expr(" + ".join(map(_field_bytes, frame.schema)))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -114,24 +113,24 @@ def fits_broadcast(frame: DataFrame) -> bool:
     if limit < 0:
         return False
     if frame not in _MEASURED:
-        _MEASURED[frame] = frame.agg(F.sum(row_bytes(frame))).collect()[0][0] or 0
+        # Rows that are in this process already are added up here, which takes no job.
+        size = row_bytes(frame) if frame.isLocal() else F.sum(row_bytes(frame))
+        _MEASURED[frame] = sum(part or 0 for (part,) in frame.select(size).collect())
     return _MEASURED[frame] <= limit
 
 
-def all_fit_broadcast(*frames: DataFrame) -> bool:
-    """Whether each of several frames ``fits_broadcast``. They are measured side by side."""
-    unknown = [partial(fits_broadcast, frame) for frame in frames if frame not in _MEASURED]
-    run_together(frames[0].sparkSession, unknown)
-    return all(map(fits_broadcast, frames))
+def measure_together(*dimensions: DataFrame) -> None:
+    """Measure several dimensions side by side, ahead of the joins that will ask one by one."""
+    unknown = [partial(fits_broadcast, frame) for frame in dimensions if frame not in _MEASURED]
+    run_together(dimensions[0].sparkSession, unknown)
 
 
 def derived_dimension(frame: DataFrame) -> DataFrame:
     """Prepare an aggregate of a large table for ``lookup_join``.
 
-    Unless its input is small, it is stored, so that measuring it and joining it aggregate once.
+    It is stored, so that measuring it and joining it aggregate once.
     """
-    is_cheap = estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
-    return frame if is_cheap else materialize(frame, "dimension")
+    return materialize(frame, "dimension")
 
 
 def lookup_join(
