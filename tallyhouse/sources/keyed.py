@@ -15,16 +15,12 @@ from tallyhouse.schemas import Table
 from tallyhouse.session import broadcast_limit, local_frame
 from tallyhouse.sources.versions import VersionedFolder
 
-# Once a table's files come from so many versions, those of the smaller half are merged.
-MAX_RUNS = 16
+# The files of a smaller version are merged into the next, so that small batches do not pile up.
+SMALL_VERSION_BYTES = 2**24
 
 _CARRIED = "_carried"
 
 
-def _run_of(file: str) -> str:
-    return file.partition("/")[0]
-
-
 def _span(name: str) -> Column:
     """A column's least and greatest value as text, which no time zone shifts; null beside nulls."""
     bounds = F.array(F.min(name), F.max(name)).cast("array<string>")
@@ -81,7 +77,8 @@ class KeyedTable:
         """
         key, newest_by = self.table.key, self.table.newest_by
         files = self._files()
-        rewritten = self._holding(rows, files) | self._in_small_runs(files)
+        rewritten = self._too_small(files)
+        rewritten |= self._holding(rows, files - rewritten)
         if order_by := order_by or newest_by:
             rows = last_per_key(rows, key, order_by)
         rows = conform(rows, self.table.schema)
@@ -99,7 +96,7 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """Version folders that new readers no longer need. Retiring them is left to the owner."""
-        needed = {f"{self.path}/{_run_of(file)}" for file in self._files()}
+        needed = set(map(self._version_of, self._files()))
         return [old.path for old in self._versions.committed()[:-1] if old.path not in needed]
 
     def _files(self) -> set[str]:
@@ -108,10 +105,13 @@ class KeyedTable:
         if not versions:
             return set()
         latest = Folder(self.spark, versions[-1].path)
-        run = latest.path.rpartition("/")[2]
-        own = {f"{run}/{name}" for name in latest.names() if name.endswith(".parquet")}
+        version = latest.path.rpartition("/")[2]
+        own = {f"{version}/{name}" for name in latest.names() if name.endswith(".parquet")}
         return own | set(latest.read_text(_CARRIED).split())
 
+    def _version_of(self, file: str) -> str:
+        return f"{self.path}/{file.partition('/')[0]}"
+
     def _scan(self, files: Collection[str]) -> DataFrame:
         if not files:
             return local_frame(self.spark, [], self.table.schema)
@@ -140,12 +140,12 @@ class KeyedTable:
         found = stored.select(*key, file).join(new, same_key, "left_semi")
         return {file for (file,) in found.select("_file").distinct().collect()}
 
-    def _in_small_runs(self, files: Collection[str]) -> set[str]:
-        runs = set(map(_run_of, files))
-        if len(runs) < MAX_RUNS:
+    def _too_small(self, files: Collection[str]) -> set[str]:
+        """The newest version's own files, if small. Older small ones are merged already."""
+        latest = self._versions.latest() if files else None
+        if latest is None or Folder(self.spark, latest).size() >= SMALL_VERSION_BYTES:
             return set()
-        by_size = sorted(runs, key=lambda run: Folder(self.spark, f"{self.path}/{run}").size())
-        return {file for file in files if _run_of(file) in by_size[: len(runs) // 2]}
+        return {file for file in files if self._version_of(file) == latest}
 
     def _write(self, rows: DataFrame, carried: Collection[str], label: str | None) -> None:
         with self._versions.new_version(*filter(None, [label])) as path:

@@ -19,6 +19,12 @@ from tests.support import plan_of, rows, rows_in_order, shuffles_in
 NOTES = declare("notes", ("id",), id=LONG, note=TEXT)
 
 
+@pytest.fixture(autouse=True)
+def no_version_is_small(monkeypatch):
+    """Have upserts search these tiny tables for their keys, as they do large ones."""
+    monkeypatch.setattr(keyed, "SMALL_VERSION_BYTES", 0)
+
+
 @pytest.fixture
 def table(spark, output):
     return KeyedTable(spark, output, NOTES)
@@ -119,10 +125,10 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, configure,
 
 
 def test_the_files_of_many_small_batches_are_merged(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_RUNS", 4)
+    monkeypatch.setattr(keyed, "SMALL_VERSION_BYTES", 10_000)
     for number in range(7):
         table.upsert(notes(spark, (number, "x")), label=f"batch_{number}")
-    assert len(table.read().inputFiles()) <= 4
+    assert len(table.read().inputFiles()) == 1
     assert rows(table.read()) == [(number, "x") for number in range(7)]
     assert "batch_1" in table.labels()
 
