@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import shlex
+from datetime import datetime
 
 import pytest
 
 from tallyhouse.cli.main import main
+from tallyhouse.schemas import CUSTOMER_CHANGES
+from tallyhouse.session import local_frame
 from tallyhouse.sources.csv import write_csv
 from tallyhouse.sources.jdbc import embedded_database
 from tallyhouse.sources.keyed import KeyedTable
@@ -43,7 +46,8 @@ def test_text_commands(run, tmp_path):
     assert run(f"store-readings {readings} --output ~/3") == [("0", "1990", "8", "10", "0.5")]
     joined = run("join-books --authors ~/authors --books ~/books --output ~/4")
     assert joined == [("Ada", "Alpha", "1999")]
-    assert run("nest-books --inputs ~/books --output ~/5") == [("1", "NULL", "1")]
+    assert run("nest-books --inputs ~/books --output ~/5") == [("1", "1")]
+    assert run("nest-books --inputs ~/books --output ~/5 --in-segments") == [("1", "0", "1")]
     product = run("multiply-matrix --matrix ~/matrix --vector ~/vector --output ~/6")
     assert product == [("r", "11.0")]
     found = run("validate --measurements ~/readings --output ~/7")
@@ -98,6 +102,19 @@ def test_commands_on_a_typed_export(run, tmp_path):
         run("read-table --table nothing --store ~/store")
 
 
+def test_commands_that_keep_a_store_current(spark, run, tmp_path):
+    write_file(tmp_path / "export.csv", SMALL_EXPORT)
+    change = (1, datetime(2013, 1, 1), 2, "new@shop.example", *[None] * 5)
+    local_frame(spark, [change], CUSTOMER_CHANGES.schema).write.parquet(f"{tmp_path}/changes")
+
+    assert len(run("load-exports --inputs ~/export.csv --output ~/typed")) == 8
+    run("append-export --inputs ~/export.csv --store ~/store")
+    run("refresh-customers --changes ~/changes --store ~/store")
+
+    assert run("ask --question 1 --invoice-id 5 --store ~/store") == [("new@shop.example",)]
+    assert run("reconcile --store ~/store") == []
+
+
 def test_model_and_query_commands(run, data_dir):
     samples = f"--samples {data_dir}/regression_samples.parquet --model ~/model"
     assert len(run(f"fit {samples} --width 10")) == 10
