@@ -36,6 +36,7 @@ class HeavyKeys:
 
     They are counted once, on construction, so that all frames split or copied by the same object
     agree on the parts. Which keys are listed affects only the balance of the work, never a result.
+    If ``rows`` has one row per key with its count already, name that column in ``counted_in``.
     """
 
     def __init__(
@@ -44,9 +45,10 @@ class HeavyKeys:
         keys: Sequence[str],
         rows_per_part: int = ROWS_PER_PART,
         max_parts: int | None = None,
+        counted_in: str | None = None,
     ) -> None:
-        size = F.col("_rows")
-        counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        size = F.col(counted_in or "_rows")
+        counts = rows if counted_in else rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         heaviest = counts.where(size > rows_per_part).orderBy(size.desc()).limit(MAX_HEAVY_KEYS)
         listing = heaviest.select(
             *(F.col(key).alias(f"_heavy_{key}") for key in keys),
@@ -165,6 +167,28 @@ def lookup_join(
     return split.join(heavy.copy(dimension).hint("merge"), [key, PART], how).drop(PART)
 
 
+def counted_join(
+    facts: DataFrame,
+    summary: DataFrame,
+    key: str,
+    spread_by: str,
+    counted_in: str,
+    count_on: DataFrame | None = None,
+) -> DataFrame:
+    """Join facts back to a stored summary of them, which has one row per ``key`` and its count.
+
+    The column ``counted_in`` shows the heavy keys without another pass over the facts, which are
+    split by ``spread_by``. Where the summary is not stored, name a frame that is in ``count_on``.
+    """
+    enough_parts = 4 * shuffle_partitions(facts.sparkSession)
+    counts = summary if count_on is None else count_on
+    heavy = HeavyKeys(counts, [key], ROWS_PER_PART, enough_parts, counted_in)
+    if not heavy:
+        return facts.join(summary, key)
+    split = heavy.split(facts, spread_by).drop(PARTS)
+    return split.join(heavy.copy(summary), [key, PART]).drop(PART)
+
+
 def spread_small_input(scan: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work on each row.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
 from tallyhouse.operators.keys import last_per_key
-from tallyhouse.operators.skew import HeavyKeys, fits_broadcast, lookup_join
+from tallyhouse.operators.skew import HeavyKeys, counted_join, fits_broadcast, lookup_join
 from tallyhouse.session import broadcast_limit, estimated_bytes
 from tests.support import largest_partition_share, plan_of, rows, shuffles_in
 
@@ -55,6 +55,19 @@ def test_heavy_keys_beyond_the_list_are_still_joined(facts, dimension, configure
     assert rows(joined) == rows(facts.join(dimension, "key"))
 
 
+@pytest.mark.parametrize("rows_per_part", [100, 10_000])
+def test_facts_meet_their_summary_with_its_heavy_keys_spread(
+    facts, configure, monkeypatch, rows_per_part
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(skew, "ROWS_PER_PART", rows_per_part)
+    summary = facts.groupBy("key").count()
+    joined = counted_join(facts, summary, "key", "id", "count")
+    assert rows(joined) == rows(facts.join(summary, "key"))
+    assert (largest_partition_share(joined) < 1 / 4) == (rows_per_part == 100)
+
+
 def test_heavy_keys_include_null(facts):
     assert dict(rows(facts.groupBy("key").count().where("count > 1000"))) == {None: 3000, 7: 3008}
     keys = facts.select("key").distinct().where("key IS NULL OR key IN (7, 8)")
