@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import store
+from tallyhouse.operators.skew import counted_join
 
 LINKS_SCHEMA = "node bigint, parent bigint, n_links bigint"
 EDGES_IN_MEMORY = 1_000_000
@@ -138,7 +139,8 @@ def label_members(members: DataFrame, classes: DataFrame, links: DataFrame, key:
         (F.coalesce("outside", F.lit(0)) + inside).alias("n_links"),
     )
     component = F.when(F.col("n_links") > 0, F.col("component_id")).otherwise(F.col(key))
-    classed = members.join(labels, "digest").withColumn("component_id", component)
+    met = counted_join(members, labels, "digest", key, "weight", count_on=classes)
+    classed = met.withColumn("component_id", component)
     alone = members.where(F.col("digest").isNull()).withColumns(
         {"component_id": F.col(key), "n_links": F.lit(0).cast("bigint")}
     )

@@ -32,7 +32,7 @@ from tallyhouse.llm.components import (
 )
 from tallyhouse.llm.frames import identified_texts, store
 from tallyhouse.llm.shingles import shared_shingles
-from tallyhouse.operators.skew import PART, PARTS, HeavyKeys
+from tallyhouse.operators.skew import PART, PARTS, HeavyKeys, counted_join
 
 GROUP_MEMBERS = 256
 GROUP_TOKENS = 2**17
@@ -147,7 +147,8 @@ def _neighbouring_groups(groups: DataFrame, threshold: Fraction) -> DataFrame:
     matrix = groups.select("group_id", F.explode("content.tokens").alias("token"))
     frequent = store(matrix.groupBy("token").count().where(F.col("count") > 1), "tokens")
     spread = F.collect_list(F.struct("token", "count")).alias("spread")
-    spreads = matrix.join(frequent, "token").groupBy("group_id").agg(spread)
+    counted = counted_join(matrix, frequent, "token", "group_id", "count")
+    spreads = counted.groupBy("group_id").agg(spread)
     open_groups = groups.join(spreads, "group_id")
     schema = "group_id bigint, smallest bigint, largest bigint, token array<bigint>"
     listed = open_groups.mapInArrow(partial(_probes, threshold=threshold), schema)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.frames import one_row_per_id, store, whole_text
 from tallyhouse.llm.ordered import with_running_totals
 from tallyhouse.llm.words import WORD
+from tallyhouse.operators.skew import counted_join
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -47,11 +48,21 @@ def _weight(weights: Weights) -> Column:
 
 
 def _sources(sized: DataFrame, weights: Weights) -> DataFrame:
-    """Each source's size and weight, and as ``queue`` its number by name, from 1."""
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    """Each source's size, members and weight, and as ``queue`` its number by name, from 1."""
+    sizes = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("members")
+    )
     countable = sizes.withColumns({"unnamed": F.col("source").isNull(), "one": F.lit(1)})
     numbered = with_running_totals(countable, ["unnamed", "source"], {"queue": "one"})
-    return numbered.select("source", "source_size", "queue", _weight(weights).alias("weight"))
+    return numbered.select(*sizes.columns, "queue", _weight(weights).alias("weight"))
+
+
+def _members(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each document beside its source's figures. Within an array, a null name joins as any does."""
+    name = F.array("source")
+    named = sources.withColumn("name", name).drop("source")
+    joined = counted_join(sized.withColumn("name", name), named, "name", "doc_id", "members")
+    return joined.drop("name", "members")
 
 
 def _closing_time(sources: DataFrame, budget: float, all_weight: float, epochs: int) -> float:
@@ -99,8 +110,7 @@ def mix_sources(
     competes = F.col("weight") > 0
     closing = _closing_time(sources.where(competes), budget, all_weight or 0.0, max_epochs)
 
-    named = sources.withColumnRenamed("source", "name")
-    members = store(sized.join(named, F.col("source").eqNullSafe(F.col("name"))), "queues")
+    members = store(_members(sized, sources), "queues")
     passes = members.where(competes).select(
         "doc_id", "size", "queue", "weight", F.explode(F.lit([*range(max_epochs)])).alias("epoch")
     )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.frames import store
 from tallyhouse.llm.words import Words, gram_hashes, over_runs
+from tallyhouse.operators.skew import counted_join
 
 HOLDERS_PER_HOME = 64
 
@@ -98,7 +99,8 @@ def _routes(passages: DataFrame, holders_per_home: int) -> DataFrame:
         (~crowded & (doc_id > F.col("first_doc"))).alias("streamed"),
         crowded.alias("crowded"),
     )
-    routed = passages.join(shared, "anchor").select(*_REGION, route.alias("route"))
+    anchored = counted_join(passages, shared, "anchor", "doc_id", "holders")
+    routed = anchored.select(*_REGION, route.alias("route"))
     return routed.groupBy(*_REGION).agg(F.sort_array(F.collect_list("route")).alias("routes"))
 
 
