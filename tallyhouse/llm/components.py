@@ -22,8 +22,6 @@ from tallyhouse.operators.skew import counted_join
 LINKS_SCHEMA = "node bigint, parent bigint, n_links bigint"
 EDGES_IN_MEMORY = 1_000_000
 
-_ROWS_AT_ONCE = 128
-
 
 class Nodes(NamedTuple):
     """The rows of a block: their ids, and how many interchangeable members each stands for."""
@@ -47,17 +45,22 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
 def summarize_links(linked: np.ndarray, left: Nodes, right: Nodes) -> np.ndarray:
     """Rows of ``LINKS_SCHEMA`` for a matrix that marks each link between two blocks once.
 
-    A node's parent is the smallest node that these links lead it to.
+    A node's parent is the smallest node that these links lead it to. The links are never listed:
+    in each pass every node follows one that leaves its tree, which at least halves the open trees.
     """
-    ids, places = np.unique(np.concatenate([left.ids, right.ids]), return_inverse=True)
+    rows, columns = linked.any(axis=1), linked.any(axis=0)
+    linked = linked[rows].compress(columns, axis=1)
+    ids, places = np.unique(np.append(left.ids[rows], right.ids[columns]), return_inverse=True)
+    ours, theirs = np.split(places, [len(linked)])
     roots, counts = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for first in range(0, len(linked), _ROWS_AT_ONCE):
-        rows, columns = np.nonzero(linked[first : first + _ROWS_AT_ONCE])
-        one, other = places[first + rows], places[len(linked) + columns]
-        np.add.at(counts, one, right.weights[columns])
-        np.add.at(counts, other, left.weights[first + rows])
-        roots = _unite(roots, one, other)
-    return np.column_stack([ids, ids[roots], counts])[counts > 0]
+    counts[ours] += np.einsum("ij,j->i", linked, right.weights[columns])
+    counts[theirs] += np.einsum("ij,i->j", linked, left.weights[rows])
+    while linked.any():
+        has_link = np.append(linked.any(axis=1), linked.any(axis=0))
+        partners = np.append(theirs[linked.argmax(axis=1)], ours[linked.argmax(axis=0)])
+        roots = _unite(roots, places[has_link], partners[has_link])
+        linked &= roots[ours, None] != roots[theirs]
+    return np.column_stack([ids, ids[roots], counts])
 
 
 def links_batch(summaries: list[np.ndarray]) -> pa.RecordBatch:

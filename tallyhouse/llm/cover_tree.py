@@ -6,6 +6,7 @@ After Beygelzimer, Kakade and Langford, "Cover Trees for Nearest Neighbor".
 from __future__ import annotations
 
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,6 +14,8 @@ from tallyhouse.llm.arrays import owners_of, ranges, run_bounds
 
 # Distances near 0 that come from dot products are only this exact. Pruning allows for it.
 SLACK = 1e-6
+# Single precision rounds by 2**-24, and the terms that ``within_reach`` adds up total under 32.
+_ERROR_PER_TERM = 2**-19
 
 
 def chord(cosines: np.ndarray | float) -> np.ndarray:
@@ -48,13 +51,38 @@ def arrange(points: np.ndarray, finest: float) -> tuple[np.ndarray, np.ndarray]:
     return order, levels
 
 
+class Balls(NamedTuple):
+    """Nodes as their centres, which are unit vectors, and their covering radii."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+
+
+def within_reach(ours: Balls, theirs: Balls, least_cosine: float) -> np.ndarray:
+    """Mark the pairs of balls that may hold two points with at least that cosine.
+
+    With half the threshold's distance added to the radii r and s, that takes centres x and y with
+    ``x.y + rs + (r**2 - 1) / 2 + (s**2 - 1) / 2 >= 0``, which is one product of two matrices. It
+    is taken in single precision, with a margin for all that rounding can take from it.
+    """
+
+    def lifted(balls: Balls, order: int) -> np.ndarray:
+        radii = balls.radii + chord(least_cosine) / 2 + SLACK
+        terms = [(radii**2 - 1) / 2, np.ones(len(radii))][::order]
+        return np.hstack([balls.centres, np.column_stack([radii, *terms])], dtype=np.float32)
+
+    left, right = lifted(ours, 1), lifted(theirs, -1)
+    return left @ right.T >= -_ERROR_PER_TERM * left.shape[1]
+
+
 class CoverTree:
     """Points and levels in the order that ``arrange`` gives them."""
 
     def __init__(self, points: np.ndarray, levels: np.ndarray) -> None:
         self.points = points
+        self.depth = int(levels.max())
         self._bounds, self._radii = [], []
-        for level in range(int(levels.max()) + 1):
+        for level in range(self.depth + 1):
             bounds = run_bounds(levels <= level)
             centres = points[bounds[owners_of(np.diff(bounds))]]
             distances = chord(np.einsum("ij,ij->i", points, centres))
@@ -66,36 +94,37 @@ class CoverTree:
         """How far from the first point the farthest one lies."""
         return float(self._radii[0][0])
 
-    def children(self, level: int, centres: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The centres and covering radii of the children of some nodes, and which are leaves."""
-        last = len(self._bounds) - 1
-        above, below = self._bounds[min(level, last)], self._bounds[min(level + 1, last)]
-        firsts = np.searchsorted(below, centres)
-        ends = np.searchsorted(below, above[np.searchsorted(above, centres) + 1])
-        nodes = ranges(firsts, ends - firsts)
-        radii = self._radii[min(level + 1, last)][nodes]
-        return below[nodes], radii, below[nodes + 1] - below[nodes] == 1
+    def children(self, level: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, Balls]:
+        """The children of some nodes, which of those is each one's parent, and their balls.
+
+        A node goes by the place of its centre. A leaf is its own only child.
+        """
+        above, below = (self._bounds[min(each, self.depth)] for each in (level, level + 1))
+        firsts = np.searchsorted(below, nodes)
+        counts = np.searchsorted(below, above[np.searchsorted(above, nodes) + 1]) - firsts
+        numbers = ranges(firsts, counts)
+        radii = self._radii[min(level + 1, self.depth)][numbers]
+        return below[numbers], owners_of(counts), Balls(self.points[below[numbers]], radii)
 
 
 def close_pairs(left: CoverTree, right: CoverTree, least_cosine: float) -> np.ndarray:
     """Mark the pairs of points with at least that cosine, by descending both trees together.
 
-    Two nodes are dropped, with all below them, once their centres are farther apart than the
-    threshold and both covering radii together.
+    All open pairs of nodes go down a level at once. A pair is dropped, with all below it, once its
+    centres are farther apart than the threshold and both covering radii together. The leaves that
+    are left are compared in double precision.
     """
     linked = np.zeros((len(left.points), len(right.points)), bool)
-    reach = chord(least_cosine) + SLACK
-    root = np.zeros(1, np.int64)
-    visits = [(0, root, root)]
-    while visits:
-        level, node, partners = visits.pop()
-        ours, our_radii, our_leaves = left.children(level, node)
-        theirs, their_radii, their_leaves = right.children(level, partners)
-        cosines = left.points[ours] @ right.points[theirs].T
-        near = cosines >= 1 - np.add.outer(our_radii + reach, their_radii) ** 2 / 2
-        settled = our_leaves & ~near[:, ~their_leaves].any(axis=1)
-        rows, columns = np.nonzero((cosines >= least_cosine) & settled[:, None])
-        linked[ours[rows], theirs[columns]] = True
-        for row in np.flatnonzero(~settled & near.any(axis=1)):
-            visits.append((level + 1, ours[row : row + 1], theirs[near[row]]))
+    ours = theirs = np.zeros(1, np.int64)
+    is_open = np.ones((1, 1), bool)
+    for level in range(max(left.depth, right.depth)):
+        ours, our_parents, our_balls = left.children(level, ours)
+        theirs, their_parents, their_balls = right.children(level, theirs)
+        is_open = is_open.take(their_parents, axis=1)[our_parents]
+        is_open &= within_reach(our_balls, their_balls, least_cosine)
+        rows, columns = is_open.any(axis=1), is_open.any(axis=0)
+        if not rows.any():
+            return linked
+        ours, theirs, is_open = ours[rows], theirs[columns], is_open[rows].compress(columns, axis=1)
+    linked[np.ix_(ours, theirs)] = left.points[ours] @ right.points[theirs].T >= least_cosine
     return linked

@@ -1,9 +1,12 @@
 """Exact near duplicates among embeddings, by dual traversal of cover trees.
 
 The distinct vectors of a label are sorted so that near ones lie together, and cut into bounded
-blocks. Each block becomes a cover tree. Spark drops the pairs of trees whose roots are too far
-apart, and tasks descend the other pairs. The result is exact for any data. The cost depends on its
-intrinsic dimension: where vectors point evenly in all directions, covering radii rule out little.
+blocks. Each block becomes a cover tree, and neighbouring trees make a grove. Spark drops the pairs
+of groves that are too far apart. A task gets the trees of one other pair, drops the pairs of trees
+that are too far apart, and descends the rest; so a tree travels once per grove, not once per tree.
+
+The result is exact for any data. The cost depends on its intrinsic dimension: where vectors point
+evenly in all directions, covering radii rule out little.
 """
 
 from __future__ import annotations
@@ -26,19 +29,30 @@ from tallyhouse.llm.components import (
     links_batch,
     summarize_links,
 )
-from tallyhouse.llm.cover_tree import SLACK, CoverTree, arrange, chord, close_pairs
+from tallyhouse.llm.cover_tree import (
+    SLACK,
+    Balls,
+    CoverTree,
+    arrange,
+    chord,
+    close_pairs,
+    within_reach,
+)
 from tallyhouse.llm.frames import one_row_per_id, store
 from tallyhouse.operators.skew import PART, PARTS, HeavyKeys
 
 TREE_POINTS = 1024
+GROVE_TREES = 32
+GROVE_BYTES = 2**25
 
-_TREES_PER_PART = 256
+_GROVES_PER_PART = 256
 _FINEST_RADIUS = 2**-10
 # What rounding may take from the cosine of two vectors that point the same way.
 _ROUNDING = 2**-50
+# The centre is the grove's, and the radius reaches from there to the tree's farthest point.
 _TREES = pa.schema(
     {
-        "tree_id": pa.int64(),
+        "grove_id": pa.int64(),
         "space": pa.int64(),
         "centre": pa.list_(pa.float64()),
         "radius": pa.float64(),
@@ -81,21 +95,25 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _plant(batches: Iterator[pa.RecordBatch], size: int, finest: float) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, size):
-        points = _unit_rows(block["vector"].combine_chunks())
+def _plant(
+    batches: Iterator[pa.RecordBatch], tree_points: int, grove_trees: int, finest: float
+) -> Iterator[pa.RecordBatch]:
+    """Make a tree of each block, and begin a grove where the space changes or one is full."""
+    grove, room = {}, 0
+    for block in _blocks(batches, tree_points):
+        points, space = _unit_rows(block["vector"].combine_chunks()), block["space"][0].as_py()
         order, levels = arrange(points, finest)
         ids, weights = (block[name].to_numpy()[order] for name in ("vec_id", "weight"))
-        tree = CoverTree(points[order], levels)
-        parts = {"ids": ids, "weights": weights, "levels": levels, "points": tree.points}
-        row = {
-            "tree_id": ids[0],
-            "space": block["space"][0].as_py(),
-            "centre": tree.points[0],
-            "radius": tree.radius,
+        if room < 1 or space != grove["space"]:
+            grove = {"grove_id": ids[0], "space": space, "centre": points[0]}
+            room = min(grove_trees, GROVE_BYTES // points.nbytes)
+        room -= 1
+        parts = {"ids": ids, "weights": weights, "levels": levels, "points": points[order]}
+        tree = {
+            "radius": chord(points @ grove["centre"]).max(),
             "content": {name: values.tobytes() for name, values in parts.items()},
         }
-        yield pa.RecordBatch.from_pylist([row], _TREES)
+        yield pa.RecordBatch.from_pylist([grove | tree], _TREES)
 
 
 def _read_tree(content: pa.StructScalar) -> tuple[CoverTree, Nodes]:
@@ -106,32 +124,48 @@ def _read_tree(content: pa.StructScalar) -> tuple[CoverTree, Nodes]:
     return CoverTree(points.reshape(len(ids), -1), levels), Nodes(ids, weights)
 
 
-def _traverse(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for content, other in zip(batch["content"], batch["other"]):
-            (left, ours), (right, theirs) = _read_tree(content), _read_tree(other)
-            linked = close_pairs(left, right, min(threshold, 1 - _ROUNDING))
-            if ours.ids[0] == theirs.ids[0]:
-                linked = np.triu(linked, 1)
-            yield links_batch([summarize_links(linked, ours, theirs)])
+def _roots(grove: list[tuple[CoverTree, Nodes]]) -> Balls:
+    centres, radii = zip(*((tree.points[0], tree.radius) for tree, _ in grove))
+    return Balls(np.array(centres), np.array(radii))
 
 
-def _links(trees: DataFrame, threshold: float) -> DataFrame:
-    roots = trees.drop("content")
-    heavy = HeavyKeys(roots, ["space"], _TREES_PER_PART)
-    others = heavy.copy(roots.toDF("other_id", "space", "other_centre", "other_radius"))
-    met = heavy.split(roots, "tree_id").drop(PARTS).join(others, ["space", PART])
+def _traverse(trees: pa.Table, least_cosine: float) -> Iterator[np.ndarray]:
+    """Summarize the links between the trees of two groves, or among those of a single one."""
+    groves: dict[int, list[tuple[CoverTree, Nodes]]] = {}
+    for grove_id, content in zip(trees["grove_id"].to_pylist(), trees["content"]):
+        groves.setdefault(grove_id, []).append(_read_tree(content))
+    first, second = groves[min(groves)], groves[max(groves)]
+    near = within_reach(_roots(first), _roots(second), least_cosine)
+    for row, column in np.argwhere(np.triu(near) if first is second else near):
+        (left, ours), (right, theirs) = first[row], second[column]
+        linked = close_pairs(left, right, least_cosine)
+        if linked.any():
+            yield summarize_links(np.triu(linked, 1) if left is right else linked, ours, theirs)
+
+
+def _neighbouring_groves(trees: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``first_id <= second_id`` of groves whose covering radii leave a link possible."""
+    groves = trees.groupBy("grove_id", "space", "centre").agg(F.max("radius").alias("radius"))
+    heavy = HeavyKeys(groves, ["space"], _GROVES_PER_PART)
+    others = heavy.copy(groves.toDF("other_id", "space", "other_centre", "other_radius"))
+    met = heavy.split(groves, "grove_id").drop(PARTS).join(others, ["space", PART])
     squares = F.zip_with("centre", "other_centre", lambda one, other: (one - other) * (one - other))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     reach = F.col("radius") + F.col("other_radius") + float(chord(threshold)) + SLACK
-    pairs = met.where((F.col("tree_id") <= F.col("other_id")) & (distance <= reach))
-    contents = trees.select("tree_id", "content")
-    return (
-        pairs.select("tree_id", "other_id")
-        .join(contents, "tree_id")
-        .join(contents.toDF("other_id", "other"), "other_id")
-        .mapInArrow(partial(_traverse, threshold=threshold), LINKS_SCHEMA)
-    )
+    pairs = met.where((F.col("grove_id") <= F.col("other_id")) & (distance <= reach))
+    return pairs.select("grove_id", "other_id").toDF("first_id", "second_id")
+
+
+def _links(trees: DataFrame, threshold: float) -> DataFrame:
+    def search(met: pa.Table) -> pa.Table:
+        summaries = _traverse(met, min(threshold, 1 - _ROUNDING))
+        return pa.Table.from_batches([links_batch([*summaries])])
+
+    pairs = _neighbouring_groves(trees, threshold)
+    wanted = pairs.withColumn("grove_id", F.explode(F.array_distinct(F.array(*pairs.columns))))
+    # The hint keeps Spark from broadcasting trees on the evidence of their compressed size.
+    dealt = trees.select("grove_id", "content").hint("merge").join(wanted, "grove_id")
+    return dealt.groupBy(*pairs.columns).applyInArrow(search, LINKS_SCHEMA)
 
 
 def _identified_vectors(embeddings: DataFrame, within: str | None) -> DataFrame:
@@ -152,21 +186,23 @@ def near_duplicate_vectors(
     threshold: float = 0.98,
     within: str | None = "label",
     tree_points: int = TREE_POINTS,
+    grove_trees: int = GROVE_TREES,
 ) -> DataFrame:
     """Link all rows of equal ``within`` whose ``embedding`` reach a cosine of ``threshold``.
 
     Returns per vector ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
     (the smallest id that links lead to, its own included) and ``kept`` (it is that smallest).
-    Cosines are in double precision. Copies are searched once for all. ``tree_points`` bounds a
-    task's memory and does not affect the result. Without ``within``, all rows are compared.
+    Cosines are in double precision. Copies are searched once for all. ``tree_points`` and
+    ``grove_trees`` bound a task's memory and do not affect the result. Without ``within``, all
+    rows are compared.
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if a
     component is null or not finite; nor with one of another length. Rows without an id are left
     out, and of rows that share one the greatest counts. Other columns are ignored; no rows give no
     rows.
     """
-    if not -1 <= threshold <= 1 or tree_points < 1:
-        raise ValueError("The threshold must be a cosine, and trees not empty")
+    if not -1 <= threshold <= 1 or min(tree_points, grove_trees) < 1:
+        raise ValueError("The threshold must be a cosine, and trees and groves not empty")
     vectors = store(_identified_vectors(embeddings, within), "vectors")
     usable = vectors.where(F.col("digest").isNotNull())
     copies = usable.groupBy("digest").agg(
@@ -184,7 +220,7 @@ def near_duplicate_vectors(
     order = ["space", "cell", "vec_id"]
     ordered = store(distinct, "points").repartitionByRange(*order).sortWithinPartitions(*order)
     finest = max(float(chord(threshold)) / 2, _FINEST_RADIUS)
-    plant = partial(_plant, size=tree_points, finest=finest)
+    plant = partial(_plant, tree_points=tree_points, grove_trees=grove_trees, finest=finest)
     trees = store(ordered.mapInArrow(plant, from_arrow_schema(_TREES)), "trees")
     links = store(_links(trees, threshold), "links")
     labelled = label_members(vectors.select("vec_id", "digest"), classes, links, "vec_id")

@@ -51,6 +51,18 @@ def test_dual_traversal_finds_exactly_the_close_pairs(width, cosine):
     assert (close_pairs(left, right, cosine) == (left.points @ right.points.T >= cosine)).all()
 
 
+@pytest.mark.parametrize("width", [3, 64, 2000])
+@pytest.mark.parametrize("cosine", [1 - 1e-9, 0.98, 0.0])
+def test_single_precision_prunes_no_pair_that_is_barely_close_enough(width, cosine):
+    points, aside = unit_points(1, 200, width), unit_points(2, 200, width)
+    aside -= points * np.sum(points * aside, axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosines = cosine + np.resize([1e-12, -1e-12], (200, 1))
+    left, right = planted(points)[0], planted(cosines * points + np.sqrt(1 - cosines**2) * aside)[0]
+    found = close_pairs(left, right, cosine)
+    assert found.sum() >= 100 and (found == (left.points @ right.points.T >= cosine)).all()
+
+
 @pytest.fixture(scope="module")
 def vectors():
     """Clusters around the threshold, a chain, copies, other lengths and unusable rows."""
@@ -64,8 +76,11 @@ def vectors():
     return numbered(random.Random(1), labelled)
 
 
-@pytest.mark.parametrize(("within", "tree_points"), [("label", 1024), ("label", 9), (None, 50)])
-def test_links_and_components_equal_brute_force(spark, vectors, within, tree_points):
+@pytest.mark.parametrize(
+    ("within", "tree_points", "grove_trees"),
+    [("label", 1024, 32), ("label", 9, 32), ("label", 9, 3), (None, 50, 1)],
+)
+def test_links_and_components_equal_brute_force(spark, vectors, within, tree_points, grove_trees):
     units = {
         vec_id: ((label if within else 0, len(vector)), np.divide(vector, math.hypot(*vector)))
         for vec_id, (label, vector) in vectors.items()
@@ -77,7 +92,7 @@ def test_links_and_components_equal_brute_force(spark, vectors, within, tree_poi
         if space == other_space and a @ b >= 0.98
     ]
     frame = embeddings(spark, [(vec_id, *row) for vec_id, row in vectors.items()])
-    assert rows(near_duplicate_vectors(frame, 0.98, within, tree_points)) == sorted(
+    assert rows(near_duplicate_vectors(frame, 0.98, within, tree_points, grove_trees)) == sorted(
         (vec_id, n_links, root, vec_id == root)
         for vec_id, (root, n_links) in components_of(vectors, links).items()
     )

@@ -51,6 +51,22 @@ def test_suffixes_are_sorted_with_their_common_prefixes(symbols):
     assert common.tolist() == [0, *(len(commonprefix(pair)) for pair in pairwise(suffixes))]
 
 
+@settings(deadline=None)
+@given(st.sets(st.tuples(st.integers(0, 14), st.integers(0, 14))), st.booleans(), st.randoms())
+def test_a_summary_keeps_the_components_and_weighted_counts_of_links(cells, one_block, chance):
+    ids = np.array(chance.sample(range(-50, 50), 30))
+    left, right = ids[:15], ids[:15] if one_block else ids[15:]
+    linked = np.array([[(row, column) in cells for column in range(15)] for row in range(15)])
+    linked = np.triu(linked, 1) if one_block else linked
+    links = [(left[row], right[column]) for row, column in np.argwhere(linked)]
+    blocks = (components.Nodes(block, block + 51) for block in (left, right))
+    assert components.summarize_links(linked, *blocks).tolist() == sorted(
+        [node, root, sum(sum(link) - node + 51 for link in links if node in link)]
+        for node, (root, n_links) in components_of(ids, links).items()
+        if n_links
+    )
+
+
 def test_components_of_chains_and_hubs_need_no_task_that_sees_them_whole(
     spark, configure, monkeypatch
 ):
