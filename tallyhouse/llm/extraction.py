@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.frames import whole_text
-from tallyhouse.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, read_blocks
+from tallyhouse.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, own_text, read_blocks
 from tallyhouse.llm.suffixes import suffix_array
 from tallyhouse.llm.words import Words, over_runs
 from tallyhouse.operators.skew import PART, HeavyKeys
@@ -70,25 +70,19 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, run: int) -> np.ndarray
     return over_runs(counts, run, np.maximum)
 
 
-def _own_text(blocks: list[Block]) -> list[bool]:
-    """Which blocks lie in the zone that the markup most firmly calls the page's own."""
-    best = max((block.zone for block in blocks), default=FURNITURE)
-    return [block.zone == best != FURNITURE for block in blocks]
-
-
 class _Shard:
     """The blocks of some pages of one host, laid end to end."""
 
     def __init__(self, pages: list[list[Block]]) -> None:
         self.blocks = [block for page in pages for block in page]
         self.bounds = arrays.bounds_of([len(page) for page in pages])
-        self.is_own = np.array([own for page in pages for own in _own_text(page)], bool)
+        self.is_own = np.array([own for page in pages for own in own_text(page)], bool)
         self._words = Words(pa.array([block.text for block in self.blocks], pa.large_string()))
         self.sizes = self._words.counts
         self._slots = np.array([block.slot for block in self.blocks], np.int64)
         # Copies of a page count as one page, or a mirrored article would look like template.
         editions: dict[tuple[str, ...], int] = {}
-        own_blocks = (compress(page, _own_text(page)) for page in pages)
+        own_blocks = (compress(page, own_text(page)) for page in pages)
         contents = (tuple(block.text for block in blocks) for blocks in own_blocks)
         self._editions = np.array([editions.setdefault(each, len(editions)) for each in contents])
         self._pages = arrays.owners_of(np.diff(self.bounds))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 # Zones, by how firmly the markup calls their text the page's own.
@@ -46,8 +46,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Where the words of a name such as "cookieBanner" meet.
+_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z])")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as "has-sidebar" or "tag-cookies" describe a page, not the element that bears them.
 _ABOUT_THE_PAGE = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 
@@ -61,9 +63,12 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """``claim`` is the zone that an element declares by itself, whatever encloses it."""
+
     tag: str
     slot: int
     zone: int
+    claim: int
 
 
 def _decoded(text: str) -> str:
@@ -71,39 +76,58 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
+def _names(attributes: dict[str, str]) -> set[str]:
+    """The words that an element is named with. "sideBar" counts both as one and as two."""
+    named = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    spellings = f"{named} {_HUMP.sub('-', named)}".lower()
+    return set(re.findall("[a-z]+", _ABOUT_THE_PAGE.sub("", spellings)))
+
+
+def _zone_and_claim(tag: str, attributes: dict[str, str], outer: int) -> tuple[int, int]:
     if tag in ("html", "body"):
-        return UNMARKED
+        return UNMARKED, UNMARKED
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return FURNITURE
+        return FURNITURE, FURNITURE
     if tag == "main" or attributes.get("role") == "main":
-        return max(outer, MAIN)
-    named = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    names = set(re.findall("[a-z]+", _ABOUT_THE_PAGE.sub("", named))) if attributes else set()
-    if outer == FURNITURE or tag in _FURNITURE_TAGS or names & _FURNITURE_NAMES:
-        return FURNITURE
-    if tag == "article":
-        return ARTICLE
+        return max(outer, MAIN), MAIN
+    if tag in _FURNITURE_TAGS:
+        return FURNITURE, UNMARKED if tag == "form" else FURNITURE
+    names = _names(attributes) if attributes else set()
+    claim = ARTICLE if tag == "article" else UNMARKED
+    if names & _FURNITURE_NAMES:
+        return FURNITURE, claim
     if names & _MAIN_NAMES and tag not in _INLINE:
-        return max(outer, MAIN)
-    return FURNITURE if outer == UNMARKED and "header" in {tag, *names} else outer
+        claim = max(claim, MAIN)
+    if outer == FURNITURE or (outer == claim == UNMARKED and "header" in {tag, *names}):
+        return FURNITURE, claim
+    return max(outer, claim), claim
 
 
 class _Open(NamedTuple):
-    """An open element, the block element that its text belongs to, and the blocks before it."""
+    """An open element, the block element that its text belongs to, and the blocks before it.
+
+    ``claimant`` is the enclosing element that is surely furniture, or else has the firmest claim.
+    """
 
     element: _Element
     home: _Element
+    claimant: _Element
     first_block: int
 
 
 class _Reader:
-    """Follows the open elements as leniently as a browser, and ends a block at every block tag."""
+    """Follows the open elements as leniently as a browser, and ends a block at every block tag.
+
+    ``wrapped`` becomes the first element that claims the page's text and holds a headline, but lies
+    in furniture. A second reader that is given it as ``unwrapped`` grants the claim.
+    """
 
-    def __init__(self, known: dict[tuple, _Element]) -> None:
-        root = _Element("", 0, UNMARKED)
+    def __init__(self, known: dict[tuple, _Element], unwrapped: _Element | None = None) -> None:
+        root = _Element("", 0, UNMARKED, UNMARKED)
+        self.wrapped: _Element | None = None
+        self._unwrapped = unwrapped
         self._known = known
-        self._open = [_Open(root, root, 0)]
+        self._open = [_Open(root, root, root, 0)]
         self._open_tags: Counter[str] = Counter()
         self._blocks: list[Block] = []
         self._parts: list[str] = []
@@ -139,7 +163,7 @@ class _Reader:
         return self._blocks
 
     def _text(self, text: str) -> None:
-        element, home, _ = self._open[-1]
+        element, home, _, _ = self._open[-1]
         if element.zone == FURNITURE != home.zone:
             return
         self._parts.append(text := _decoded(text))
@@ -148,7 +172,9 @@ class _Reader:
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            tag, slot, zone = self._open[-1].home
+            tag, slot, zone, _ = self._open[-1].home
+            if tag == "h1" and zone == FURNITURE and self._open[-1].claimant.claim > UNMARKED:
+                self.wrapped = self.wrapped or self._open[-1].claimant
             if tag == "h1" and zone != FURNITURE and self._headline is None:
                 self._headline = len(self._blocks)
             elif zone != ARTICLE and self._linked > 0.7 * len(text):
@@ -187,18 +213,42 @@ class _Reader:
     def _enter(self, tag: str, markup: str) -> None:
         if tag in _VOID:
             return
-        outer, home, _ = self._open[-1]
+        outer, home, claimant, _ = self._open[-1]
         if (key := (tag, markup, home.slot, outer.zone)) not in self._known:
-            pairs = _ATTRIBUTE.findall(markup.lower())
-            attributes = {name: "".join(values) for name, *values in pairs}
+            pairs = _ATTRIBUTE.findall(markup)
+            attributes = {name.lower(): "".join(values) for name, *values in pairs}
             slot = hash((home.slot, tag, re.sub(r"\d+", "", attributes.get("class", ""))))
-            self._known[key] = _Element(tag, slot, _zone(tag, attributes, outer.zone))
+            self._known[key] = _Element(tag, slot, *_zone_and_claim(tag, attributes, outer.zone))
         element = self._known[key]
-        self._open.append(_Open(element, home if tag in _INLINE else element, len(self._blocks)))
+        if element is self._unwrapped:
+            element = element._replace(zone=element.claim)
+        if element.claim == FURNITURE or FURNITURE < claimant.claim < element.claim:
+            claimant = element
+        home = home if tag in _INLINE else element
+        self._open.append(_Open(element, home, claimant, len(self._blocks)))
         self._open_tags[tag] += 1
 
 
+def own_text(blocks: list[Block]) -> list[bool]:
+    """Which blocks lie in the zone that the markup most firmly calls the page's own."""
+    best = max((block.zone for block in blocks), default=FURNITURE)
+    return [block.zone == best != FURNITURE for block in blocks]
+
+
+def _own_size(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in compress(blocks, own_text(blocks)))
+
+
+def _read_page(html: str, known: dict[tuple, _Element]) -> list[Block]:
+    """Read a page, and again if a form or a misleading class may wrap its only declared text."""
+    reader = _Reader(known)
+    blocks = reader.read(html)
+    if reader.wrapped is None or any(block.zone > UNMARKED for block in blocks):
+        return blocks
+    return max(blocks, _Reader(known, reader.wrapped).read(html), key=_own_size)
+
+
 def read_blocks(pages: list[str]) -> list[list[Block]]:
     """Each page's blocks in order, with references decoded and white space as single spaces."""
     known: dict[tuple, _Element] = {}
-    return [_Reader(known).read(html) for html in pages]
+    return [_read_page(html, known) for html in pages]

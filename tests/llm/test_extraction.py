@@ -32,6 +32,13 @@ SINGLE_PAGES = {
     "<p>cut off <a href='": "cut off",
     "</div></p>stray<script>never ends": "stray",
     "<nav>only a menu</nav>": "",
+    '<form><nav>n</nav><div id="content"><h1>Title</h1><p>in<form>f</form></div>out': "Title in",
+    '<div class="content-sidebar-wrap"><article><h1>Title</h1>in</article><div>s': "Title in",
+    '<article class="post comments-open"><h1>Title</h1>in<div class="comments">c': "Title in",
+    '<p>The whole story<div class="related"><article><h1>Other</h1>': "The whole story",
+    '<article>a</article><div id="comments"><article><h1>Reply</h1>a long one': "a",
+    "<aside><article><h1>Other</h1></aside><div hidden><article><h1>Unseen</h1>": "",
+    '<div class="cookieBanner">c</div><div class="hasSidebar">own</div><p ID="sideBar">s': "own",
     "": "",
     None: "",
 }
