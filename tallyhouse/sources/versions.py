@@ -79,3 +79,19 @@ def publish(frame: DataFrame, root: str, partition_by: Sequence[str] = ()) -> Da
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete Parquet version under ``root``."""
     return spark.read.parquet(VersionedFolder(spark, root).latest())
+
+
+def append_once(frame: DataFrame, root: str, label: str) -> None:
+    """Add a frame to the Parquet versions under ``root``, unless one with this label is there."""
+    versions = VersionedFolder(frame.sparkSession, root)
+    if not any(label in version.tags for version in versions.committed()):
+        with versions.new_version(label) as path:
+            frame.write.parquet(path)
+
+
+def read_appended(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all complete Parquet versions under ``root``."""
+    versions = VersionedFolder(spark, root).committed()
+    if not versions:
+        raise FileNotFoundError(f"Nothing has been appended at {root}")
+    return spark.read.parquet(*(version.path for version in versions))

@@ -1,6 +1,6 @@
 """Running aggregates of text, readings, request timings and labelled samples.
 
-Each job applies the batch operator to a stream, so the two cannot drift apart. A row counts however
+Each job is built from the batch operators, so the two cannot drift apart. A row counts however
 late it arrives, so there are no watermarks: the state holds one small row per key, never the input,
 and each batch writes only the keys that it changed.
 """
@@ -9,23 +9,31 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.operators.latency import minute_windows
 from tallyhouse.operators.linalg.factors import Factor, merge_factors
 from tallyhouse.operators.linalg.regression import sample_factor
-from tallyhouse.operators.measurements import MONTH, monthly_average
+from tallyhouse.operators.measurements import MONTH, filter_quality
 from tallyhouse.operators.words import word_count
 from tallyhouse.schemas import DOUBLE, INT, LONG, MOMENT, TEXT, declare
-from tallyhouse.session import local_frame
+from tallyhouse.session import cached, local_frame
 from tallyhouse.sources.keyed import KeyedTable
-from tallyhouse.sources.quarantine import malformed, well_formed
+from tallyhouse.sources.quarantine import malformed, origin_if_malformed, well_formed
 from tallyhouse.sources.records import parse_measurements
-from tallyhouse.streaming.sink import Stream, append, maintain, once_per_batch
+from tallyhouse.sources.versions import append_once
+from tallyhouse.streaming.sink import Stream, added_to, maintain, once_per_batch
 
 WORD_COUNTS = declare("word_counts", ("word",), word=TEXT, occurrences=LONG)
 MONTHLY_TEMPERATURES = declare(
-    "monthly_temperatures", MONTH, year=INT, month=INT, readings=LONG, average_temperature=DOUBLE
+    "monthly_temperatures",
+    MONTH,
+    year=INT,
+    month=INT,
+    readings=LONG,
+    average_temperature=DOUBLE,
+    temperature_sum=DOUBLE,
 )
 MALFORMED_READINGS = "malformed_readings"
 LATENCY_WINDOWS = declare(
@@ -58,11 +66,30 @@ def maintain_word_counts(
 def maintain_monthly_temperatures(
     lines: DataFrame, store: str, minimum_quality: float, interval: str | None = None
 ) -> Stream:
-    """Keep ``monthly_temperatures`` current. Bad lines are appended to ``malformed_readings``."""
+    """Keep ``monthly_temperatures`` current, reading and parsing each line once.
+
+    A batch's bad lines go to ``malformed_readings``, which ``read_appended`` reads. Then its counts
+    and sums are added to those stored with the averages. A restart repeats neither step.
+    """
+    quarantine = f"{store.rstrip('/')}/{MALFORMED_READINGS}"
+    average = F.col("temperature_sum") / F.col("readings")
+
+    def add_batch(stored: KeyedTable, batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            append_once(malformed(batch).hint("rebalance"), quarantine, label)
+            arrived = (
+                filter_quality(well_formed(batch), minimum_quality)
+                .groupBy(*MONTH)
+                .agg(F.count("*").alias("readings"), F.sum("temperature").alias("temperature_sum"))
+            )
+            with cached(added_to(stored, arrived)) as changed:
+                stored.upsert(changed.withColumn("average_temperature", average), label=label)
+
     parsed = parse_measurements(lines)
-    averages = monthly_average(well_formed(parsed), minimum_quality)
-    stream = maintain(averages, store, MONTHLY_TEMPERATURES, interval)
-    return stream.alongside(append(malformed(parsed), store, MALFORMED_READINGS, interval))
+    temperature = F.col("temperature").cast(DOUBLE)
+    readings = parsed.select(*MONTH, temperature, "quality", *origin_if_malformed(parsed))
+    stream = maintain(readings, store, MONTHLY_TEMPERATURES, interval, once_per_batch(add_batch))
+    return stream._replace(read=lambda: stream.read().drop("temperature_sum"))
 
 
 def maintain_latency_windows(timings: DataFrame, store: str, interval: str | None = None) -> Stream:

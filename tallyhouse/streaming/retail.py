@@ -12,7 +12,14 @@ from tallyhouse.schemas import CUSTOMER_INVOICE, DAY, LONG, PRICE, TEXT, TOTAL,
 from tallyhouse.session import cached
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.retail_export import parse_export
-from tallyhouse.streaming.sink import Stream, append, maintain, once_per_batch, upsert_batch
+from tallyhouse.streaming.sink import (
+    Stream,
+    added_to,
+    append,
+    maintain,
+    once_per_batch,
+    upsert_batch,
+)
 
 EXPORT_RECORDS = "export_records"
 MALFORMED = "malformed"
@@ -80,15 +87,7 @@ def maintain_daily_totals(
 
     def add_batch(stored: KeyedTable, batch: DataFrame, label: str) -> None:
         arrived = daily_totals(widen(star_join(batch, customers, prices)))
-        both = arrived.withColumn("arrived", F.lit(True)).unionByName(
-            stored.read(missing_ok=True), allowMissingColumns=True
-        )
-        totals = both.groupBy("invoice_date").agg(
-            F.sum("line_count").alias("line_count"),
-            F.sum("daily_revenue").alias("daily_revenue"),
-            F.bool_or("arrived").alias("changed"),
-        )
-        with cached(totals.where("changed")) as changed:
+        with cached(added_to(stored, arrived)) as changed:
             stored.upsert(changed, label=label)
 
     return maintain(invoice, store, DAILY_TOTALS, interval, once_per_batch(add_batch))

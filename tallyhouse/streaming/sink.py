@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.schemas import Table
@@ -73,6 +74,18 @@ def upsert_batch(stored: KeyedTable, batch: DataFrame, batch_id: int) -> None:
         stored.upsert(batch)
 
 
+def added_to(stored: KeyedTable, sums: DataFrame) -> DataFrame:
+    """A batch's sums by key plus the stored ones, for the keys that the batch has."""
+    key = stored.table.key
+    earlier = stored.read(missing_ok=True).select(sums.columns)
+    both = sums.withColumn("_arrived", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    totals = both.groupBy(*key).agg(
+        *(F.sum(name).alias(name) for name in sums.columns if name not in key),
+        F.bool_or("_arrived").alias("_arrived"),
+    )
+    return totals.where("_arrived").drop("_arrived")
+
+
 def once_per_batch(add: Callable[[KeyedTable, DataFrame, str], None]) -> BatchWriter:
     """Make a writer of a function that adds a batch to what is stored, and commits a given label.
 

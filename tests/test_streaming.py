@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.folders import Folder
 from tallyhouse.operators.latency import minute_windows
 from tallyhouse.operators.linalg.regression import linear_regression_by_key
 from tallyhouse.operators.measurements import monthly_average
@@ -23,6 +24,7 @@ from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.quarantine import well_formed
 from tallyhouse.sources.records import parse_measurements
 from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.versions import read_appended
 from tallyhouse.streaming import aggregates, retail
 from tallyhouse.streaming.arrivals import replay, stream_lines, stream_parquet
 from tests.small_export import SMALL_EXPORT
@@ -125,10 +127,47 @@ def test_malformed_readings_are_quarantined_without_stopping(spark, configure, t
     lines = stream_lines(spark, str(tmp_path / "arrivals"))
     averages = aggregates.maintain_monthly_temperatures(lines, output, 0.25).finish()
     assert rows(averages) == [(1990, 8, 1, 10.0)]
-    quarantine = spark.read.parquet(f"{output}/{aggregates.MALFORMED_READINGS}")
+    quarantine = read_appended(spark, f"{output}/{aggregates.MALFORMED_READINGS}")
     assert column(quarantine, "line") == ["a made-up broken line"]
 
 
+def test_averages_and_quarantine_come_from_one_reading_of_the_input(spark, tmp_path, output):
+    write_file(tmp_path / "arrivals" / "1", ["a made-up broken line", "1990\t8\t10\t0.5"])
+    lines = stream_lines(spark, str(tmp_path / "arrivals"))
+    stream = aggregates.maintain_monthly_temperatures(lines, output, 0.25)
+    stream.finish()
+    batches = [progress for query in stream.queries for progress in query.recentProgress]
+    assert sum(batch.numInputRows for batch in batches) == 2
+
+
+@pytest.mark.parametrize(
+    "uncommitted", [aggregates.MALFORMED_READINGS, aggregates.MONTHLY_TEMPERATURES.name]
+)
+def test_a_stop_before_either_commit_doubles_no_reading_and_no_bad_line(
+    spark, tmp_path, output, monkeypatch, uncommitted
+):
+    create_marker = Folder.create_marker
+
+    def stop_before_commit(folder, name):
+        if folder.path.endswith(f"/{uncommitted}/_commits"):
+            raise InterruptedError("stopped")
+        create_marker(folder, name)
+
+    def run():
+        lines = stream_lines(spark, str(tmp_path / "arrivals"))
+        return aggregates.maintain_monthly_temperatures(lines, output, 0.25).finish()
+
+    write_file(tmp_path / "arrivals" / "1", ["a made-up broken line", "1990\t8\t10\t0.5"] * 2)
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "create_marker", stop_before_commit)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            run()
+
+    assert rows(run()) == [(1990, 8, 2, 10.0)]
+    quarantine = read_appended(spark, f"{output}/{aggregates.MALFORMED_READINGS}")
+    assert column(quarantine, "line") == ["a made-up broken line"] * 2
+
+
 def test_a_running_model_is_null_until_it_has_a_unique_fit(spark, tmp_path, output):
     schema, arrivals = schemas.REGRESSION_SAMPLES.schema, tmp_path / "arrivals"
     arrivals.mkdir()
