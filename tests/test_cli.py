@@ -150,5 +150,5 @@ def test_text_stream_commands(spark, run, tmp_path):
         run(f"{command} --folder ~/arrivals --store ~/store")
     assert ("8", 2) in rows(KeyedTable(spark, store, aggregates.WORD_COUNTS).read())
     months = KeyedTable(spark, store, aggregates.MONTHLY_TEMPERATURES).read()
-    assert rows(months) == [(1990, 8, 1, 8.0)]
+    assert rows(months) == [(1990, 8, 1, 8.0, 8.0)]
     assert rows(spark.read.parquet(f"{store}/export_records").select("outcome")) == [("malformed",)]
