@@ -1,17 +1,20 @@
-"""The main text of web pages, by a suffix array over the pages of each host.
+"""The main text of web pages, by suffix arrays over the pages of each host.
 
 A host's pages become one stream of tokens: each block's words between marks for its place in the
 markup. The stream's suffix array shows which long runs of tokens occur on several different pages.
 Blocks that such runs cover are the site's template, and go; the runs unique to a page stay.
 
+Only a shard of the stream is in memory at once. The shards' counts are added up before any block is
+judged, so a page is judged by its whole host, wherever the stream was cut.
+
 Markup settles what repeats cannot: furniture that is named as such goes even from a host's only
 page, and text that is declared to be the article needs stronger evidence before it goes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from itertools import compress, pairwise
 from typing import NamedTuple
 
@@ -22,18 +25,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.frames import whole_text
-from tallyhouse.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, own_text, read_blocks
+from tallyhouse.llm.frames import partitions_for, store, whole_text
+from tallyhouse.llm.html_blocks import ARTICLE, UNMARKED, own_text, read_blocks, stable_hash
+from tallyhouse.llm.run_counts import COUNTS, add_up_counts, deal_counts, look_up
 from tallyhouse.llm.suffixes import suffix_array
-from tallyhouse.llm.words import Words, over_runs
-from tallyhouse.operators.skew import PART, HeavyKeys
+from tallyhouse.llm.words import Words, gram_hashes, over_runs
+from tallyhouse.operators.skew import counted_join
 
 SHARD_PAGES = 128
 SHARD_CHARACTERS = 2**22
 
+# The hashes of all runs outweigh the pages, so they are shuffled in turns, each freed when it ends.
+_TURNS = 3
+_BUCKET_RUNS = 2**20
+
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # The share of a block's words that repeats must cover.
 _COVERED = 0.8
+_PAGE_FIELDS = {
+    "page_id": pa.int64(),
+    "url": pa.string(),
+    "host": pa.int64(),
+    "edition": pa.int64(),
+    "slots": pa.list_(pa.int64()),
+    "zones": pa.list_(pa.int8()),
+    "is_own": pa.list_(pa.bool_()),
+}
+_PAGES = pa.schema(_PAGE_FIELDS | {"texts": pa.list_(pa.string())})
+_PARSED = pa.schema(
+    _PAGE_FIELDS | {"packed": pa.binary(), "text_bytes": pa.int64(), "characters": pa.int64()}
+)
+_SHARDS = pa.schema({"tokens": pa.int64(), "content": pa.binary()})
+_SLOT_USE = pa.struct(dict.fromkeys(["slot", "edition", "words", "repeated"], pa.int64()))
+_MEASURED = pa.schema({"shard": pa.int64(), "support": pa.binary(), "uses": pa.list_(_SLOT_USE)})
 _RESULT = pa.schema(
     {
         "page_id": pa.int64(),
@@ -60,72 +84,219 @@ _UNDECLARED = _Evidence(pages=2, share=0.5)
 _DECLARED = _Evidence(pages=5, share=0.8)
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, run: int) -> np.ndarray:
-    """For each token, on how many different pages a run of ``run`` tokens that holds it occurs."""
+def _holders(
+    tokens: np.ndarray, pages: np.ndarray, run: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of the run that starts at each token, and the sorted pairs of run and page."""
     order, common = suffix_array(tokens, run)
-    runs = np.cumsum(common < run)
-    holders = np.sort(runs << 32 | pages[order])
-    counts = np.zeros(len(tokens) + run - 1, np.int64)
-    counts[order + run - 1] = np.bincount(holders[arrays.changes(holders)] >> 32)[runs]
-    return over_runs(counts, run, np.maximum)
+    runs = np.empty(len(tokens), np.int64)
+    runs[order] = np.cumsum(common < run)
+    pairs = np.sort(runs << 32 | pages)
+    pairs = pairs[arrays.changes(pairs)]
+    return runs, pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def pages_sharing(
+    tokens: np.ndarray, pages: np.ndarray, run: int, totals: np.ndarray | int = 0
+) -> np.ndarray:
+    """For each token, on how many different pages a run of ``run`` tokens that holds it occurs.
+
+    ``totals`` has, at their first tokens, the whole counts of runs that further pages hold too.
+    """
+    runs, held, _ = _holders(tokens, pages, run)
+    counts = np.maximum(np.bincount(held)[runs], totals)
+    return over_runs(np.pad(counts, (run - 1, 0)), run, np.maximum)
 
 
 class _Shard:
-    """The blocks of some pages of one host, laid end to end."""
+    """The blocks of some pages, laid end to end in the order of their hosts and editions."""
 
-    def __init__(self, pages: list[list[Block]]) -> None:
-        self.blocks = [block for page in pages for block in page]
-        self.bounds = arrays.bounds_of([len(page) for page in pages])
-        self.is_own = np.array([own for page in pages for own in own_text(page)], bool)
-        self._words = Words(pa.array([block.text for block in self.blocks], pa.large_string()))
+    def __init__(self, row: pa.RecordBatch | pa.Table) -> None:
+        self.number, content = row["shard"][0].as_py(), row["content"][0].as_py()
+        options = pa.ipc.IpcReadOptions(use_threads=False)
+        self.rows = pa.ipc.open_stream(content, options=options).read_next_batch()
+        self.bounds = self.rows["texts"].offsets.to_numpy()
+        self.zones = self.rows["zones"].flatten().to_numpy()
+        self.is_own = self.rows["is_own"].flatten().to_numpy(zero_copy_only=False)
+        self._words = Words(self.rows["texts"].flatten())
         self.sizes = self._words.counts
-        self._slots = np.array([block.slot for block in self.blocks], np.int64)
-        # Copies of a page count as one page, or a mirrored article would look like template.
-        editions: dict[tuple[str, ...], int] = {}
-        own_blocks = (compress(page, own_text(page)) for page in pages)
-        contents = (tuple(block.text for block in blocks) for blocks in own_blocks)
-        self._editions = np.array([editions.setdefault(each, len(editions)) for each in contents])
         self._pages = arrays.owners_of(np.diff(self.bounds))
+        self._hosts, self._editions = self.rows["host"].to_numpy(), self.rows["edition"].to_numpy()
+        # Slots and words are mixed with their host, so that no two hosts have any in common.
+        slots = self.rows["slots"].flatten().to_numpy() ^ self._hosts[self._pages]
+        self._slots = arrays.scramble(slots).view(np.int64)
 
-    def _support(self, run: int) -> np.ndarray:
-        """For each block, the number of different pages on which most of its words recur."""
+    def _stream(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens, the number of each one's edition, and the places of the words among them."""
         starts = arrays.bounds_of(self.sizes + 2)
         page_ends = starts[self.bounds[1:]] + np.arange(len(self._editions))
         starts = starts[:-1] + self._pages
-        # What is not overwritten here ends a page, with a token that occurs nowhere else.
-        tokens = arrays.scramble(np.arange(page_ends[-1] + 1))
+        tokens = np.empty(page_ends[-1] + 1, np.uint64)
         tokens[starts], tokens[starts + self.sizes + 1] = self._slots, ~self._slots
         places = arrays.ranges(starts + 1, self.sizes)
-        tokens[places] = self._words.hashes()
-        editions = np.repeat(self._editions, np.diff(page_ends, prepend=-1))
-        counts = pages_sharing(tokens, editions, run)[places]
+        hosts = np.repeat(self._hosts[self._pages], self.sizes).view(np.uint64)
+        tokens[places] = self._words.hashes() ^ hosts
+        # A page ends with a token that occurs nowhere else, in any shard.
+        tokens[page_ends] = np.array([stable_hash(self.number, end) for end in page_ends.tolist()])
+        editions = np.cumsum(arrays.changes(self._editions)) - 1
+        return tokens, np.repeat(editions, np.diff(page_ends, prepend=-1)), places
+
+    def count_runs(self, run: int, turn: int, buckets: int) -> pa.RecordBatch:
+        """On how many editions the runs of one turn occur here.
+
+        Only the first and the last edition can go on in other shards. So each is a group of its
+        own, and all between them are one group, named after its first.
+        """
+        tokens, editions, _ = self._stream()
+        runs, held, holders = _holders(tokens, editions, run)
+        hashes = np.empty(held[-1] + 1, np.uint64)
+        hashes[runs] = gram_hashes(np.pad(tokens, (0, run - 1)), run)
+        is_due = hashes[held] % _TURNS == turn
+        held, holders = held[is_due], holders[is_due]
+        names = self._editions[arrays.changes(self._editions)]
+        groups = names[np.where(holders == editions[-1], holders, np.minimum(holders, 1))]
+        bounds = arrays.run_bounds(arrays.changes(held, groups))
+        groups, held = groups[bounds[:-1]], held[bounds[:-1]]
+        return deal_counts(self.number, groups, hashes[held], np.diff(bounds), buckets)
+
+    def support(self, run: int, totals: pa.Table) -> np.ndarray:
+        """For each block, the number of different pages on which most of its words recur."""
+        tokens, editions, places = self._stream()
+        hashes = gram_hashes(np.pad(tokens, (0, run - 1)), run)
+        counts = pages_sharing(tokens, editions, run, look_up(totals, hashes))[places]
         ascending = np.sort(arrays.owners_of(self.sizes) << 32 | counts) & 0xFFFFFFFF
         return ascending[self._words.bounds[1:] - np.ceil(_COVERED * self.sizes).astype(np.int64)]
 
-    def template(self, run: int) -> np.ndarray:
+    def slot_uses(self, support: np.ndarray) -> pa.StructArray:
+        """Each edition's words in each slot. A host counts as a slot that all its pages have."""
+        after = (0, len(self._hosts))
+        columns = [
+            np.concatenate([self._slots, self._hosts]),
+            np.concatenate([self._editions[self._pages], self._editions]),
+            np.pad(self.sizes, after),
+            np.pad(self.sizes * (support > 1), after),
+        ]
+        order = np.lexsort(columns[:2])
+        slots, editions, *amounts = (column[order] for column in columns)
+        firsts = np.flatnonzero(arrays.changes(slots, editions))
+        sums = (np.add.reduceat(amount, firsts) for amount in amounts)
+        return pa.StructArray.from_arrays([slots[firsts], editions[firsts], *sums], type=_SLOT_USE)
+
+    def template(self, support: np.ndarray, slot_totals: pa.StructArray) -> np.ndarray:
         """Mark the blocks that repeats show to belong to the site rather than to their page."""
-        support, editions = self._support(run), self._editions.max() + 1
-        slots = np.unique(self._slots, return_inverse=True)[1]
-        repeated = support > 1
-        slot_shares = np.bincount(slots, self.sizes * repeated) / np.bincount(slots, self.sizes)
-        slot_pages = np.bincount(np.unique(slots << 32 | self._editions[self._pages]) >> 32)[slots]
-        declared = np.array([block.zone > UNMARKED for block in self.blocks], bool)
-        pages, share = np.where(declared[:, None], _DECLARED, _UNDECLARED).T
+        known, holders, words, repeated_words = (each.to_numpy() for each in slot_totals.flatten())
+        slots = known.searchsorted(self._slots)
+        editions = holders[known.searchsorted(self._hosts[self._pages])]
+        slot_shares = repeated_words[slots] / words[slots]
+        pages, share = np.where((self.zones > UNMARKED)[:, None], _DECLARED, _UNDECLARED).T
         everywhere = (support >= pages) & (support > share * editions)
-        return everywhere | (repeated & (slot_pages >= pages) & (slot_shares[slots] > share))
+        return everywhere | ((support > 1) & (holders[slots] >= pages) & (slot_shares > share))
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in arrays.chunks(batches, "html"):
+        rows = chunk.to_pylist()
+        for row, blocks in zip(rows, read_blocks([row["html"] for row in rows])):
+            texts, is_own = [block.text for block in blocks], own_text(blocks)
+            lines = "\n".join(texts).encode()
+            row |= {
+                # Copies of a page count as one, or a mirrored article would look like template.
+                "edition": stable_hash(row["host"], *compress(texts, is_own)),
+                "slots": [block.slot for block in blocks],
+                "zones": [block.zone for block in blocks],
+                "is_own": is_own,
+                "packed": pa.compress(lines, "zstd", asbytes=True),
+                "text_bytes": len(lines),
+                "characters": len(row["html"]),
+            }
+        yield pa.RecordBatch.from_pylist(rows, _PARSED)
+
 
+def _pack(rows: list[dict]) -> pa.RecordBatch:
+    """Parsed pages as one row, in which they compress better than apart."""
+    tokens = 0
+    for row in rows:
+        lines = pa.decompress(row["packed"], row["text_bytes"], "zstd", asbytes=True)
+        row["texts"] = lines.splitlines()
+        tokens += lines.count(b" ") + 3 * len(row["texts"]) + 1
+    content = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9), use_threads=False)
+    with pa.ipc.new_stream(content, _PAGES, options=options) as writer:
+        writer.write_batch(pa.RecordBatch.from_pylist(rows, _PAGES))
+    return pa.record_batch([[tokens], [content.getvalue().to_pybytes()]], _SHARDS)
 
-def _extract(rows: list[dict], run: int) -> Iterator[dict]:
-    shard = _Shard(read_blocks([row["html"] for row in rows]))
-    is_template = shard.template(run)
+
+def _cut(batches: Iterator[pa.RecordBatch], shard_pages: int) -> Iterator[pa.RecordBatch]:
+    """Cut sorted pages into shards wherever enough pages or enough text is held."""
+    held, size = [], 0
+    for chunk in arrays.chunks(batches, "packed"):
+        for row in chunk.to_pylist():
+            if len(held) >= shard_pages or size >= SHARD_CHARACTERS:
+                yield _pack(held)
+                held, size = [], 0
+            held.append(row)
+            size += row["characters"] + 100
+    if held:
+        yield _pack(held)
+
+
+def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+
+
+def _count_runs(
+    batches: Iterator[pa.RecordBatch], run: int, turn: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    for row in _single_rows(batches):
+        yield _Shard(row).count_runs(run, turn, buckets)
+
+
+def _measure(shards: DataFrame, run: int) -> DataFrame:
+    """For each shard, its blocks' support in their whole hosts, and the uses of its slots."""
+    buckets = partitions_for(shards, F.col("tokens"), _TURNS * _BUCKET_RUNS)
+
+    def totals_of(turn: int) -> DataFrame:
+        count = partial(_count_runs, run=run, turn=turn, buckets=buckets)
+        counts = shards.mapInArrow(count, from_arrow_schema(COUNTS))
+        return store(add_up_counts(counts, buckets), "run-totals")
+
+    def measure(row: pa.Table, totals: pa.Table) -> pa.Table:
+        shard = _Shard(row)
+        support = shard.support(run, totals)
+        uses = shard.slot_uses(support)
+        listed = pa.ListArray.from_arrays([0, len(uses)], uses)
+        return pa.table([[shard.number], [support.tobytes()], listed], schema=_MEASURED)
+
+    totals = reduce(DataFrame.unionByName, map(totals_of, range(_TURNS)))
+    together = shards.groupBy("shard").cogroup(totals.groupBy("shard"))
+    return store(together.applyInArrow(measure, from_arrow_schema(_MEASURED)), "block-support")
+
+
+def _slot_totals(measured: DataFrame) -> DataFrame:
+    """For each shard, its slots in order, with their pages and words in their whole hosts."""
+    uses = measured.select("shard", F.inline("uses"))
+    totals = uses.groupBy("slot").agg(
+        F.count_distinct("edition").alias("pages"),
+        F.sum("words").alias("words"),
+        F.sum("repeated").alias("repeated"),
+        F.count("*").alias("uses"),
+    )
+    asked = uses.select("shard", "slot").distinct()
+    told = counted_join(asked, store(totals, "slot-totals"), "slot", "shard", "uses")
+    listed = F.sort_array(F.collect_list(F.struct("slot", "pages", "words", "repeated")))
+    return told.groupBy("shard").agg(listed.alias("slot_totals"))
+
+
+def _extract(shard: _Shard, is_template: np.ndarray) -> Iterator[dict]:
+    rows = shard.rows.select(["page_id", "url", "texts"]).to_pylist()
     for row, (start, end) in zip(rows, pairwise(shard.bounds)):
-        blocks, sizes = shard.blocks[start:end], shard.sizes[start:end]
+        sizes = shard.sizes[start:end]
         own, template = shard.is_own[start:end], is_template[start:end]
-        is_article = any(block.zone == ARTICLE for block in blocks)
+        is_article = ARTICLE in shard.zones[start:end]
         # An article that mostly recurs was published again, and is not template.
         if sizes[own & ~template].sum() <= (sizes[own & template].sum() if is_article else 0):
             template = template & ~own
-        text = " ".join(block.text for block in compress(blocks, own & ~template))
+        text = " ".join(compress(row["texts"], own & ~template))
         yield row | {
             "text": text,
             "n_chars": len(text),
@@ -134,20 +305,11 @@ def _extract(rows: list[dict], run: int) -> Iterator[dict]:
         }
 
 
-def _extract_shards(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
-    """Cut sorted pages where their shard changes or enough text is held, and extract each lot."""
-    held, size = [], 0
-    for chunk in arrays.chunks(batches, "html"):
-        done = []
-        for row in chunk.to_pylist():
-            if held and (row["shard"] != held[0]["shard"] or size >= SHARD_CHARACTERS):
-                done += _extract(held, run)
-                held, size = [], 0
-            held.append(row)
-            size += len(row["html"]) + 100
-        yield pa.RecordBatch.from_pylist(done, _RESULT)
-    if held:
-        yield pa.RecordBatch.from_pylist(list(_extract(held, run)), _RESULT)
+def _judge(row: pa.Table, evidence: pa.Table) -> pa.Table:
+    shard = _Shard(row)
+    support = arrays.from_blobs(evidence["support"], np.int64)
+    is_template = shard.template(support, evidence["slot_totals"][0].values)
+    return pa.Table.from_pylist(list(_extract(shard, is_template)), _RESULT)
 
 
 def extract_main_text(
@@ -157,8 +319,8 @@ def extract_main_text(
 
     Returns ``page_id``, ``url``, ``text`` (the kept blocks joined by one space), ``n_chars``, and
     the words dropped as ``n_repeated_words`` (template) and ``n_marked_words`` (by markup alone).
-    Runs of ``min_run`` tokens count as repeats. A large host is dealt into shards of about
-    ``shard_pages`` pages; its template recurs within each.
+    Runs of ``min_run`` tokens count as repeats. They are counted over a page's whole host;
+    ``shard_pages`` bounds the pages of one suffix array, and changes no result.
 
     Every row gives one row, even with a null or repeated id. Null html gives an empty text, and
     broken html is read as far as it goes. Pages without a url count as one host. Other columns are
@@ -167,15 +329,19 @@ def extract_main_text(
     if min_run < 1 or shard_pages < 1:
         raise ValueError("Runs and shards must not be empty")
     url = F.make_valid_utf8(F.col("url").cast("string"))
-    host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
+    host = F.xxhash64(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)))
     rows = pages.select(
         F.col("page_id").cast("bigint"), url.alias("url"), whole_text("html"), host.alias("host")
     )
-    drawn = rows.withColumn("lot", F.xxhash64("page_id", "url", "html"))
-    dealt = HeavyKeys(rows, ["host"], shard_pages).split(drawn, "lot")
-    return (
-        dealt.select("page_id", "url", "html", "lot", F.xxhash64("host", PART).alias("shard"))
-        .repartition("shard")
-        .sortWithinPartitions("shard", "lot")
-        .mapInArrow(partial(_extract_shards, run=min_run), from_arrow_schema(_RESULT))
+    # Ranges keep an edition's copies next to each other, and still split a large host or edition.
+    cut = (
+        rows.mapInArrow(_parse, from_arrow_schema(_PARSED))
+        .repartitionByRange("host", "edition", F.xxhash64("page_id", "url", "packed"))
+        .sortWithinPartitions("host", "edition")
+        .mapInArrow(partial(_cut, shard_pages=shard_pages), from_arrow_schema(_SHARDS))
     )
+    shards = store(cut.withColumn("shard", F.monotonically_increasing_id()), "page-shards")
+    measured = _measure(shards, min_run)
+    evidence = measured.drop("uses").join(_slot_totals(measured).hint("merge"), "shard")
+    together = shards.groupBy("shard").cogroup(evidence.groupBy("shard"))
+    return together.applyInArrow(_judge, from_arrow_schema(_RESULT))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from html import unescape
@@ -71,6 +72,12 @@ class _Element(NamedTuple):
     claim: int
 
 
+def stable_hash(*parts: int | str) -> int:
+    """A signed 64-bit hash that, unlike ``hash``, is the same in every process."""
+    digest = hashlib.blake2b(ascii(parts).encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
 def _decoded(text: str) -> str:
     """Text with its character references decoded, even numbers too long for Python to read."""
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
@@ -217,7 +224,7 @@ class _Reader:
         if (key := (tag, markup, home.slot, outer.zone)) not in self._known:
             pairs = _ATTRIBUTE.findall(markup)
             attributes = {name.lower(): "".join(values) for name, *values in pairs}
-            slot = hash((home.slot, tag, re.sub(r"\d+", "", attributes.get("class", ""))))
+            slot = stable_hash(home.slot, tag, re.sub(r"\d+", "", attributes.get("class", "")))
             self._known[key] = _Element(tag, slot, *_zone_and_claim(tag, attributes, outer.zone))
         element = self._known[key]
         if element is self._unwrapped:

@@ -99,6 +99,22 @@ def test_an_unnamed_template_is_found_by_its_repeats(spark, articles, shard_page
     assert extracted(spark, [*pages, other_host], shard_pages=shard_pages) == [*articles, NOTICE]
 
 
+@pytest.mark.parametrize("shard_pages", [1, 7, 128, 1000])
+def test_a_template_on_a_few_pages_goes_whatever_the_shard_size(spark, articles, shard_pages):
+    notices = [f"<div>{NOTICE}</div>" * (number % 100 == 0) for number in range(len(articles))]
+    pages = [("//a.example.org/", f"{notice}<p>{text}") for notice, text in zip(notices, articles)]
+    assert extracted(spark, pages, shard_pages=shard_pages) == articles
+
+
+@pytest.mark.parametrize("shard_pages", [1, 4, 128])
+def test_copies_count_as_one_page_across_shards(spark, articles, shard_pages):
+    def site(host, editions):
+        return [(host, f"<article><p>{text}<p>{NOTICE}") for text in articles[:editions]] * 5
+
+    found = extracted(spark, site("four", 4) + site("five", 5), shard_pages=shard_pages)
+    assert found == [f"{text} {NOTICE}" for text in articles[:4]] * 5 + articles[:5] * 5
+
+
 def test_an_article_loses_what_the_whole_site_says_and_keeps_what_a_few_quote(spark, articles):
     quotes = [articles[-1] if number < 3 else "x" for number in range(12)]
     pages = [
