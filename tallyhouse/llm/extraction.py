@@ -32,6 +32,7 @@ from tallyhouse.llm.suffixes import suffix_array
 from tallyhouse.llm.words import Words, gram_hashes, over_runs
 from tallyhouse.operators.skew import counted_join
 
+# A shard ends once it holds either amount. They bound memory, and change no result.
 SHARD_PAGES = 128
 SHARD_CHARACTERS = 2**22
 

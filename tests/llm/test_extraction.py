@@ -115,6 +115,24 @@ def test_copies_count_as_one_page_across_shards(spark, articles, shard_pages):
     assert found == [f"{text} {NOTICE}" for text in articles[:4]] * 5 + articles[:5] * 5
 
 
+@pytest.mark.parametrize(
+    ("count", "characters", "layout"),
+    [
+        pytest.param(101, 42_000, "<div>{}</div><p>{}", id="one page left over"),
+        pytest.param(103, 42_000, "<article><p>{}<p>{}", id="three pages left over"),
+        pytest.param(6, 1_100_000, "<article><p>{}<p>{}", id="very large pages"),
+    ],
+)
+def test_the_size_of_pages_does_not_decide_their_text(
+    spark, configure, articles, count, characters, layout
+):
+    # In a single partition, only the bound on characters cuts these hosts.
+    configure("spark.sql.shuffle.partitions", 1)
+    scripted = (f"{layout.format(NOTICE, text)}<script>" for text in articles[:count])
+    pages = [("//a.example.org/", html.ljust(characters, ";")) for html in scripted]
+    assert extracted(spark, pages) == articles[:count]
+
+
 def test_an_article_loses_what_the_whole_site_says_and_keeps_what_a_few_quote(spark, articles):
     quotes = [articles[-1] if number < 3 else "x" for number in range(12)]
     pages = [
