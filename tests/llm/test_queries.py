@@ -64,8 +64,9 @@ def test_pieces_hold_all_tokens_in_nearly_the_fewest_sequences(spark, larger_dat
 def test_only_documents_with_a_token_have_secrets(spark, larger_data_dir):
     texts = table(larger_data_dir, "documents", "doc_id", "text")
     for doc_id, *counts, digest, spans in rows(queries.secret_report(spark, larger_data_dir)):
-        places = [match.span(1) for match in re.finditer('token = "([0-9a-f]+)', texts[doc_id])]
-        assert all(f"assign:{start}:{end},hex:{start}:{end}" in spans for start, end in places)
+        matches = re.finditer('token = "([0-9a-f]+)', texts[doc_id])
+        places = [(match.start(), *match.span(1)) for match in matches]
+        assert all(f"assign:{name}:{end},hex:{start}:{end}" in spans for name, start, end in places)
         assert bool(spans) == bool(re.search("(?i)[0-9a-f]{24}", texts[doc_id]))
         base = [span for span in spans.split(",") if span and not span.startswith("tagged")]
         assert sum(counts) == len(base)
