@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import folders
+from tallyhouse.operators.retail import cleaning
 from tallyhouse.operators.retail.cleaning import KEPT, clean, with_outcome
 from tallyhouse.operators.retail.distinct import distinct_counts
 from tallyhouse.operators.retail.star import synthesize_customers
@@ -202,3 +203,25 @@ def test_a_build_frees_its_scratch_space(spark, raw, tmp_path, output):
         written = retail_build.run_build(raw, output, report=True)
     assert list((tmp_path / "scratch").iterdir()) == []
     assert written.customer_invoice.count() == 5
+
+
+def test_texts_that_are_only_aggregated_stay_out_of_the_numbering(raw, monkeypatch):
+    numbered_columns, with_rank = [], cleaning.with_rank
+
+    def watched(frame, *arguments):
+        numbered_columns.extend(frame.columns)
+        return with_rank(frame, *arguments)
+
+    monkeypatch.setattr(cleaning, "with_rank", watched)
+    retail_build.prepare_sales(raw)
+    assert "stock_code" in numbered_columns
+    assert not {"invoice_no", "description", "country"} & set(numbered_columns)
+
+
+def test_a_compact_copy_has_the_same_rows_in_far_fewer_bytes(spark):
+    def size(frame):
+        return sum(folders.Folder(spark, file).size() for file in frame.inputFiles())
+
+    ids = spark.range(50_000, numPartitions=1)
+    plain, compact = (folders.materialize(ids, "ids", compact) for compact in (False, True))
+    assert rows(compact) == rows(plain) and size(compact) < size(plain) / 10
