@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import folders
-from tallyhouse.operators.retail import cleaning
+from tallyhouse.operators.retail import cleaning, wide
 from tallyhouse.operators.retail.cleaning import KEPT, clean, with_outcome
 from tallyhouse.operators.retail.distinct import distinct_counts
 from tallyhouse.operators.retail.star import synthesize_customers
@@ -225,3 +227,25 @@ def test_a_compact_copy_has_the_same_rows_in_far_fewer_bytes(spark):
     ids = spark.range(50_000, numPartitions=1)
     plain, compact = (folders.materialize(ids, "ids", compact) for compact in (False, True))
     assert rows(compact) == rows(plain) and size(compact) < size(plain) / 10
+
+
+def test_a_packed_series_joins_once_and_equals_separate_builds(
+    spark, raw, tmp_path, output, monkeypatch
+):
+    # The mug has no description until its dearer sale, which only the full cut holds.
+    blanked = raw.replace("MUG", None, "description")
+    blanked.write.parquet(export := str(tmp_path / "export"))
+    expected = [rows(frame) for frame in retail_build.build_retail_tables(blanked, 40)]
+    monkeypatch.setattr(wide, "star_join", join := Mock(wraps=wide.star_join))
+
+    builds = retail_build.build_scale_series(
+        spark, export, output, [100, 0, 40], compression="gzip"
+    )
+
+    assert join.call_count == 1
+    assert [rows(frame) for frame in builds[40]] == expected
+    assert [builds[percent].customer_invoice.count() for percent in (0, 100)] == [0, 5]
+    files = Path(output, "cut_40", "000001", "product_40").glob("part-*")
+    assert {gzip.decompress(file.read_bytes()).split()[0] for file in files} == {
+        b"code,description,unit_price"
+    }
