@@ -124,6 +124,22 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, configure,
     assert table.read().count() == 1002 and len(table.superseded()) == 2
 
 
+def test_a_sorted_upsert_merges_only_files_that_keep_some_rows(
+    spark, table, monkeypatch, either_join
+):
+    def batch(start, end, note):
+        return spark.range(start, end, numPartitions=4).withColumn("note", F.lit(note))
+
+    with monkeypatch.context() as patch:
+        patch.delattr(keyed, "upsert")
+        table.upsert_sorted(batch(0, 40, "a"))
+        table.upsert_sorted(batch(0, 40, "b"))
+    before = set(table.read().inputFiles())
+    table.upsert_sorted(batch(25, 50, "c"))
+    assert rows(table.read()) == [(number, "bc"[number >= 25]) for number in range(50)]
+    assert len(before & set(table.read().inputFiles())) == 2
+
+
 def test_the_files_of_many_small_batches_are_merged(spark, table, monkeypatch):
     monkeypatch.setattr(keyed, "SMALL_VERSION_BYTES", 10_000)
     for number in range(7):

@@ -9,7 +9,7 @@ from tallyhouse.operators import skew
 from tallyhouse.operators.keys import last_per_key
 from tallyhouse.operators.skew import HeavyKeys, counted_join, fits_broadcast, lookup_join
 from tallyhouse.session import broadcast_limit, estimated_bytes
-from tests.support import largest_partition_share, plan_of, rows, shuffles_in
+from tests.support import largest_partition_share, plan_of, rows, rows_in_order, shuffles_in
 
 
 @pytest.fixture(autouse=True)
@@ -121,3 +121,12 @@ def test_a_dimension_is_measured_once_for_all_its_joins(spark, facts, monkeypatc
     lookup_join(facts, dimension, "key", "id", dimension_key="id")
     monkeypatch.delattr(skew, "row_bytes")
     assert lookup_join(facts, dimension, "key", "id", dimension_key="id").count() > 0
+
+
+def test_an_ordered_lookup_joins_sorts_and_spreads_in_one_shuffle(facts, dimension, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    twice = facts.union(facts), dimension.union(dimension)
+    joined = skew.ordered_lookup_join(*twice, ["key", "id"]).select("key", "id", "value")
+    assert shuffles_in(joined) == 1
+    assert rows_in_order(joined) == rows(facts.join(dimension, "key"))
+    assert largest_partition_share(joined) < 1 / 3
