@@ -140,6 +140,15 @@ def test_a_sorted_upsert_merges_only_files_that_keep_some_rows(
     assert len(before & set(table.read().inputFiles())) == 2
 
 
+def test_an_update_rewrites_each_matching_file_by_itself(spark, table):
+    table.upsert_sorted(spark.range(40, numPartitions=4).withColumn("note", F.lit("a")))
+    table.update(spark.range(5, 30, 10), lambda stored: stored.withColumn("note", F.lit("b")))
+    paths = [urlparse(uri).path for uri in table.read().inputFiles()]
+    assert sorted(rows_in_order(pq.read_table(path)) for path in paths) == [
+        [(10 * file + row, note) for row in range(10)] for file, note in enumerate("bbba")
+    ]
+
+
 def test_the_files_of_many_small_batches_are_merged(spark, table, monkeypatch):
     monkeypatch.setattr(keyed, "SMALL_VERSION_BYTES", 10_000)
     for number in range(7):

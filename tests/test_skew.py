@@ -130,3 +130,11 @@ def test_an_ordered_lookup_joins_sorts_and_spreads_in_one_shuffle(facts, dimensi
     assert shuffles_in(joined) == 1
     assert rows_in_order(joined) == rows(facts.join(dimension, "key"))
     assert largest_partition_share(joined) < 1 / 3
+
+
+def test_slices_fit_a_broadcast_and_hold_every_row_once(dimension, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 4000)
+    first, second = skew.broadcast_slices(dimension, "key", 2)
+    assert fits_broadcast(first) and fits_broadcast(second)
+    assert rows(first.union(second)) == rows(dimension)
+    assert skew.broadcast_slices(dimension, "key", 1) == []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tallyhouse.plans import merges, retail_append, wide_store
 from tallyhouse.plans.retail_build import build_retail_tables
 from tallyhouse.schemas import CUSTOMER, CUSTOMER_CHANGES, DAILY_REVENUE, PRODUCT, WIDE_TABLES
 from tallyhouse.session import local_frame
+from tallyhouse.sources import keyed
 from tallyhouse.sources.csv import write_csv
 from tallyhouse.sources.keyed import KeyedTable
 from tests.support import column, plan_of, rows, shuffles_in, write_file
@@ -149,3 +151,14 @@ def test_an_append_that_stops_and_is_repeated_equals_a_rebuild(raw, output, monk
     rebuilt = [rows(frame) for frame in build_retail_tables(first.union(second))]
     for export in (second, second, first):
         assert [rows(frame) for frame in retail_append.append_export(export, output)] == rebuilt
+
+
+def test_an_append_restates_earlier_lines_without_merging_them(
+    raw, tables, output, monkeypatch, either_join
+):
+    monkeypatch.setattr(keyed, "SMALL_VERSION_BYTES", 0)
+    monkeypatch.setattr(keyed, "upsert", merge := Mock(wraps=keyed.upsert))
+    retail_append.append_export(raw.where("src_pos < 3"), output)
+    stored = retail_append.append_export(raw.where("src_pos >= 3"), output)
+    assert rows(stored.customer_invoice) == rows(tables.customer_invoice)
+    assert [call.args[2] for call in merge.call_args_list] == [PRODUCT.key]
