@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -38,8 +39,12 @@ LARGE_BASKET = 1000
 # The multiplications that one tile does, which bounds its memory to a few hundred megabytes.
 PRODUCTS_PER_TILE = 4_000_000
 
-_ENTRIES_AT_ONCE = 2_000_000
+# Working arrays take many times the space of the entries or cells that they describe. So a tile is
+# read in slices, its sums are kept in lanes by item, and its tops are found in turns.
+_ENTRIES_AT_ONCE = 250_000
+_LANES = 16
 _MASK_BYTES_AT_ONCE = 2**25
+_WORKING_BYTES_PER_CELL = 128
 _CELLS = pa.schema(dict.fromkeys(["item", "other", "shared"], pa.int64()))
 
 
@@ -63,13 +68,19 @@ def _places(ascending: np.ndarray) -> np.ndarray:
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
+def _slices(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive slices of elements whose sizes add up to about ``_ENTRIES_AT_ONCE``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _ENTRIES_AT_ONCE)) + 1
+    return starmap(slice, pairwise([0, *cuts.tolist(), len(sizes)]))
+
+
 class _Entries(NamedTuple):
     """Entries of A, in ascending order of their baskets."""
 
     baskets: np.ndarray
     items: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> _Entries:
+    def where(self, chosen: np.ndarray | slice) -> _Entries:
         return _Entries(self.baskets[chosen], self.items[chosen])
 
     def cells(self, others: _Entries, shared: int) -> pa.Table:
@@ -111,6 +122,30 @@ def _summed(*cells: pa.Table) -> pa.Table:
     return pa.table([sums["item"], sums["other"], sums["shared_sum"]], schema=_CELLS)
 
 
+def _by_item(cells: pa.Table, parts: int) -> Iterator[pa.Table]:
+    """The cells whose items leave each remainder by ``parts``, one after the other."""
+    remainders = (cells["item"].to_numpy() % parts).astype(np.min_scalar_type(parts))
+    return (cells.filter(remainders == part) for part in range(parts))
+
+
+class _Sums:
+    """The cells added so far, of which only one lane is ever summed up at once."""
+
+    def __init__(self) -> None:
+        self._lanes = [[_CELLS.empty_table()] for _ in range(_LANES)]
+
+    def add(self, cells: pa.Table) -> None:
+        for lane, own in zip(self._lanes, _by_item(cells, _LANES)):
+            lane.append(own)
+            if sum(map(len, lane[1:])) > max(len(lane[0]), _ENTRIES_AT_ONCE // 4):
+                lane[:] = [_summed(*lane)]
+
+    def cells(self) -> pa.Table:
+        for lane in self._lanes:
+            lane[:] = [_summed(*lane)]
+        return pa.concat_tables(lane[0] for lane in self._lanes)
+
+
 class _Masks:
     """Which of the ``giants`` each item of some entries is in, as bits."""
 
@@ -139,9 +174,8 @@ def _tops(cells: pa.Table, own: _Entries, others: _Entries, k: int) -> Iterator[
     # An item may be a leader of its own mask, so one more is kept.
     leaders = others.where(np.isin(others.items, other_masks.leaders(k + 1)))
     most_cells = len(cells) + _matches(own.baskets, leaders.baskets)[1].sum()
-    turns = most_cells * (len(giants) // 8 + 8) // _MASK_BYTES_AT_ONCE + 1
-    for turn in range(turns):
-        some = cells.filter(cells["item"].to_numpy() % turns == turn)
+    turns = most_cells * (len(giants) // 8 + _WORKING_BYTES_PER_CELL) // _MASK_BYTES_AT_ONCE + 1
+    for turn, some in enumerate(_by_item(cells, turns)):
         if len(giants):
             some = _summed(some, own.where(own.items % turns == turn).cells(leaders, 0))
         some = some.filter(pc.not_equal(some["item"], some["other"]))
@@ -162,16 +196,18 @@ def _multiply_tile(
         entries = _Entries(baskets, items).where(np.argsort(baskets, kind="stable"))
         return [entries.where(_group_of(entries.items, groups) == n) for n in divmod(tile, groups)]
 
-    counted, fresh, in_giants = [], 0, []
+    sums, in_giants = _Sums(), []
     for batch in batches:
-        baskets, items = (batch[name].flatten().to_numpy() for name in ("baskets", "items"))
-        in_giants.append(np.array([baskets, items])[:, baskets < 0])
-        numbers = baskets + (pc.list_parent_indices(batch["items"]).to_numpy() << 32)
-        left, right = sides(numbers[baskets >= 0], items[baskets >= 0])
-        counted.append(left.cells(right, 1))
-        if (fresh := fresh + len(counted[-1])) > _ENTRIES_AT_ONCE:
-            counted, fresh = [_summed(*counted)], 0
-    cells, (left, right) = _summed(*counted), sides(*np.hstack(in_giants))
+        for rows in _slices(pc.list_value_length(batch["items"]).to_numpy()):
+            part = batch[rows]
+            baskets, items = (part[name].flatten().to_numpy() for name in ("baskets", "items"))
+            in_giants.append(np.array([baskets, items])[:, baskets < 0])
+            numbers = baskets + (pc.list_parent_indices(part["items"]).to_numpy() << 32)
+            left, right = sides(numbers[baskets >= 0], items[baskets >= 0])
+            for some in _slices(_matches(left.baskets, right.baskets)[1]):
+                sums.add(left.where(some).cells(right, 1))
+    cells, (left, right) = sums.cells(), sides(*np.hstack(in_giants))
+    pa.default_memory_pool().release_unused()
     yield from _tops(cells, left, right, k)
     if tile // groups != tile % groups:
         mirrored = pa.table([cells["other"], cells["item"], cells["shared"]], schema=_CELLS)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,3 +194,17 @@ def test_entries_travel_as_codes_and_grow_with_the_root_of_the_tiles(spark):
         dealt, _, _ = cooccurrence.deal_to_tiles(links, 1000, products // tiles)
         assert dict(dealt.dtypes)["items"] == "array<bigint>"
         assert dealt.agg(F.sum(F.size("items"))).first()[0] <= len(listed) * tiles**0.5
+
+
+def test_a_tile_never_holds_all_its_products_at_once():
+    items = np.arange(100)
+    baskets = np.repeat(np.arange(400), len(items))
+    batch = pa.record_batch({"baskets": [baskets], "items": [np.tile(items, 400)]})
+    tracemalloc.start()
+    try:
+        tops = pa.Table.from_batches(cooccurrence._multiply_tile(0, [batch], 1, 1))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows(tops) == [(item, int(item == 0), 400) for item in items]
+    assert peak < 8 * len(baskets) * len(items)
