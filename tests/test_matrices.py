@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import vectors
 from tallyhouse.operators.linalg import cooccurrence, matrix
-from tallyhouse.operators.linalg.centrality import column_centrality
+from tallyhouse.operators.linalg.centrality import column_centrality, tasks_for
 from tallyhouse.operators.linalg.outer_products import outer_product_sums, symmetric_matrix
 from tallyhouse.session import local_frame
 from tests.support import assert_close, column, plan_of, rows, rows_in_order, shuffles_in
@@ -146,6 +146,13 @@ def test_centrality_equals_dense_power_iteration_with_or_without_hubs(spark, lin
     assert_close(rows(found), list(zip(range(12), linked.sum(axis=0), scores)), 1e-12)
 
 
+def test_iterations_take_more_tasks_than_cores_only_for_many_links(spark, configure):
+    configure("spark.sql.shuffle.partitions", 10_000)
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [0, 200_000 * cores, 2_000_000 * cores, 10**12]
+    assert [tasks_for(spark, links) for links in sizes] == [1, cores, 4 * cores + 1, 10_000]
+
+
 def counted_partners(baskets, k):
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     ranked = {}
