@@ -13,7 +13,9 @@ page, and text that is declared to be the article needs stronger evidence before
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from bisect import bisect
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import compress, pairwise
 from typing import NamedTuple
@@ -31,6 +33,7 @@ from tallyhouse.llm.run_counts import COUNTS, add_up_counts, deal_counts, look_u
 from tallyhouse.llm.suffixes import suffix_array
 from tallyhouse.llm.words import Words, gram_hashes, over_runs
 from tallyhouse.operators.skew import counted_join
+from tallyhouse.session import shuffle_partitions
 
 # A shard ends once it holds either amount. They bound memory, and change no result.
 SHARD_PAGES = 128
@@ -39,6 +42,8 @@ SHARD_CHARACTERS = 2**22
 # The hashes of all runs outweigh the pages, so they are shuffled in turns, each freed when it ends.
 _TURNS = 3
 _BUCKET_RUNS = 2**20
+# The pages that are parsed beforehand to even out each range. They affect only the balance.
+_DRAWN_PER_RANGE = 50
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # The share of a block's words that repeats must cover.
@@ -54,7 +59,9 @@ _PAGE_FIELDS = {
 }
 _PAGES = pa.schema(_PAGE_FIELDS | {"texts": pa.list_(pa.string())})
 _PARSED = pa.schema(
-    _PAGE_FIELDS | {"packed": pa.binary(), "text_bytes": pa.int64(), "characters": pa.int64()}
+    _PAGE_FIELDS
+    | {"packed": pa.binary(), "text_bytes": pa.int64(), "characters": pa.int64()}
+    | {"salt": pa.int64(), "range": pa.int32()}
 )
 _SHARDS = pa.schema({"tokens": pa.int64(), "content": pa.binary()})
 _SLOT_USE = pa.struct(dict.fromkeys(["slot", "edition", "words", "repeated"], pa.int64()))
@@ -85,16 +92,14 @@ _UNDECLARED = _Evidence(pages=2, share=0.5)
 _DECLARED = _Evidence(pages=5, share=0.8)
 
 
-def _holders(
-    tokens: np.ndarray, pages: np.ndarray, run: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of the run that starts at each token, and the sorted pairs of run and page."""
+def _holders(tokens: np.ndarray, pages: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the run that starts at each token, and each run once per page that has it."""
     order, common = suffix_array(tokens, run)
     runs = np.empty(len(tokens), np.int64)
     runs[order] = np.cumsum(common < run)
     pairs = np.sort(runs << 32 | pages)
     pairs = pairs[arrays.changes(pairs)]
-    return runs, pairs >> 32, pairs & 0xFFFFFFFF
+    return runs, pairs >> 32
 
 
 def pages_sharing(
@@ -104,7 +109,7 @@ def pages_sharing(
 
     ``totals`` has, at their first tokens, the whole counts of runs that further pages hold too.
     """
-    runs, held, _ = _holders(tokens, pages, run)
+    runs, held = _holders(tokens, pages, run)
     counts = np.maximum(np.bincount(held)[runs], totals)
     return over_runs(np.pad(counts, (run - 1, 0)), run, np.maximum)
 
@@ -149,16 +154,16 @@ class _Shard:
         own, and all between them are one group, named after its first.
         """
         tokens, editions, _ = self._stream()
-        runs, held, holders = _holders(tokens, editions, run)
-        hashes = np.empty(held[-1] + 1, np.uint64)
-        hashes[runs] = gram_hashes(np.pad(tokens, (0, run - 1)), run)
-        is_due = hashes[held] % _TURNS == turn
-        held, holders = held[is_due], holders[is_due]
+        hashes = gram_hashes(np.pad(tokens, (0, run - 1)), run)
+        due = np.flatnonzero(hashes % _TURNS == turn)
+        due = due[np.argsort(hashes[due], kind="stable")]
+        due = due[arrays.changes(hashes[due], editions[due])]
+        held, holders = hashes[due], editions[due]
         names = self._editions[arrays.changes(self._editions)]
         groups = names[np.where(holders == editions[-1], holders, np.minimum(holders, 1))]
         bounds = arrays.run_bounds(arrays.changes(held, groups))
         groups, held = groups[bounds[:-1]], held[bounds[:-1]]
-        return deal_counts(self.number, groups, hashes[held], np.diff(bounds), buckets)
+        return deal_counts(self.number, groups, held, np.diff(bounds), buckets)
 
     def support(self, run: int, totals: pa.Table) -> np.ndarray:
         """For each block, the number of different pages on which most of its words recur."""
@@ -194,7 +199,9 @@ class _Shard:
         return everywhere | ((support > 1) & (holders[slots] >= pages) & (slot_shares > share))
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse(
+    batches: Iterator[pa.RecordBatch], borders: Sequence[tuple] = ()
+) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks(batches, "html"):
         rows = chunk.to_pylist()
         for row, blocks in zip(rows, read_blocks([row["html"] for row in rows])):
@@ -210,9 +217,26 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "text_bytes": len(lines),
                 "characters": len(row["html"]),
             }
+            row["range"] = bisect(borders, (row["host"], row["edition"], row["salt"]))
         yield pa.RecordBatch.from_pylist(rows, _PARSED)
 
 
+def _parse_into_ranges(rows: DataFrame, shard_pages: int) -> DataFrame:
+    """Ranges keep an edition's copies next to each other, and still split a large host or edition.
+
+    Their borders come from a few pages. Left to choose them, Spark would parse every page twice.
+    """
+    rows, count = rows.withColumn("salt", F.xxhash64("page_id", "url", "html")), rows.count() or 1
+    ranges = min(shuffle_partitions(rows.sparkSession), math.ceil(count / shard_pages))
+    schema, borders = from_arrow_schema(_PARSED), []
+    if ranges > 1:
+        drawn = rows.sample(min(1.0, ranges * _DRAWN_PER_RANGE / count), seed=0)
+        keys = sorted(drawn.mapInArrow(_parse, schema).select("host", "edition", "salt").collect())
+        borders = [tuple(keys[len(keys) * number // ranges]) for number in range(1, ranges) if keys]
+    parsed = rows.mapInArrow(partial(_parse, borders=borders), schema)
+    return parsed.drop("salt").repartitionById(ranges, "range")
+
+
 def _pack(rows: list[dict]) -> pa.RecordBatch:
     """Parsed pages as one row, in which they compress better than apart."""
     tokens = 0
@@ -334,10 +358,8 @@ def extract_main_text(
     rows = pages.select(
         F.col("page_id").cast("bigint"), url.alias("url"), whole_text("html"), host.alias("host")
     )
-    # Ranges keep an edition's copies next to each other, and still split a large host or edition.
     cut = (
-        rows.mapInArrow(_parse, from_arrow_schema(_PARSED))
-        .repartitionByRange("host", "edition", F.xxhash64("page_id", "url", "packed"))
+        _parse_into_ranges(rows, shard_pages)
         .sortWithinPartitions("host", "edition")
         .mapInArrow(partial(_cut, shard_pages=shard_pages), from_arrow_schema(_SHARDS))
     )

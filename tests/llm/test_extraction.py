@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import extraction
 from tallyhouse.llm.extraction import extract_main_text, pages_sharing
 from tallyhouse.llm.html_blocks import read_blocks
 from tallyhouse.session import local_frame
@@ -159,3 +160,17 @@ def test_repeated_rows_stay_and_no_rows_give_none(spark):
     frame = local_frame(spark, [(None, None, "a")] * 2, "page_id long, url string, html string")
     assert rows(extract_main_text(frame)) == [(None, None, "a", 1, 0, 0)] * 2
     assert extracted(spark, []) == []
+
+
+def test_only_a_few_pages_are_parsed_twice(spark, monkeypatch):
+    parsed, parse = spark.sparkContext.accumulator(0), extraction._parse
+
+    def counted(batches, **options):
+        for batch in parse(batches, **options):
+            parsed.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(extraction, "_parse", counted)
+    texts = [f"page {number}" for number in range(4000)]
+    assert extracted(spark, [("x", text) for text in texts]) == texts
+    assert len(texts) <= parsed.value < 1.2 * len(texts)
