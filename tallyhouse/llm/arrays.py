@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -80,3 +82,14 @@ def chunks(
         starts = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for first, end in pairwise(run_bounds(changes(starts // size))):
             yield batch.slice(first, end - first)
+
+
+def release_memory() -> None:
+    """Give back what earlier tasks of this worker have freed.
+
+    Arrow and the C library each keep such memory for themselves, so that a reused worker would
+    hold the greatest need of the one on top of that of the other.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -22,15 +22,24 @@ from tallyhouse.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_UNITS = 1_000_000
+_REMEMBERED_BYTES = 24 * 2**20
+_UNITS = pa.schema({"unit": pa.string(), "ids": pa.binary()})
 # Letters that stay letters in any case and normal form, and then ASCII punctuation.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
-_STEMS_PER_CALL = 500
+# The tokenizer's answers take many times the bytes of the text that it is given.
+_BYTES_PER_CALL = 2**13
 _PROBE = " It's  A\tTest,\r\n\n12 \u0301e ΟΔΟΣ. Of\x0bthe\x0cUnbelievablewords?! (so) "
 
 
-def _as_list(values: pa.Array) -> list:
-    return values.to_numpy(zero_copy_only=False).tolist()
+def _calls(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, as many at a time as the tokenizer is given."""
+    for chunk in arrays.chunks([pa.record_batch({"text": texts})], size=_BYTES_PER_CALL):
+        yield chunk["text"].to_numpy(zero_copy_only=False).tolist()
+
+
+def _placed(values: pa.Array, places: np.ndarray) -> pa.Array:
+    """Each value moved to its place, of which each occurs once."""
+    return values.take(np.argsort(places))
 
 
 def _joined(blobs: pa.Array, bounds: np.ndarray) -> pa.Array:
@@ -38,10 +47,11 @@ def _joined(blobs: pa.Array, bounds: np.ndarray) -> pa.Array:
 
 
 class _Encoder:
-    """A tokenizer that, if it allows, is asked about each different word only once.
+    """A tokenizer that, if it allows, is not asked again about the words that it met lately.
 
     It allows that if it marks the ends of words, ignores case and white space, and parts words from
-    their punctuation; a probe tells. Any other tokenizer is given whole texts.
+    their punctuation; a probe tells. Any other tokenizer is given whole texts. The words and their
+    ids take at most ``_REMEMBERED_BYTES``, however many and however long they are.
     """
 
     def __init__(self, definition: str) -> None:
@@ -50,7 +60,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known: list[pa.RecordBatch] = []
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -62,32 +72,45 @@ class _Encoder:
         """The ids of each text, as one binary value."""
         return self._by_word(texts) if self._allows_words else self._whole(texts)
 
-    def _each(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def _each(self, texts: list[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return (np.array(encoding.ids, ID_TYPE) for encoding in encodings)
-
-    def _whole(self, texts: pa.Array) -> pa.Array:
-        return pa.array([ids.tobytes() for ids in self._each(texts.to_pylist())], pa.binary())
+        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        return arrays.to_blobs(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy())
 
-    def _learn_stems(self, stems: list[str]) -> None:
-        """Encode runs of letters in one call, and part them again if each has one word end."""
-        [ids] = self._each([" ".join(stems)])
+    def _each_stem(self, stems: list[str]) -> pa.Array:
+        """Encode runs of letters as one text, and part them again if each has one word end."""
+        ids = arrays.from_blobs(self._each([" ".join(stems)]), ID_TYPE)
         bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
-        if len(bounds) - 1 == len(stems):
-            self._known.update(zip(stems, _as_list(arrays.to_blobs(ids, bounds))))
+        return arrays.to_blobs(ids, bounds) if len(bounds) - 1 == len(stems) else self._each(stems)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.chunked_array(map(self._each, _calls(texts)), pa.binary()).combine_chunks()
+
+    def _learn(self, units: pa.Array) -> pa.Array:
+        is_stem = np.fromiter((unit.isalpha() for call in _calls(units) for unit in call), bool)
+        others, stems = units.filter(~is_stem), units.filter(is_stem)
+        ids = pa.concat_arrays([self._whole(others), *map(self._each_stem, _calls(stems))])
+        return _placed(ids, np.argsort(is_stem, kind="stable"))
+
+    def _remember(self, learnt: pa.RecordBatch) -> None:
+        """Keep units in place of the oldest ones, in a few batches that are forgotten whole."""
+        if self._known and self._known[-1].nbytes < _REMEMBERED_BYTES // 32:
+            learnt = pa.concat_batches([self._known.pop(), learnt])
+        self._known.append(learnt)
+        while sum(batch.nbytes for batch in self._known) > _REMEMBERED_BYTES:
+            del self._known[0]
 
     def _recall(self, units: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_UNITS:
-            self._known.clear()
         coded = units.dictionary_encode()
-        distinct = _as_list(coded.dictionary)
-        new = [unit for unit in distinct if unit not in self._known]
-        stems = list(filter(str.isalpha, new))
-        for first in range(0, len(stems), _STEMS_PER_CALL):
-            self._learn_stems(stems[first : first + _STEMS_PER_CALL])
-        others = [unit for unit in new if unit not in self._known]
-        self._known.update(zip(others, (ids.tobytes() for ids in self._each(others))))
-        return pa.array([self._known[unit] for unit in distinct], pa.binary()).take(coded.indices)
+        known = pa.Table.from_batches(self._known, _UNITS)
+        places = pc.index_in(known["unit"], coded.dictionary)
+        met = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), met)
+        unknown = coded.dictionary.take(new)
+        learnt = self._learn(unknown)
+        self._remember(pa.record_batch([unknown, learnt], _UNITS))
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, learnt])
+        return _placed(ids, np.append(met, new)).take(coded.indices)
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
         """A plain word is two units, its stem and its punctuation; any other word is one."""
@@ -111,8 +134,9 @@ def _cut(
     # A worker keeps a broadcast value from task to task, and with it what the encoder has learnt.
     if "encoder" not in shared.value:
         shared.value["encoder"] = _Encoder(shared.value["definition"])
+    arrays.release_memory()
     encoder, ending = shared.value["encoder"], np.array(end_id, ID_TYPE).tobytes()
-    for chunk in arrays.chunks(batches, size=2 * arrays.CHUNK_BYTES):
+    for chunk in arrays.chunks(batches):
         ended = pc.binary_join_element_wise(encoder.encode(chunk["text"]), ending, b"")
         ids = arrays.from_blobs(ended, ID_TYPE)
         totals = pc.binary_length(ended).to_numpy().astype(np.int64) // ID_TYPE.itemsize
