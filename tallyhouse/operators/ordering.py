retail_build_scale_series: aggregate once for all cuts

Symptom: Every percentage read the export again for its products and its customers, and the wide table again for its days, so the reading grew with the number of cuts.
Evidence: On 2.4 million lines the job read 92,665,647 rows, with 16 scans of the export: ten for the dimensions and three to find cut ends that were also found on the numbered copy.
Fix: Find the cut ends once, aggregate the sales once by the first cut that holds them and carry those totals into the larger cuts, and sum the days of all cuts in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2419 -> 1994 s, shuffle 2.79 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 8.14 -> 5.86 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 10766 -> 8540 s, shuffle 17.83 -> 15.27 GB, spill 0.00 -> 0.00 GB, read 50.49 -> 36.51 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 2319 -> 1982 s, shuffle 2.74 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 5.97 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -6,7 +6,7 @@ File order is given by a column of unique integers such as ``src_pos``.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -55,32 +55,45 @@ def with_rank(frame: DataFrame, name: str, order_by: str = "src_pos") -> DataFra
     return ranked.select(*frame.columns, (F.col("_offset") + F.col(name)).alias(name))
 
 
-def take_percents(
+def cut_ends(
     frame: DataFrame, percents: Sequence[float], order_by: str = "src_pos"
-) -> dict[float, DataFrame]:
-    """For each percentage, the first ``floor(n * (percent / 100))`` of the frame's ``n`` rows.
-
-    The positions at which the cuts end are found together and by counting. Each cut is then a
-    plain filter that reaches the scan, and no row is shuffled.
-    """
+) -> dict[float, int]:
+    """The position of each percentage's last row. Empty cuts and 100 percent are not listed."""
     if not all(0 <= percent <= 100 for percent in percents):
         raise ValueError(f"Percentages must lie between 0 and 100: {list(percents)}")
-    partial = [percent for percent in percents if percent < 100]
+    if not (partial := [percent for percent in percents if percent < 100]):
+        return {}
+
+    def last_ranks(count: int) -> list[int]:
+        return [math.floor(count * (percent / 100)) - 1 for percent in partial]
 
-    def last_rank(count: int, percent: float) -> int:
-        return math.floor(count * (percent / 100)) - 1
+    positions = frame.select(F.lit(0).alias("series"), F.col(order_by).alias("value"))
+    count, position_at, *_ = select_ranks(positions, last_ranks).get(0, Selection(0, {}))
+    return {p: position_at[rank] for p, rank in zip(partial, last_ranks(count)) if rank >= 0}
 
+
+def take_percents(
+    frame: DataFrame,
+    percents: Sequence[float],
+    order_by: str = "src_pos",
+    ends: Mapping[float, int] | None = None,
+) -> dict[float, DataFrame]:
+    """For each percentage, the first ``floor(n * (percent / 100))`` of the frame's ``n`` rows.
+
+    The positions at which the cuts end are found together and by counting, unless ``ends`` has
+    them from ``cut_ends`` on the same positions. Each cut is then a plain filter that reaches the
+    scan, and no row is shuffled.
+    """
+    ends = cut_ends(frame, percents, order_by) if ends is None else ends
     cuts = {percent: frame if percent == 100 else frame.where(F.lit(False)) for percent in percents}
-    if partial:
-        positions = frame.select(F.lit(0).alias("series"), F.col(order_by).alias("value"))
-        found = select_ranks(positions, lambda count: [last_rank(count, p) for p in partial])
-        count, position_at, *_ = found.get(0, Selection(0, {}))
-        for percent in partial:
-            if (rank := last_rank(count, percent)) >= 0:
-                cuts[percent] = frame.where(F.col(order_by) <= position_at[rank])
-    return cuts
+    return cuts | {percent: frame.where(F.col(order_by) <= end) for percent, end in ends.items()}
 
 
-def take_percent(frame: DataFrame, percent: float, order_by: str = "src_pos") -> DataFrame:
+def take_percent(
+    frame: DataFrame,
+    percent: float,
+    order_by: str = "src_pos",
+    ends: Mapping[float, int] | None = None,
+) -> DataFrame:
     """The first ``percent`` of the rows in file order. It is a cut, not a sample."""
-    return take_percents(frame, [percent], order_by)[percent]
+    return take_percents(frame, [percent], order_by, ends)[percent]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ from tallyhouse.operators.skew import (
 )
 from tallyhouse.schemas import CUSTOMER, PRODUCT
 
+# The number of one of several nested cuts of an export, from 0 for the smallest.
+CUT = "cut"
+
 
 class Star(NamedTuple):
     """The three tables, in the order in which they are loaded. Each has a unique key."""
@@ -26,14 +30,14 @@ class Star(NamedTuple):
     invoice: DataFrame
 
 
-def product_sales(sales: DataFrame) -> DataFrame:
+def product_sales(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One product per stock code, with its units and its revenue. Works on streams too.
 
     It is listed at the highest price it ever sold for, under the description on its first line at
-    that price, and all its units count at that price.
+    that price, and all its units count at that price. ``by`` names further columns to group by.
     """
     dearest_first = F.struct(-F.col("price"), "src_pos")
-    products = sales.groupBy(F.col("stock_code").alias("code")).agg(
+    products = sales.groupBy(F.col("stock_code").alias("code"), *by).agg(
         F.min_by("description", dearest_first).alias("description"),
         F.max("price").alias("unit_price"),
         F.sum("quantity").alias("total_quantity_sold"),
@@ -41,21 +45,46 @@ def product_sales(sales: DataFrame) -> DataFrame:
     return products.withColumn("total_revenue", F.col("total_quantity_sold") * F.col("unit_price"))
 
 
+def running_product_sales(added: DataFrame, cuts: int) -> DataFrame:
+    """The ``product_sales`` of every ``CUT``, from those of the sales that each cut has ``added``.
+
+    What a cut adds to a product stands for one sale, in that cut and in all larger ones. It is
+    repeated for them only after the shuffle.
+    """
+    sales = added.repartition("code").select(
+        F.col(CUT).alias("src_pos"),
+        F.col("code").alias("stock_code"),
+        "description",
+        F.col("unit_price").alias("price"),
+        F.col("total_quantity_sold").alias("quantity"),
+        F.explode(F.sequence(CUT, F.lit(cuts - 1))).alias(CUT),
+    )
+    return product_sales(sales, by=[CUT])
+
+
 def product_table(sales: DataFrame) -> DataFrame:
     """The ``code``, ``description`` and ``unit_price`` of ``product_sales``."""
     return product_sales(sales).select(PRODUCT.schema.names)
 
 
-def synthesize_customers(customers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Complete rows of ``id`` and ``country`` with made-up contact details."""
-    return customers.withColumns(contact_details(F.col("id"), seed)).select(CUSTOMER.schema.names)
+def synthesize_customers(
+    customers: DataFrame, seed: int = DEFAULT_SEED, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Complete rows of ``id`` and ``country`` with made-up contact details, keeping ``carry``."""
+    completed = customers.withColumns(contact_details(F.col("id"), seed))
+    return completed.select(*CUSTOMER.schema.names, *carry)
+
 
+def customer_table(sales: DataFrame, seed: int = DEFAULT_SEED, **extras: Column) -> DataFrame:
+    """One customer per id, in the country of their first sale in file order.
 
-def customer_table(sales: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One customer per id, in the country of their first sale in file order."""
-    first_country = F.min_by("country", "src_pos").alias("country")
-    customers = sales.groupBy(F.col("customer_id").alias("id")).agg(first_country)
-    return synthesize_customers(customers, seed)
+    ``extras`` are further aggregates of each customer's sales, by name.
+    """
+    customers = sales.groupBy(F.col("customer_id").alias("id")).agg(
+        F.min_by("country", "src_pos").alias("country"),
+        *(aggregate.alias(name) for name, aggregate in extras.items()),
+    )
+    return synthesize_customers(customers, seed, carry=[*extras])
 
 
 def invoice_table(sales: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.folders import materialize
 from tallyhouse.operators.conform import conform
-from tallyhouse.operators.retail.star import Star, ordered_star_join, star_join
+from tallyhouse.operators.retail.star import CUT, Star, ordered_star_join, star_join
 from tallyhouse.operators.skew import derived_dimension, lookup_join
 from tallyhouse.schemas import (
     CUSTOMER_DETAILS,
@@ -77,11 +77,14 @@ def denormalize(
     return conform(widen(lines), schema)
 
 
-def denormalize_cuts(stars: Sequence[Star]) -> list[DataFrame]:
-    """The wide tables of nested cuts of one export, smallest first, computed now by one join.
+def denormalize_cuts(
+    stars: Sequence[Star], last_ids: Sequence[int | None]
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The wide tables of nested cuts of one export, smallest first, and their daily revenue.
 
-    Each cut has the lines of the largest up to some id, and the same details for its customers.
-    Only the products' listings differ, so the largest cut's lines are joined to all at once.
+    Each smaller cut has the lines of the largest up to its entry in ``last_ids``, which is None if
+    it is empty, and the same details for its customers. Only the products' listings differ, so the
+    largest cut's lines are joined now, to all at once.
     """
     *smaller, (product, customer, invoice) = stars
     carried = [(f"_description_{number}", f"_price_{number}") for number in range(len(smaller))]
@@ -98,32 +101,49 @@ def denormalize_cuts(stars: Sequence[Star]) -> list[DataFrame]:
     joined = denormalize(invoice, customer, product, [*chain(*carried)])
     wide = materialize(joined, "wide", compact=True)
 
-    def cut(star: Star, text: str, price: str) -> DataFrame:
-        last = star.invoice.agg(F.max("id")).first()[0]
+    cuts, prices = [], []
+    for last_id, (text, price) in zip(last_ids, carried, strict=True):
+        is_in_cut = F.col("invoice_id") <= F.lit(last_id)
         listing = {
             "product_description": F.coalesce(text, F.array("product_description"))[0],
             "product_unit_price": F.coalesce(price, "product_unit_price"),
         }
-        return with_line_total(wide.where(F.col("invoice_id") <= F.lit(last)).withColumns(listing))
+        cuts.append(with_line_total(wide.where(is_in_cut).withColumns(listing)))
+        prices.append(F.when(is_in_cut, listing["product_unit_price"]))
+    days = _daily_revenue_of_cuts(wide, prices) if smaller else [daily_revenue(wide)]
+    return [conform(rows, CUSTOMER_INVOICE.schema) for rows in (*cuts, wide)], days
 
-    cuts = [cut(star, *names) for star, names in zip(smaller, carried)]
-    return [conform(rows, CUSTOMER_INVOICE.schema) for rows in (*cuts, wide)]
 
+def _daily_revenue_of_cuts(wide: DataFrame, prices: Sequence[Column]) -> list[DataFrame]:
+    """The daily revenue of smaller cuts and then of ``wide`` itself, computed now in one pass.
 
-def _by_day(wide: DataFrame) -> GroupedData:
+    ``prices`` has a line's price in each smaller cut, which is null if the cut lacks the line.
+    """
+    listed = F.posexplode(F.array(*prices, "product_unit_price")).alias(CUT, "product_unit_price")
+    lines = wide.select("invoice_date", "product_quantity", listed)
+    totals = with_line_total(lines.where(F.isnotnull("product_unit_price")))
+    days = materialize(daily_revenue(totals, by=[CUT]), "days")
+    return [days.where(F.col(CUT) == number).drop(CUT) for number in range(len(prices) + 1)]
+
+
+def _by_day(wide: DataFrame, by: Sequence[str] = ()) -> GroupedData:
     dated = wide.where(F.isnotnull("invoice_date"))
-    return dated.groupBy(F.col("invoice_date").cast("date").alias("invoice_date"))
+    return dated.groupBy(F.col("invoice_date").cast("date").alias("invoice_date"), *by)
 
 
-def daily_totals(wide: DataFrame) -> DataFrame:
-    """``line_count`` and ``daily_revenue`` per calendar day. Undated lines are left out."""
-    return _by_day(wide).agg(
+def daily_totals(wide: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``line_count`` and ``daily_revenue`` per calendar day. Undated lines are left out.
+
+    ``by`` names further columns to group by.
+    """
+    return _by_day(wide, by).agg(
         F.count("*").alias("line_count"), F.sum("invoice_total").alias("daily_revenue")
     )
 
 
-def daily_revenue(wide: DataFrame) -> DataFrame:
-    return conform(daily_totals(wide), DAILY_REVENUE.schema)
+def daily_revenue(wide: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    schema = StructType([*DAILY_REVENUE.schema, *(wide.schema[name] for name in by)])
+    return conform(daily_totals(wide, by), schema)
 
 
 def product_totals(wide: DataFrame) -> DataFrame:

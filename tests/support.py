@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +86,18 @@ def shuffles_in(frame: DataFrame) -> int:
     return plan_of(frame).count(") Exchange\n")
 
 
+def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running count of them that grows whenever a job reads them."""
+    rows_read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), rows_read
+
+
 def largest_partition_share(frame: DataFrame) -> float:
     sizes = column(frame.groupBy(F.spark_partition_id()).count(), "count")
     return max(sizes) / sum(sizes)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import csv
 import gzip
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -19,17 +20,49 @@ from tallyhouse.operators.retail.distinct import distinct_counts
 from tallyhouse.operators.retail.star import synthesize_customers
 from tallyhouse.plans import retail_build
 from tallyhouse.plans.retail_ingest import ingest_export, load_exports, sort_out_rejects
-from tallyhouse.schemas import RETAIL_TABLES
+from tallyhouse.schemas import RETAIL_LINES, RETAIL_TABLES
+from tallyhouse.session import local_frame
 from tallyhouse.sources.quarantine import MalformedInputError
 from tallyhouse.sources.versions import read_published
 from tests.small_export import SMALL_EXPORT
-from tests.support import column, line_frame, plan_of, rows, write_file, written_lines
+from tests.support import (
+    column,
+    counting_reads,
+    line_frame,
+    plan_of,
+    rows,
+    write_file,
+    written_lines,
+)
 
 LAMP = '7" LAMP, RED'
 # A made-up record with too few fields.
 BROKEN_RECORD = "507,A1,MUG"
 
 
+@pytest.fixture(scope="module")
+def odd_export(spark):
+    """Ten made-up sales with missing texts, missing dates and a repeat, and three rejects."""
+    first, second = datetime(2011, 1, 1), datetime(2011, 1, 2)
+    lines = [
+        (0, "1", "A", None, 1, first, 1, 1, "UK"),
+        (1, "1", None, "NO CODE", 1, first, 9, 1, "UK"),
+        (2, "1", "B", "FIRST", 2, None, 5, 1, "France"),
+        (3, "2", "", "", 3, first, 2, 2, ""),
+        (4, "2", "A", "MUG", 4, first, 2, 2, "Spain"),
+        (4, "2", "A", "MUG", 4, first, 2, 2, "Spain"),
+        (5, "3", "A", "NO CUSTOMER", 1, first, 9, None, "UK"),
+        (6, "3", "A", "AS DEAR", 5, None, 2, 3, "Italy"),
+        (7, "4", "A", "RETURN", -1, second, 9, 5, "UK"),
+        (2**21, "4", "A", None, 6, second, 3, 1, "UK"),
+        (2**22, "4", "C", "PEN", 7, second, 1, 3, "UK"),
+        (2**41, "5", "B", "AS DEAR", 8, first, 5, 4, "Peru"),
+        (2**42, "5", "C", "GOLD PEN", 9, second, 4, 4, "UK"),
+    ]
+    typed = [(*line[:6], Decimal(line[6]), *line[7:]) for line in lines]
+    return local_frame(spark, typed, RETAIL_LINES.schema)
+
+
 def test_invoice_ids_are_places_in_the_uncleaned_export(tables):
     assert sorted(column(tables.invoice, "id")) == [0, 1, 3, 5, 7]
 
@@ -249,3 +282,36 @@ def test_a_packed_series_joins_once_and_equals_separate_builds(
     assert {gzip.decompress(file.read_bytes()).split()[0] for file in files} == {
         b"code,description,unit_price"
     }
+
+
+def test_more_cuts_take_no_more_passes_over_the_export(raw):
+    def rows_read_for(percents):
+        export, rows_read = counting_reads(raw)
+        retail_build.derive_cuts([*retail_build.prepare_sales(export).cuts(percents).values()])
+        return rows_read.value
+
+    assert rows_read_for([40, 80, 100]) == rows_read_for([100])
+
+
+def test_the_daily_revenue_of_a_series_is_summed_once_for_all_cuts(raw):
+    cuts = retail_build.prepare_sales(raw).cuts([40, 100])
+    small, whole = retail_build.derive_cuts([*cuts.values()])
+    files = set(small.daily_revenue.inputFiles())
+    assert files == set(whole.daily_revenue.inputFiles())
+    assert files.isdisjoint(whole.customer_invoice.inputFiles())
+
+
+def test_a_series_of_odd_rows_equals_separate_builds(odd_export):
+    # The first cut is empty, and the repeated position makes those of 40 and 50 percent alike.
+    percents = [5, 20, 40, 50, 70, 90]
+    sales = retail_build.prepare_sales(odd_export)
+    series = dict(zip(percents, retail_build.derive_cuts([*sales.cuts(percents).values()])))
+
+    for percent in (50, 70):
+        alone = retail_build.derive_tables(sales.cut(percent))
+        assert [rows(frame) for frame in series[percent]] == [rows(frame) for frame in alone]
+    assert not any(map(rows, series[5]))
+    assert sorted(column(series[40].customer_invoice, "invoice_id")) == [0, 2, 3, 4, 5]
+    assert rows(series[40].product) == [("", "", 2), ("A", "MUG", 2), ("B", "FIRST", 5)]
+    assert rows(series[90].product)[1:] == [("A", None, 3), ("B", "FIRST", 5), ("C", "PEN", 1)]
+    assert rows(series[20].daily_revenue) == [(date(2011, 1, 1), 1)]
