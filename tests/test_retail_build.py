@@ -7,13 +7,15 @@ import gzip
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, create_autospec
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import folders
+from tallyhouse.operators import skew
+from tallyhouse.operators.profile import describe_tables
 from tallyhouse.operators.retail import cleaning, wide
 from tallyhouse.operators.retail.cleaning import KEPT, clean, with_outcome
 from tallyhouse.operators.retail.distinct import distinct_counts
@@ -26,11 +28,13 @@ from tallyhouse.sources.quarantine import MalformedInputError
 from tallyhouse.sources.versions import read_published
 from tests.small_export import SMALL_EXPORT
 from tests.support import (
+    assert_close,
     column,
     counting_reads,
     line_frame,
     plan_of,
     rows,
+    rows_in_order,
     write_file,
     written_lines,
 )
@@ -315,3 +319,31 @@ def test_a_series_of_odd_rows_equals_separate_builds(odd_export):
     assert rows(series[40].product) == [("", "", 2), ("A", "MUG", 2), ("B", "FIRST", 5)]
     assert rows(series[90].product)[1:] == [("A", None, 3), ("B", "FIRST", 5), ("C", "PEN", 1)]
     assert rows(series[20].daily_revenue) == [(date(2011, 1, 1), 1)]
+
+
+def test_numbering_counts_the_export_once_and_ranks_it_once(raw):
+    export, rows_read = counting_reads(raw)
+    retail_build.prepare_sales(export)
+    assert rows_read.value == 2 * raw.count()
+
+
+def test_a_build_finds_frequent_keys_without_reading_its_lines_again(raw, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 1)
+    split = create_autospec(skew.HeavyKeys.split, side_effect=skew.HeavyKeys.split)
+    monkeypatch.setattr(skew.HeavyKeys, "split", split)
+    sales = retail_build.prepare_sales(raw)
+    numbered, rows_read = counting_reads(sales.numbered)
+
+    built = retail_build.derive_tables(sales._replace(numbered=numbered))
+
+    assert rows_read.value == 5 and split.call_count == 2
+    totals = built.customer_invoice.select("invoice_id", "invoice_total")
+    assert rows(totals) == [(0, 4), (1, 10), (3, 6), (5, 1), (7, 20)]
+
+
+def test_the_summary_of_odd_rows_holds_the_profile_of_the_wide_table(spark, odd_export, output):
+    written = retail_build.run_build(odd_export, output, report=True)
+    expected = describe_tables({"customer_invoice": written.customer_invoice})
+    summary = retail_build.read_summary(spark, output)
+    assert_close(rows_in_order(summary)[8:13], rows_in_order(expected))
