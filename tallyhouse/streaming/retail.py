@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.retail.cleaning import clean, with_outcome
-from tallyhouse.operators.retail.star import product_sales, star_join
+from tallyhouse.operators.retail.star import count_lines, product_sales, star_join
 from tallyhouse.operators.retail.wide import daily_totals, denormalize, widen
 from tallyhouse.schemas import CUSTOMER_INVOICE, DAY, LONG, PRICE, TEXT, TOTAL, declare
 from tallyhouse.session import cached
@@ -62,11 +62,13 @@ def maintain_wide_table(
 ) -> Stream:
     """Enrich arriving invoice lines and upsert them into ``customer_invoice``.
 
-    The joins run on each batch as a batch job, where frequent keys can be found and split.
+    The joins run on each batch as a batch job, where frequent keys can be found and split. One
+    pass over the batch finds both its frequent products and its frequent customers.
     """
 
     def enrich(stored: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(stored, denormalize(batch, customer, product), batch_id)
+        counts = count_lines(batch, customer, product)
+        upsert_batch(stored, denormalize(batch, customer, product, counts=counts), batch_id)
 
     return maintain(invoice, store, CUSTOMER_INVOICE, interval, enrich)
 

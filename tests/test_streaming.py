@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from pathlib import Path
+from unittest.mock import create_autospec
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.folders import Folder
+from tallyhouse.operators import skew
 from tallyhouse.operators.latency import minute_windows
 from tallyhouse.operators.linalg.regression import linear_regression_by_key
 from tallyhouse.operators.measurements import monthly_average
@@ -238,3 +240,25 @@ def test_state_is_kept_off_the_heap_without_changing_the_session(spark, tmp_path
     stream.finish()
     assert "rocksdb" in stream.queries[0].recentProgress[0].json
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_batch_of_odd_lines_is_counted_once_for_both_joins(
+    spark, configure, star, tmp_path, output, monkeypatch
+):
+    # Made-up undated lines: a frequent customer and product, a repeat, null and unlisted keys.
+    lines = [(number, None, 1, "A1", 2) for number in (0, 1, 2, 2)] + [(3, None, 2, "C3", 1)]
+    lines += [(number, None, None, None, 1) for number in (4, 5, 6)] + [(7, None, 9, "", 1)]
+    arrivals, schema = str(tmp_path / "arrivals"), SHOP_INVOICES.schema
+    local_frame(spark, lines, schema).coalesce(1).write.parquet(arrivals)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 2)
+    split = create_autospec(skew.HeavyKeys.split, side_effect=skew.HeavyKeys.split)
+    monkeypatch.setattr(skew.HeavyKeys, "split", split)
+
+    arriving = stream_parquet(spark, arrivals, schema)
+    stream = retail.maintain_wide_table(arriving, star.customer, star.product, output)
+    stored = stream.finish()
+
+    assert rows(stored.select("invoice_id", "invoice_total")) == [(0, 4), (1, 4), (2, 4), (3, 0.25)]
+    assert split.call_count == 2
+    assert sum(batch.numInputRows for batch in stream.queries[0].recentProgress) == 2 * len(lines)
